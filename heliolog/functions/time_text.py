@@ -17,12 +17,13 @@ _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 _SLASH_DATE = rf"\d\d?/\d\d?/{_YEAR}"
 _AFTER_HOUR = r":[0-5]\d(?::[0-5]\d(?:\.\d++)?)?"
-_CLOCK = rf"(?:(?:0?[1-9]|1[0-2]){_AFTER_HOUR} [AP]M|(?:[01]?\d|2[0-3]){_AFTER_HOUR})"
+_CLOCK_12 = rf"(?:0?[1-9]|1[0-2]){_AFTER_HOUR} [AP]M"
+_CLOCK_24 = rf"(?:[01]?\d|2[0-3]){_AFTER_HOUR}"
 
-_DATE_TIME = whole_text(rf"(?:{_ISO_DATE}|{_SLASH_DATE})[ T]{_CLOCK}")
+_DATE_TIME = whole_text(rf"(?:{_ISO_DATE}|{_SLASH_DATE})[ T](?:{_CLOCK_24}|{_CLOCK_12})")
 _LONG_DATE = whole_text(
     r"(?:Mon|Tues|Wednes|Thurs|Fri|Satur|Sun)day, "
-    rf"({'|'.join(_MONTHS)}) (\d\d?), ({_YEAR}) ({_CLOCK}) (?![AP]M\b)[A-Za-z0-9:+-]++"
+    rf"({'|'.join(_MONTHS)}) (\d\d?), ({_YEAR}) ({_CLOCK_12}) [A-Za-z0-9:+-]++"
 )
 
 

@@ -70,12 +70,12 @@ def _initial_centres(samples: DataFrame, regimes: int) -> Centres:
     """The best of several k-means fits to the weighted grid cells."""
     cells = _weighted_cells(samples, [F.floor(F.col(name) / CELL_WIDTH) for name in FEATURES])
     count = cells.count()
-    if count == 0:
-        return []
     if count < MIN_CELLS_PER_REGIME * regimes:
         # The grid is too coarse to tell regimes apart, so each distinct sample is its own cell.
         cells = _weighted_cells(samples, FEATURES)
         count = cells.count()
+    if count <= regimes:
+        return [cell["mean"] for cell in cells.collect()]
 
     # A fixed layout makes the seeded fits independent of how the table is stored.
     laid_out = cells.repartition(math.ceil(count / CELLS_PER_TASK), "cell").sortWithinPartitions("cell")

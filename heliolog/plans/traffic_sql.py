@@ -87,7 +87,7 @@ reports AS (
         regexp_extract(
             message, '^pulses:[ \t]*([+-]?[0-9]+)[ \t]*,[ \t]*output degrees:(.*)$', ['n', 'angle']
         ) AS report,
-        try_cast(report.n AS BIGINT) AS n, {number("report.angle")} AS angle,
+        try_cast(report['n'] AS BIGINT) AS n, {number("report['angle']")} AS angle,
         n IS NOT NULL AND angle IS NOT NULL AS is_report
     FROM messages)
 SELECT poll_id, message_no, site_id, ts,

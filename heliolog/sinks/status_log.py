@@ -36,7 +36,14 @@ def write_status_logs(polls: DataFrame, sites: DataFrame, path: str) -> None:
 
 def read_status_logs(spark: SparkSession, path: str) -> DataFrame:
     """The lines of written logs, numbered from 1 within each."""
-    reader = spark.read.schema("value string, site_id long, log_date date")
-    lines = F.posexplode(split_lines(F.col("value"))).alias("index", "log_line")
-    line_no = (F.col("index").cast("long") + 1).alias("line_no")
-    return reader.text(path, wholetext=True).select(*_LOG, lines).select(*_LOG, line_no, "log_line")
+    folders = r"site_id=([^/]+)/log_date=([^/]+)/[^/]+\z"
+    return (
+        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        .select(
+            F.regexp_extract("_metadata.file_path", folders, 1).cast("long").alias("site_id"),
+            F.regexp_extract("_metadata.file_path", folders, 2).cast("date").alias("log_date"),
+            "value",
+        )
+        .select(*_LOG, F.posexplode(split_lines(F.col("value"))).alias("line_no", "log_line"))
+        .withColumn("line_no", F.col("line_no").cast("long") + 1)
+    )

@@ -129,7 +129,7 @@ def parse_weather_logs(logs: DataFrame) -> DataFrame:
 def parse_irradiance_logs(logs: DataFrame) -> DataFrame:
     """Irradiance logs, which keep date and clock in separate cells."""
     cells = read_cells(logs, IRRADIANCE_LAYOUT, _IRRADIANCE_CELLS)
-    date_time = F.concat(trimmed(F.col("Date")), F.lit(" "), trimmed(F.col("Time")))
+    date_time = F.concat_ws(" ", trimmed(F.col("Date")), trimmed(F.col("Time")))
     lines = evaluate_once(cells, wall_time=parse_date_time(date_time), irradiance=F.col("Data"))
     return _judged(lines, schemas.IRRADIANCE, _header_or_time_defect())
 

@@ -63,4 +63,6 @@ def drop_redeliveries(stream: DataFrame, keys: Sequence[str], delay: str) -> Dat
 def _with_watermark(events: DataFrame, delay: str, clock: DataFrame | None) -> DataFrame:
     """Clock rows are null but for `ts`, so their groups aggregate to null and are filtered out."""
     timed = events if clock is None else union_all([events, clock.select("ts")])
-    return timed.withWatermark("ts", delay)
+    # A window closes as soon as the watermark reaches its end, so a row that is exactly `delay`
+    # late needs a moment more.
+    return timed.withWatermark("ts", f"{delay} 1 millisecond")
