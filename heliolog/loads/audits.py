@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from heliolog.functions.text import text_array
 from heliolog.operators.columns import missing_values, overlong_values
-from heliolog.operators.keyed import first_per_key, known_keys, union_all
+from heliolog.operators.keyed import first_per_key, union_all
 from heliolog.plant.samples import first_samples
 from heliolog.schemas import KEY, TableSpec
 from heliolog.sources import feeds
@@ -65,7 +65,7 @@ def constraint_violations(parsed: DataFrame, table: TableSpec, stored: DataFrame
 
     valid = lines.where(F.isnull("violations")).drop("violations")
     repeated = valid.join(first_per_key(valid, KEY, LINE_ORDER), _LINE, "left_anti")
-    already_stored = valid.join(known_keys(valid, stored, KEY), list(KEY), "left_semi")
+    already_stored = valid.join(stored, list(KEY), "left_semi")
     found = union_all(
         rows.select(*_LINE, "site_id", violation.alias("violation"))
         for rows, violation in (

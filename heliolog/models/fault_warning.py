@@ -8,8 +8,8 @@ so every risk is that of an engine which the model has never seen.
 
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -80,7 +80,8 @@ def _folds(engine: DataFrame) -> DataFrame:
 
 def _learn_risk(training: DataFrame) -> Column:
     """Fit a model and return its risk as a plain expression."""
-    model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(
+    # With so few inputs, Newton's method needs far fewer passes over the data than L-BFGS.
+    model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-2).fit(
         training.select(
             array_to_vector(F.array(*_INPUTS)).alias("features"),
             F.col("fault_ahead").cast("double").alias("label"),

@@ -47,19 +47,9 @@ def _one_per_key(
     return picked.select(*df.columns)
 
 
-def known_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of `batch` that `stored` has too, once each.
-
-    An anti-join can only broadcast its stored side. Narrowing that side by a semi-join lets Spark
-    broadcast a small batch instead, so that a large table is scanned but not shuffled.
-    """
-    wanted = batch.select(*keys).distinct()
-    return stored.select(*keys).distinct().join(wanted, list(keys), "left_semi")
-
-
 def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key `stored` lacks."""
-    unseen = batch.join(known_keys(batch, stored, keys), list(keys), "left_anti")
+    unseen = batch.join(stored.select(*keys).distinct(), list(keys), "left_anti")
     return unseen.select(*batch.columns)
 
 

@@ -47,9 +47,13 @@ class Series:
         """The start of the slice that holds `position`."""
         return F.coalesce(floor_to(position, self.slice_width), F.lit(_BEFORE_ALL_SLICES))
 
+    def in_slices(self, df: DataFrame) -> DataFrame:
+        """`df` with its slice column, and each slice's rows in one partition."""
+        return df.withColumn(SLICE, self.slice_of(self.position(df))).repartition(SLICE, *self.keys)
+
     def within_slice(self, backward: bool = False) -> WindowSpec:
         """The rows of one slice, in order."""
-        return _ordered([*self.keys, SLICE], self.order, backward)
+        return _ordered([SLICE, *self.keys], self.order, backward)
 
     def across_slices(self, backward: bool = False) -> WindowSpec:
         """The slices of one series, in order."""
@@ -82,23 +86,14 @@ class Running:
 
 
 def with_running(df: DataFrame, series: Series, **columns: Running) -> DataFrame:
-    """Add running values to `df` as new columns, shuffling its rows once."""
-    group = [*series.keys, SLICE]
-    sliced = df.withColumn(SLICE, series.slice_of(series.position(df))).repartition(*group)
-    local = sliced.withColumns(
-        {
-            name: running.accumulate(running.state, series.within_slice(running.backward))
-            for name, running in columns.items()
-        }
-    )
-    shifted = local.withColumns(
-        {
-            name: F.lag(name).over(series.within_slice(running.backward))
-            for name, running in columns.items()
-            if running.skips_own_row
-        }
+    """Add running values to `df` as new columns, computing and shuffling its rows once."""
+    within = {name: series.within_slice(running.backward) for name, running in columns.items()}
+    local = series.in_slices(df).withColumns(
+        {name: running.accumulate(running.state, within[name]) for name, running in columns.items()}
     )
-    return shifted.join(_carried_states(local, series, columns), group).select(
+    skipping = [name for name, running in columns.items() if running.skips_own_row]
+    shifted = local.withColumns({name: F.lag(name).over(within[name]) for name in skipping})
+    return shifted.join(_carried_states(local, series, columns), [SLICE, *series.keys]).select(
         *df.columns,
         *(
             running.finish(running.merge(F.col(f"_carried_{name}"), F.col(name))).alias(name)
@@ -110,17 +105,17 @@ def with_running(df: DataFrame, series: Series, **columns: Running) -> DataFrame
 def _carried_states(local: DataFrame, series: Series, columns: dict[str, Running]) -> DataFrame:
     """For each slice, the state of all the slices that come before it."""
     # Taking whole rows keeps this branch's shuffle equal to the main one, so Spark reuses it.
-    row, place = F.struct(*local.columns), F.struct(*series.order)
-    ends = local.groupBy(*series.keys, SLICE).agg(
+    row, place = F.struct("*"), F.struct(*series.order)
+    ends = local.groupBy(SLICE, *series.keys).agg(
         F.min_by(row, place).alias("_first"), F.max_by(row, place).alias("_last")
     )
     carried = []
     for name, running in columns.items():
         window = series.across_slices(running.backward)
         whole_slice = F.col(f"_first.{name}" if running.backward else f"_last.{name}")
-        so_far = running.accumulate(whole_slice, window)
-        carried.append(F.lag(so_far).over(window).alias(f"_carried_{name}"))
-    return ends.select(*series.keys, SLICE, *carried)
+        up_to_its_end = running.accumulate(whole_slice, window)
+        carried.append(F.lag(up_to_its_end).over(window).alias(f"_carried_{name}"))
+    return ends.select(SLICE, *series.keys, *carried)
 
 
 def previous(value: Column) -> Running:
@@ -145,17 +140,17 @@ def last_known(value: Column) -> Running:
 
 def running_min(value: Column) -> Running:
     """The least `value` so far."""
-    return Running(value, lambda state, window: F.min(state).over(_so_far(window)), F.least)
+    return Running(value, lambda state, window: F.min(state).over(so_far(window)), F.least)
 
 
 def running_max(value: Column) -> Running:
     """The greatest `value` so far."""
-    return Running(value, lambda state, window: F.max(state).over(_so_far(window)), F.greatest)
+    return Running(value, lambda state, window: F.max(state).over(so_far(window)), F.greatest)
 
 
 def running_count() -> Running:
     """The row's number in its series, from 1."""
-    return Running(F.lit(1), lambda state, window: F.sum(state).over(_so_far(window)), _add)
+    return Running(F.lit(1), lambda state, window: F.sum(state).over(so_far(window)), _add)
 
 
 def sum_since(value: Column, mark: Column) -> Running:
@@ -167,37 +162,21 @@ def sum_since(value: Column, mark: Column) -> Running:
     return Running(state, _accumulate_tallies, _merge_tallies)
 
 
-def current_run(point: Column, continues: Callable[[Column, Column], Column]) -> Running:
-    """Where each row stands in its run.
-
-    Two neighbouring rows share a run if `continues` holds for their `point`s. Gives a struct of
-    the `point` at the `start` of the run and the run's `length` up to the row.
-    """
+def recent(value: Column, count: int) -> Running:
+    """An array of `value` in the last `count` rows, the row's own first."""
 
-    def stretch(head: Column, tail: Column, tally: Column) -> Column:
-        return F.struct(head.alias("head"), tail.alias("tail"), tally.alias("tally"))
-
-    def placed_after(tail: Column, state: Column) -> Column:
-        joined = F.coalesce(continues(tail["point"], state["head"]["point"]), F.lit(False))
-        at_head = F.when(tail.isNotNull() & ~joined, state["head"])
-        return _tally(F.coalesce(state["tally"]["mark"], at_head), state["tally"]["total"])
+    def newest(*states: Column) -> Column:
+        return F.slice(F.concat(*(F.coalesce(state, F.array()) for state in states)), 1, count)
 
     def accumulate(state: Column, window: WindowSpec) -> Column:
-        tally = placed_after(F.lag(state["tail"]).over(window), state)
-        head = F.first(state["head"]).over(_so_far(window))
-        return stretch(head, state["tail"], _accumulate_tallies(tally, window))
+        return newest(state, *(F.lag(state, back).over(window) for back in range(1, count)))
 
-    def merge(earlier: Column, later: Column) -> Column:
-        tally = _merge_tallies(earlier["tally"], placed_after(earlier["tail"], later))
-        return stretch(F.coalesce(earlier["head"], later["head"]), later["tail"], tally)
+    return Running(F.array(value), accumulate, lambda earlier, later: newest(later, earlier))
 
-    def finish(state: Column) -> Column:
-        start = F.coalesce(state["tally"]["mark"], state["head"])["point"]
-        return F.struct(start.alias("start"), state["tally"]["total"].alias("length"))
 
-    boxed = F.struct(point.alias("point"))
-    unmarked = _tally(F.when(F.lit(False), boxed), F.lit(1))
-    return Running(stretch(boxed, boxed, unmarked), accumulate, merge, finish)
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The rows of an ordered window up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _ordered(partition: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:
@@ -205,12 +184,8 @@ def _ordered(partition: Sequence[str], order: Sequence[str], backward: bool) ->
     return Window.partitionBy(*partition).orderBy(*map(direction, order))
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def _last_known(value: Column, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(_so_far(window))
+    return F.last(value, ignorenulls=True).over(so_far(window))
 
 
 def _prefer_later(earlier: Column, later: Column) -> Column:
@@ -227,7 +202,7 @@ def _tally(mark: Column, total: Column) -> Column:
 
 def _accumulate_tallies(tally: Column, window: WindowSpec) -> Column:
     mark, amount = tally["mark"], tally["total"]
-    overall = F.sum(amount).over(_so_far(window))
+    overall = F.sum(amount).over(so_far(window))
     before_mark = _last_known(F.when(mark.isNotNull(), overall - amount), window)
     return _tally(_last_known(mark, window), overall - F.coalesce(before_mark, F.lit(0)))
 

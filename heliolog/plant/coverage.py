@@ -1,6 +1,7 @@
 """How complete and how fresh the stored feeds are. Feeds are passed by name."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from heliolog.functions.times import (
     wall_seconds_between,
 )
 from heliolog.operators.keyed import union_all
-from heliolog.operators.series import Series, previous, with_running
+from heliolog.operators.series import previous, with_running
 from heliolog.plant.samples import BY_SITE
 from heliolog.schemas import KEY
 
@@ -42,7 +43,7 @@ def sampling_gaps(feeds: Mapping[str, DataFrame], steps_s: Mapping[str, int]) ->
     """Neighbouring samples that lie more than one and a half of their feed's steps apart."""
     step = F.coalesce(*(F.when(F.col("feed") == name, steps_s[name]) for name in feeds))
     gap = wall_seconds_between(F.col("last_seen"), F.col("wall_time"))
-    series = Series(("site_id", "feed"), BY_SITE.order, BY_SITE.slice_width)
+    series = replace(BY_SITE, keys=("site_id", "feed"))
     return (
         with_running(_stacked(feeds).distinct(), series, last_seen=previous(F.col("wall_time")))
         .where(gap > 1.5 * step)

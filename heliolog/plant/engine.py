@@ -4,14 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.functions.times import wall_seconds_between
-from heliolog.operators.series import (
-    Running,
-    current_run,
-    following,
-    last_known,
-    previous,
-    with_running,
-)
+from heliolog.operators.runs import find_runs, greatest, total
+from heliolog.operators.series import last_known, with_running
 from heliolog.plant.samples import BY_SITE
 from heliolog.schemas import KEY
 
@@ -29,68 +23,59 @@ def runs_healthily() -> Column:
 
 def running_periods(engine: DataFrame) -> DataFrame:
     """One row per unbroken run, with its `end_reason`: `no_data`, `fault` or `stopped`."""
-    samples = engine.select(
-        *KEY, "engine_running", "active_error_code", "power_w", "energy_generated_kwh"
-    )
-    marked = with_running(
-        samples,
+    counter = "energy_generated_kwh"
+    runs = find_runs(
+        engine.select(*KEY, "engine_running", "active_error_code", "power_w", counter),
         BY_SITE,
-        run=_run_of("engine_running"),
-        after=following(F.struct("wall_time", "active_error_code")),
+        continues=_follows_soon,
+        belongs=lambda row: row["engine_running"] == 1,
+        summed_power=total("power_w"),
     )
-    followed = _soon_after(F.col("wall_time"), F.col("after.wall_time"))
+    followed = _follows_soon(F.col("last"), F.col("after"))
     end_reason = (
         F.when(followed & (F.col("after.active_error_code") != 0), "fault")
         .when(followed, "stopped")
         .otherwise("no_data")
     )
-    counter = "energy_generated_kwh"
-    return (
-        marked.where(F.col("engine_running") == 1)
-        .groupBy("site_id", F.col("run.start.wall_time").alias("started_at"))
-        .agg(
-            F.max("wall_time").alias("ended_at"),
-            F.count("*").alias("samples"),
-            F.avg("power_w").alias("mean_power_w"),
-            (F.max_by(counter, "wall_time") - F.min_by(counter, "wall_time")).alias("energy_kwh"),
-            F.max_by(end_reason, "wall_time").alias("end_reason"),
-        )
+    return runs.select(
+        "site_id",
+        F.col("first.wall_time").alias("started_at"),
+        F.col("last.wall_time").alias("ended_at"),
+        F.col("length").alias("samples"),
+        (F.col("summed_power") / F.col("length")).alias("mean_power_w"),
+        (F.col("last")[counter] - F.col("first")[counter]).alias("energy_kwh"),
+        end_reason.alias("end_reason"),
     )
 
 
 def fault_episodes(engine: DataFrame) -> DataFrame:
     """One row per unbroken stretch of one error code, with what came before and after it."""
     flags = {kind: f"{kind}_reset_flag" for kind in _RESETS}
-    samples = engine.select(*KEY, "engine_running", "active_error_code", "power_w", *flags.values())
-    marked = with_running(
-        samples,
+    code, healthy = F.col("active_error_code").alias("code"), runs_healthily().alias("healthy")
+    # Healthy stretches are found too, since the next one says when the engine ran again.
+    stretches = find_runs(
+        engine.select(*KEY, code, healthy, "power_w", *flags.values()),
         BY_SITE,
-        run=_run_of("active_error_code"),
-        before=previous(F.struct("wall_time", "power_w")),
-        next_healthy=last_known(F.when(runs_healthily(), F.col("wall_time"))).from_the_end(),
+        continues=lambda before, row: (before["code"] == row["code"]) & _follows_soon(before, row),
+        belongs=lambda row: row["healthy"] | (row["code"] != 0),
+        **{kind: greatest(F.col(flag) == 1) for kind, flag in flags.items()},
     )
-    preceded = _soon_after(F.col("before.wall_time"), F.col("wall_time"))
-    resets = (F.when(F.bool_or(F.col(flag) == 1), kind) for kind, flag in flags.items())
-    return (
-        marked.where(F.col("active_error_code") != 0)
-        .groupBy("site_id", F.col("run.start.wall_time").alias("started_at"))
-        .agg(
-            F.max("wall_time").alias("ended_at"),
-            F.max("active_error_code").alias("error_code"),
-            F.count("*").alias("samples"),
-            F.min_by(F.when(preceded, F.col("before.power_w")), "wall_time").alias("power_before_w"),
-            F.coalesce(*resets, F.lit("none")).alias("reset_kind"),
-            F.max("next_healthy").alias("running_again_at"),
-        )
+    preceded = _follows_soon(F.col("before"), F.col("first"))
+    reset_kind = F.coalesce(*(F.when(F.col(kind), kind) for kind in _RESETS), F.lit("none"))
+    described = stretches.select(
+        "site_id",
+        "first.wall_time",
+        F.col("last.wall_time").alias("ended_at"),
+        F.col("first.code").alias("error_code"),
+        F.col("length").alias("samples"),
+        F.when(preceded, F.col("before.power_w")).alias("power_before_w"),
+        reset_kind.alias("reset_kind"),
     )
+    is_fault = F.col("error_code") != 0
+    recovery = last_known(F.when(~is_fault, F.col("wall_time"))).from_the_end()
+    episodes = with_running(described, BY_SITE, running_again_at=recovery).where(is_fault)
+    return episodes.withColumnRenamed("wall_time", "started_at")
 
 
-def _soon_after(earlier: Column, later: Column) -> Column:
-    return wall_seconds_between(earlier, later) <= MAX_PAUSE_S
-
-
-def _run_of(name: str) -> Running:
-    return current_run(
-        F.struct("wall_time", name),
-        lambda a, b: (a[name] == b[name]) & _soon_after(a["wall_time"], b["wall_time"]),
-    )
+def _follows_soon(before: Column, row: Column) -> Column:
+    return wall_seconds_between(before["wall_time"], row["wall_time"]) <= MAX_PAUSE_S

@@ -14,6 +14,8 @@ from heliolog.workspace import materialize
 
 MONTH = "month"
 
+_MAX_PUSHED_SPANS = 60
+
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at `path` as it is now, empty if there is none. Later appends do not show in it."""
@@ -58,24 +60,16 @@ class SeriesTable:
     def read_near(self, batch: DataFrame) -> DataFrame:
         """The part of the table that can share a key with `batch`.
 
-        Only the months that the batch touches are opened, so one very late row does not make a
-        load read all the history in between.
+        In each month only the days that the batch spans are read, so one very late row does not
+        make a load read all the history in between.
         """
-        stored = self._read_with_month()
-        spans = (
-            batch.groupBy(_month().alias(MONTH))
-            .agg(F.min(_date()).alias("first"), F.max(_date()).alias("last"))
-            .collect()
-        )
-        if not spans:
-            return stored.limit(0).drop(MONTH)
-        start = F.lit(min(span.first for span in spans))
-        end = F.date_add(F.lit(max(span.last for span in spans)), 1)
-        return stored.where(
-            F.col(MONTH).isin([span[MONTH] for span in spans])
-            & (F.col("wall_time") >= start.cast("timestamp_ntz"))
-            & (F.col("wall_time") < end.cast("timestamp_ntz"))
-        ).drop(MONTH)
+        days = F.min(_date()).alias("first"), F.max(_date()).alias("last")
+        spans = batch.groupBy(_month().alias(MONTH)).agg(*days).collect()
+        near = self._read_with_month().where(F.col(MONTH).isin([span[MONTH] for span in spans]))
+        if 0 < len(spans) <= _MAX_PUSHED_SPANS:
+            between = "wall_time BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{} 23:59:59'"
+            near = near.where(" OR ".join(between.format(span.first, span.last) for span in spans))
+        return near.drop(MONTH)
 
     def append(self, rows: DataFrame) -> None:
         """Append by column name, absent columns null, creating the table if it is missing."""
@@ -100,9 +94,10 @@ class SeriesTable:
         return unseen
 
     def _read_with_month(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField(MONTH, DateType())])
+        schema = StructType([StructField(MONTH, DateType()), *self.schema])
         stored = read_if_present(self.spark, self.path, schema)
-        if not stored.where(F.isnull(MONTH)).isEmpty():
+        # Spark moves a column to the end when it finds folders named after it.
+        if stored.columns[-1] != MONTH and not stored.isEmpty():
             raise ValueError(
                 f"{self.path} is not laid out by month. Import it into a warehouse of its own."
             )

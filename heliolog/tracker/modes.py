@@ -7,7 +7,8 @@ from heliolog.functions.text import translate
 from heliolog.functions.times import DAY_S, MICROS_PER_S, floor_to, seconds_between, utc_date
 from heliolog.operators.asof import Lookup, as_of_join
 from heliolog.operators.keyed import last_per_key, union_all
-from heliolog.operators.series import Series, current_run, following, with_running
+from heliolog.operators.runs import find_runs
+from heliolog.operators.series import Series, following, with_running
 from heliolog.tracker.commands import COMMAND, decode, mode_commands
 from heliolog.tracker.device import FAULTS, MODE_OF_ANNOUNCEMENT
 from heliolog.tracker.replies import messages_among
@@ -35,18 +36,13 @@ def mode_events(commands: DataFrame, polls: DataFrame) -> DataFrame:
 
 def mode_intervals(events: DataFrame) -> DataFrame:
     """One row per unbroken stay in a mode. A site's last stay has no end."""
-    marked = with_running(
-        events,
-        _EVENTS,
-        stay=current_run(
-            F.struct("ts", "tracker_mode"), lambda a, b: a["tracker_mode"] == b["tracker_mode"]
-        ),
-        next_ts=following(F.col("ts")),
-    )
-    return (
-        marked.groupBy("site_id", F.col("stay.start.ts").alias("started_at"), "tracker_mode")
-        .agg(F.max_by("next_ts", "ts").alias("ended_at"))
-        .withColumn("duration_s", seconds_between(F.col("started_at"), F.col("ended_at")))
+    stays = find_runs(events, _EVENTS, lambda a, b: a["tracker_mode"] == b["tracker_mode"])
+    return stays.select(
+        "site_id",
+        F.col("first.ts").alias("started_at"),
+        "first.tracker_mode",
+        F.col("after.ts").alias("ended_at"),
+        seconds_between(F.col("first.ts"), F.col("after.ts")).alias("duration_s"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.functions.times import MINUTE_S, floor_instant
-from heliolog.operators.series import Series, current_run, previous, with_running
+from heliolog.operators.series import Series, previous, recent, with_running
 from heliolog.tracker.device import CONTROL_TICK_MS, STABLE_PIN_SAMPLES
 
 # Sensors are sampled 200 times a second, so their slices are short.
@@ -13,10 +13,11 @@ _BY_SENSOR = Series(("site_id", "axis", "sensor"), ("ts", "sample_id"), 5 * MINU
 
 def stable_edges(samples: DataFrame, stable: int = STABLE_PIN_SAMPLES) -> DataFrame:
     """The samples at which a level has just held for `stable` samples in a row."""
-    runs = with_running(
-        _readable(samples), _BY_SENSOR, run=current_run(F.col("pin_level"), F.equal_null)
-    )
-    return runs.where(F.col("run.length") == stable).drop("run")
+    level = F.col("pin_level")
+    has_held = F.slice("levels", 1, stable) == F.array_repeat(level, stable)
+    is_new = ~F.get("levels", stable).eqNullSafe(level)
+    history = with_running(_readable(samples), _BY_SENSOR, levels=recent(level, stable + 1))
+    return history.where(has_held & is_new).drop("levels")
 
 
 def pulses_per_tick(samples: DataFrame, tick_ms: int = CONTROL_TICK_MS) -> DataFrame:

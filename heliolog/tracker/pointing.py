@@ -4,12 +4,14 @@ An axis's error is its target minus its measured angle. As in the tracker itself
 difference, not the shortest arc.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.functions.times import wall_date, wall_seconds_between
 from heliolog.operators.asof import Lookup, as_of_join
-from heliolog.operators.series import Series, current_run, previous, with_running
+from heliolog.operators.runs import changes, find_runs, greatest
 from heliolog.plant.samples import BY_SITE, WEATHER_STEP_S, first_samples
 from heliolog.schemas import KEY
 from heliolog.tracker.device import AXES, DEADBAND, MAX_ELEVATION, MOTOR_TIMEOUT_S, target_or_null
@@ -42,32 +44,29 @@ def off_target_episodes(
     dish: DataFrame, deadband: float = DEADBAND, timeout_s: int = MOTOR_TIMEOUT_S
 ) -> DataFrame:
     """Runs of samples in which an axis was off target. A pause beyond the timeout ends a run."""
-    error = F.col("error")
-    is_off = F.abs(error) > deadband
 
-    def continues(before: Column, sample: Column) -> Column:
-        pause = wall_seconds_between(before["wall_time"], sample["wall_time"])
-        return before["is_off"] & sample["is_off"] & (pause <= timeout_s)
+    def elapsed(start: Column, end: Column) -> Column:
+        return wall_seconds_between(start["wall_time"], end["wall_time"])
 
-    marked = with_running(
+    episodes = find_runs(
         _error_per_axis(first_samples(dish)),
-        Series(("site_id", "axis"), BY_SITE.order, BY_SITE.slice_width),
-        run=current_run(F.struct("wall_time", is_off.alias("is_off")), continues),
-        error_before=previous(error),
+        replace(BY_SITE, keys=("site_id", "axis")),
+        continues=lambda before, sample: elapsed(before, sample) <= timeout_s,
+        belongs=lambda sample: F.abs(sample["error"]) > deadband,
+        max_error=greatest(F.abs("error")),
+        reversals=changes(lambda sample: F.signum(sample["error"])),
     )
-    reverses = (F.col("run.length") > 1) & (F.signum(error) != F.signum("error_before"))
-    duration = wall_seconds_between(F.min("wall_time"), F.max("wall_time"))
-    return (
-        marked.where(is_off)
-        .groupBy("site_id", "axis", F.col("run.start.wall_time").alias("started_at"))
-        .agg(
-            F.max("wall_time").alias("ended_at"),
-            duration.alias("duration_s"),
-            F.count("*").alias("samples"),
-            F.max(F.abs(error)).alias("max_error"),
-            F.count_if(reverses).alias("reversals"),
-            (duration > timeout_s).alias("timed_out"),
-        )
+    duration = elapsed(F.col("first"), F.col("last"))
+    return episodes.select(
+        "site_id",
+        "axis",
+        F.col("first.wall_time").alias("started_at"),
+        F.col("last.wall_time").alias("ended_at"),
+        duration.alias("duration_s"),
+        F.col("length").alias("samples"),
+        "max_error",
+        "reversals",
+        (duration > timeout_s).alias("timed_out"),
     )
 
 

@@ -44,13 +44,13 @@ def test_lines_of_arbitrary_bytes(check):
 def test_very_long_texts_are_read_whole(check):
     long = "x " * 200_000 + "x"
     check(text.split_lines, {f"{long}\r\nb".encode(): [long, "b"]}, "binary")
-    check(text.split_quoted, {f'"{long},",b': [f"{long},", "b"]})
+    check(text.split_quoted, {f'a,"{long},",b': ["a", f"{long},", "b"]})
     check(text.comma_tokens, {f" {long} ,, b": [long, "b"]})
 
 
 def test_quoted_cells(check):
     cases = {'"a, b",1,': ["a, b", "1", ""], ',"",x': ["", "", "x"], '"cut, o': ['"cut', " o"]}
-    check(text.split_quoted, cases)
+    check(text.split_quoted, cases | {"a,,b": ["a", "", "b"], '1,"a, b"': ["1", "a, b"]})
 
 
 @pytest.mark.parametrize(

@@ -2,12 +2,13 @@
 
 import random
 from datetime import datetime, timedelta
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from heliolog.operators import series
+from heliolog.functions.times import wall_seconds_between
+from heliolog.operators import runs, series
 from heliolog.operators.asof import Lookup, as_of_join, with_time_window
 from heliolog.operators.series import Series, with_running
 from tests.compare import assert_same_rows
@@ -37,7 +38,6 @@ def test_running_values(spark, slice_width):
             so_far = values[: index + 1]
             known = [value for value in so_far if value is not None]
             mark = max((n for n in range(index + 1) if values[n] == 5), default=None)
-            start = max(n for n in range(index + 1) if n == 0 or values[n] != values[n - 1])
             expected.append(
                 (
                     row_id,
@@ -49,8 +49,7 @@ def test_running_values(spark, slice_width):
                     len(values) - index,
                     None if mark is None else ids[mark],
                     sum(filter(None, so_far[mark:])),
-                    ids[start],
-                    index - start + 1,
+                    list(so_far[::-1][:3]),
                 )
             )
 
@@ -65,12 +64,39 @@ def test_running_values(spark, slice_width):
         least=series.running_min(value),
         to_go=series.running_count().from_the_end(),
         tally=series.sum_since(value, F.when(value == 5, F.col("id"))),
-        run=series.current_run(
-            F.struct("id", "value"), lambda a, b: a["value"].eqNullSafe(b["value"])
-        ),
+        last_three=series.recent(value, 3),
     )
-    flat = result.select("*", "tally.*", F.col("run.start.id").alias("start"), "run.length")
-    assert_same_rows(flat.drop("key", "time", "value", "tally", "run"), expected)
+    flat = result.select(*result.columns[:-2], "tally.*", "last_three")
+    assert_same_rows(flat.drop("key", "time", "value"), expected)
+
+
+@pytest.mark.parametrize("slice_width", [1, 17, 10_000])
+def test_runs(spark, slice_width):
+    rows, expected = sorted({row[:2]: row for row in random_rows(5, count=300)}.values()), []
+    for key, group in groupby(rows, key=lambda row: row[0]):
+        _, times, ids, values = zip(*group, strict=True)
+        breaks = [
+            n
+            for n in range(1, len(ids))
+            if times[n] - times[n - 1] > 3 or None in values[n - 1 : n + 1]
+        ]
+        for start, end in pairwise([0, *breaks, len(ids)]):
+            if None not in (run := values[start:end]):
+                around = (None, *ids)[start], ids[start], ids[end - 1], (*ids, None)[end]
+                changes = sum(a != b for a, b in pairwise(run))
+                expected.append((key, *around, len(run), sum(run), max(run), changes))
+
+    result = runs.find_runs(
+        timed(spark, rows),
+        Series(("key",), ("time",), slice_width),
+        continues=lambda before, row: wall_seconds_between(before["time"], row["time"]) <= 3,
+        belongs=lambda row: row["value"] > 0,
+        total=runs.total("value"),
+        peak=runs.greatest(F.col("value")),
+        changes=runs.changes(lambda row: row["value"]),
+    )
+    around = (F.col(f"{name}.id").alias(name) for name in ("before", "first", "last", "after"))
+    assert_same_rows(result.select("key", *around, "length", "total", "peak", "changes"), expected)
 
 
 @pytest.mark.parametrize("forward", [False, True])
