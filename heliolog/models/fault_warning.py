@@ -8,12 +8,12 @@ so every risk is that of an engine which the model has never seen.
 
 from functools import partial
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliolog.operators.asof import with_time_window
+from heliolog.operators.asof import SlidingSum, with_sliding_sums
 from heliolog.operators.keyed import join_lookup
 from heliolog.operators.series import Series, running_count, with_running
 from heliolog.plant.engine import runs_healthily
@@ -57,17 +57,24 @@ def fault_risk(engine: DataFrame) -> DataFrame:
 
 
 def _examples(engine: DataFrame) -> DataFrame:
-    def context(window: WindowSpec) -> dict[str, Column]:
-        history, ahead = window.rangeBetween(-HISTORY_S, 0), window.rangeBetween(0, WARNING_S)
-        drifts = {
-            f"{name}_drift": F.col(name) - F.avg(F.when(runs_healthily(), F.col(name))).over(history)
-            for name in MEASUREMENTS
-        }
-        return {**drifts, "fault_ahead": F.bool_or(F.col("active_error_code") != 0).over(ahead)}
-
-    samples = engine.select(*KEY, "engine_running", "active_error_code", *MEASUREMENTS)
-    described = with_time_window(samples, BY_SITE, HISTORY_S, WARNING_S, context)
-    return described.where(runs_healthily()).select(*KEY, "fault_ahead", *_INPUTS)
+    def recently(value: Column) -> SlidingSum:
+        return SlidingSum(F.when(runs_healthily(), value), before_s=HISTORY_S)
+
+    def drift(name: str) -> Column:
+        # Rounding removes the noise of the sums, which the fit would magnify in a constant input.
+        difference = F.col(name) - F.col(f"{name}_sum") / F.col("count")
+        return (F.rint(difference * 1e4) / 1e4).alias(f"{name}_drift")
+
+    summed = with_sliding_sums(
+        engine.select(*KEY, "engine_running", "active_error_code", *MEASUREMENTS),
+        BY_SITE,
+        faults=SlidingSum((F.col("active_error_code") != 0).cast("int"), after_s=WARNING_S),
+        count=recently(F.lit(1)),
+        **{f"{name}_sum": recently(F.col(name)) for name in MEASUREMENTS},
+    )
+    label = (F.col("faults") > 0).alias("fault_ahead")
+    inputs = *MEASUREMENTS, *map(drift, MEASUREMENTS)
+    return summed.where(runs_healthily()).select(*KEY, label, *inputs)
 
 
 def _folds(engine: DataFrame) -> DataFrame:
@@ -80,8 +87,7 @@ def _folds(engine: DataFrame) -> DataFrame:
 
 def _learn_risk(training: DataFrame) -> Column:
     """Fit a model and return its risk as a plain expression."""
-    # With so few inputs, Newton's method needs far fewer passes over the data than L-BFGS.
-    model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-2).fit(
+    model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(
         training.select(
             array_to_vector(F.array(*_INPUTS)).alias("features"),
             F.col("fault_ahead").cast("double").alias("label"),

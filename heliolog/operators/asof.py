@@ -1,9 +1,8 @@
 """Matching rows by nearness in time, without pairing them and without a task per series."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -25,6 +24,15 @@ class Lookup:
     ties: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class SlidingSum:
+    """The sum of `value` from `before_s` seconds before a row to `after_s` seconds after it."""
+
+    value: Column
+    before_s: int = 0
+    after_s: int = 0
+
+
 def as_of_join(
     left: DataFrame, series: Series, *, forward: bool = False, **lookups: Lookup
 ) -> DataFrame:
@@ -67,22 +75,28 @@ def as_of_join(
     return matched.where(F.col("_side") == left_side).select(*left.columns, *found)
 
 
-def with_time_window(
-    df: DataFrame,
-    series: Series,
-    before_s: int,
-    after_s: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-) -> DataFrame:
-    """Add window aggregates that look at most `before_s` back and `after_s` ahead.
+def with_sliding_sums(df: DataFrame, series: Series, **sums: SlidingSum) -> DataFrame:
+    """Add sums over a stretch of time around each row, both ends included.
 
-    `columns` is given a window ordered by whole seconds, to be framed with `rangeBetween`.
+    Spark adds up a sliding frame afresh for every row. The difference of two growing frames is
+    the same sum at a constant cost per row.
     """
-    copies = _copy_into_slices(df, series, after_s, before_s)
-    window = Window.partitionBy(*series.keys, SLICE).orderBy("_position")
+    window = Window.partitionBy(SLICE, *series.keys).orderBy("_position")
+
+    def up_to(value: Column, offset_s: int) -> Column:
+        frame = window.rangeBetween(Window.unboundedPreceding, offset_s)
+        return F.zeroifnull(F.sum(value).over(frame))
+
+    reach = max(each.after_s for each in sums.values()), max(each.before_s for each in sums.values())
     return (
-        copies.withColumn("_position", series.position(df))
-        .withColumns(columns(window))
+        _copy_into_slices(df, series, *reach)
+        .withColumn("_position", series.position(df))
+        .withColumns(
+            {
+                name: up_to(each.value, each.after_s) - up_to(each.value, -each.before_s - 1)
+                for name, each in sums.items()
+            }
+        )
         .where(F.col(SLICE) == series.slice_of(F.col("_position")))
         .drop(SLICE, "_position")
     )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliolog.functions.times import (
@@ -18,7 +18,8 @@ from heliolog.operators.series import previous, with_running
 from heliolog.plant.samples import BY_SITE
 from heliolog.schemas import KEY
 
-DISTINCT_COUNT_ERROR = 0.0125
+# A theta sketch of 2**14 entries counts exactly up to that many, and within about 1% beyond.
+SKETCH_BITS = 14
 
 
 def date_spans(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,11 +68,15 @@ def monthly_coverage(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("feed", month)
         .agg(
             F.count("*").alias("n_rows"),
-            F.approx_count_distinct("site_id", DISTINCT_COUNT_ERROR).alias("n_sites"),
-            F.approx_count_distinct(site_minute, DISTINCT_COUNT_ERROR).alias("site_minutes"),
+            _count_roughly(F.col("site_id")).alias("n_sites"),
+            _count_roughly(site_minute).alias("site_minutes"),
         )
     )
 
 
+def _count_roughly(value: Column) -> Column:
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_BITS))
+
+
 def _stacked(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(*KEY, F.lit(name).alias("feed")) for name, rows in feeds.items())

@@ -19,7 +19,7 @@ _START_OF_2100 = 4_102_444_800
 
 def all_readings(responses: DataFrame) -> DataFrame:
     """One row per usable entry: `meter_no`, its position from 1, `reading` and `read_at`."""
-    listed = responses.select("*", F.posexplode(_entries()).alias("index", "entry"))
+    listed = _with_entries(responses).select("*", F.posexplode("entries").alias("index", "entry"))
     readings = _with_reading(listed, F.col("entry")).where(F.isnotnull("reading"))
     meter_no = (F.col("index") + 1).alias("meter_no")
     return readings.select("response_id", meter_no, "site_id", "reading", "read_at")
@@ -27,24 +27,24 @@ def all_readings(responses: DataFrame) -> DataFrame:
 
 def first_readings(responses: DataFrame) -> DataFrame:
     """Every response with the `reading` and `read_at` of its first entry, or else its `defect`."""
-    listed = evaluate_once(responses, entries=_entries())
     defect = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "failed_request")
         .when(F.isnull("entries"), "unreadable_body")
         .when(F.isnull("reading"), "no_usable_entry")
     )
-    return _with_reading(listed, F.get("entries", 0)).select(
+    return _with_reading(_with_entries(responses), F.get("entries", 0)).select(
         "response_id", "site_id", "ts", "reading", "read_at", defect.alias("defect")
     )
 
 
-def _entries() -> Column:
-    """The JSON text of each entry, so that a malformed one cannot spoil its neighbours."""
+def _with_entries(responses: DataFrame) -> DataFrame:
+    """Add `entries`, each still as JSON text so that a malformed one cannot spoil the others."""
     # Spark ignores text after a complete value. Inside an array, such text is an error.
-    enclosed = F.concat(F.lit("["), "response_body", F.lit(",{}]"))
-    bodies = F.from_json(enclosed, f"array<{_BODY}>", _STRICT_JSON)
-    is_whole = (F.size(bodies) == 2) & F.isnull(F.get(bodies, 1)["meter_readings"])
-    return F.when(is_whole & (F.col("http_status") == HTTP_OK), F.get(bodies, 0)["meter_readings"])
+    answered = F.when(F.col("http_status") == HTTP_OK, F.col("response_body"))
+    enclosed = F.concat(F.lit("["), answered, F.lit(",null]"))
+    parsed = evaluate_once(responses, bodies=F.from_json(enclosed, f"array<{_BODY}>", _STRICT_JSON))
+    is_whole = (F.size("bodies") == 2) & F.isnull(F.get("bodies", 1))
+    return parsed.withColumn("entries", F.when(is_whole, F.get("bodies", 0)["meter_readings"]))
 
 
 def _with_reading(df: DataFrame, entry: Column) -> DataFrame:

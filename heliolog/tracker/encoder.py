@@ -4,6 +4,8 @@ An axis's angle is that of its last calibration, or 0 without one, plus the sign
 tick on, wrapped into [0, 360). Copies of a tick count once.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,34 +98,22 @@ def held_targets(ticks: DataFrame, commands: DataFrame) -> DataFrame:
 def compare_with_reports(ticks: DataFrame, polls: DataFrame) -> DataFrame:
     """Per site, UTC date and axis, how far reported angles lay from those that the pulses give."""
     reports = sound_frames(polls).select("poll_id", "frame_no", "site_id", "ts", *AXES).distinct()
-    timeline = union_all(
-        [
-            ticks.distinct().withColumn("is_report", F.lit(False)),
-            reports.select("site_id", "ts", *AXES, F.lit(True).alias("is_report")),
-        ]
-    )
+    angles = (F.struct(F.lit(axis).alias("axis"), F.col(axis).alias("reported")) for axis in AXES)
+    reported = reports.select("site_id", "ts", F.inline(F.array(*angles)))
+    # Ticks have no reported angle, so they sort before the reports of the same instant.
     counted = with_running(
-        timeline,
-        Series(("site_id",), ("ts", "is_report", "tick_id")),
-        **{f"{axis}_count": pulse_count(axis) for axis in AXES},
-        **{f"{axis}_has_ticks": running_max(F.col("axis") == axis) for axis in AXES},
+        union_all([ticks.distinct(), reported]),
+        replace(_BY_AXIS, order=("ts", "reported", "tick_id")),
+        count=pulse_count(),
+        has_ticks=running_max(F.isnotnull("tick_id")),
     )
-    gaps = [
-        F.struct(
-            F.lit(axis).alias("axis"),
-            F.col(f"{axis}_has_ticks").alias("has_ticks"),
-            arc_between(F.col(axis), angle_of(f"{axis}_count")).alias("gap"),
-        )
-        for axis in AXES
-    ]
+    gap = arc_between(F.col("reported"), angle_of("count"))
     return (
-        counted.where("is_report")
-        .select("site_id", utc_date(F.col("ts")).alias("utc_date"), F.inline(F.array(*gaps)))
-        .where("has_ticks")
-        .groupBy("site_id", "utc_date", "axis")
+        counted.where(F.isnotnull("reported") & F.col("has_ticks"))
+        .groupBy("site_id", utc_date(F.col("ts")).alias("utc_date"), "axis")
         .agg(
             F.count("*").alias("compared"),
-            F.count_if(F.col("gap") > DEADBAND).alias("mismatched"),
-            F.max("gap").alias("max_gap"),
+            F.count_if(gap > DEADBAND).alias("mismatched"),
+            F.max(gap).alias("max_gap"),
         )
     )

@@ -5,6 +5,7 @@ position frames, each `gyro:` and five numbers. Apart from `poll_outcomes`, ever
 row by row, on tables and streams alike, and keeps copies.
 """
 
+import math
 from functools import reduce
 from operator import or_
 
@@ -25,7 +26,8 @@ FRAME_FIELDS = ("elevation", "azimuth", "yaw", "target_elevation", "target_azimu
 _IDLE_REPLIES = ("no_data", "")
 
 _MESSAGE = r"[^\r\n \t](?:[^\r\n]*[^\r\n \t])?"
-_FRAME = rf"gyro:([^\r\n]*?)(?=gyro:|{PADDING}(?:[\r\n]|\z))"
+# A frame runs up to the next marker, or to the padding at the end of its message.
+_FRAME = r"gyro:((?:[^g\r\n \t]++|g(?!yro:)|[ \t]++(?=[^\r\n]))*+)"
 _FIVE_NUMBERS = whole_text(f"{PADDING},{PADDING}".join([NUMBER] * len(FRAME_FIELDS)))
 _JOG_REPORT = whole_text(
     PADDING.join(["pulses:", f"({WHOLE_NUMBER})", ",", "output degrees:", f"({NUMBER})"])
@@ -174,7 +176,7 @@ def _numbers(frame: Column) -> Column:
 
 
 def _all_finite(numbers: Column) -> Column:
-    return F.isnotnull(finite(F.array_min(numbers))) & F.isnotnull(finite(F.array_max(numbers)))
+    return (F.array_min(numbers) > -math.inf) & (F.array_max(numbers) < math.inf)
 
 
 def _named(numbers: Column) -> list[Column]:

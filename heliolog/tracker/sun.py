@@ -92,7 +92,7 @@ def minute_targets(site_dates: DataFrame, sites: DataFrame) -> DataFrame:
     minutes = (
         site_dates.join(_coordinate_spans(sites), "site_id")
         .where(first <= last)
-        .repartition(tasks, "site_id", "utc_date")
+        .repartition(tasks)
         .withColumn("second", F.explode(F.sequence(first, last, F.lit(MINUTE_S))))
         .select("site_id", F.timestamp_seconds("second").alias("ts"), *_COORDINATES)
     )

@@ -13,7 +13,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +25,9 @@ from heliolog.tracker.device import DEADBAND
 # The helpers below travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DAY = ["site_id", "day"]
-_ANGLES = ["elevation", "azimuth"]
-_SAMPLE = ["second", *_ANGLES]
-_HELD = [f"held_{name}" for name in _SAMPLE]
-_HELD_SCHEMA = "site_id long, day long, held_second long, held_elevation double, held_azimuth double"
+_DAY = ("site_id", "day")
+_ANGLES = ("elevation", "azimuth")
+_SAMPLE = "site_id long, day long, second long, elevation double, azimuth double"
 
 
 def thin_positions(dish: DataFrame, deadband: float = DEADBAND) -> DataFrame:
@@ -37,32 +35,26 @@ def thin_positions(dish: DataFrame, deadband: float = DEADBAND) -> DataFrame:
 
     `stands_for` counts a kept sample and those skipped after it.
     """
-    samples = (
+    second = wall_seconds(F.col("wall_time"))
+    days = (
         first_samples(dish)
         .select(
             "site_id",
-            wall_seconds(F.col("wall_time")).alias("second"),
+            floor_to(second, DAY_S).alias("day"),
+            second.alias("second"),
             *(F.col(f"current_{axis}_angle").alias(axis) for axis in _ANGLES),
         )
-        .dropna()
-        .withColumn("day", floor_to(F.col("second"), DAY_S))
-    )
-    entrances = samples.groupBy(*_DAY).applyInPandas(
-        lambda day: _entrances(day, deadband),
-        f"{_HELD_SCHEMA}, second long, elevation double, azimuth double",
+        .dropna(subset=list(_ANGLES))
+        .groupBy(*_DAY)
     )
     held = (
-        entrances.repartition("site_id")
+        days.applyInArrow(lambda day: _entrances(day, deadband), f"{_SAMPLE}, exit struct<{_SAMPLE}>")
+        .repartition("site_id")
         .sortWithinPartitions("site_id", "second")
-        .mapInPandas(lambda batches: _held_at_dawn(batches, deadband), _HELD_SCHEMA)
+        .mapInArrow(lambda batches: _held_at_dawn(batches, deadband), _SAMPLE)
     )
-    kept = (
-        samples.groupBy(*_DAY)
-        .cogroup(held.groupBy(*_DAY))
-        .applyInPandas(
-            lambda day, start: _thin_day(day, start, deadband),
-            "site_id long, second long, elevation double, azimuth double, samples long",
-        )
+    kept = days.cogroup(held.groupBy(*_DAY)).applyInArrow(
+        lambda day, start: _thin_day(day, start, deadband), f"{_SAMPLE}, samples long"
     )
     return kept.groupBy(
         "site_id",
@@ -71,69 +63,71 @@ def thin_positions(dish: DataFrame, deadband: float = DEADBAND) -> DataFrame:
     ).agg(F.sum("samples").alias("stands_for"))
 
 
-def _next_kept(points: np.ndarray, deadband: float) -> np.ndarray:
-    """For each point, the index of the first later one outside its deadband, else their number."""
-    # Level k holds the bounds of the 2**k points that start at each index.
-    lows, highs, width = [points], [points], 1
-    while len(lows[-1]) > width and (highs[-1] - lows[-1] <= 3 * deadband).all(axis=1).any():
+def _next_kept(samples: pa.Table, deadband: float) -> np.ndarray:
+    """For each sample, the index of the first later one outside its deadband, else their number."""
+    return np.minimum(*(_departures(samples[axis].to_numpy(), deadband) for axis in _ANGLES))
+
+
+def _departures(angles: np.ndarray, deadband: float) -> np.ndarray:
+    """`_next_kept` for one axis, by a binary search over the bounds of blocks of 2**k angles."""
+    lows, highs, width = [angles], [angles], 1
+    while len(lows[-1]) > width and (highs[-1] - lows[-1]).min() <= 3 * deadband:
         lows.append(np.minimum(lows[-1][:-width], lows[-1][width:]))
         highs.append(np.maximum(highs[-1][:-width], highs[-1][width:]))
         width *= 2
-    reach = np.arange(1, len(points) + 1)
+    reach = np.arange(1, len(angles) + 1)
     for low, high in zip(reversed(lows), reversed(highs), strict=True):
         start = np.minimum(reach, len(low) - 1)
-        inside = (high[start] - points <= deadband) & (points - low[start] <= deadband)
-        reach += width * ((start == reach) & inside[:, 0] & inside[:, 1])
+        inside = (high[start] - angles <= deadband) & (angles - low[start] <= deadband)
+        reach += width * (inside & (start == reach))
         width //= 2
     return reach
 
 
-def _entrances(day: pd.DataFrame, deadband: float) -> pd.DataFrame:
-    """The samples that can be kept first in a day, each with the sample then held at its end."""
-    day = day.sort_values("second", ignore_index=True)
-    points, index = day[_ANGLES].to_numpy(), day.index.to_numpy()
+def _entrances(day: pa.Table, deadband: float) -> pa.Table:
+    """The samples that can be kept first in a day, each with the `exit` then held at its end."""
+    day = day.sort_by("second")
+    angles = np.array([day[axis].to_numpy() for axis in _ANGLES])
 
     # The first sample to leave a deadband sets a new extreme, and all those before it fit into
     # that band. The factor 3 leaves room for rounding beyond the band's width of 2.
-    low, high = np.minimum.accumulate(points)[:-1], np.maximum.accumulate(points)[:-1]
-    is_extreme = ((points[1:] < low) | (points[1:] > high)).any(axis=1)
-    can_enter = np.r_[True, is_extreme & (high - low <= 3 * deadband).all(axis=1)]
+    low = np.minimum.accumulate(angles, axis=1)[:, :-1]
+    high = np.maximum.accumulate(angles, axis=1)[:, :-1]
+    is_extreme = ((angles[:, 1:] < low) | (angles[:, 1:] > high)).any(axis=0)
+    can_enter = np.r_[True, is_extreme & (high - low <= 3 * deadband).all(axis=0)]
 
-    following = _next_kept(points, deadband)
-    last = np.where(following < len(day), following, index)
+    following = _next_kept(day, deadband)
+    last = np.where(following < len(day), following, np.arange(len(day)))
     for _ in range(len(day).bit_length()):
         last = last[last]
-    held = day[_SAMPLE].iloc[last[can_enter]].set_axis(_HELD, axis=1).set_axis(index[can_enter])
-    return day[can_enter].join(held)
+    return day.filter(can_enter).append_column("exit", day.take(last[can_enter]).to_struct_array())
 
 
-def _held_at_dawn(batches: Iterator[pd.DataFrame], deadband: float) -> Iterator[pd.DataFrame]:
+def _held_at_dawn(batches: Iterator[pa.RecordBatch], deadband: float) -> Iterator[pa.RecordBatch]:
     """From entrances in time order, the sample that is held as each day begins."""
-    site = day = held = None
-    entered = False
+    previous = held = None
     for batch in batches:
         found = []
-        for row in batch.itertuples(index=False):
-            starts_site = row.site_id != site
-            if starts_site:
-                held = (row.second, row.elevation, row.azimuth)
-            if starts_site or row.day != day:
-                site, day, entered = row.site_id, row.day, False
-                found.append((site, day, *held))
-            moved = max(abs(row.elevation - held[1]), abs(row.azimuth - held[2])) > deadband
-            if starts_site or (moved and not entered):
-                held, entered = (row.held_second, row.held_elevation, row.held_azimuth), True
-        if found:
-            yield pd.DataFrame(found, columns=[*_DAY, *_HELD])
-
-
-def _thin_day(day: pd.DataFrame, start: pd.DataFrame, deadband: float) -> pd.DataFrame:
-    """The held sample and those that the day keeps, with how many of its samples each covers."""
-    rows = pd.concat([start[_HELD].set_axis(_SAMPLE, axis=1), day.sort_values("second")[_SAMPLE]])
-    following = _next_kept(rows[_ANGLES].to_numpy(), deadband).tolist()
+        for entrance in batch.to_pylist():
+            starts_site = previous is None or entrance["site_id"] != previous["site_id"]
+            if starts_site or entrance["day"] != previous["day"]:
+                found.append((entrance if starts_site else held) | {"day": entrance["day"]})
+            if starts_site or (
+                held["day"] != entrance["day"]
+                and any(abs(entrance[axis] - held[axis]) > deadband for axis in _ANGLES)
+            ):
+                held = entrance["exit"]
+            previous = entrance
+        yield pa.RecordBatch.from_pylist(found, batch.drop_columns("exit").schema)
+
+
+def _thin_day(day: pa.Table, held: pa.Table, deadband: float) -> pa.Table:
+    """The held sample and those that the day keeps, with how many of its `samples` each covers."""
+    rows = pa.concat_tables([held, day.sort_by("second")], promote_options="default")
+    following = _next_kept(rows, deadband).tolist()
     kept = [0]
     while following[kept[-1]] < len(rows):
         kept.append(following[kept[-1]])
     counts = np.diff(kept, append=len(rows))
     counts[0] -= 1
-    return rows.iloc[kept].assign(site_id=start["site_id"].iloc[0], samples=counts)
+    return rows.take(kept).append_column("samples", pa.array(counts))

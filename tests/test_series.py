@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from heliolog.functions.times import wall_seconds_between
 from heliolog.operators import runs, series
-from heliolog.operators.asof import Lookup, as_of_join, with_time_window
+from heliolog.operators.asof import Lookup, SlidingSum, as_of_join, with_sliding_sums
 from heliolog.operators.series import Series, with_running
 from tests.compare import assert_same_rows
 
@@ -123,14 +123,12 @@ def test_as_of_join(spark, forward, tolerance_s, slice_width):
 
 
 @pytest.mark.parametrize("slice_width", [3, 60])
-def test_time_windows_reach_across_slices(spark, slice_width):
+def test_sliding_sums_reach_across_slices(spark, slice_width):
     rows = random_rows(4)
-    result = with_time_window(
+    result = with_sliding_sums(
         timed(spark, rows),
         Series(("key",), ("time",), slice_width),
-        before_s=10,
-        after_s=4,
-        columns=lambda window: {"near": F.count("*").over(window.rangeBetween(-10, 4))},
+        near=SlidingSum(F.lit(1), before_s=10, after_s=4),
     )
     expected = (
         (row_id, sum(other[0] == key and -10 <= other[1] - second <= 4 for other in rows))
