@@ -1,4 +1,4 @@
-"""The command line: load drop folders, or run one of the ready-made jobs."""
+"""The command line: load drop folders, publish the tables, or run one of the ready-made jobs."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolog.loads.files import account_for_lines, load_current_logs, load_drop_folders
+from heliolog.loads.publish import publish_tables
 from heliolog.plans import (
     dishes,
     encoders,
@@ -20,6 +21,7 @@ from heliolog.plans import (
     traffic,
 )
 from heliolog.session import build_session
+from heliolog.sinks.database import JDBC_URL, configured_database
 from heliolog.warehouse import Warehouse
 
 _PLANS = (loads, files, exports, meters, traffic, encoders, dishes, fleet, models, streams)
@@ -44,6 +46,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     spark = SparkSession.getActiveSession() or build_session(dict(arguments.conf))
+    if arguments.command == "publish":
+        publish_tables(Warehouse(spark, arguments.warehouse), configured_database(spark))
+        return
+
     if arguments.command == "run":
         result = jobs[arguments.job](spark, arguments.tables)
     elif arguments.latest_only:
@@ -60,7 +66,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--output", help="write the result as Parquet to this new folder")
     shared.add_argument(
         "--conf",
         action="append",
@@ -82,4 +87,10 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run a ready-made job")
     run.add_argument("job", choices=job_names, metavar="job")
     run.add_argument("tables", help="the folder of tables to read")
+
+    publish = commands.add_parser("publish", parents=[shared], help="copy new rows to a database")
+    publish.add_argument("warehouse", help=f"the tables to copy to the database at {JDBC_URL}")
+
+    for command in (load, run):
+        command.add_argument("--output", help="write the result as Parquet to this new folder")
     return parser

@@ -84,7 +84,8 @@ def conflicting_redeliveries(lines: DataFrame, stored: DataFrame, value: str) ->
     )
     kept = first_samples(stored).select(*KEY, F.col(value).alias("stored_value"), "row_id")
     return (
-        delivered.join(kept, list(KEY))
+        # Spark can split a hot key of this join only if the other side is a plain table.
+        delivered.join(materialize(kept, "stored-values"), list(KEY))
         .where(~F.col("delivered_value").eqNullSafe(F.col("stored_value")))
         .select(*delivered.columns, "stored_value", "row_id")
     )

@@ -35,7 +35,7 @@ MEASUREMENTS = (
 WARNING_S = 600
 HISTORY_S = 1_800
 FOLDS = 2
-RIDGE = 1e-4
+RIDGE = 3e-3
 UNINFORMED_RISK = 0.5
 
 _INPUTS = (*MEASUREMENTS, *(f"{name}_drift" for name in MEASUREMENTS))
@@ -53,7 +53,8 @@ def fault_risk(engine: DataFrame) -> DataFrame:
         return _learn_risk(examples.where(F.col("fold") != fold))
 
     risks = run_together(engine.sparkSession, *(partial(risk_in, fold) for fold in range(FOLDS)))
-    return examples.select(*KEY, "fold", "fault_ahead", F.get(F.array(*risks), "fold").alias("risk"))
+    risk = F.get(F.array(*risks), "fold").alias("risk")
+    return examples.select(*KEY, "fold", "fault_ahead", risk)
 
 
 def _examples(engine: DataFrame) -> DataFrame:

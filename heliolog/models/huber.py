@@ -5,86 +5,84 @@ group, and the sums of the best trial give the next trials: a Newton step, which
 outliers are known, and a reweighted least-squares step, which never makes the loss worse.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.operators.keyed import first_per_key, join_lookup, union_all
 from heliolog.workspace import materialize
 
-MAX_PASSES = 200
-RELATIVE_TOLERANCE = 1e-9
+# A fit ends when its last step won, or its next promises, less than this share of the loss.
+TOLERANCE = 1e-7
 
 # The multiples of each kind of step that are tried.
 _TRIALS = {"reweighted": (1, 3, 12), "newton": (1, 0.25)}
 
 
-def fit_lines(points: DataFrame, key: str, threshold: float) -> DataFrame:
+def fit_lines(points: DataFrame, key: str, threshold: float, min_levels: int = 2) -> DataFrame:
     """Per `key`, the `gain` and `bias` of `y` against `x` that give the least summed `loss`.
 
-    The loss of a residual is quadratic up to `threshold` and linear beyond. `points` is read once
-    per pass, so it should be a written table, and each group needs two different values of `x`.
+    The loss of a residual is quadratic up to `threshold` and linear beyond. Groups with fewer than
+    `min_levels` different values of `x` are left out. `points` is read once per pass, so it should
+    be a written table.
     """
-    line = F.struct(F.regr_slope("y", "x").alias("gain"), F.regr_intercept("y", "x").alias("bias"))
-    trials = materialize(points.groupBy(key).agg(F.array(line).alias("trials")), "least-squares")
+    least_squares = "array(struct(regr_slope(y, x) AS gain, regr_intercept(y, x) AS bias))"
+    unsettled = materialize(
+        points.groupBy(key)
+        .agg(F.expr(least_squares).alias("trials"), F.count_distinct("x").alias("levels"))
+        .where(F.col("levels") >= min_levels)
+        .select(key, "trials", F.lit(float("inf")).alias("last_loss")),
+        "least-squares",
+    )
     settled = []
-    for _ in range(MAX_PASSES):
-        fits = materialize(_best_trials(points, trials, key, threshold), "huber-pass")
+    while not settled or not unsettled.isEmpty():
+        scored = _score_trials(join_lookup(points, unsettled, key, "inner"), key, threshold)
+        best = first_per_key(scored, [key], ["loss", "gain", "bias"])
+        fits = materialize(_with_next_trials(best), "huber-pass")
         settled.append(fits.where("converged").select(key, "points", "gain", "bias", "loss"))
-        trials = fits.where(~F.col("converged")).select(key, "trials")
-        if trials.isEmpty():
-            return union_all(settled)
-    raise RuntimeError(f"The Huber fit did not converge within {MAX_PASSES} passes.")
+        unsettled = fits.where("NOT converged").selectExpr(key, "trials", "loss AS last_loss")
+    return union_all(settled)
 
 
-def _best_trials(points: DataFrame, trials: DataFrame, key: str, threshold: float) -> DataFrame:
-    """Each group's best trial line, whether it has `converged`, and the `trials` to follow it."""
-    x, residual = F.col("x"), F.col("residual")
-    size = F.abs(residual)
-    weight = threshold / F.greatest(size, F.lit(threshold))
-    pull = weight * residual
-    curvatures = {"reweighted": weight, "newton": (size <= threshold).cast("double")}
-    scored = (
-        join_lookup(points, trials, key, "inner")
-        .select(key, "x", "y", F.inline(F.array_distinct("trials")))
-        .withColumn("residual", F.col("y") - (F.col("gain") * x + F.col("bias")))
-        .groupBy(key, "gain", "bias")
+def _score_trials(points: DataFrame, key: str, threshold: float) -> DataFrame:
+    """Per trial line: its loss, its downhill gradient, and the curvature for each kind of step."""
+    weights = {"reweighted": "weight", "newton": "floor(weight)"}
+    return (
+        points.selectExpr(key, "last_loss", "x", "y", "inline(array_distinct(trials))")
+        .withColumn("residual", F.expr("y - (gain * x + bias)"))
+        .withColumn("weight", threshold / F.greatest(F.abs("residual"), F.lit(threshold)))
+        .withColumn("clipped", F.expr("weight * residual"))
+        .groupBy(key, "last_loss", "gain", "bias")
         .agg(
-            F.count("*").alias("points"),
-            F.sum(pull * (residual - pull / 2)).alias("loss"),
-            F.sum(pull).alias("pull"),
-            F.sum(pull * x).alias("pull_x"),
+            F.expr("count(*) AS points"),
+            F.expr("sum(clipped * (residual - clipped / 2)) AS loss"),
+            F.expr("sum(clipped) AS pull"),
+            F.expr("sum(clipped * x) AS pull_x"),
             *(
-                F.array(F.sum(w), F.sum(w * x), F.sum(w * x * x)).alias(kind)
-                for kind, w in curvatures.items()
+                F.expr(f"struct(sum({w}) n, sum({w} * x) x, sum({w} * x * x) xx) AS {kind}")
+                for kind, w in weights.items()
             ),
         )
     )
-    best = first_per_key(scored, [key], ["loss", "gain", "bias"])
-    stepped = best.withColumns({kind: _step(F.col(kind)) for kind in _TRIALS})
 
-    def trial(kind: str, multiple: float) -> Column:
-        moved = ((F.col(n) + multiple * F.col(kind)[n]).alias(n) for n in ("gain", "bias"))
-        return F.when(F.col(kind)["gain"].isNotNull(), F.struct(*moved))
 
-    next_trials = [trial(kind, multiple) for kind in _TRIALS for multiple in _TRIALS[kind]]
-    promised = F.col("reweighted.gain") * F.col("pull_x") + F.col("reweighted.bias") * F.col("pull")
-    return stepped.select(
-        key,
-        "points",
-        "gain",
-        "bias",
-        "loss",
-        (F.zeroifnull(promised) <= RELATIVE_TOLERANCE * (F.col("loss") + 1)).alias("converged"),
-        F.array_compact(F.array(*next_trials)).alias("trials"),
-    )
+def _with_next_trials(best: DataFrame) -> DataFrame:
+    """Add the `trials` to follow each group's best line, and whether that has `converged`."""
 
+    def step(m: str) -> str:
+        determinant = f"{m}.n * {m}.xx - {m}.x * {m}.x"
+        return (
+            f"struct(try_divide({m}.n * pull_x - {m}.x * pull, {determinant}) AS gain, "
+            f"try_divide({m}.xx * pull - {m}.x * pull_x, {determinant}) AS bias)"
+        )
 
-def _step(sums: Column) -> Column:
-    """Solve the 2 by 2 normal equations whose matrix holds the weighted sums of 1, x and x²."""
-    ones, xs, squares = sums[0], sums[1], sums[2]
-    pull, pull_x = F.col("pull"), F.col("pull_x")
-    determinant = ones * squares - xs * xs
-    return F.struct(
-        F.try_divide(ones * pull_x - xs * pull, determinant).alias("gain"),
-        F.try_divide(squares * pull - xs * pull_x, determinant).alias("bias"),
+    trials = ", ".join(
+        f"struct(gain + {times} * {kind}.gain AS gain, bias + {times} * {kind}.bias AS bias)"
+        for kind, multiples in _TRIALS.items()
+        for times in multiples
+    )
+    promised = "zeroifnull(reweighted.gain * pull_x + reweighted.bias * pull)"
+    return best.withColumns({kind: F.expr(step(kind)) for kind in _TRIALS}).selectExpr(
+        "*",
+        f"filter(array({trials}), trial -> trial.gain IS NOT NULL) AS trials",
+        f"least(last_loss - loss, {promised}) <= {TOLERANCE} * (loss + 1) AS converged",
     )

@@ -23,16 +23,9 @@ HELD_OUT_MINUTE = 30
 def calibrate_sensors(weather: DataFrame, stored_irradiance: DataFrame) -> DataFrame:
     """Per site with enough daylight pairs: `light_intensity` = `gain` x irradiance + `bias`."""
     daylight = _paired(weather, stored_irradiance).where(F.col("measured") >= MIN_IRRADIANCE)
-    points = materialize(
-        daylight.select("site_id", F.col("measured").alias("x"), F.col("light_intensity").alias("y")),
-        "light-pairs",
-    )
-    levels = points.groupBy("site_id").agg(F.count_distinct("x").alias("levels"))
-    return (
-        fit_lines(points, "site_id", HUBER_THRESHOLD)
-        .join(levels.where(F.col("levels") >= MIN_DISTINCT_LEVELS), "site_id", "left_semi")
-        .withColumnRenamed("points", "pairs")
-    )
+    points = daylight.selectExpr("site_id", "measured AS x", "light_intensity AS y")
+    fits = fit_lines(materialize(points, "pairs"), "site_id", HUBER_THRESHOLD, MIN_DISTINCT_LEVELS)
+    return fits.withColumnRenamed("points", "pairs")
 
 
 def estimate_irradiance(weather: DataFrame, stored_irradiance: DataFrame) -> DataFrame:
@@ -67,8 +60,8 @@ def estimate_irradiance(weather: DataFrame, stored_irradiance: DataFrame) -> Dat
 
 def _paired(weather: DataFrame, stored_irradiance: DataFrame) -> DataFrame:
     light = weather.select(*KEY, "light_intensity").where(F.isnotnull("light_intensity"))
-    logged = first_values(stored_irradiance, "irradiance").withColumnRenamed("irradiance", "measured")
-    return light.join(logged, list(KEY), "left")
+    logged = first_values(stored_irradiance, "irradiance")
+    return light.join(logged, list(KEY), "left").withColumnRenamed("irradiance", "measured")
 
 
 def _binned_median(value: Column, limit: float) -> Column:

@@ -78,7 +78,8 @@ def _initial_centres(samples: DataFrame, regimes: int) -> Centres:
         return [cell["mean"] for cell in cells.collect()]
 
     # A fixed layout makes the seeded fits independent of how the table is stored.
-    laid_out = cells.repartition(math.ceil(count / CELLS_PER_TASK), "cell").sortWithinPartitions("cell")
+    tasks = math.ceil(count / CELLS_PER_TASK)
+    laid_out = cells.repartition(tasks, "cell").sortWithinPartitions("cell")
     points = laid_out.select(array_to_vector("mean").alias("features"), "weight").persist()
     try:
         trainers = [KMeans(k=regimes, seed=seed, initSteps=4, weightCol="weight") for seed in SEEDS]
@@ -105,8 +106,8 @@ def _lloyd_step(samples: DataFrame, centres: Centres) -> tuple[dict[int, np.ndar
 
 
 def _squared_distance(centre: Sequence[float]) -> Column:
-    terms = (f"pow({name} - ({float(at)!r}D), 2)" for name, at in zip(FEATURES, centre, strict=True))
-    return F.expr(" + ".join(terms))
+    offsets = (f"({name} - ({float(at)!r}D))" for name, at in zip(FEATURES, centre, strict=True))
+    return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))
 
 
 def _nearest(centres: Centres) -> Column:

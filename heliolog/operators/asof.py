@@ -87,9 +87,10 @@ def with_sliding_sums(df: DataFrame, series: Series, **sums: SlidingSum) -> Data
         frame = window.rangeBetween(Window.unboundedPreceding, offset_s)
         return F.zeroifnull(F.sum(value).over(frame))
 
-    reach = max(each.after_s for each in sums.values()), max(each.before_s for each in sums.values())
+    earlier_s = max(each.after_s for each in sums.values())
+    later_s = max(each.before_s for each in sums.values())
     return (
-        _copy_into_slices(df, series, *reach)
+        _copy_into_slices(df, series, earlier_s, later_s)
         .withColumn("_position", series.position(df))
         .withColumns(
             {

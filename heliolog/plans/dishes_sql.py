@@ -27,8 +27,8 @@ errors AS (
     FROM samples),
 linked AS (
     SELECT *, sign(gap) <> sign(lag(gap) OVER series) AS turned,
-        (abs(lag(gap) OVER series) > 0.1
-            AND date_diff('second', lag(wall_time) OVER series, wall_time) <= 120) IS TRUE AS goes_on
+        date_diff('second', lag(wall_time) OVER series, wall_time) AS pause_s,
+        (abs(lag(gap) OVER series) > 0.1 AND pause_s <= 120) IS TRUE AS goes_on
     FROM errors WINDOW series AS (PARTITION BY site_id, axis ORDER BY wall_time)
     QUALIFY abs(gap) > 0.1),
 numbered AS (

@@ -95,12 +95,13 @@ poses AS (
 maneuvers AS (
     SELECT tick_id, p.site_id, p.ts, command_id, tracker_mode AS maneuver, azimuth, elevation,
         bool_or(abs(if(letter = 's', azimuth - 180, elevation)) <= 0.1)
-            OVER (PARTITION BY command_id ORDER BY p.ts, tick_id) AS first_met
+            OVER (PARTITION BY command_id ORDER BY p.ts, tick_id) AS first_met,
+        abs(if(letter = 's', elevation - 270, azimuth - 180)) <= 0.1 AS on_second_goal
     FROM poses p ASOF JOIN modes_in_force c ON c.site_id = p.site_id AND p.ts >= c.ts
     WHERE letter IN ('s', 'w'))
-SELECT * EXCLUDE (first_met),
+SELECT * EXCLUDE (first_met, on_second_goal),
     CASE WHEN NOT first_met THEN 'first_axis'
-        WHEN bool_or(first_met AND abs(if(maneuver = 'stow', elevation - 270, azimuth - 180)) <= 0.1)
+        WHEN bool_or(first_met AND on_second_goal)
             OVER (PARTITION BY command_id ORDER BY ts, tick_id) THEN 'done'
         ELSE 'second_axis' END AS phase
 FROM maneuvers

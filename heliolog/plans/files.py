@@ -71,6 +71,12 @@ def read_dish_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed(spark, data_dir, feeds.DISH)
 
 
+def read_thermocouple_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the three loggers' files by channel, with its defect if it has one."""
+    lines = {n: _parsed(spark, data_dir, feed) for n, feed in feeds.THERMOCOUPLES.items()}
+    return by_channel(lines, "file_id", "line_no", "defect")
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header in the fleet with its column name, to find unknown and clashing ones early."""
     return audits.header_inventory(_archive(spark, data_dir))
@@ -85,7 +91,8 @@ def check_engine_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered irradiance values that a load ignores because another value is already stored."""
     stored = Warehouse(spark, data_dir).read(schemas.IRRADIANCE)
-    return audits.conflicting_redeliveries(read_irradiance_log(spark, data_dir), stored, "irradiance")
+    lines = read_irradiance_log(spark, data_dir)
+    return audits.conflicting_redeliveries(lines, stored, "irradiance")
 
 
 def thermocouple_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def hourly_site_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.new(spark).create("site_hours", overview.hourly_summary(feeds))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a new set of dashboard extracts, and return the daily measures among them."""
     feeds = _read_feeds(spark, data_dir, *_FEEDS)
     output = Warehouse(spark, output_dir) if output_dir else Warehouse.new(spark)

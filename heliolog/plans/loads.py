@@ -82,7 +82,9 @@ def merge_late_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return meter.merge_responses(warehouse, responses, sites)
 
 
-def _restore(spark: SparkSession, data_dir: str, wanted: Sequence[feeds.Feed]) -> tuple[Warehouse, str]:
+def _restore(
+    spark: SparkSession, data_dir: str, wanted: Sequence[feeds.Feed]
+) -> tuple[Warehouse, str]:
     """A warehouse with copies of the feeds' stored tables, and drop folders with their files."""
     data, warehouse = Warehouse(spark, data_dir), Warehouse.new(spark)
     root = new_folder(spark, "drop-folders")

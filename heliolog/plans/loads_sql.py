@@ -31,12 +31,12 @@ history AS (
     FROM {METER_READINGS}),
 merged AS (
     SELECT *,
-        power_produced - lag(power_produced) OVER (PARTITION BY site_id ORDER BY wall_time) AS change
+        power_produced - lag(power_produced) OVER (PARTITION BY site_id ORDER BY wall_time) AS now
     FROM (
         SELECT * FROM history UNION ALL
         SELECT *, true, NULL FROM incoming ANTI JOIN history USING (site_id, wall_time)))
-SELECT site_id, wall_time, power_produced, change AS power_produced_latest,
-    CASE WHEN is_new THEN 'inserted' WHEN change IS DISTINCT FROM old THEN 'updated'
+SELECT site_id, wall_time, power_produced, now AS power_produced_latest,
+    CASE WHEN is_new THEN 'inserted' WHEN now IS DISTINCT FROM old THEN 'updated'
         ELSE 'unchanged' END AS merge_action
 FROM merged
 """

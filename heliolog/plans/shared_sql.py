@@ -38,8 +38,8 @@ def first_rows(table: str, condition: str = "true") -> str:
 
 
 def _pieces(text: str, separator: str) -> str:
-    pieces = f"list_transform(regexp_split_to_array({text}, '{separator}'), lambda p: {trimmed('p')})"
-    return f"list_filter({pieces}, lambda p: p <> '')"
+    pieces = f"regexp_split_to_array({text}, '{separator}')"
+    return f"list_filter(list_transform({pieces}, lambda p: {trimmed('p')}), lambda p: p <> '')"
 
 
 ZONES = """

@@ -114,6 +114,6 @@ def _replay_into_table(
 ) -> DataFrame:
     spark = results.sparkSession
     path = new_folder(spark, "stream-output")
-    writer = results.writeStream.format("parquet")
-    replay(writer.options(path=path, checkpointLocation=_checkpoint(spark)), [source], [order], clock)
+    writer = results.writeStream.options(path=path, checkpointLocation=_checkpoint(spark))
+    replay(writer.format("parquet"), [source], [order], clock)
     return read_if_present(spark, path, results.schema)

@@ -66,11 +66,15 @@ def readings_as_of(requests: DataFrame, responses: DataFrame) -> DataFrame:
     There is no age limit, so a retired meter keeps its final reading.
     """
     meter = ("site_id", "meter_no")
-    readings = first_per_key(all_readings(responses), [*meter, "read_at"], ["response_id"])
-    readings = materialize(readings.select(*meter, F.col("read_at").alias("ts"), "reading"), "readings")
+    polled = all_readings(responses).withColumnRenamed("read_at", "ts")
+    readings = materialize(first_per_key(polled, [*meter, "ts"], ["response_id"]), "readings")
     meters = materialize(readings.select(*meter).distinct(), "meters")
-    asked = join_lookup(requests.withColumnRenamed("requested_at", "ts"), meters, "site_id", "inner")
-    return as_of_join(asked, Series(meter, ("ts",), DAY_S), last=Lookup(readings)).select(
+    asked = join_lookup(requests, meters, "site_id", "inner")
+    return as_of_join(
+        asked.withColumnRenamed("requested_at", "ts"),
+        Series(meter, ("ts",), DAY_S),
+        last=Lookup(readings.drop("response_id")),
+    ).select(
         *meter,
         F.col("ts").alias("requested_at"),
         "last.reading",

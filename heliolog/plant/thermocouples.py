@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from heliolog.functions.times import MINUTE_S, floor_wall_time
 from heliolog.operators.keyed import union_all
-from heliolog.schemas import KEY, THERMOCOUPLES
+from heliolog.schemas import THERMOCOUPLES
 
 
-def by_channel(loggers: Mapping[int, DataFrame]) -> DataFrame:
+def by_channel(loggers: Mapping[int, DataFrame], *keep: str) -> DataFrame:
     """The loggers' wide tables as one long table, with a row per sample and `channel`."""
+    fixed = ["site_id", "logger", "wall_time", *keep]
     return union_all(
-        samples.unpivot(
-            list(KEY), THERMOCOUPLES[logger].measurements.names, "channel", "celsius"
-        ).select("site_id", F.lit(logger).alias("logger"), "wall_time", "channel", "celsius")
+        samples.withColumn("logger", F.lit(logger)).unpivot(
+            fixed, THERMOCOUPLES[logger].measurements.names, "channel", "celsius"
+        )
         for logger, samples in loggers.items()
     )
 

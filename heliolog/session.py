@@ -20,6 +20,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     MERGE_SESSIONS_EARLY: "true",
+    # The JVM does not compile longer methods, which Spark generates for the wide tables.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

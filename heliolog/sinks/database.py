@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from heliolog.operators.columns import conform_to_schema
 from heliolog.operators.keyed import new_rows
@@ -22,6 +22,8 @@ from heliolog.workspace import materialize
 JDBC_URL = "spark.heliolog.jdbc.url"
 WRITE_ATTEMPTS = 3
 
+_BOOKKEEPING = ("row_id", "file_id", "line_no")
+
 # Standard SQL types for Spark's. JDBC passes timestamps through the JVM's zone, which moves wall
 # times that fall into a skipped hour, so they are kept as ISO text, which sorts in time order.
 STANDARD_TYPES = {
@@ -67,7 +69,8 @@ class DatabaseTable:
 
     @property
     def schema(self) -> StructType:
-        return StructType([*(self.spec.schema[name] for name in KEY), *self.spec.measurements])
+        fields = self.spec.fields + self.spec.load_fields
+        return StructType([column for column in fields if column.name not in _BOOKKEEPING])
 
     def read(self) -> DataFrame:
         """All rows, fetched over several connections."""
@@ -81,7 +84,7 @@ class DatabaseTable:
         comparison is then repeated, which leaves out whatever did arrive.
         """
         self._create_if_missing()
-        batch = materialize(conform_to_schema(rows, self.schema), "delivery")
+        batch = materialize(conform_to_schema(rows.drop(*_BOOKKEEPING), self.schema), "delivery")
         as_text = F.col("wall_time").cast("string")
         span = batch.agg(F.min(as_text), F.max(as_text)).first()
         for attempts_left in reversed(range(WRITE_ATTEMPTS)):
@@ -122,11 +125,7 @@ class DatabaseTable:
 
     def _create_if_missing(self) -> None:
         """Spark cannot declare a primary key, so this one statement goes through JDBC itself."""
-        columns = ", ".join(
-            f"{column.name} {self.connection.column_types[column.dataType.simpleString()]}"
-            + ("" if column.nullable else " NOT NULL")
-            for column in self.schema
-        )
+        columns = ", ".join(map(self._column_definition, self.schema))
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.connection.properties.items():
@@ -139,3 +138,8 @@ class DatabaseTable:
                 link.createStatement().executeUpdate(
                     f"CREATE TABLE {name} ({columns}, PRIMARY KEY (wall_time, site_id))"
                 )
+
+    def _column_definition(self, column: StructField) -> str:
+        name = column.name if column.name[0].isalpha() else f'"{column.name}"'
+        data_type = self.connection.column_types[column.dataType.simpleString()]
+        return f"{name} {data_type}" if column.nullable else f"{name} {data_type} NOT NULL"

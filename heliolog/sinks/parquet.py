@@ -17,6 +17,11 @@ MONTH = "month"
 _MAX_PUSHED_SPANS = 60
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows. The limit tells the optimizer so, and it then removes joins with the table."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at `path` as it is now, empty if there is none. Later appends do not show in it."""
     try:
@@ -24,8 +29,7 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    # The limit tells the optimizer that the frame is empty, which removes joins with it.
-    return spark.createDataFrame([], schema).limit(0)
+    return empty_table(spark, schema)
 
 
 def write_table(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ All readers describe a file by `file_id`, `site_id`, `folder`, `file_name`, `mod
 """
 
 import posixpath
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote, urlsplit
 
@@ -109,10 +110,11 @@ def restore_files(archive: DataFrame, root: str) -> None:
                 parts = map(encode, row["folder"].split("/"))
                 folder = posixpath.join(base, f"site_id={row['site_id']}", *parts)
                 name = f"{row['file_id']}@{row['micros']}@{encode(row['file_name'])}"
+                unfinished = f"{folder}/.{uuid.uuid4().hex}"
                 filesystem.create_dir(folder)
-                with filesystem.open_output_stream(f"{folder}/.{name}", compression=None) as out:
+                with filesystem.open_output_stream(unfinished, compression=None) as out:
                     out.write(row["file_bytes"])
-                filesystem.move(f"{folder}/.{name}", f"{folder}/{name}")
+                filesystem.move(unfinished, f"{folder}/{name}")
             yield batch.select(["file_id"])
 
     micros = F.unix_micros("modified_at").alias("micros")

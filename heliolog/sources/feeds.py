@@ -73,7 +73,8 @@ def _holds_all(names: Column, wanted: Sequence[str]) -> Column:
 
 
 def _all_known_and_distinct(names: Column) -> Column:
-    return F.size(F.array_intersect(names, text_array(schemas.ENGINE.schema.names))) == F.size(names)
+    known_once = F.array_intersect(names, text_array(schemas.ENGINE.schema.names))
+    return F.size(known_once) == F.size(names)
 
 
 ENGINE_LAYOUT = Layout(

@@ -48,7 +48,7 @@ def read_lines(files: DataFrame) -> DataFrame:
 
 
 def read_headers(files: DataFrame, layout: Layout) -> DataFrame:
-    """One row per log with a header that is not blank: its cells as `headers`, and their `names`."""
+    """One row per log whose header is not blank: its cells as `headers`, and their `names`."""
     header = F.get(split_lines(F.col("file_bytes")), layout.header_line - 1)
     headed = evaluate_once(files, header=header).where(has_content(F.col("header")))
     headers = layout.split(F.col("header"))

@@ -8,7 +8,7 @@ from heliolog.functions.text import has_content, trimmed
 from heliolog.functions.time_text import parse_stamp
 from heliolog.sources.feeds import Feed, FilePattern
 from heliolog.sources.logs import LINE_ORDER, read_lines
-from heliolog.tracker.replies import as_dish_angles, first_sound_frame
+from heliolog.tracker.replies import FRAME_MARKER, as_dish_angles, first_sound_frame
 
 SESSION_LOGS = FilePattern("session", r"(?i)\.txt")
 
@@ -18,28 +18,33 @@ def read_session_messages(logs: DataFrame) -> DataFrame:
 
     The two banner lines that open a stretch of tracking are skipped and set no time.
     """
-    line = F.col("log_line")
-    is_banner = line.contains("Measured\t") | line.startswith("Pitch,")
-    lines = read_lines(logs).where(has_content(line) & ~is_banner)
-    above = Window.partitionBy("file_id").orderBy("line_no")
-    return (
-        lines.withColumn("stamp", parse_stamp(line, seconds_optional=True))
-        .withColumn("wall_time", F.last("stamp", ignorenulls=True).over(above))
-        .where(F.isnull("stamp"))
-        .select(*LINE_ORDER, *schemas.KEY, trimmed(line).alias("message"))
-    )
+    is_banner = F.col("log_line").contains("Measured\t") | F.col("log_line").startswith("Pitch,")
+    message = trimmed(F.col("log_line")).alias("message")
+    return _dated_lines(logs).where(~is_banner).select(*LINE_ORDER, *schemas.KEY, message)
 
 
 def parse_session_positions(logs: DataFrame) -> DataFrame:
     """Session lines that hold position frames, read like the lines of a dish log."""
-    messages = read_session_messages(logs).where(F.col("message").contains("gyro:"))
+    lines = _dated_lines(logs).where(F.col("log_line").contains(FRAME_MARKER))
     defect = F.when(F.isnull("wall_time"), "bad_time").when(F.isnull("elevation"), "not_a_number")
-    return first_sound_frame(messages, "message").select(
+    return first_sound_frame(lines, "log_line").select(
         *schemas.KEY,
         *as_dish_angles(),
         *LINE_ORDER,
         defect.alias("defect"),
-        F.when(defect.isNotNull(), F.col("message")).alias("bad_line"),
+        F.when(defect.isNotNull(), F.col("log_line")).alias("bad_line"),
+    )
+
+
+def _dated_lines(logs: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor a stamp. A window spans one file, so it stays small."""
+    above = Window.partitionBy("file_id").orderBy("line_no")
+    return (
+        read_lines(logs)
+        .where(has_content(F.col("log_line")))
+        .withColumn("stamp", parse_stamp(F.col("log_line"), seconds_optional=True))
+        .withColumn("wall_time", F.last("stamp", ignorenulls=True).over(above))
+        .where(F.isnull("stamp"))
     )
 
 

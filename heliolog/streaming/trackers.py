@@ -49,10 +49,10 @@ def _advance(batch: DataFrame, held: DataFrame) -> DataFrame:
     """
     target = F.struct("ts", "command_id", "elevation", "azimuth").alias("target")
     mode = F.struct("ts", "command_id", "tracker_mode").alias("mode")
-    active = batch.groupBy("site_id").agg(F.max("ts").alias("updated_at"), F.lit(True).alias("seen"))
+    active = batch.groupBy("site_id").agg(F.max("ts").alias("updated_at"))
     parts = [
         held,
-        active,
+        active.withColumn("seen", F.lit(True)),
         _axis_states(batch.where(F.isnotnull("tick_id")), held),
         targets(batch).select("site_id", target),
         mode_commands(batch).select("site_id", mode),

@@ -68,12 +68,12 @@ def acknowledgements(
     """Each mode command with the first poll that announced that mode within `wait_s`, if any."""
     asked = mode_commands(decode(commands)).drop("letter").distinct()
     mode = translate(F.col("message"), MODE_OF_ANNOUNCEMENT).alias("tracker_mode")
-    announced = messages_among(polls, *MODE_OF_ANNOUNCEMENT).select("site_id", mode, "ts", "poll_id")
+    announced = messages_among(polls, *MODE_OF_ANNOUNCEMENT)
     return as_of_join(
         asked,
         Series(("site_id", "tracker_mode"), ("ts",)),
         forward=True,
-        answer=Lookup(announced, wait_s, ties=("poll_id",)),
+        answer=Lookup(announced.select("site_id", mode, "ts", "poll_id"), wait_s, ("poll_id",)),
     ).select(
         *COMMAND,
         "tracker_mode",

@@ -19,7 +19,8 @@ from heliolog.schemas import DISH_ANGLES
 from heliolog.sources.meter_replies import HTTP_OK
 from heliolog.tracker.device import FAULTS, MODE_OF_ANNOUNCEMENT, target_or_null
 
-# The numbers of a position frame, in order.
+# What opens a position frame, and its numbers in order.
+FRAME_MARKER = "gyro:"
 FRAME_FIELDS = ("elevation", "azimuth", "yaw", "target_elevation", "target_azimuth")
 
 # The replies that mean that nothing was waiting.
@@ -66,7 +67,7 @@ def classify(polls: DataFrame) -> DataFrame:
         F.when(F.isnotnull("announced"), "mode")
         .when(message.isin(*FAULTS), "fault")
         .when(is_report, "jog_report")
-        .when(message.contains("gyro:"), "position")
+        .when(message.contains(FRAME_MARKER), "position")
         .otherwise("other")
     )
     return read.select(
@@ -89,11 +90,13 @@ def messages_among(polls: DataFrame, *wanted: str) -> DataFrame:
 
 def frame_texts(polls: DataFrame) -> DataFrame:
     """One row per `frame` as written, with its `frame_no` from 1 and `frames_in_reply`."""
-    replies = evaluate_once(polls.where(F.col("reply").contains("gyro:")), frames=_frames("reply"))
-    return replies.select(
-        "*", F.size("frames").alias("frames_in_reply"), F.posexplode("frames").alias("index", "frame")
-    ).select(
-        "poll_id", (F.col("index") + 1).alias("frame_no"), "site_id", "ts", "frames_in_reply", "frame"
+    reports = polls.where(F.col("reply").contains(FRAME_MARKER))
+    return (
+        evaluate_once(reports, frames=_frames("reply"))
+        .withColumn("frames_in_reply", F.size("frames"))
+        .select("*", F.posexplode("frames").alias("index", "frame"))
+        .withColumn("frame_no", F.col("index") + 1)
+        .select("poll_id", "frame_no", "site_id", "ts", "frames_in_reply", "frame")
     )
 
 

@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DAY = ("site_id", "day")
 _ANGLES = ("elevation", "azimuth")
 _SAMPLE = "site_id long, day long, second long, elevation double, azimuth double"
+_ENTRANCE = f"{_SAMPLE}, exit struct<{_SAMPLE}>"
 
 
 def thin_positions(dish: DataFrame, deadband: float = DEADBAND) -> DataFrame:
@@ -48,7 +49,7 @@ def thin_positions(dish: DataFrame, deadband: float = DEADBAND) -> DataFrame:
         .groupBy(*_DAY)
     )
     held = (
-        days.applyInArrow(lambda day: _entrances(day, deadband), f"{_SAMPLE}, exit struct<{_SAMPLE}>")
+        days.applyInArrow(lambda day: _entrances(day, deadband), _ENTRANCE)
         .repartition("site_id")
         .sortWithinPartitions("site_id", "second")
         .mapInArrow(lambda batches: _held_at_dawn(batches, deadband), _SAMPLE)

@@ -123,7 +123,7 @@ def session_positions(file: dict) -> Iterator[Line]:
                 yield Line(file["file_id"], line_no, file["site_id"], wall_time, angles, True)
 
 
-def judge(lines: list[Line], stored_keys: set[tuple]) -> list[Line]:
+def with_outcomes(lines: list[Line], stored_keys: set[tuple]) -> list[Line]:
     """Set the outcome of lines that are in load order."""
     seen = set()
     for line in (line for line in lines if line.valid):

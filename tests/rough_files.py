@@ -94,8 +94,8 @@ def _date_time(rng: random.Random, moment: datetime, day_first: bool = False) ->
     if rng.random() < 0.12:
         return rng.choice(_BAD_TIMES)
     slash = "%-d/%m/%Y" if day_first or rng.random() < 0.2 else "%-m/%-d/%Y"
-    clock = rng.choice(("%-H:%M:%S", "%H:%M:%S.750", "%-I:%M:%S %p", "%I:%M:%S.1234567 %p", "%H:%M"))
-    return moment.strftime(rng.choice((slash, slash, "%Y-%m-%d")) + rng.choice("  T") + clock)
+    clocks = ("%-H:%M:%S", "%H:%M:%S.750", "%-I:%M:%S %p", "%I:%M:%S.1234567 %p", "%H:%M")
+    return moment.strftime("".join(map(rng.choice, ((slash, slash, "%Y-%m-%d"), "  T", clocks))))
 
 
 def _number(rng: random.Random, dirt: float = 0.1) -> str:
@@ -188,7 +188,7 @@ def _session(rng: random.Random, clock: Clock) -> list[str]:
     def frame() -> str:
         return "gyro: " + ",".join(_number(rng, dirt=0.06) for _ in range(5))
 
-    banner = ["2024-03-10-02-30Measured\t\t\t\t\tTarget", "Pitch,   Roll,    Yaw"]
+    banner = ["2024-03-10-02-30Measured\t\t\t\t\tTarget", f"Pitch,   Roll,    Yaw{frame()}"]
     lines = [frame(), "program start"]
     for _ in range(25):
         lines += [_stamp(rng, clock), *rng.sample([frame(), frame() + frame(), " mm ", *banner], 2)]

@@ -36,11 +36,11 @@ _NOT_NUMBERS = ("nan", "inf", "45d", "90°", "١٢", "1e999", "0x10", "", "1 2")
 def write_rough_tables(folder: Path, seed: int = 7) -> None:
     rng = random.Random(seed)
     weather = _weather(rng)
-    beside_weather = [row | {"row_id": 10**9 + n} | _irradiance(rng) for n, row in enumerate(weather)]
+    paired = [row | {"row_id": 10**9 + n} | _irradiance(rng) for n, row in enumerate(weather)]
     tables = (
         (schemas.ENGINE, _engine(rng)),
         (schemas.WEATHER, weather),
-        (schemas.IRRADIANCE, _numbered(rng, _irradiance) + beside_weather[::2]),
+        (schemas.IRRADIANCE, _numbered(rng, _irradiance) + paired[::2]),
         (schemas.DISH, _numbered(rng, _dish)),
         (schemas.METER, _numbered(rng, _meter)),
     )
@@ -66,7 +66,7 @@ def write_rows(folder: Path, spec: schemas.TableSpec, rows: list[dict]) -> None:
 def _sites() -> list[dict]:
     noon = datetime(2024, 3, 10, 12, tzinfo=UTC)
     corrections = [
-        {"entered_at": noon + timedelta(hours=2, seconds=0.5), "latitude": None, "longitude": 80.18},
+        {"entered_at": noon + timedelta(seconds=7_200.5), "latitude": None, "longitude": 80.18},
         {"entered_at": noon, "latitude": -25.77, "longitude": None},
         {"entered_at": noon, "latitude": 26.0, "longitude": None},
         {"entered_at": None, "latitude": 1.0, "longitude": 1.0},
@@ -166,10 +166,12 @@ def _response(rng: random.Random, ts: datetime) -> dict:
         good = {"value": rng.choice((120, 2**35, rng.randrange(999))), "read_at": read_at, "x": [1]}
         bad_values = [{**good, "value": v} for v in (None, "12", 1.0, True, 2**63, {"a": 1})]
         bad_times = [{**good, "read_at": t} for t in (-1, 4_102_444_800, 1e9, 2**62)]
-        return good if rng.random() < 0.8 else rng.choice([*bad_values, *bad_times, {}, None, 7, []])
+        bad = [*bad_values, *bad_times, {}, None, 7, []]
+        return good if rng.random() < 0.8 else rng.choice(bad)
 
     entries = [entry() for _ in range(rng.choice((0, 1, 1, 2, 3)))]
-    body = json.dumps({"id": 1, "meter_readings": entries, "meta": {}}, indent=rng.choice((None, 2)))
+    reply = {"id": 1, "meter_readings": entries, "meta": {}}
+    body = json.dumps(reply, indent=rng.choice((None, 2)))
     broken = (None, "", "<html>", body[:-1], body[:-12], f"{body} x", f"[{body}]", f"{body},{body}")
     return {
         "http_status": rng.choice((None, 401, *[200] * 10)),

@@ -25,7 +25,7 @@ def stored_keys(dataset, table):
 
 def judged(dataset, table, chosen=None):
     lines = [line for log in chosen or logs(dataset, table) for line in plain.data_lines(log)]
-    return plain.judge(lines, stored_keys(dataset, table))
+    return plain.with_outcomes(lines, stored_keys(dataset, table))
 
 
 def appended(lines):
@@ -61,12 +61,24 @@ def test_a_load_appends_the_first_valid_line_of_each_new_time(dataset, job, tabl
     ],
 )
 def test_a_reader_types_every_data_line(dataset, job, table):
-    columns = ("file_id", "line_no", "site_id", "wall_time", *plain.TABLES[table].measurements.names)
-    rows = rows_of(dataset.result(job), *columns, "defect")
+    columns = ("site_id", "wall_time", *plain.TABLES[table].measurements.names)
+    rows = rows_of(dataset.result(job), "file_id", "line_no", *columns, "defect")
     expected = [(*line.place, *line.row, line.valid) for line in judged(dataset, table)]
     assert_same_rows(((*row[:-1], row[-1] is None) for row in rows), expected)
 
 
+@checks(files.read_thermocouple_log)
+def test_logger_lines_are_read_by_channel(dataset, job):
+    expected = (
+        (line.site_id, logger, line.wall_time, *line.place, line.valid, channel, celsius)
+        for logger, table in LOGGERS.items()
+        for line in judged(dataset, table)
+        for channel, celsius in line.values.items()
+    )
+    rows = ((*row[:5], row[5] is None, *row[6:]) for row in rows_of(dataset.result(job)))
+    assert_same_rows(rows, expected)
+
+
 @checks(loads.load_thermocouples)
 def test_each_logger_fills_its_own_table(dataset, job):
     expected = (
@@ -119,7 +131,7 @@ def test_only_the_current_log_is_loaded(dataset, job):
 @checks(loads.recover_dish_from_sessions)
 def test_session_frames_fill_the_dish_table(dataset, job):
     frames = [line for log in logs(dataset, "session") for line in plain.session_positions(log)]
-    new = appended(plain.judge(frames, stored_keys(dataset, "dish_status")))
+    new = appended(plain.with_outcomes(frames, stored_keys(dataset, "dish_status")))
     assert_returns(dataset, job, ((*line.row, *line.place) for line in new))
 
 
@@ -135,7 +147,7 @@ def test_streamed_weather_keeps_each_time_once(dataset, job):
     shown = ("outdoor_temperature", "wind_speed", "light_intensity")
     expected = (
         (*line.key, *line.place, *map(line.values.get, shown))
-        for line in appended(plain.judge(lines, set()))
+        for line in appended(plain.with_outcomes(lines, set()))
     )
     assert_returns(dataset, job, expected)
 
@@ -189,7 +201,8 @@ def test_every_broken_constraint_is_reported(dataset, job):
         }
         for rule, detail in ({"bad_header": True} if line.refused else broken).items():
             if detail:
-                expected.append((*line.place, rule, line.site_id, None if detail is True else detail))
+                columns = None if detail is True else detail
+                expected.append((*line.place, rule, line.site_id, columns))
     assert_returns(dataset, job, expected)
 
 

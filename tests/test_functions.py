@@ -68,7 +68,12 @@ def test_quoted_cells(check):
         ),
         (
             text.WEATHER_NAMING,
-            {"10 min AVG": "_10_min_avg", "PM2.5 CH1": "pm2_5_ch1", "CO₂": "co", "Time": "wall_time"},
+            {
+                "10 min AVG": "_10_min_avg",
+                "PM2.5 CH1": "pm2_5_ch1",
+                "CO₂": "co",
+                "Time": "wall_time",
+            },
         ),
     ],
 )
@@ -127,7 +132,7 @@ def test_instants_before_the_epoch_are_cut_downwards(check):
 
 def test_every_accepted_zone_converts(check):
     converts = dict.fromkeys(iana_zones(), True)
-    check(lambda zone: times.to_wall_time(F.timestamp_seconds(F.lit(0)), zone).isNotNull(), converts)
+    check(lambda zone: times.to_wall_time(F.now(), zone).isNotNull(), converts)
 
 
 def test_angles(check):

@@ -101,8 +101,8 @@ def test_feeds_of_one_table_cannot_load_at_once(warehouse, root):
 
 def test_restored_files_keep_their_identity_and_stay_inside_the_root(spark, root, tmp_path):
     modified = datetime(2024, 6, 3, 1, 2, 3, 456_789, tzinfo=UTC)
-    places = [("dish", "../../../out"), ("../..", "x"), ("dish", "_a:b*[c]+é%20"), ("dish", "x")] * 2
-    rows = [(n, -1, *place, modified, b"text") for n, place in enumerate(places)]
+    places = [("dish", "../../../out"), ("../..", "x"), ("dish", "_a:b*[c]+é%20"), ("dish", "x")]
+    rows = [(n, -1, *place, modified, b"text") for n, place in enumerate(places * 2)]
     restore_files(spark.createDataFrame(rows, schemas.DROP_FILES.schema), str(root))
 
     assert all(root in path.parents for path in tmp_path.rglob("*") if path.is_file())
@@ -152,7 +152,7 @@ def test_the_meter_load_appends_and_rejects_once(warehouse, stored_meter, respon
     assert warehouse.read(schemas.METER).count() == 4
     assert_same_rows(
         meter.rejected_responses(warehouse).select("response_id", "reason"),
-        enumerate(("failed_request", "unreadable_body", "no_usable_entry", "no_time_zone"), start=3),
+        enumerate(("failed_request", "unreadable_body", "no_usable_entry", "no_time_zone"), 3),
     )
 
 
@@ -161,7 +161,12 @@ def test_a_second_merge_changes_nothing(warehouse, stored_meter, responses, site
         return rows_of(meter.merge_responses(warehouse, responses, sites).drop(*schemas.KEY))
 
     meter.start_history(warehouse, stored_meter)
-    first = [(100, None, "unchanged"), (110, 10, "inserted"), (130, 20, "updated"), (20, -110, "inserted")]
+    first = [
+        (100, None, "unchanged"),
+        (110, 10, "inserted"),
+        (130, 20, "updated"),
+        (20, -110, "inserted"),
+    ]
     assert_same_rows(merge(), first)
     versions = warehouse.read(schemas.METER_HISTORY).count()
     assert_same_rows(merge(), ((*row[:2], "unchanged") for row in first))

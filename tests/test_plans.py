@@ -24,10 +24,10 @@ def final_plan(capsys):
 
 def test_one_busy_site_is_spread_over_all_tasks(spark):
     rows = spark.range(100_000).withColumn("site_id", F.lit(1))
+    result = with_running(rows, Series(("site_id",), ("id",), 500), before=previous(F.col("id")))
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        result = with_running(rows, Series(("site_id",), ("id",), 500), before=previous(F.col("id")))
-        sizes = result.groupBy(F.spark_partition_id()).agg(F.count("before").alias("rows")).collect()
-    assert max(size.rows for size in sizes) < 35_000
+        sizes = result.groupBy(F.spark_partition_id()).agg(F.count("before")).collect()
+    assert max(size for _, size in sizes) < 35_000
 
 
 def test_a_few_site_days_grow_into_minutes_in_many_tasks(spark):

@@ -6,12 +6,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from heliolog import schemas
+from heliolog.loads.publish import publish_tables
+from heliolog.plans.shared_sql import first_rows
 from heliolog.sinks.database import DatabaseTable, configured_database
 from heliolog.sinks.staging import read_staged, write_staged
 from heliolog.sinks.status_log import write_status_logs
 from heliolog.sources.drop_folders import read_drop_folders
 from heliolog.sources.feeds import parse_dish_logs
-from tests.compare import assert_same_rows
+from heliolog.warehouse import Warehouse
+from tests.compare import assert_same_rows, rows_of
 
 # Clocks in the test session's zones skip this time.
 SKIPPED = datetime(2024, 3, 10, 2, 30)
@@ -46,7 +49,7 @@ def test_staged_values_survive_exactly(spark, tmp_path):
     rng = random.Random(9)
     pieces = [*'",\\\r\n \t#\'é😀\N{BOM}\x00', "NULL", "a"]
     rows = [
-        (SKIPPED, rng.uniform(-1, 1) * 10 ** rng.randint(-30, 30), "".join(rng.choices(pieces, k=k)))
+        (SKIPPED, rng.gauss(0, 10 ** rng.randint(-30, 30)), "".join(rng.choices(pieces, k=k)))
         for k in (0, 1, 2, 3, 8) * 200
     ]
     schema = StructType.fromDDL("wall_time timestamp_ntz, value double, comments string")
@@ -61,11 +64,13 @@ def test_staged_values_survive_exactly(spark, tmp_path):
 
 def test_the_dish_load_reads_what_the_status_log_wrote(spark, tmp_path):
     ts = datetime(2024, 3, 10, 2, 30, 0, 900_000, tzinfo=UTC)
-    polls = spark.createDataFrame([(1, 7, ts, "mm\rgyro: 1,2,3,4,5\r")], schemas.TRACKER_POLLS.schema)
+    poll = (1, 7, ts, "mm\rgyro: 1,2,3,4,5\r")
+    polls = spark.createDataFrame([poll], schemas.TRACKER_POLLS.schema)
     sites = spark.createDataFrame([(7, "UTC", "wifi", None, None, None)], schemas.SITES.schema)
     write_status_logs(polls, sites, str(tmp_path / "logs"))
     lines = parse_dish_logs(read_drop_folders(spark, str(tmp_path / "logs")))
-    assert_same_rows(lines.select(*schemas.KEY, *schemas.DISH_ANGLES), [(7, SKIPPED, 1.0, 2.0, 4.0, 5.0)])
+    positions = lines.select(*schemas.KEY, *schemas.DISH_ANGLES)
+    assert_same_rows(positions, [(7, SKIPPED, 1.0, 2.0, 4.0, 5.0)])
 
 
 def test_the_database_keeps_its_rows_and_outlasts_a_lost_task(spark, monkeypatch):
@@ -81,3 +86,20 @@ def test_the_database_keeps_its_rows_and_outlasts_a_lost_task(spark, monkeypatch
     monkeypatch.setattr(DatabaseTable, "_insert", insert_then_fail_once)
     table.append_new(spark.createDataFrame([(n, SKIPPED, 5.0) for n in (1, 2, 3)], READINGS))
     assert_same_rows(table.read(), [(1, SKIPPED, None), (2, SKIPPED, 5.0), (3, SKIPPED, 5.0)])
+
+
+def test_every_loaded_table_can_be_published_twice(spark, rough, warehouse):
+    specs = (schemas.ENGINE, schemas.WEATHER, schemas.METER)
+    for spec in specs:
+        warehouse.import_table(Warehouse(spark, str(rough.folder)), spec)
+    database = configured_database(spark)
+    publish_tables(warehouse, database, specs)
+    publish_tables(warehouse, database, specs)
+
+    expected = (
+        "SELECT * FROM stored_engine",
+        "SELECT * FROM stored_weather",
+        f"SELECT * EXCLUDE (row_id), NULL FROM {first_rows('stored_meter')}",
+    )
+    for spec, statement in zip(specs, expected, strict=True):
+        assert_same_rows(DatabaseTable(spark, database, spec).read(), rows_of(rough.sql(statement)))

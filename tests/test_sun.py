@@ -26,7 +26,8 @@ def meeus_sun(rows: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
     ascension = np.arctan2(np.cos(tilt) * np.sin(apparent), np.cos(apparent))
     hour = np.radians(280.46061837 + 360.98564736629 * days + rows.longitude) - ascension
     sin, cos = np.sin(np.radians(rows.latitude)), np.cos(np.radians(rows.latitude))
-    true = np.degrees(np.arcsin(sin * np.sin(declination) + cos * np.cos(declination) * np.cos(hour)))
+    height = sin * np.sin(declination) + cos * np.cos(declination) * np.cos(hour)
+    true = np.degrees(np.arcsin(height))
     from_south = np.arctan2(np.sin(hour), np.cos(hour) * sin - np.tan(declination) * cos)
     refraction = 1.02 / 60 / np.tan(np.radians(true + 10.3 / (true + 5.11)))
     return true + refraction.where(true > -1, 0), np.degrees(from_south) + 180
@@ -81,9 +82,9 @@ def test_the_schedule_uses_the_coordinates_in_force(dataset, job):
         "FROM tracker_commands) USING (site_id)"
     )
     minutes = (
-        (day["site_id"], minute, in_force(day, "latitude", minute), in_force(day, "longitude", minute))
+        (day["site_id"], ts, in_force(day, "latitude", ts), in_force(day, "longitude", ts))
         for day in site_days.to_pylist()
-        for minute in pd.date_range(day["utc_date"], periods=1_440, freq="min", tz="UTC")
+        for ts in pd.date_range(day["utc_date"], periods=1_440, freq="min", tz="UTC")
     )
     schedule = dataset.result(job)
     assert_same_rows(
@@ -103,7 +104,8 @@ def test_sent_targets_are_measured_against_the_sun(dataset, job):
         "first_number AS elevation, second_number AS azimuth FROM commands JOIN sites "
         "USING (site_id) WHERE class_no = 0 AND first_number > 10 AND first_number <= 90"
     ).dropna()
-    expected = angle_from_sun(sent).groupby([sent.site_id, sent.utc_date]).agg(["size", "mean", "max"])
+    per_day = angle_from_sun(sent).groupby([sent.site_id, sent.utc_date])
+    expected = per_day.agg(["size", "mean", "max"])
     audit = dataset.result(job).to_pandas().set_index(["site_id", "utc_date"]).sort_index()
     assert list(audit.index) == list(expected.index)
     np.testing.assert_allclose(audit, expected, atol=0.02)
