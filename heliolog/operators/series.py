@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from heliolog.functions.times import HOUR_S, floor_to, wall_seconds
+from heliolog.operators.keyed import last_per_key
 
 SLICE = "_slice"
 
@@ -87,13 +88,24 @@ class Running:
 
 def with_running(df: DataFrame, series: Series, **columns: Running) -> DataFrame:
     """Add running values to `df` as new columns, computing and shuffling its rows once."""
-    within = {name: series.within_slice(running.backward) for name, running in columns.items()}
-    local = series.in_slices(df).withColumns(
-        {name: running.accumulate(running.state, within[name]) for name, running in columns.items()}
+    local = _states_within_slices(df, series, columns)
+    shifted = local.withColumns(
+        {
+            name: F.lag(name).over(series.within_slice(running.backward))
+            for name, running in columns.items()
+            if running.skips_own_row
+        }
     )
-    skipping = [name for name, running in columns.items() if running.skips_own_row]
-    shifted = local.withColumns({name: F.lag(name).over(within[name]) for name in skipping})
-    return shifted.join(_carried_states(local, series, columns), [SLICE, *series.keys]).select(
+
+    def carried_in(name: str, running: Running) -> Column:
+        window = series.across_slices(running.backward)
+        whole_slice = F.col(f"_first.{name}" if running.backward else f"_last.{name}")
+        return F.lag(running.accumulate(whole_slice, window)).over(window).alias(f"_carried_{name}")
+
+    carried = _slice_ends(local, series).select(
+        SLICE, *series.keys, *(carried_in(name, running) for name, running in columns.items())
+    )
+    return shifted.join(carried, [SLICE, *series.keys]).select(
         *df.columns,
         *(
             running.finish(running.merge(F.col(f"_carried_{name}"), F.col(name))).alias(name)
@@ -102,20 +114,29 @@ def with_running(df: DataFrame, series: Series, **columns: Running) -> DataFrame
     )
 
 
-def _carried_states(local: DataFrame, series: Series, columns: dict[str, Running]) -> DataFrame:
-    """For each slice, the state of all the slices that come before it."""
+def final_rows(df: DataFrame, series: Series, name: str, running: Running) -> DataFrame:
+    """Only each series' last row, with what `running` has built up over the whole series."""
+    local = _states_within_slices(df, series, {name: running})
+    overall = running.finish(running.accumulate(F.col(name), series.across_slices()))
+    ends = _slice_ends(local, series).select("_last.*").withColumn(name, overall)
+    return last_per_key(ends, series.keys, [SLICE]).drop(SLICE)
+
+
+def _states_within_slices(df: DataFrame, series: Series, columns: dict[str, Running]) -> DataFrame:
+    return series.in_slices(df).withColumns(
+        {
+            name: running.accumulate(running.state, series.within_slice(running.backward))
+            for name, running in columns.items()
+        }
+    )
+
+
+def _slice_ends(local: DataFrame, series: Series) -> DataFrame:
     # Taking whole rows keeps this branch's shuffle equal to the main one, so Spark reuses it.
     row, place = F.struct("*"), F.struct(*series.order)
-    ends = local.groupBy(SLICE, *series.keys).agg(
+    return local.groupBy(SLICE, *series.keys).agg(
         F.min_by(row, place).alias("_first"), F.max_by(row, place).alias("_last")
     )
-    carried = []
-    for name, running in columns.items():
-        window = series.across_slices(running.backward)
-        whole_slice = F.col(f"_first.{name}" if running.backward else f"_last.{name}")
-        up_to_its_end = running.accumulate(whole_slice, window)
-        carried.append(F.lag(up_to_its_end).over(window).alias(f"_carried_{name}"))
-    return ends.select(SLICE, *series.keys, *carried)
 
 
 def previous(value: Column) -> Running:

@@ -23,7 +23,8 @@ TUNING = {
     # The JVM does not compile longer methods, which Spark generates for the wide tables.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression makes plans ten times slower to build.
+    # Recording every expression's call site, and every re-planned query in full, slows planning.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

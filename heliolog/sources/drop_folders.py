@@ -58,12 +58,12 @@ def list_drop_folders(spark: SparkSession, root: str) -> DataFrame:
             for index in batch["id"].to_pylist():
                 selector = fs.FileSelector(site_folders[index], recursive=True)
                 files = [info for info in filesystem.get_file_info(selector) if info.is_file]
+                # Whole milliseconds, as Spark's own readers report them.
+                micros = [info.mtime_ns // 1_000_000 * 1_000 for info in files]
                 yield pa.record_batch(
                     {
                         "path": pa.array([info.path for info in files], pa.string()),
-                        "modificationTime": pa.array(
-                            [info.mtime for info in files], pa.timestamp("us", "UTC")
-                        ),
+                        "modificationTime": pa.array(micros, pa.timestamp("us", "UTC")),
                         "length": pa.array([info.size for info in files], pa.int64()),
                     }
                 )

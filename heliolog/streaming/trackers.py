@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.operators.keyed import last_per_key, side_by_side, union_all
-from heliolog.operators.series import Series, sum_since, with_running
+from heliolog.operators.series import Series, final_rows, sum_since
 from heliolog.streaming.site_state import SiteStateJob
-from heliolog.tracker.commands import decode, mode_commands, targets
+from heliolog.tracker.commands import decode, reachable_elevation, selected_mode, sets_target
 from heliolog.tracker.device import AXES
 from heliolog.tracker.encoder import TICK, pulses_to_angle, signed_pulses
 
@@ -24,7 +24,15 @@ _STATE = (
 
 def merge_inputs(ticks: DataFrame, commands: DataFrame) -> DataFrame:
     """The one stream that `TRACKER_STATE` reads."""
-    return union_all([ticks, decode(commands)])
+    target = F.struct("ts", "command_id", reachable_elevation(), "azimuth")
+    mode = F.struct("ts", "command_id", selected_mode())
+    orders = decode(commands).select(
+        "site_id",
+        "ts",
+        F.when(sets_target(), target).alias("target"),
+        F.when(selected_mode().isNotNull(), mode).alias("mode"),
+    )
+    return union_all([ticks.select(*TICK, "set_angle", signed_pulses().alias("pulses")), orders])
 
 
 def current_states(output: DataFrame) -> DataFrame:
@@ -47,22 +55,14 @@ def _advance(batch: DataFrame, held: DataFrame) -> DataFrame:
 
     Every part of the state starts with its time, so the greatest value of each is the latest.
     """
-    target = F.struct("ts", "command_id", "elevation", "azimuth").alias("target")
-    mode = F.struct("ts", "command_id", "tracker_mode").alias("mode")
-    active = batch.groupBy("site_id").agg(F.max("ts").alias("updated_at"))
-    parts = [
-        held,
-        active.withColumn("seen", F.lit(True)),
-        _axis_states(batch.where(F.isnotnull("tick_id")), held),
-        targets(batch).select("site_id", target),
-        mode_commands(batch).select("site_id", mode),
-    ]
-    return side_by_side(parts, ["site_id"]).where("seen").drop("seen")
+    news = batch.selectExpr("site_id", "ts AS updated_at", "target", "mode", "true AS seen")
+    axes = _axis_states(batch.where(F.isnotnull("tick_id")), held)
+    return side_by_side([held, news, axes], ["site_id"]).where("seen").drop("seen")
 
 
 def _axis_states(ticks: DataFrame, held: DataFrame) -> DataFrame:
     """Each axis's last tick, with the calibration and net pulses that hold after it."""
-    fresh = ticks.select(*TICK, "set_angle", signed_pulses().alias("pulses")).distinct()
+    fresh = ticks.select(*TICK, "set_angle", "pulses").distinct()
     # The held count acts as a calibration just after its last tick, which it thereby replaces
     # together with everything before.
     seeds = (
@@ -71,16 +71,14 @@ def _axis_states(ticks: DataFrame, held: DataFrame) -> DataFrame:
         .select("site_id", "axis", "state.*", F.lit(True).alias("is_seed"))
     )
     series = Series(("site_id", "axis"), ("ts", "tick_id", "is_seed"))
-    counted = with_running(
-        union_all([fresh, seeds]), series, count=sum_since(F.col("pulses"), F.col("set_angle"))
-    )
+    count = sum_since(F.col("pulses"), F.col("set_angle"))
     state = F.struct(
         "ts",
         "tick_id",
         F.coalesce("count.mark", F.lit(0.0)).alias("set_angle"),
         F.col("count.total").alias("pulses"),
     )
-    return last_per_key(counted, series.keys, series.order).select(
+    return final_rows(union_all([fresh, seeds]), series, "count", count).select(
         "site_id", *(F.when(F.col("axis") == axis, state).alias(axis) for axis in AXES)
     )
 

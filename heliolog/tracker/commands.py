@@ -43,30 +43,42 @@ def decode(commands: DataFrame) -> DataFrame:
     )
 
 
-def capped_targets(decoded: DataFrame) -> DataFrame:
-    """Every aiming command, with the `elevation` that the tracker makes of `sent_elevation`."""
+def sets_target() -> Column:
+    """Whether a decoded command aims the tracker, which takes both of its angles."""
+    return (F.col("kind") == "target") & F.isnotnull("elevation") & F.isnotnull("azimuth")
+
+
+def reachable_elevation() -> Column:
+    """A decoded command's `elevation` under the tracker's upper limit. There is no lower one."""
     sent = F.col("elevation")
-    capped = F.coalesce(sent > MAX_ELEVATION, F.lit(False))
+    return F.when(sent > MAX_ELEVATION, MAX_ELEVATION).otherwise(sent).alias("elevation")
+
+
+def selected_mode() -> Column:
+    """The `tracker_mode` that a decoded command selects, null if it selects none."""
+    return translate(F.col("letter"), MODE_OF_LETTER).alias("tracker_mode")
+
+
+def capped_targets(decoded: DataFrame) -> DataFrame:
+    """Every aiming command, complete or not, with its elevation as sent and as limited."""
     return decoded.where(F.col("kind") == "target").select(
         *COMMAND,
-        sent.alias("sent_elevation"),
-        F.when(capped, MAX_ELEVATION).otherwise(sent).alias("elevation"),
+        F.col("elevation").alias("sent_elevation"),
+        reachable_elevation(),
         "azimuth",
-        capped.alias("capped"),
+        F.coalesce(F.col("elevation") > MAX_ELEVATION, F.lit(False)).alias("capped"),
     )
 
 
 def targets(decoded: DataFrame) -> DataFrame:
-    """The aiming commands that a tracker accepts, with its `elevation` and `azimuth` afterwards."""
-    complete = capped_targets(decoded).dropna(subset=["sent_elevation", "azimuth"])
-    return complete.select(*COMMAND, "elevation", "azimuth")
+    """The commands that aim a tracker, with the `elevation` and `azimuth` that it then holds."""
+    return decoded.where(sets_target()).select(*COMMAND, reachable_elevation(), "azimuth")
 
 
 def mode_commands(decoded: DataFrame) -> DataFrame:
     """The menu commands that select a mode, with their `letter` and `tracker_mode`."""
-    letter = F.col("letter")
-    mode = translate(letter, MODE_OF_LETTER).alias("tracker_mode")
-    return decoded.where(letter.isin(*MODE_OF_LETTER)).select(*COMMAND, letter, mode)
+    selecting = decoded.where(F.col("letter").isin(*MODE_OF_LETTER))
+    return selecting.select(*COMMAND, "letter", selected_mode())
 
 
 def heartbeats(decoded: DataFrame) -> DataFrame:

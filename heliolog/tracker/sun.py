@@ -17,12 +17,13 @@ from heliolog.functions.times import (
     utc_date,
 )
 from heliolog.sources.sites import with_site_columns
-from heliolog.tracker.commands import decode
+from heliolog.tracker.commands import decode, sets_target
 
 # Below this elevation, targets depend too much on refraction to be audited.
 MIN_AUDITED_ELEVATION = 10
 
 _COORDINATES = ("latitude", "longitude")
+_ANGLES = ("elevation", "azimuth")
 
 # Each step may use the steps before it. Angles are in radians unless their name says otherwise.
 _SUN_STEPS = (
@@ -69,14 +70,14 @@ def with_sun_position(df: DataFrame) -> DataFrame:
     result = df.withColumn("_days", days)
     for step in _SUN_STEPS:
         result = result.withColumns({name: F.expr(formula) for name, formula in step.items()})
-    return result.select(*df.columns, "elevation", "azimuth")
+    return result.select(*df.columns, *_ANGLES)
 
 
 def sun_at_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Add each row's instant as `ts` and the sun's position as seen from its site."""
     placed = with_site_columns(readings, sites, "time_zone", *_COORDINATES)
     timed = placed.withColumn("ts", to_instant(F.col("wall_time"), F.col("time_zone")))
-    return with_sun_position(timed).select(*readings.columns, "ts", "elevation", "azimuth")
+    return with_sun_position(timed).select(*readings.columns, "ts", *_ANGLES)
 
 
 def minute_targets(site_dates: DataFrame, sites: DataFrame) -> DataFrame:
@@ -96,11 +97,12 @@ def minute_targets(site_dates: DataFrame, sites: DataFrame) -> DataFrame:
         .withColumn("second", F.explode(F.sequence(first, last, F.lit(MINUTE_S))))
         .select("site_id", F.timestamp_seconds("second").alias("ts"), *_COORDINATES)
     )
-    angles = {name: F.col(name).try_cast("decimal(5, 2)") for name in ("elevation", "azimuth")}
+    hundredths = {axis: F.rint(F.col(axis) * 100).try_cast("int") for axis in _ANGLES}
+    two_decimals = (count * F.expr("0.01BD") for count in hundredths.values())
     return with_sun_position(minutes).select(
         *minutes.columns,
-        *(angle.cast("double").alias(name) for name, angle in angles.items()),
-        F.concat_ws(",", F.lit("0"), *angles.values()).alias("wire_text"),
+        *((count / 100).alias(axis) for axis, count in hundredths.items()),
+        F.concat_ws(",", F.lit("0"), *two_decimals).alias("wire_text"),
     )
 
 
@@ -109,9 +111,8 @@ def target_errors(commands: DataFrame, sites: DataFrame) -> DataFrame:
     elevation = F.col("elevation")
     sent = (
         decode(commands)
-        .where((F.col("kind") == "target") & F.isnotnull("azimuth"))
-        .where((elevation > MIN_AUDITED_ELEVATION) & (elevation <= 90))
-        .select("command_id", "site_id", "ts", F.struct("elevation", "azimuth").alias("sent"))
+        .where(sets_target() & (elevation > MIN_AUDITED_ELEVATION) & (elevation <= 90))
+        .select("command_id", "site_id", "ts", F.struct(*_ANGLES).alias("sent"))
         .distinct()
     )
     placed = with_site_columns(sent, sites, *_COORDINATES).dropna(subset=list(_COORDINATES))

@@ -78,6 +78,17 @@ def test_a_load_that_stops_in_mid_write_is_completed_by_the_next(warehouse, root
     assert files.rejected_lines(warehouse).where("reason = 'bad_time'").count() == 1
 
 
+def test_loading_the_same_files_again_doubles_neither_rows_nor_rejects(spark, warehouse, root):
+    drop(root, "log.txt", "6/3/2024,0:00,1", "garbled", modified=1.2345678)
+    for _ in range(2):
+        files.load_files(warehouse, feeds.IRRADIANCE, read_drop_folders(spark, str(root)))
+    (listed,) = files.load_drop_folders(warehouse, str(root), IRRADIANCE)
+
+    assert listed.logs.isEmpty()
+    assert stored_values(warehouse) == [1]
+    assert rows_of(files.rejected_lines(warehouse), "line_no", "reason") == [(3, "bad_time")]
+
+
 def test_unread_logs_are_left_for_a_later_run(warehouse, root):
     drop(root, "a.txt", "6/3/2024,0:02,1")
     drop(root, "b.txt", "6/3/2024,0:00,2")
