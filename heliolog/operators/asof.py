@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from heliolog.functions.times import seconds_between, wall_seconds_between
-from heliolog.operators.keyed import first_per_key, last_per_key, union_all
+from heliolog.operators.keyed import first_per_key, join_lookup, last_per_key, union_all
 from heliolog.operators.series import SLICE, Series, last_known, with_running
+from heliolog.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,31 @@ def as_of_join(
     return matched.where(F.col("_side") == left_side).select(*left.columns, *found)
 
 
+def sparse_as_of_join(left: DataFrame, series: Series, **lookups: Lookup) -> DataFrame:
+    """A backward `as_of_join` for rare events against dense lookups.
+
+    Of a slice without any event, only the last row can ever match. The other rows are aggregated
+    away as they are read, so that the bulk of a lookup is never shuffled.
+    """
+    time = series.order[0]
+
+    def slice_key(df: DataFrame) -> Column:
+        start = series.slice_of(series.position(df))
+        return F.struct(*series.keys, start.alias(SLICE)).alias("_key")
+
+    events = materialize(left, "events")
+    eventful = events.select(slice_key(events), F.lit(True).alias("_eventful")).distinct()
+    eventful = materialize(eventful, "eventful-slices")
+
+    def reduced(lookup: Lookup) -> Lookup:
+        flagged = join_lookup(lookup.rows.select("*", slice_key(lookup.rows)), eventful, "_key")
+        flagged = flagged.withColumn("_moment", F.when(F.col("_eventful"), F.col(time)))
+        candidates = last_per_key(flagged, ["_key", "_moment"], [time, *lookup.ties])
+        return Lookup(candidates.select(*lookup.rows.columns), lookup.tolerance_s)
+
+    return as_of_join(events, series, **{name: reduced(each) for name, each in lookups.items()})
+
+
 def with_sliding_sums(df: DataFrame, series: Series, **sums: SlidingSum) -> DataFrame:
     """Add sums over a stretch of time around each row, both ends included.
 

@@ -27,7 +27,7 @@ def split_in_order(df: DataFrame, order: Sequence[str], parts: int) -> list[Colu
             for name in order
         )
     ).cast("array<long>")
-    candidates = df.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(_CUT_CANDIDATES)
+    candidates = df.select(place.alias("place")).orderBy(F.rand(seed=0)).limit(_CUT_CANDIDATES)
     known = sorted({tuple(row.place) for row in candidates.collect()})
     ranks = sorted({len(known) * n // parts for n in range(1, parts)} - {0})
     cuts = [F.lit(list(known[rank])).cast("array<long>") for rank in ranks]

@@ -1,8 +1,9 @@
 """Jobs that load archived files and replies into a new warehouse.
 
 The archive `drop_files` is restored to drop folders, and the warehouse starts as a copy of the
-stored tables. Lines that are not loaded go to the warehouse's `rejected_lines`. To load live drop
-folders into an existing warehouse, use `heliolog.loads` directly.
+stored tables. Lines that are not loaded go to the warehouse's `rejected_lines`. The work is done by
+`heliolog.loads`, which also serves live drop folders and appends nothing when it is run again on
+the same warehouse.
 """
 
 from collections.abc import Sequence

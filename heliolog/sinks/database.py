@@ -17,6 +17,7 @@ from heliolog.operators.columns import conform_to_schema
 from heliolog.operators.keyed import new_rows
 from heliolog.schemas import KEY, TableSpec
 from heliolog.session import runs_on_one_machine
+from heliolog.sinks.parquet import empty_table
 from heliolog.workspace import materialize
 
 JDBC_URL = "spark.heliolog.jdbc.url"
@@ -108,7 +109,7 @@ class DatabaseTable:
     def _read_between(self, first: str | None, last: str | None) -> DataFrame:
         """Rows in a span of time, split by time because a split by site would be uneven."""
         if first is None:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_table(self.spark, self.schema)
         start, end = datetime.fromisoformat(first), datetime.fromisoformat(last)
         parts = self.connection.max_connections
         cuts = [(start + (end - start) * n / parts).isoformat(" ", "seconds") for n in range(parts)]

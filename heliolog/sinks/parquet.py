@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -24,11 +23,9 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at `path` as it is now, empty if there is none. Later appends do not show in it."""
-    try:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
     return empty_table(spark, schema)
 
 
@@ -69,7 +66,8 @@ class SeriesTable:
         """
         days = F.min(_date()).alias("first"), F.max(_date()).alias("last")
         spans = batch.groupBy(_month().alias(MONTH)).agg(*days).collect()
-        near = self._read_with_month().where(F.col(MONTH).isin([span[MONTH] for span in spans]))
+        months = [span[MONTH].isoformat() for span in spans]
+        near = self._read_with_month().where(F.col(MONTH).cast("string").isin(months))
         if 0 < len(spans) <= _MAX_PUSHED_SPANS:
             between = "wall_time BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{} 23:59:59'"
             near = near.where(" OR ".join(between.format(span.first, span.last) for span in spans))

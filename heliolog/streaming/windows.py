@@ -21,7 +21,10 @@ from heliolog.tracker.replies import sound_frames
 def heartbeat_alerts(
     commands: DataFrame, sites: DataFrame, delay: str, clock: DataFrame | None = None
 ) -> DataFrame:
-    """One alert for each burst of heartbeats, once the silence after it outlasts the timeout."""
+    """One alert for each burst of heartbeats, once the silence after it outlasts the timeout.
+
+    Start the query with `heliolog.session.MERGE_SESSIONS_EARLY` set, as `build_session` does.
+    """
     beats = with_site_columns(heartbeats(decode(commands)), sites, "link_type")
     timeout = F.make_interval(secs=for_link(HEARTBEAT_TIMEOUT_S))
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.functions.times import seconds
-from heliolog.operators.asof import Lookup, as_of_join
+from heliolog.operators.asof import Lookup, sparse_as_of_join
 from heliolog.operators.series import Series, following, with_running
 from heliolog.sources.sites import with_site_columns
 from heliolog.tracker.commands import decode, heartbeats, mode_commands
@@ -34,11 +34,11 @@ def fault_context(polls: DataFrame, commands: DataFrame) -> DataFrame:
     """Every reported fault with the last mode command, heartbeat and position, however old."""
     decoded = decode(commands)
     faults = messages_among(polls, *FAULTS).withColumnRenamed("message", "fault").distinct()
-    return as_of_join(
+    return sparse_as_of_join(
         faults,
         _BY_SITE,
         command=Lookup(mode_commands(decoded).drop("letter"), ties=("command_id",)),
-        beat=Lookup(heartbeats(decoded).distinct()),
+        beat=Lookup(heartbeats(decoded)),
         frame=Lookup(positions(polls), ties=("poll_id", "frame_no")),
     ).select(
         *faults.columns,

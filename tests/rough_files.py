@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 from heliolog import schemas
 
-_BAD_TIMES = (
+_ODD_TIMES = (
     "",
     "Time",
     "31/02/2024 10:00",
@@ -19,6 +19,9 @@ _BAD_TIMES = (
     "2024-03-10  10:00",
     "2024-03-10 10:00:60",
     "0000-01-01 10:00",
+    "0202-05-01 10:00",
+    "10/10/1582 10:00",
+    "9999-12-31 23:59:59",
 )
 _BAD_CELLS = ("", " ", "OPEN", "nan", "---", "inf", "1d", "1e999")
 
@@ -92,7 +95,7 @@ def _encoded(rng: random.Random, lines: list[str]) -> bytes:
 
 def _date_time(rng: random.Random, moment: datetime, day_first: bool = False) -> str:
     if rng.random() < 0.12:
-        return rng.choice(_BAD_TIMES)
+        return rng.choice(_ODD_TIMES)
     slash = "%-d/%m/%Y" if day_first or rng.random() < 0.2 else "%-m/%-d/%Y"
     clocks = ("%-H:%M:%S", "%H:%M:%S.750", "%-I:%M:%S %p", "%I:%M:%S.1234567 %p", "%H:%M")
     return moment.strftime("".join(map(rng.choice, ((slash, slash, "%Y-%m-%d"), "  T", clocks))))

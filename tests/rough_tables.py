@@ -66,14 +66,14 @@ def write_rows(folder: Path, spec: schemas.TableSpec, rows: list[dict]) -> None:
 def _sites() -> list[dict]:
     noon = datetime(2024, 3, 10, 12, tzinfo=UTC)
     corrections = [
-        {"entered_at": noon + timedelta(seconds=7_200.5), "latitude": None, "longitude": 80.18},
-        {"entered_at": noon, "latitude": -25.77, "longitude": None},
-        {"entered_at": noon, "latitude": 26.0, "longitude": None},
+        {"entered_at": noon + timedelta(seconds=7_200.5), "latitude": None, "longitude": 75.5},
+        {"entered_at": noon, "latitude": -38.25, "longitude": None},
+        {"entered_at": noon, "latitude": 39.0, "longitude": None},
         {"entered_at": None, "latitude": 1.0, "longitude": 1.0},
         None,
     ]
     rows = [
-        (1, "America/New_York", "wifi", 25.77, -80.18, corrections),
+        (1, "America/New_York", "wifi", 38.25, -75.5, corrections),
         (2, "Australia/Adelaide", "serial", -34.9, 138.6, []),
         (3, "Asia/Kolkata", "serial", None, 77.2, corrections[:3]),
         (4, None, "wifi", 40.4, -3.7, None),

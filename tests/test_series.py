@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import groupby, pairwise
 
 import pytest
@@ -9,7 +10,13 @@ from pyspark.sql import functions as F
 
 from heliolog.functions.times import wall_seconds_between
 from heliolog.operators import runs, series
-from heliolog.operators.asof import Lookup, SlidingSum, as_of_join, with_sliding_sums
+from heliolog.operators.asof import (
+    Lookup,
+    SlidingSum,
+    as_of_join,
+    sparse_as_of_join,
+    with_sliding_sums,
+)
 from heliolog.operators.series import Series, with_running
 from tests.compare import assert_same_rows
 
@@ -99,10 +106,17 @@ def test_runs(spark, slice_width):
     assert_same_rows(result.select("key", *around, "length", "total", "peak", "changes"), expected)
 
 
-@pytest.mark.parametrize("forward", [False, True])
+@pytest.mark.parametrize(
+    ("join", "forward", "left_rows"),
+    [
+        (as_of_join, False, 150),
+        (partial(as_of_join, forward=True), True, 150),
+        (sparse_as_of_join, False, 20),
+    ],
+)
 @pytest.mark.parametrize(("tolerance_s", "slice_width"), [(None, 7), (0, 7), (9, 4), (9, 60)])
-def test_as_of_join(spark, forward, tolerance_s, slice_width):
-    left, right = random_rows(2), random_rows(3, count=60)
+def test_as_of_join(spark, join, forward, left_rows, tolerance_s, slice_width):
+    left, right = random_rows(2, left_rows), random_rows(3, count=60)
     sign = -1 if forward else 1
 
     def match(key, second):
@@ -110,10 +124,9 @@ def test_as_of_join(spark, forward, tolerance_s, slice_width):
         near = [row for row in right if row[0] == key and 0 <= sign * (second - row[1]) <= reach]
         return (min if forward else max)(near)[2:] if near else (None, None)
 
-    result = as_of_join(
+    result = join(
         timed(spark, left),
         Series(("key",), ("time",), slice_width),
-        forward=forward,
         found=Lookup(timed(spark, right), tolerance_s, ties=("id",)),
     )
     assert_same_rows(
