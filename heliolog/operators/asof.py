@@ -52,7 +52,7 @@ def as_of_join(
         name: replace(last_known(F.col(f"_offer_{name}")), backward=forward) for name in lookups
     }
 
-    if any(lookup.tolerance_s is None for lookup in lookups.values()):
+    if None in (series.slice_width, *(lookup.tolerance_s for lookup in lookups.values())):
         matched = with_running(union_all([own_rows, *offers.values()]), interleaved, **nearest)
     else:
         # A row of limited reach is copied into the slices it can serve, and no state is carried.

@@ -53,6 +53,14 @@ def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     return unseen.select(*batch.columns)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a written table of narrow rows for a broadcast, or else for a shuffle, by its count.
+
+    Spark would go by the size of the files, which says little about columns that compress well.
+    """
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table.hint("merge")
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -69,7 +77,7 @@ def join_lookup(
         return facts.join(F.broadcast(lookup), key, how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), SALTS))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

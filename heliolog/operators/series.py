@@ -15,8 +15,10 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from heliolog.functions.times import HOUR_S, floor_to, wall_seconds
 from heliolog.operators.keyed import last_per_key
+from heliolog.workspace import materialize
 
 SLICE = "_slice"
+MAX_SLICE_ROWS = 500_000
 
 _BEFORE_ALL_SLICES = -(2**63)
 
@@ -26,13 +28,24 @@ class Series:
     """How rows form ordered series.
 
     Rows with equal `keys`, which must not be null, belong together. `order` starts with a time or
-    a whole number and must leave no ties. `slice_width` is in seconds or in units of that number;
-    it sets how much one task sorts and never changes a result.
+    a whole number, and may leave ties only among rows whose order does not matter. `slice_width`
+    is in seconds or in units of that number, or None for slices of like row count. It sets how
+    much one task sorts and never changes a result.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slice_width: int = HOUR_S
+    slice_width: int | None = HOUR_S
+
+    def fitted_to(self, table: DataFrame) -> "Series":
+        """This series, sliced by row count if `table` crowds too many rows into a slice.
+
+        That takes a stuck clock or a flood of rows. Finding out reads just the keys and times,
+        whereas slicing by count costs a further shuffle.
+        """
+        sizes = table.groupBy(*self.keys, self.slice_of(self.position(table))).count()
+        is_even = sizes.where(F.col("count") > MAX_SLICE_ROWS).isEmpty()
+        return self if is_even else replace(self, slice_width=None)
 
     def position(self, df: DataFrame) -> Column:
         """The leading order column as a whole number."""
@@ -50,7 +63,13 @@ class Series:
 
     def in_slices(self, df: DataFrame) -> DataFrame:
         """`df` with its slice column, and each slice's rows in one partition."""
-        return df.withColumn(SLICE, self.slice_of(self.position(df))).repartition(SLICE, *self.keys)
+        if self.slice_width is None:
+            # Range bounds differ from run to run, so the slices are fixed by writing them out.
+            ranged = df.repartitionByRange(*self.keys, *self.order, F.hash(*df.columns))
+            sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
+        else:
+            sliced = df.withColumn(SLICE, self.slice_of(self.position(df)))
+        return sliced.repartition(SLICE, *self.keys)
 
     def within_slice(self, backward: bool = False) -> WindowSpec:
         """The rows of one slice, in order."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 
 # Session windows are merged before the shuffle, so a busy site's rows do not all reach one task.
 MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 TUNING = {
     "spark.ui.enabled": "false",
@@ -28,6 +30,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_SETTINGS = RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's tuning, overridden by `settings`."""
@@ -40,15 +44,23 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partition count for steps that Spark cannot resize as they run, such as stream state."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    cores = spark.sparkContext.defaultParallelism
+    return min(configured, cores) if runs_on_one_machine(spark) else configured
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the length of a `with` block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    with _CHANGING_SETTINGS:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -8,14 +8,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from heliolog.functions.times import DAY_S, seconds
 from heliolog.operators.keyed import union_all
 from heliolog.operators.partitioning import split_in_order
-from heliolog.session import MERGE_SESSIONS_EARLY, run_together, setting
+from heliolog.session import (
+    MERGE_SESSIONS_EARLY,
+    SHUFFLE_PARTITIONS,
+    fixed_partitions,
+    run_together,
+    setting,
+)
 from heliolog.sources.drop_folders import restore_files, watch_drop_folders
 from heliolog.workspace import new_folder
 
@@ -53,9 +59,15 @@ def closing_clock(rows: DataFrame) -> Recording:
     return table_recording(end.dropna())
 
 
-def run_available(writer: DataStreamWriter) -> None:
+def run_available(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process all that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # A query keeps the settings that it was started with.
+    with (
+        setting(spark, MERGE_SESSIONS_EARLY, "true"),
+        setting(spark, SHUFFLE_PARTITIONS, str(fixed_partitions(spark))),
+    ):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def replay(
@@ -73,5 +85,4 @@ def replay(
         if clock and part is parts[-1]:
             arrivals.append(partial(clock.deliver, clock.rows))
         run_together(spark, *arrivals)
-        with setting(spark, MERGE_SESSIONS_EARLY, "true"):
-            run_available(writer)
+        run_available(spark, writer)

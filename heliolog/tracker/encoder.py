@@ -50,7 +50,7 @@ def angle_of(count: str) -> Column:
 
 def axis_angles(ticks: DataFrame) -> DataFrame:
     """Every tick with the `net_pulses` since calibration and the `angle` that it left."""
-    return with_running(ticks.distinct(), _BY_AXIS, count=pulse_count()).select(
+    return with_running(ticks.distinct(), _BY_AXIS.fitted_to(ticks), count=pulse_count()).select(
         *TICK, F.col("count.total").alias("net_pulses"), angle_of("count").alias("angle")
     )
 
@@ -60,7 +60,7 @@ def drift_at_calibrations(ticks: DataFrame) -> DataFrame:
     calibration = F.when(F.isnotnull("set_angle"), F.struct("set_angle", "ts"))
     counted = with_running(
         ticks.distinct(),
-        _BY_AXIS,
+        _BY_AXIS.fitted_to(ticks),
         net=sum_since(signed_pulses(), calibration).before_row(),
         travelled=sum_since(F.col("pulses"), F.col("set_angle")).before_row(),
     )
@@ -81,7 +81,7 @@ def held_targets(ticks: DataFrame, commands: DataFrame) -> DataFrame:
     """Every tick with the target that its tracker held, null before the site's first."""
     return as_of_join(
         ticks.select(*TICK).distinct(),
-        Series(("site_id",), ("ts",)),
+        Series(("site_id",), ("ts",)).fitted_to(ticks),
         target=Lookup(targets(decode(commands)), ties=("command_id",)),
     ).select(
         "tick_id",
@@ -103,7 +103,7 @@ def compare_with_reports(ticks: DataFrame, polls: DataFrame) -> DataFrame:
     # Ticks have no reported angle, so they sort before the reports of the same instant.
     counted = with_running(
         union_all([ticks.distinct(), reported]),
-        replace(_BY_AXIS, order=("ts", "reported", "tick_id")),
+        replace(_BY_AXIS, order=("ts", "reported", "tick_id")).fitted_to(ticks),
         count=pulse_count(),
         has_ticks=running_max(F.isnotnull("tick_id")),
     )

@@ -1,5 +1,7 @@
 """The motion that followed mode commands: manual jogs, and stow and wake maneuvers."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,27 +18,8 @@ from heliolog.tracker.commands import decode, mode_commands
 from heliolog.tracker.device import AXES, DEADBAND, JOG_OF_LETTER, MANEUVER_GOALS
 from heliolog.tracker.encoder import angle_of, pulse_count
 
-
-def commanded_ticks(ticks: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every tick with both angles after it, and the row of `orders` in force as `command`."""
-    details = F.struct(*orders.drop("site_id", "ts").columns)
-    timeline = union_all(
-        [
-            ticks.distinct().select("*", F.lit(True).alias("is_tick")),
-            orders.select(
-                "site_id", "ts", "command_id", details.alias("given"), F.lit(False).alias("is_tick")
-            ),
-        ]
-    )
-    followed = with_running(
-        timeline,
-        Series(("site_id",), ("ts", "is_tick", "command_id", "tick_id")),
-        command=last_known(F.col("given")),
-        **{axis: pulse_count(axis) for axis in AXES},
-    )
-    return followed.where("is_tick").select(
-        *ticks.columns, "command", *(angle_of(axis).alias(axis) for axis in AXES)
-    )
+# A command governs the ticks of its own instant.
+_TIMELINE = Series(("site_id",), ("ts", "is_tick", "command_id", "tick_id"))
 
 
 def jog_runs(commands: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -56,7 +39,7 @@ def jog_runs(commands: DataFrame, ticks: DataFrame) -> DataFrame:
         orders, Series(("site_id",), ("ts", "command_id")), ended_at=following(F.col("ts"))
     ).where(F.isnotnull("axis"))
     driven = (
-        commanded_ticks(ticks, orders.drop("direction"))
+        _commanded_ticks(ticks, orders.drop("direction"), _TIMELINE.fitted_to(ticks))
         .where(F.col("axis") == F.col("command.axis"))
         .groupBy(F.col("command.command_id").alias("command_id"))
         .agg(
@@ -75,8 +58,9 @@ def maneuver_progress(commands: DataFrame, ticks: DataFrame) -> DataFrame:
     The second goal only counts from the tick at which the first was met.
     """
     orders = mode_commands(decode(commands)).drop("letter").distinct()
+    series = _TIMELINE.fitted_to(ticks)
     maneuvering = (
-        commanded_ticks(ticks, orders)
+        _commanded_ticks(ticks, orders, series)
         .select(
             "tick_id",
             "site_id",
@@ -90,7 +74,7 @@ def maneuver_progress(commands: DataFrame, ticks: DataFrame) -> DataFrame:
     tick = F.struct("ts", "tick_id")
     progress = with_running(
         maneuvering,
-        Series(("command_id",), ("ts", "tick_id")),
+        replace(series, keys=("command_id",), order=("ts", "tick_id")),
         first_met=running_min(F.when(_meets_goal(0), tick)),
         second_met=running_max(F.when(_meets_goal(1), tick)),
     )
@@ -102,6 +86,28 @@ def maneuver_progress(commands: DataFrame, ticks: DataFrame) -> DataFrame:
     return progress.select(*maneuvering.columns, phase.alias("phase"))
 
 
+def _commanded_ticks(ticks: DataFrame, orders: DataFrame, series: Series) -> DataFrame:
+    """Every tick with both angles after it, and the row of `orders` in force as `command`."""
+    details = F.struct(*orders.drop("site_id", "ts").columns)
+    timeline = union_all(
+        [
+            ticks.distinct().select("*", F.lit(True).alias("is_tick")),
+            orders.select(
+                "site_id", "ts", "command_id", details.alias("given"), F.lit(False).alias("is_tick")
+            ),
+        ]
+    )
+    followed = with_running(
+        timeline,
+        series,
+        command=last_known(F.col("given")),
+        **{axis: pulse_count(axis) for axis in AXES},
+    )
+    return followed.where("is_tick").select(
+        *ticks.columns, "command", *(angle_of(axis).alias(axis) for axis in AXES)
+    )
+
+
 def _angle_on(axis: Column) -> Column:
     return F.coalesce(*(F.when(axis == name, F.col(name)) for name in AXES))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.functions.times import MINUTE_S, floor_instant
-from heliolog.operators.series import Series, previous, recent, with_running
+from heliolog.operators.series import Running, Series, previous, recent, with_running
 from heliolog.tracker.device import CONTROL_TICK_MS, STABLE_PIN_SAMPLES
 
 # Sensors are sampled 200 times a second, so their slices are short.
@@ -16,7 +16,7 @@ def stable_edges(samples: DataFrame, stable: int = STABLE_PIN_SAMPLES) -> DataFr
     level = F.col("pin_level")
     has_held = F.slice("levels", 1, stable) == F.array_repeat(level, stable)
     is_new = ~F.get("levels", stable).eqNullSafe(level)
-    history = with_running(_readable(samples), _BY_SENSOR, levels=recent(level, stable + 1))
+    history = _along_sensors(samples, levels=recent(level, stable + 1))
     return history.where(has_held & is_new).drop("levels")
 
 
@@ -25,7 +25,7 @@ def pulses_per_tick(samples: DataFrame, tick_ms: int = CONTROL_TICK_MS) -> DataF
     level = F.col("pin_level")
     tick_start = floor_instant(F.col("ts"), tick_ms * 1_000).alias("tick_start")
     return (
-        with_running(_readable(samples), _BY_SENSOR, level_before=previous(level))
+        _along_sensors(samples, level_before=previous(level))
         .groupBy("site_id", "axis", tick_start)
         .agg(
             F.count("*").alias("samples"),
@@ -34,6 +34,8 @@ def pulses_per_tick(samples: DataFrame, tick_ms: int = CONTROL_TICK_MS) -> DataF
     )
 
 
-def _readable(samples: DataFrame) -> DataFrame:
-    read = samples.where(F.isnotnull("pin_level"))
-    return read.select("sample_id", "site_id", "axis", "sensor", "ts", "pin_level").distinct()
+def _along_sensors(samples: DataFrame, **columns: Running) -> DataFrame:
+    """The samples that have a level, once each, with running values along their sensor."""
+    readable = samples.where(F.isnotnull("pin_level"))
+    once = readable.select("sample_id", "site_id", "axis", "sensor", "ts", "pin_level").distinct()
+    return with_running(once, _BY_SENSOR.fitted_to(samples), **columns)

@@ -16,6 +16,7 @@ from heliolog.functions.times import (
     to_instant,
     utc_date,
 )
+from heliolog.session import fixed_partitions
 from heliolog.sources.sites import with_site_columns
 from heliolog.tracker.commands import decode, sets_target
 
@@ -88,12 +89,11 @@ def minute_targets(site_dates: DataFrame, sites: DataFrame) -> DataFrame:
     midnight = F.unix_date("utc_date").cast("long") * DAY_S
     first = F.greatest(midnight, "from_s")
     last = F.least(midnight + DAY_S, "until_s") - MINUTE_S
-    # The days are spread out before each grows into 1,440 rows.
-    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     minutes = (
         site_dates.join(_coordinate_spans(sites), "site_id")
         .where(first <= last)
-        .repartition(tasks)
+        # The days are spread out before each grows into 1,440 rows.
+        .repartition(fixed_partitions(sites.sparkSession))
         .withColumn("second", F.explode(F.sequence(first, last, F.lit(MINUTE_S))))
         .select("site_id", F.timestamp_seconds("second").alias("ts"), *_COORDINATES)
     )

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from heliolog.operators.series import Series, previous, with_running
+from heliolog.operators.series import SLICE, Series, previous, running_count, with_running
 from heliolog.plans import dishes, encoders, files, fleet, meters, traffic
 from heliolog.schemas import SITES
 from heliolog.session import setting
@@ -30,6 +30,20 @@ def test_one_busy_site_is_spread_over_all_tasks(spark):
     assert max(size for _, size in sizes) < 35_000
 
 
+def test_rows_of_a_stuck_clock_are_sliced_by_count(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("1 AS site_id", "timestamp_seconds(0) AS ts", "id")
+    hourly = Series(("site_id",), ("ts", "id"))
+    assert hourly.fitted_to(rows) == hourly
+
+    monkeypatch.setattr("heliolog.operators.series.MAX_SLICE_ROWS", 10_000)
+    fitted = hourly.fitted_to(rows)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        sizes = fitted.in_slices(rows).groupBy(SLICE).count().collect()
+        numbered = with_running(rows, fitted, n=running_count())
+    assert max(size for _, size in sizes) < 10_000
+    assert numbered.where("n = id + 1").count() == 20_000
+
+
 def test_a_few_site_days_grow_into_minutes_in_many_tasks(spark):
     sites = spark.createDataFrame([(1, "UTC", "wifi", 25.0, 80.0, None)], SITES.schema)
     dates = spark.range(8).select(

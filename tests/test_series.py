@@ -36,7 +36,7 @@ def timed(spark, rows):
     return spark.createDataFrame(dated, "key string, time timestamp_ntz, id long, value long")
 
 
-@pytest.mark.parametrize("slice_width", [1, 17, 10_000])
+@pytest.mark.parametrize("slice_width", [1, 17, 10_000, None])
 def test_running_values(spark, slice_width):
     rows, expected = random_rows(1), []
     for _, group in groupby(sorted(rows), key=lambda row: row[0]):
@@ -77,7 +77,7 @@ def test_running_values(spark, slice_width):
     assert_same_rows(flat.drop("key", "time", "value"), expected)
 
 
-@pytest.mark.parametrize("slice_width", [1, 17, 10_000])
+@pytest.mark.parametrize("slice_width", [1, 17, 10_000, None])
 def test_runs(spark, slice_width):
     rows, expected = sorted({row[:2]: row for row in random_rows(5, count=300)}.values()), []
     for key, group in groupby(rows, key=lambda row: row[0]):

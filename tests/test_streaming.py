@@ -32,7 +32,8 @@ class Inbox:
 def emitted(spark, tmp_path):
     def run(stream):
         path = str(tmp_path / "output")
-        run_available(stream.writeStream.options(path=path, checkpointLocation=f"{path}-progress"))
+        writer = stream.writeStream.options(path=path, checkpointLocation=f"{path}-progress")
+        run_available(spark, writer)
         return read_if_present(spark, path, stream.schema)
 
     return run
@@ -71,10 +72,10 @@ def test_a_batch_that_fails_after_its_output_is_not_doubled(spark, tmp_path):
     inbox, path = Inbox(spark, schemas.METER.schema), str(tmp_path)
     inbox.send(reading(1, 10, 100), reading(2, 20, 130))
     with pytest.raises(StreamingQueryException):
-        run_available(replace(COUNTER_CHANGES, remember=fail).writer(inbox.stream, path))
-    run_available(COUNTER_CHANGES.writer(inbox.stream, path))
+        run_available(spark, replace(COUNTER_CHANGES, remember=fail).writer(inbox.stream, path))
+    run_available(spark, COUNTER_CHANGES.writer(inbox.stream, path))
     inbox.send(reading(3, 20, 999), reading(4, 40, None), reading(5, 30, 20))
-    run_available(COUNTER_CHANGES.writer(inbox.stream, path))
+    run_available(spark, COUNTER_CHANGES.writer(inbox.stream, path))
 
     assert_same_rows(
         COUNTER_CHANGES.read_output(spark, path).select("row_id", "change_wh", "is_late"),
@@ -91,10 +92,10 @@ def test_copies_and_old_commands_in_a_later_batch_change_nothing(spark, tmp_path
 
     ticks.send(*early, (3, 8, at(2), "elevation", 79_222, 0, None))
     commands.send((1, 7, at(2), "0,88,133", None), (2, 7, at(2), "1,t", None))
-    run_available(writer)
+    run_available(spark, writer)
     ticks.send(*early, (4, 7, at(2), "azimuth", 222, 1, None))
     commands.send((3, 7, at(1), "1,s", None))
-    run_available(writer)
+    run_available(spark, writer)
 
     output = trackers.TRACKER_STATE.read_output(spark, str(tmp_path))
     assert_same_rows(output.select("batch", "site_id"), [(0, 7), (0, 8), (1, 7)])
