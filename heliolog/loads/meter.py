@@ -12,7 +12,7 @@ from heliolog.plant.meter import counter_changes, meter_readings
 from heliolog.plant.samples import BY_SITE, latest_samples
 from heliolog.schemas import KEY, METER, METER_HISTORY
 from heliolog.session import run_together
-from heliolog.sinks.parquet import read_if_present
+from heliolog.sinks.parquet import append_rows, read_if_present
 from heliolog.sources.meter_replies import first_readings
 from heliolog.sources.sites import with_site_columns
 from heliolog.warehouse import Warehouse
@@ -133,5 +133,4 @@ def _one_per_time(usable: DataFrame) -> DataFrame:
 def _record_rejects(warehouse: Warehouse, judged: DataFrame) -> None:
     recorded = rejected_responses(warehouse)
     rejects = judged.where(F.isnotnull("reason")).select(*recorded.columns).distinct()
-    unrecorded = new_rows(rejects, recorded, ["response_id"])
-    unrecorded.write.mode("append").parquet(warehouse.path(_REJECTS))
+    append_rows(new_rows(rejects, recorded, ["response_id"]), warehouse.path(_REJECTS))

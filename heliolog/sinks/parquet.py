@@ -1,5 +1,6 @@
 """Parquet tables. They only ever grow: nothing here overwrites or deletes a file."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,16 @@ def write_table(df: DataFrame, path: str, partition: str | None = None) -> DataF
     return df.sparkSession.read.schema(df.schema).parquet(path).selectExpr(*df.columns)
 
 
+def append_rows(df: DataFrame, path: str, *partition: str) -> None:
+    """Append to a table, creating it if need be.
+
+    Hadoop's commit publishes every finished task under its attempt's folder, even those of a
+    writer that was killed earlier. An attempt number of its own keeps such rows from doubling.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+    df.write.mode("append").options(**attempt).partitionBy(*partition).parquet(path)
+
+
 @dataclass(frozen=True)
 class SeriesTable:
     """A table keyed by site and wall time, in one folder per month.
@@ -75,15 +86,13 @@ class SeriesTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append by column name, absent columns null, creating the table if it is missing."""
-        (
+        laid_out = (
             conform_to_schema(rows, self.schema)
             .withColumn(MONTH, _month())
             .hint("rebalance", MONTH)
             .sortWithinPartitions(MONTH, _date(), *KEY)
-            .write.mode("append")
-            .partitionBy(MONTH)
-            .parquet(self.path)
         )
+        append_rows(laid_out, self.path, MONTH)
 
     def append_new(self, rows: DataFrame) -> DataFrame:
         """Append and return those of `rows`, one per key, whose key the table lacks.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from heliolog.operators.keyed import new_rows
-from heliolog.sinks.parquet import read_if_present
+from heliolog.sinks.parquet import append_rows, empty_table, read_if_present
 
 
 @dataclass(frozen=True)
@@ -32,12 +32,17 @@ class SiteStateJob:
         """A writer that keeps its output, its state and its checkpoint together under `path`.
 
         Every batch has folders of its own. A batch that is run again after a failure starts from
-        the same state and adds only the rows that are still missing.
+        the same state and adds only the rows that are still missing. Only the last two
+        batches' state is ever read again.
         """
 
         def process(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            held = read_if_present(spark, f"{path}/state/batch={batch_id - 1}", self.state_schema)
+            if batch_id == 0:
+                held = empty_table(spark, self.state_schema)
+            else:
+                before = f"{path}/state/batch={batch_id - 1}"
+                held = spark.read.schema(self.state_schema).parquet(before)
             output = _complete(
                 self.step(batch, held), f"{path}/output/batch={batch_id}", self.output_key
             )
@@ -56,6 +61,5 @@ class SiteStateJob:
 def _complete(rows: DataFrame, folder: str, key: str) -> DataFrame:
     """Add those of `rows` that `folder` lacks, and return all that it then holds."""
     spark = rows.sparkSession
-    missing = new_rows(rows, read_if_present(spark, folder, rows.schema), [key])
-    missing.write.mode("append").parquet(folder)
+    append_rows(new_rows(rows, read_if_present(spark, folder, rows.schema), [key]), folder)
     return read_if_present(spark, folder, rows.schema)

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
@@ -38,6 +39,16 @@ def test_appended_rows_can_still_be_read_after_the_append(spark, warehouse):
     assert_same_rows(second, rows[1:])
 
 
+def test_what_a_killed_writer_left_uncommitted_never_appears(spark, warehouse):
+    rows = [(1, SKIPPED, 1.0), (2, SKIPPED, 2.0)]
+    table = warehouse.table(schemas.IRRADIANCE)
+    finished_task = f"{table.path}/_temporary/0/task_202406030000_0001_m_000000"
+    replace(table, path=finished_task).append(spark.createDataFrame(rows[:1], READINGS))
+
+    table.append_new(spark.createDataFrame(rows, READINGS))
+    assert_same_rows(table.read().select(*schemas.KEY, "irradiance"), rows)
+
+
 def test_a_table_of_another_layout_is_not_loaded_into(spark, warehouse):
     rows = spark.createDataFrame([(1, SKIPPED, 1.0)], READINGS)
     warehouse.create(schemas.IRRADIANCE.name, rows)
