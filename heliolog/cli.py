@@ -1,12 +1,14 @@
-"""The command line: load drop folders, publish the tables, or run one of the ready-made jobs."""
+"""Load instrument logs and meter replies, publish the tables, or run a ready-made job."""
 
-import argparse
 import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolog.loads.files import account_for_lines, load_current_logs, load_drop_folders
+from heliolog.loads.meter import load_responses
 from heliolog.loads.publish import publish_tables
 from heliolog.plans import (
     dishes,
@@ -20,8 +22,10 @@ from heliolog.plans import (
     streams,
     traffic,
 )
+from heliolog.schemas import METER_RESPONSES, SITES
 from heliolog.session import build_session
 from heliolog.sinks.database import JDBC_URL, configured_database
+from heliolog.sources.sessions import DISH_FROM_SESSIONS
 from heliolog.warehouse import Warehouse
 
 _PLANS = (loads, files, exports, meters, traffic, encoders, dishes, fleet, models, streams)
@@ -38,59 +42,75 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    jobs = available_jobs()
-    arguments = _parser(list(jobs)).parse_args(argv)
-    if arguments.command == "list":
-        for name, job in jobs.items():
+    """Run the command line."""
+    options = _parser().parse_args(argv)
+    if options.command == "list":
+        for name, job in available_jobs().items():
             print(f"{name:<28}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    spark = SparkSession.getActiveSession() or build_session(dict(arguments.conf))
-    if arguments.command == "publish":
-        publish_tables(Warehouse(spark, arguments.warehouse), configured_database(spark))
+    spark = SparkSession.getActiveSession() or build_session(dict(options.conf))
+    result = options.action(Warehouse(spark, options.warehouse), options)
+    if result is None:
         return
-
-    if arguments.command == "run":
-        result = jobs[arguments.job](spark, arguments.tables)
-    elif arguments.latest_only:
-        result = load_current_logs(Warehouse(spark, arguments.warehouse), arguments.drop_folders)
-    else:
-        warehouse = Warehouse(spark, arguments.warehouse)
-        result = account_for_lines(load_drop_folders(warehouse, arguments.drop_folders))
-
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    if options.output:
+        result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
-def _parser(job_names: list[str]) -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument(
-        "--conf",
-        action="append",
-        default=[],
-        type=lambda text: text.partition("=")[::2],
-        metavar="KEY=VALUE",
-        help="a Spark setting",
-    )
+def _load(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    if options.latest_only:
+        return load_current_logs(warehouse, options.drop_folders)
+    if options.sessions:
+        backfill = load_drop_folders(warehouse, options.drop_folders, [DISH_FROM_SESSIONS])
+        return account_for_lines(backfill)
+    return account_for_lines(load_drop_folders(warehouse, options.drop_folders))
 
-    parser = argparse.ArgumentParser(prog="heliolog", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the ready-made jobs")
 
-    load = commands.add_parser("load", parents=[shared], help="load new logs into a warehouse")
-    load.add_argument("drop_folders", help="the folder that holds the site_id=<n> folders")
-    load.add_argument("warehouse", help="the folder of tables to append to")
-    load.add_argument("--latest-only", action="store_true", help="load one log per site and table")
+def _load_meter(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    return load_responses(warehouse, warehouse.read(METER_RESPONSES), warehouse.read(SITES))
+
 
-    run = commands.add_parser("run", parents=[shared], help="run a ready-made job")
-    run.add_argument("job", choices=job_names, metavar="job")
-    run.add_argument("tables", help="the folder of tables to read")
+def _publish(warehouse: Warehouse, options: Namespace) -> None:
+    publish_tables(warehouse, configured_database(warehouse.spark), since=options.since)
 
-    publish = commands.add_parser("publish", parents=[shared], help="copy new rows to a database")
-    publish.add_argument("warehouse", help=f"the tables to copy to the database at {JDBC_URL}")
 
-    for command in (load, run):
-        command.add_argument("--output", help="write the result as Parquet to this new folder")
+def _run(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return available_jobs()[options.job](warehouse.spark, warehouse.root)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="heliolog", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="list the ready-made jobs")
+
+    load = commands.add_parser("load", help="load new logs")
+    load.add_argument("drop_folders", help="the folder that holds the site_id=<n> folders")
+    which = load.add_mutually_exclusive_group()
+    which.add_argument("--latest-only", action="store_true", help="one log per site and table")
+    which.add_argument("--sessions", action="store_true", help="positions from the session logs")
+
+    load_meter = commands.add_parser("load-meter", help="load new readings from meter_responses")
+
+    publish = commands.add_parser("publish", help=f"copy new rows to the database at {JDBC_URL}")
+    publish.add_argument("--since", type=date.fromisoformat, help="leave out earlier dates")
+
+    run = commands.add_parser("run", help="run a ready-made job")
+    run.add_argument("job", choices=list(available_jobs()), metavar="job")
+
+    actions = {load: _load, load_meter: _load_meter, publish: _publish, run: _run}
+    for command, action in actions.items():
+        command.set_defaults(action=action)
+        command.add_argument("warehouse", help="the folder of tables")
+        command.add_argument(
+            "--conf",
+            action="append",
+            default=[],
+            type=lambda text: text.partition("=")[::2],
+            metavar="KEY=VALUE",
+            help="a Spark setting",
+        )
+        if command is not publish:
+            command.add_argument("--output", help="write the whole result to this new folder")
     return parser

@@ -1,6 +1,9 @@
 """Copying the loaded tables into the relational database that dashboards read."""
 
 from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import functions as F
 
 from heliolog.plant.samples import first_samples
 from heliolog.schemas import METER, TableSpec
@@ -12,10 +15,18 @@ LOADED_TABLES = (*(feed.table for feed in ALL_FEEDS), METER)
 
 
 def publish_tables(
-    warehouse: Warehouse, connection: Connection, tables: Sequence[TableSpec] = LOADED_TABLES
+    warehouse: Warehouse,
+    connection: Connection,
+    tables: Sequence[TableSpec] = LOADED_TABLES,
+    since: date | None = None,
 ) -> None:
-    """Insert the rows that the database lacks, one table at a time to bound its connections."""
+    """Insert the rows that the database lacks, one table at a time to bound its connections.
+
+    With `since`, earlier dates are read on neither side.
+    """
     for spec in tables:
         rows = warehouse.table(spec).read()
+        if since:
+            rows = rows.where(F.col("wall_time") >= F.lit(since).cast("timestamp_ntz"))
         unique = first_samples(rows) if "row_id" in rows.columns else rows
         DatabaseTable(warehouse.spark, connection, spec).append_new(unique)

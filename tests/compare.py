@@ -15,21 +15,22 @@ def rows_of(table: pa.Table | DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in chosen.columns), strict=True))
 
 
-def assert_same_rows(actual: Iterable[tuple] | DataFrame, expected: Iterable[tuple]) -> None:
+def assert_same_rows(
+    actual: Iterable[tuple] | DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9
+) -> None:
+    def same_value(got: object, wanted: object) -> bool:
+        if isinstance(got, float) and isinstance(wanted, float):
+            return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=tolerance)
+        return got == wanted
+
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected, strict=False):
-        same = len(got) == len(wanted) and all(map(_same_value, got, wanted))
+        same = len(got) == len(wanted) and all(map(same_value, got, wanted))
         assert same, f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def _same_value(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-9)
-    return got == wanted
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) if not isinstance(value, float) else "" for value in row]
     return exact, [value for value in row if isinstance(value, float)]

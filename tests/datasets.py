@@ -11,6 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from heliolog.warehouse import Warehouse
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 # On tables this small a job mostly waits for its plans, so several run side by side.
@@ -25,6 +27,7 @@ def checks(job: Job) -> pytest.MarkDecorator:
 class Dataset:
     def __init__(self, spark: SparkSession, folder: Path, jobs: Iterable[Job]) -> None:
         self.folder = folder
+        self.tables = Warehouse(spark, str(folder))
         self._database = duckdb.connect(config={"threads": 2})
         self._database.sql("SET TimeZone = 'UTC'")
         for path in folder.glob("*.parquet"):

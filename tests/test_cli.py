@@ -1,7 +1,12 @@
-from datetime import date
+"""The command line, on logs and replies that are made up for the tests."""
+
+from datetime import UTC, date, datetime
 
 from heliolog.cli import available_jobs, main
+from heliolog.schemas import DISH, DISH_ANGLES, METER, METER_RESPONSES, SITES
+from heliolog.warehouse import Warehouse
 from tests.compare import rows_of
+from tests.rough_tables import write_rows
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -20,3 +25,19 @@ def test_a_loaded_warehouse_can_be_analysed(spark, tmp_path):
     main(["run", "daily_tracking_accuracy", warehouse, "--output", output])
     shares = rows_of(spark.read.parquet(output), "site_id", "wall_date", "on_target_share")
     assert shares == [(7, date(2024, 6, 3), 0.5)]
+
+
+def test_session_logs_and_meter_replies_load_into_the_same_warehouse(spark, tmp_path):
+    log = tmp_path / "drops" / "site_id=7" / "session" / "today.txt"
+    log.parent.mkdir(parents=True)
+    log.write_text("2024-06-03-13-00-00\ngyro: 40,133,0,41,134\n")
+    body = '{"meter_readings": [{"value": 120500, "read_at": 1717434300}]}'
+    asked = {"response_id": 1, "site_id": 7, "ts": datetime(2024, 6, 3, tzinfo=UTC)}
+    write_rows(tmp_path, METER_RESPONSES, [asked | {"http_status": 200, "response_body": body}])
+    write_rows(tmp_path, SITES, [{"site_id": 7, "time_zone": "UTC"}])
+
+    main(["load", "--sessions", str(tmp_path / "drops"), str(tmp_path)])
+    main(["load-meter", str(tmp_path)])
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert rows_of(warehouse.read(DISH), *DISH_ANGLES) == [(40, 133, 41, 134)]
+    assert rows_of(warehouse.read(METER), "power_produced") == [(120_500,)]

@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pytest
 
 from heliolog.plans import dishes, dishes_sql, fleet
+from heliolog.plant.coverage import monthly_coverage
 from tests.compare import rows_of
 from tests.datasets import checks
 
@@ -46,3 +48,13 @@ def test_coverage_is_within_five_percent(dataset, job):
         assert n_rows == exact[feed, month][0]
         for estimate, count in zip(estimates, exact[feed, month][1:], strict=True):
             assert abs(estimate - count) <= max(0.05 * count, 2)
+
+
+def test_repeats_and_layout_do_not_move_an_estimate(spark):
+    def minutes(copies, partitions):
+        rows = spark.range(200_000 * copies, numPartitions=partitions).selectExpr(
+            "id % 200000 AS site_id", "TIMESTAMP_NTZ '2024-06-03 12:00:00' AS wall_time"
+        )
+        return rows_of(monthly_coverage({"dish": rows}), "n_sites", "site_minutes")[0]
+
+    assert minutes(1, 1) == minutes(3, 7) == pytest.approx((200_000, 200_000), rel=0.05)

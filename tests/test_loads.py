@@ -8,6 +8,7 @@ import pytest
 
 from heliolog import schemas
 from heliolog.loads import files, meter
+from heliolog.loads.adopt import adopt_site_table
 from heliolog.sinks.parquet import SeriesTable
 from heliolog.sources import feeds
 from heliolog.sources.drop_folders import list_drop_folders, read_drop_folders, restore_files
@@ -122,6 +123,18 @@ def test_restored_files_keep_their_identity_and_stay_inside_the_root(spark, root
     assert_same_rows(listed, ((*row[:-1], 4) for row in rows))
 
 
+def test_a_sites_own_table_is_adopted_once_per_second(spark, warehouse):
+    def adopt(*rows):
+        own = spark.createDataFrame(list(rows), ["Time", "Data"])
+        return adopt_site_table(warehouse, schemas.IRRADIANCE, 7, own, {"Data": "irradiance"})
+
+    adopted = adopt(("2024-06-03T00:00:00.75", "2"), ("2024-06-03 00:00:00.25", "1"))
+    assert_same_rows(adopted.select(*schemas.KEY, "irradiance"), [(7, MIDNIGHT, 1.0)])
+    with pytest.raises(Exception, match="no readable time"):
+        adopt(("2024-06-04", "3"), ("soon", "4"))
+    assert stored_values(warehouse) == [1]
+
+
 @pytest.fixture
 def sites(spark):
     return spark.createDataFrame([(7, "UTC", "wifi", None, None, None)], schemas.SITES.schema)

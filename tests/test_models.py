@@ -3,11 +3,16 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from heliolog.models.fault_warning import fault_risk
 from heliolog.models.huber import fit_lines
+from heliolog.models.light_sensor import estimate_irradiance
+from heliolog.models.power import expected_power
 from heliolog.models.regimes import FEATURES, assign_regimes
 from heliolog.plans import models
 from heliolog.plans.shared_sql import IRRADIANCE_READINGS
+from heliolog.schemas import ENGINE, IRRADIANCE, KEY, WEATHER
 from tests.compare import assert_same_rows, rows_of
 from tests.datasets import checks
 
@@ -164,3 +169,37 @@ def test_estimates_beat_the_raw_sensor_on_held_out_rows(recorded, job):
     rows = recorded.result(job).to_pandas().merge(recorded.frame(LIGHT_READINGS)).query("held_out")
     raw_error = (rows.light_intensity - rows.measured).abs().mean()
     assert (rows.estimate - rows.measured).abs().mean() <= 0.9 * raw_error
+
+
+def spoil_held_out(spark, dataset, job, spec, column):
+    """The table with a wrong value in every row that `job` holds out."""
+    held_out = spark.createDataFrame(
+        rows_of(dataset.result(job), *KEY, "held_out"),
+        "site_id long, wall_time timestamp_ntz, held_out boolean",
+    )
+    wrong = F.when(F.col("held_out"), F.col(column) * 3 + 60).otherwise(F.col(column))
+    table = dataset.tables.read(spec)
+    return table.join(held_out, list(KEY), "left").withColumn(column, wrong).drop("held_out")
+
+
+@checks(models.engine_power_model)
+def test_held_out_power_affects_no_prediction(spark, recorded, job):
+    engine = spoil_held_out(spark, recorded, job, ENGINE, "power_w")
+    result = expected_power(engine, recorded.tables.read(IRRADIANCE)).toArrow()
+    before, shown = recorded.result(job), (*KEY, "expected_power_w")
+    assert max(rows_of(result, "power_w")) > max(rows_of(before, "power_w"))
+    assert_same_rows(rows_of(result, *shown), rows_of(before, *shown), tolerance=1e-6)
+
+
+@checks(models.fill_irradiance_gaps)
+def test_held_out_irradiance_affects_no_estimate(spark, recorded, job):
+    logged = spoil_held_out(spark, recorded, job, IRRADIANCE, "irradiance")
+    result = estimate_irradiance(recorded.tables.read(WEATHER), logged).toArrow()
+    before, shown = recorded.result(job), (*KEY, "estimate")
+    assert set(rows_of(result, "measured")) != set(rows_of(before, "measured"))
+    assert_same_rows(rows_of(result, *shown), rows_of(before, *shown))
+
+
+def test_a_fold_without_a_teacher_has_an_even_risk(rough):
+    one_site = rough.tables.read(ENGINE).where("site_id = 1")
+    assert set(rows_of(fault_risk(one_site), "fold", "risk")) == {(0, 0.5)}

@@ -99,14 +99,16 @@ def test_the_database_keeps_its_rows_and_outlasts_a_lost_task(spark, monkeypatch
     assert_same_rows(table.read(), [(1, SKIPPED, None), (2, SKIPPED, 5.0), (3, SKIPPED, 5.0)])
 
 
-def test_every_loaded_table_can_be_published_twice(spark, rough, warehouse):
+def test_tables_are_published_in_overlapping_deliveries(spark, rough, warehouse):
     specs = (schemas.ENGINE, schemas.WEATHER, schemas.METER)
     for spec in specs:
         warehouse.import_table(Warehouse(spark, str(rough.folder)), spec)
     database = configured_database(spark)
-    publish_tables(warehouse, database, specs)
-    publish_tables(warehouse, database, specs)
+    publish_tables(warehouse, database, [schemas.METER], since=SKIPPED.date())
+    recent = rows_of(DatabaseTable(spark, database, schemas.METER).read(), "wall_time")
+    assert min(recent)[0].date() == SKIPPED.date()
 
+    publish_tables(warehouse, database, specs)
     expected = (
         "SELECT * FROM stored_engine",
         "SELECT * FROM stored_weather",
