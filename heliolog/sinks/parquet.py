@@ -53,7 +53,7 @@ def append_rows(df: DataFrame, path: str, *partition: str) -> None:
 class SeriesTable:
     """A table keyed by site and wall time, in one folder per month.
 
-    Rows are sorted by date within files, so a reader of a few days skips the rest of a month by
+    Rows are clustered by date, so a reader of a few days skips the rest of a month by
     the files' statistics. A table takes one writer at a time.
     """
 
@@ -88,9 +88,11 @@ class SeriesTable:
         """Append by column name, absent columns null, creating the table if it is missing."""
         laid_out = (
             conform_to_schema(rows, self.schema)
-            .withColumn(MONTH, _month())
-            .hint("rebalance", MONTH)
-            .sortWithinPartitions(MONTH, _date(), *KEY)
+            .withColumns({MONTH: _month(), "_date": _date()})
+            # Spark splits a heavy date over several tasks and gathers light ones into one.
+            .hint("rebalance", "_date")
+            .sortWithinPartitions(MONTH, "_date", *KEY)
+            .drop("_date")
         )
         append_rows(laid_out, self.path, MONTH)
 

@@ -9,7 +9,7 @@ from heliolog.schemas import KEY
 from heliolog.streaming.site_state import SiteStateJob
 
 _READING = (*KEY, "power_produced")
-_BY_ARRIVAL = Series(("site_id",), ("row_id",), slice_width=50_000)
+_BY_ARRIVAL = Series(("site_id",), ("row_id",), slice_width=10_000)
 
 
 def judge_readings(readings: DataFrame, held: DataFrame) -> DataFrame:
