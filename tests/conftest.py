@@ -9,6 +9,18 @@ from heliolog.warehouse import Warehouse
 from tests.datasets import Dataset
 from tests.rough_tables import write_rough_tables, write_rows
 
+# On tables this small, the fixed costs per task and file outweigh the work itself.
+SMALL_DATA_TUNING = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.maxPlanStringLength": "0",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +28,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
+            **SMALL_DATA_TUNING,
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",

@@ -13,10 +13,11 @@ from heliolog.tracker.sun import minute_targets
 
 
 @pytest.fixture
-def final_plan(capsys):
+def final_plan(spark, capsys):
     def run_and_explain(df):
         df.collect()
-        df.explain()
+        with setting(spark, "spark.sql.maxPlanStringLength", "10m"):
+            df.explain()
         return capsys.readouterr().out
 
     return run_and_explain
@@ -80,4 +81,5 @@ def test_ordered_jobs_scan_each_table_once(spark, rough, final_plan, plan):
 
 @pytest.mark.parametrize("plan", [files.pick_newest_file, files.route_batch_files])
 def test_choosing_files_does_not_read_them(spark, rough, final_plan, plan):
-    assert "file_bytes" not in final_plan(plan(spark, str(rough.folder)))
+    executed = final_plan(plan(spark, str(rough.folder)))
+    assert "file_name" in executed and "file_bytes" not in executed
