@@ -24,7 +24,8 @@ def adopt_site_table(
 
     Columns are matched regardless of case and punctuation, after `renames`, and `Time` is the wall
     time. Of rows within one second the earliest is kept. An unknown column or a row without a
-    readable time stops the import before anything is appended.
+    readable time stops the import before anything is appended. Read a database with Spark's
+    `preferTimestampNTZ` option, so that its times arrive without a zone.
     """
     table = warehouse.table(spec)
     named = normalize_names(rows.withColumnsRenamed(dict(renames or {})), WEATHER_NAMING)

@@ -36,7 +36,10 @@ def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
 def watch_drop_folders(
     spark: SparkSession, root: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """`read_drop_folders` as a stream of the files that land, whatever their age."""
+    """`read_drop_folders` as a stream of the files that land, whatever their age.
+
+    `root` may be a pattern such as `drops/*/dish`, so that other feeds' files are not read.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
