@@ -4,10 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolog.session import runs_on_one_machine
+from heliolog.storage import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -44,6 +46,28 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage: later steps neither repeat the work nor depend on any one executor,
     and each reads only the columns it needs.
     """
-    path = new_folder(df.sparkSession, label)
+    return _write_and_reopen(df, new_folder(df.sparkSession, label))
+
+
+class Scratch:
+    """A folder for working tables that are needed only until a `with` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._own_folder = new_folder(spark, label)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        system, folder = hadoop_path(self._spark, self._own_folder)
+        system.delete(folder, True)
+
+    def table(self, df: DataFrame, label: str) -> DataFrame:
+        """Like `materialize`, but nothing may read the table after the block."""
+        return _write_and_reopen(df, f"{self._own_folder}/{label}-{uuid.uuid4().hex}")
+
+
+def _write_and_reopen(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
