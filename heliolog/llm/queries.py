@@ -6,10 +6,22 @@ are read from `tokenizer_dir`, or else from the folder that TOKENIZER_DIR names.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliolog.llm import byte_bpe, exact_dedup, line_dedup, sharding, token_counts, token_files
+from heliolog.llm import (
+    byte_bpe,
+    embedding_dedup,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    near_dedup,
+    sharding,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from heliolog.llm.minhash import Similarity
 from heliolog.workspace import new_folder
 
 BYTE_BPE_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -18,6 +30,13 @@ PIECES_FILE = "piece_bpe_32k.model"
 END_ID = 2
 N_SHARDS = 64
 
+LOW_QUALITY = "low_quality"
+# Less English and less junk than a crawl has, and large sources damped to the root of their size.
+TRAINING_MIX = mixing.Targets(
+    domain_weights={"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.14, LOW_QUALITY: 0.05},
+    source_exponent=0.5,
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -27,6 +46,22 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out() -> Column:
+    """The quarter of the documents whose toxicity labels are kept back for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `domain` of each document with a quality label: its language, or else LOW_QUALITY."""
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
+    known = labels.select("doc_id", "quality").distinct()
+    return docs.select("doc_id", "lang").join(known, "doc_id").withColumn("domain", domain)
+
+
 def boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that five or more sources share."""
     cleaned = line_dedup.remove_boilerplate(read_table(spark, folder, "documents"))
@@ -47,6 +82,12 @@ def byte_bpe_digests(
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of near copies, linked at a Jaccard similarity of 0.85."""
+    docs = read_table(spark, folder, "documents")
+    return near_dedup.near_duplicates(docs, Similarity(threshold=0.85))
+
+
 def token_file_contents(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -75,6 +116,31 @@ def unigram_token_counts(
     return counted.select("doc_id", "lang", "source", "n_words", "n_tokens")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, judged at the default threshold and at its language's."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity.judge_toxicity(docs, toxicity_training_labels(spark, folder)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its group of equal texts, and the one that stays."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's domain posterior, and the rate and copies that give TRAINING_MIX."""
+    docs = read_table(spark, folder, "documents")
+    labelled = labelled_domains(docs, read_table(spark, folder, "labels"))
+    return mixing.mixing_rates(docs, labelled, TRAINING_MIX)
+
+
+def embedding_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.95, and its component."""
+    return embedding_dedup.embedding_duplicates(read_table(spark, folder, "embeddings"))
