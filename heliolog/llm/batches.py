@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 2_000
@@ -64,13 +66,13 @@ def map_blocks(
     """Call `compute` with the columns of each group of rows, which the caller must keep small.
 
     Unlike `applyInArrow`, this sends many groups to Python at once, as most hold two rows.
-    `compute` returns its columns in the order of `returns`.
     """
+    schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in _whole_blocks(batches, keys):
             if results := [compute(block) for block in blocks]:
-                yield pa.record_batch(_stack(results))
+                yield pa.RecordBatch.from_pydict(_stack(results), schema)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, returns)
 
