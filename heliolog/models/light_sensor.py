@@ -44,8 +44,8 @@ def estimate_irradiance(weather: DataFrame, stored_irradiance: DataFrame) -> Dat
         rows.where(measured.isNotNull() & ~F.col("held_out"))
         .groupBy("site_id")
         .agg(
-            _binned_median(ratio, limit=20).alias("scale"),
-            _binned_median(F.when(light == 0, measured), limit=MIN_IRRADIANCE).alias("offset"),
+            _binned_median(ratio).alias("scale"),
+            _binned_median(F.when(light == 0, measured)).alias("offset"),
         ),
         "light-scales",
     )
@@ -64,9 +64,10 @@ def _paired(weather: DataFrame, stored_irradiance: DataFrame) -> DataFrame:
     return light.join(logged, list(KEY), "left").withColumnRenamed("irradiance", "measured")
 
 
-def _binned_median(value: Column, limit: float) -> Column:
-    """The median of the values within `limit` of zero, to three decimals.
+def _binned_median(value: Column) -> Column:
+    """The median of all values, however large or small, to four significant digits.
 
     Spark keeps a count per distinct value, so rounding bounds its state for any number of rows.
     """
-    return F.median(F.when(F.abs(value) <= limit, F.rint(value * 1000))) / 1000
+    step = F.pow(10, F.floor(F.log10(F.abs(value))) - 3)
+    return F.median(F.coalesce(F.rint(F.try_divide(value, step)) * step, value))

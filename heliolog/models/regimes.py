@@ -29,7 +29,8 @@ REGIMES = 4
 
 SEEDS = range(6)
 CELL_WIDTH = 0.25
-MIN_CELLS_PER_REGIME = 16
+EVEN_WITHIN = 4
+EDGE_DRAWS = 256
 CELLS_PER_TASK = 200_000
 MAX_MISPLACED_SHARE = 0.005
 
@@ -63,17 +64,13 @@ def _standardised(engine: DataFrame) -> DataFrame:
         ((F.col(name) - mean) / deviation if deviation else F.lit(0.0)).alias(name)
         for name, (mean, deviation) in zip(FEATURES, moments, strict=True)
     ]
-    return engine.select(*KEY, *scaled)
+    return engine.select(*KEY, *scaled, *(F.col(name).alias(f"raw_{name}") for name in FEATURES))
 
 
 def _initial_centres(samples: DataFrame, regimes: int) -> Centres:
     """The best of several k-means fits to the weighted grid cells."""
-    cells = _weighted_cells(samples, [F.floor(F.col(name) / CELL_WIDTH) for name in FEATURES])
+    cells = _weighted_cells(samples, _grid(samples, regimes))
     count = cells.count()
-    if count < MIN_CELLS_PER_REGIME * regimes:
-        # The grid is too coarse to tell regimes apart, so each distinct sample is its own cell.
-        cells = _weighted_cells(samples, FEATURES)
-        count = cells.count()
     if count <= regimes:
         return [cell["mean"] for cell in cells.collect()]
 
@@ -89,6 +86,30 @@ def _initial_centres(samples: DataFrame, regimes: int) -> Centres:
     return min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
 
 
+def _grid(samples: DataFrame, regimes: int) -> list[Column]:
+    """A sample's cell: its step along each feature, and its side of a few of the feature's values.
+
+    Steps widen beyond EVEN_WITHIN deviations, so their number is bounded. A glitch can squeeze all
+    other samples into one step; the edges, at quantiles of the distinct values, still part them.
+    """
+    # Values are drawn by their hash as measured, which no rounding of the scale can change.
+    values = (F.expr(f"struct(raw_{name} AS raw, {name} AS z)") for name in FEATURES)
+    draw = F.xxhash64("value.raw")
+    drawn = (
+        samples.select(F.posexplode(F.array(*values)).alias("feature", "value"))
+        .groupBy("feature", F.pmod(draw, EDGE_DRAWS))
+        .agg(F.array(F.min_by("value.z", draw), F.max_by("value.z", draw)).alias("zs"))
+        .collect()
+    )
+    cell = []
+    for number, name in enumerate(FEATURES):
+        known = sorted({z for row in drawn if row.feature == number for z in row.zs}) or [0.0]
+        edges = (known[len(known) * n // regimes] for n in range(1, regimes))
+        cell.append(F.floor(F.asinh(F.col(name) / EVEN_WITHIN) * EVEN_WITHIN / CELL_WIDTH))
+        cell.extend((F.col(name) >= edge).cast("long") for edge in edges)
+    return cell
+
+
 def _weighted_cells(samples: DataFrame, cell: Sequence[str | Column]) -> DataFrame:
     cells = samples.groupBy(F.array(*cell).alias("cell")).agg(
         F.array(*map(F.avg, FEATURES)).alias("mean"), F.count("*").alias("weight")

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from heliolog.models import regimes as regime_model
 from heliolog.models.fault_warning import fault_risk
 from heliolog.models.huber import fit_lines
 from heliolog.models.light_sensor import estimate_irradiance
@@ -203,3 +204,49 @@ def test_held_out_irradiance_affects_no_estimate(spark, recorded, job):
 def test_a_fold_without_a_teacher_has_an_even_risk(rough):
     one_site = rough.tables.read(ENGINE).where("site_id = 1")
     assert set(rows_of(fault_risk(one_site), "fold", "risk")) == {(0, 0.5)}
+
+
+def test_a_risk_depends_on_no_later_sample_of_its_engine(recorded):
+    engine = recorded.tables.read(ENGINE)
+    before = fault_risk(engine).toPandas()
+    own = before[before.site_id == before.site_id.mode()[0]].sort_values("wall_time")
+    site, cut = own.site_id.iloc[0], own.wall_time.iloc[len(own) // 2]
+    later = F.expr(f"site_id = {site} AND wall_time > TIMESTAMP_NTZ '{cut}'")
+    heated = F.when(later, 999.0).otherwise(F.col("coolant_flow_rate_l_min"))
+    after = fault_risk(engine.withColumn("coolant_flow_rate_l_min", heated)).toPandas()
+    both = own.merge(after, on=list(KEY))
+    moved = (both.risk_x - both.risk_y).abs() > 1e-6
+    assert moved.any() and both.wall_time[moved].min() > cut
+
+
+def test_a_very_weak_sensor_is_fitted_like_any_other(spark):
+    gain = "CASE id % 3 WHEN 0 THEN 0.04 ELSE 0.9 END"
+    rows = spark.range(360).selectExpr(
+        "id AS row_id",
+        "id % 3 AS site_id",
+        "TIMESTAMP_NTZ '2024-06-03' + make_interval(0, 0, 0, 0, 0, id DIV 3) AS wall_time",
+        "100D + id AS irradiance",
+        f"(100D + id) * {gain} AS light_intensity",
+    )
+    fitted = estimate_irradiance(rows, rows).where("held_out").toPandas()
+    assert set(fitted.site_id) == {0, 1, 2}
+    np.testing.assert_allclose(fitted.estimate, fitted.measured, rtol=1e-3)
+
+
+def test_a_glitch_neither_swells_the_grid_nor_unsettles_reruns(spark, monkeypatch):
+    points = pd.DataFrame(np.random.default_rng(0).normal(size=(5_000, 4)), columns=list(FEATURES))
+    points.iloc[0] = 1e9
+    engine = spark.createDataFrame(points.assign(site_id=1, wall_time=points.index))
+    sizes, summarise = [], regime_model._weighted_cells
+
+    def counted(*arguments):
+        cells = summarise(*arguments)
+        sizes.append(cells.count())
+        return cells
+
+    monkeypatch.setattr(regime_model, "_weighted_cells", counted)
+    first, second = (
+        dict(rows_of(assign_regimes(rows), "wall_time", "regime"))
+        for rows in (engine, engine.repartition(3))
+    )
+    assert max(sizes) < 1_000 and set(first.values()) == {0, 1, 2, 3} and first == second
