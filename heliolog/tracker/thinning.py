@@ -3,14 +3,18 @@
 Whether a sample is kept depends on the last one kept, however long ago, so the rule is sequential.
 It still runs in parallel over site-days, with exactly the sequential result:
 
-1. Whatever was kept before a day, only a few of its opening samples can be the first one kept in
-   it. Each day works out the last sample that it would keep after each of these entrances.
-2. A walk over these short summaries finds the sample that is held when each day begins.
-3. Each day is thinned, starting from that sample.
+1. Whatever was kept before a day, only some of its opening samples can be the first one kept in it.
+   A day's summary lists these entrances with the exit, the last sample kept, that each leads to.
+2. Summaries compose, so those of a span of days become one. Neighbours with one exit are merged.
+3. A walk over a site's spans, and then over each span's days, finds the sample held at every dawn.
+   A step of these walks is one binary search, however many entrances there are.
+4. Each day is thinned, starting from that sample.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +29,19 @@ from heliolog.tracker.device import DEADBAND
 # The helpers below travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SPAN_DAYS = 16
+
 _DAY = ("site_id", "day")
+_SPAN = ("site_id", "span")
 _ANGLES = ("elevation", "azimuth")
 _SAMPLE = "site_id long, day long, second long, elevation double, azimuth double"
-_ENTRANCE = f"{_SAMPLE}, exit struct<{_SAMPLE}>"
+_SUMMARY = "site_id long, day long, entrances array<double>"
+
+# An entrance is a row of numbers: the least and greatest angles up to it, then its exit's second
+# and angles. A held sample takes the first entrance whose bounds leave its deadband.
+_LOW, _HIGH, _EXIT, _WIDTH = slice(0, 2), slice(2, 4), slice(4, 7), 7
+# This is outside every deadband, so it takes a site's very first sample.
+_NOTHING_HELD = np.array([0, 1e300, -1e300])
 
 
 def thin_positions(dish: DataFrame, deadband: float = DEADBAND) -> DataFrame:
@@ -48,11 +61,17 @@ def thin_positions(dish: DataFrame, deadband: float = DEADBAND) -> DataFrame:
         .dropna(subset=list(_ANGLES))
         .groupBy(*_DAY)
     )
-    held = (
-        days.applyInArrow(lambda day: _entrances(day, deadband), _ENTRANCE)
+    span = floor_to(F.col("day"), SPAN_DAYS * DAY_S)
+    summaries = days.applyInArrow(lambda day: _summarise_day(day, deadband), _SUMMARY)
+    spans = summaries.withColumn("span", span).groupBy(*_SPAN)
+    held_by_span = (
+        spans.applyInArrow(lambda some: _summarise_span(some, deadband), _SUMMARY)
         .repartition("site_id")
-        .sortWithinPartitions("site_id", "second")
-        .mapInArrow(lambda batches: _held_at_dawn(batches, deadband), _SAMPLE)
+        .sortWithinPartitions(*_DAY)
+        .mapInArrow(lambda batches: _walk_sites(batches, deadband), _SAMPLE)
+    )
+    held = spans.cogroup(held_by_span.withColumn("span", span).groupBy(*_SPAN)).applyInArrow(
+        lambda some, start: _walk_span(some, start, deadband), _SAMPLE
     )
     kept = days.cogroup(held.groupBy(*_DAY)).applyInArrow(
         lambda day, start: _thin_day(day, start, deadband), f"{_SAMPLE}, samples long"
@@ -72,7 +91,7 @@ def _next_kept(samples: pa.Table, deadband: float) -> np.ndarray:
 def _departures(angles: np.ndarray, deadband: float) -> np.ndarray:
     """`_next_kept` for one axis, by a binary search over the bounds of blocks of 2**k angles."""
     lows, highs, width = [angles], [angles], 1
-    while len(lows[-1]) > width and (highs[-1] - lows[-1]).min() <= 3 * deadband:
+    while len(lows[-1]) > width and (highs[-1] - lows[-1] <= 3 * deadband).any():
         lows.append(np.minimum(lows[-1][:-width], lows[-1][width:]))
         highs.append(np.maximum(highs[-1][:-width], highs[-1][width:]))
         width *= 2
@@ -85,41 +104,81 @@ def _departures(angles: np.ndarray, deadband: float) -> np.ndarray:
     return reach
 
 
-def _entrances(day: pa.Table, deadband: float) -> pa.Table:
-    """The samples that can be kept first in a day, each with the `exit` then held at its end."""
+def _summarise_day(day: pa.Table, deadband: float) -> pa.Table:
     day = day.sort_by("second")
-    angles = np.array([day[axis].to_numpy() for axis in _ANGLES])
-
-    # The first sample to leave a deadband sets a new extreme, and all those before it fit into
-    # that band. The factor 3 leaves room for rounding beyond the band's width of 2.
-    low = np.minimum.accumulate(angles, axis=1)[:, :-1]
-    high = np.maximum.accumulate(angles, axis=1)[:, :-1]
-    is_extreme = ((angles[:, 1:] < low) | (angles[:, 1:] > high)).any(axis=0)
-    can_enter = np.r_[True, is_extreme & (high - low <= 3 * deadband).all(axis=0)]
-
+    samples = np.column_stack([day[name].to_numpy() for name in ("second", *_ANGLES)])
     following = _next_kept(day, deadband)
     last = np.where(following < len(day), following, np.arange(len(day)))
     for _ in range(len(day).bit_length()):
         last = last[last]
-    return day.filter(can_enter).append_column("exit", day.take(last[can_enter]).to_struct_array())
+    angles = samples[:, 1:]
+    return _summary_row(day, _shortened(np.hstack([angles, angles, samples[last]]), deadband))
+
+
+def _summarise_span(days: pa.Table, deadband: float) -> pa.Table:
+    days = days.sort_by("day")
+    summaries = (entrances for *_, entrances in _summaries(days.to_batches()))
+    return _summary_row(days, reduce(partial(_composed, deadband=deadband), summaries))
+
+
+def _composed(earlier: np.ndarray, later: np.ndarray, deadband: float) -> np.ndarray:
+    both = np.vstack([earlier, later])
+    both[: len(earlier), _EXIT] = _held_after(earlier[:, _EXIT], later, deadband)
+    return _shortened(both, deadband)
+
+
+def _shortened(entrances: np.ndarray, deadband: float) -> np.ndarray:
+    """Make the bounds cumulative, and keep just the entrances that can make a difference."""
+    low = entrances[:, _LOW] = np.minimum.accumulate(entrances[:, _LOW])
+    high = entrances[:, _HIGH] = np.maximum.accumulate(entrances[:, _HIGH])
+    # The first sample to leave a deadband sets a new extreme, and all those before it fit into
+    # that band. The factor leaves room for rounding beyond the band's width of 2.
+    is_extreme = ((low[1:] < low[:-1]) | (high[1:] > high[:-1])).any(axis=1)
+    is_open = ~(high - low > 2.5 * deadband).any(axis=1)[:-1]
+    entrances = entrances[np.r_[True, is_extreme & is_open]]
+    return entrances[np.r_[np.diff(entrances[:, _EXIT.start]) != 0, True]]
+
+
+def _held_after(held: np.ndarray, entrances: np.ndarray, deadband: float) -> np.ndarray:
+    """For each sample held before a summary, the one held after it."""
+    passed, angles = np.zeros(len(held), np.int64), held[:, 1:]
+    for power in reversed(range(len(entrances).bit_length())):
+        further = np.minimum(passed + (1 << power), len(entrances))
+        low, high = entrances[further - 1, _LOW], entrances[further - 1, _HIGH]
+        leaves = ((high - angles > deadband) | (angles - low > deadband)).any(axis=1)
+        passed = np.where(leaves, passed, further)
+    exits = entrances[np.minimum(passed, len(entrances) - 1), _EXIT]
+    return np.where((passed < len(entrances))[:, None], exits, held)
+
+
+def _walk_sites(batches: Iterator[pa.RecordBatch], deadband: float) -> Iterator[pa.RecordBatch]:
+    for _, spans in groupby(_summaries(batches), key=lambda summary: summary[0]):
+        yield from _walk(spans, _NOTHING_HELD, deadband).to_batches()
+
+
+def _walk_span(days: pa.Table, start: pa.Table, deadband: float) -> pa.Table:
+    held = np.array([start[name][0].as_py() for name in ("second", *_ANGLES)])
+    return _walk(_summaries(days.sort_by("day").to_batches()), held, deadband)
+
+
+def _walk(summaries: Iterable[tuple], held: np.ndarray, deadband: float) -> pa.Table:
+    """The sample that is held as each of consecutive summaries begins."""
+    starts = []
+    for site_id, day, entrances in summaries:
+        values = site_id, day, int(held[0]), *held[1:].tolist()
+        starts.append(dict(zip((*_DAY, "second", *_ANGLES), values, strict=True)))
+        held = _held_after(held[None], entrances, deadband)[0]
+    return pa.Table.from_pylist(starts)
+
+
+def _summary_row(rows: pa.Table, entrances: np.ndarray) -> pa.Table:
+    return rows.select(_DAY).slice(0, 1).append_column("entrances", pa.array([entrances.ravel()]))
 
 
-def _held_at_dawn(batches: Iterator[pa.RecordBatch], deadband: float) -> Iterator[pa.RecordBatch]:
-    """From entrances in time order, the sample that is held as each day begins."""
-    previous = held = None
+def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
     for batch in batches:
-        found = []
-        for entrance in batch.to_pylist():
-            starts_site = previous is None or entrance["site_id"] != previous["site_id"]
-            if starts_site or entrance["day"] != previous["day"]:
-                found.append((entrance if starts_site else held) | {"day": entrance["day"]})
-            if starts_site or (
-                held["day"] != entrance["day"]
-                and any(abs(entrance[axis] - held[axis]) > deadband for axis in _ANGLES)
-            ):
-                held = entrance["exit"]
-            previous = entrance
-        yield pa.RecordBatch.from_pylist(found, batch.drop_columns("exit").schema)
+        for site_id, day, numbers in zip(*batch.select([*_DAY, "entrances"]).columns, strict=True):
+            yield site_id.as_py(), day.as_py(), numbers.values.to_numpy().reshape(-1, _WIDTH)
 
 
 def _thin_day(day: pa.Table, held: pa.Table, deadband: float) -> pa.Table:
@@ -131,4 +190,4 @@ def _thin_day(day: pa.Table, held: pa.Table, deadband: float) -> pa.Table:
         kept.append(following[kept[-1]])
     counts = np.diff(kept, append=len(rows))
     counts[0] -= 1
-    return rows.take(kept).append_column("samples", pa.array(counts))
+    return rows.take(kept).append_column("samples", pa.array(counts)).filter(counts > 0)

@@ -3,9 +3,13 @@
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
+
 from heliolog.plans import dishes
 from heliolog.plans.shared_sql import DISH_SAMPLES
 from heliolog.schemas import DISH
+from heliolog.tracker import thinning
 from heliolog.tracker.thinning import thin_positions
 from tests.compare import assert_same_rows, rows_of
 from tests.datasets import checks
@@ -48,3 +52,14 @@ def test_motions_that_carry_their_phase_over_many_days(spark):
             samples.append((site_id, time, elevation, azimuth))
     dish = spark.createDataFrame([(1, *row, None, None) for row in samples], DISH.schema)
     assert_same_rows(thin_positions(dish), thin_in_one_pass(samples))
+
+
+def test_a_slow_drift_gives_a_sites_walk_one_short_row_per_span():
+    summaries = []
+    for day in range(thinning.SPAN_DAYS):
+        seconds = day * 4_000 + np.arange(4_000)
+        samples = {"second": seconds, "elevation": seconds / 20_000, "azimuth": seconds * 0.0}
+        table = pa.table({"site_id": [1] * 4_000, "day": [day] * 4_000, **samples})
+        summaries.append(thinning._summarise_day(table, 0.1))
+    (entrances,) = thinning._summarise_span(pa.concat_tables(summaries), 0.1)["entrances"]
+    assert len(entrances) / thinning._WIDTH < 4_000 * thinning.SPAN_DAYS / 10
