@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliolog.loads.files import account_for_lines, load_current_logs, load_drop_folders
 from heliolog.loads.meter import load_responses
-from heliolog.loads.publish import publish_tables
+from heliolog.loads.plant_run import run_plant
+from heliolog.loads.publish import LOADED_TABLES, publish_tables
 from heliolog.plans import (
     dishes,
     encoders,
@@ -24,7 +25,9 @@ from heliolog.plans import (
 )
 from heliolog.schemas import METER_RESPONSES, SITES
 from heliolog.session import build_session
+from heliolog.sinks.compaction import compact
 from heliolog.sinks.database import JDBC_URL, configured_database
+from heliolog.sinks.reports import read_report
 from heliolog.sources.sessions import DISH_FROM_SESSIONS
 from heliolog.warehouse import Warehouse
 
@@ -72,6 +75,18 @@ def _load_meter(warehouse: Warehouse, _: Namespace) -> DataFrame:
     return load_responses(warehouse, warehouse.read(METER_RESPONSES), warehouse.read(SITES))
 
 
+def _plant_run(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    responses, sites = warehouse.read(METER_RESPONSES), warehouse.read(SITES)
+    run_plant(warehouse, options.drop_folders, responses, sites, options.report)
+    return read_report(warehouse.spark, options.report, "site_days")
+
+
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    for spec in LOADED_TABLES:
+        replaced = compact(warehouse.table(spec), since=options.since or date.min)
+        print(f"{spec.name}: {replaced} files replaced")
+
+
 def _publish(warehouse: Warehouse, options: Namespace) -> None:
     publish_tables(warehouse, configured_database(warehouse.spark), since=options.since)
 
@@ -94,12 +109,25 @@ def _parser() -> ArgumentParser:
     load_meter = commands.add_parser("load-meter", help="load new readings from meter_responses")
 
     publish = commands.add_parser("publish", help=f"copy new rows to the database at {JDBC_URL}")
-    publish.add_argument("--since", type=date.fromisoformat, help="leave out earlier dates")
+    merge = commands.add_parser("compact", help="merge the small files of the loaded tables")
+    for command in (publish, merge):
+        command.add_argument("--since", type=date.fromisoformat, help="leave out earlier dates")
+
+    plant_run = commands.add_parser("plant-run", help="load everything new and update the report")
+    plant_run.add_argument("drop_folders", help="the folder that holds the site_id=<n> folders")
+    plant_run.add_argument("--report", required=True, help="the folder of the daily report")
 
     run = commands.add_parser("run", help="run a ready-made job")
     run.add_argument("job", choices=list(available_jobs()), metavar="job")
 
-    actions = {load: _load, load_meter: _load_meter, publish: _publish, run: _run}
+    actions = {
+        load: _load,
+        load_meter: _load_meter,
+        plant_run: _plant_run,
+        publish: _publish,
+        merge: _compact,
+        run: _run,
+    }
     for command, action in actions.items():
         command.set_defaults(action=action)
         command.add_argument("warehouse", help="the folder of tables")
@@ -111,6 +139,6 @@ def _parser() -> ArgumentParser:
             metavar="KEY=VALUE",
             help="a Spark setting",
         )
-        if command is not publish:
+        if command not in (publish, merge):
             command.add_argument("--output", help="write the whole result to this new folder")
     return parser

@@ -1,5 +1,7 @@
 """Dry runs: what a load would refuse, ignore or stumble over. Nothing here changes a table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from heliolog.operators.keyed import first_per_key, union_all
 from heliolog.plant.samples import first_samples
 from heliolog.schemas import KEY, TableSpec
 from heliolog.sources import feeds
-from heliolog.sources.logs import LINE_ORDER, read_headers
+from heliolog.sources.logs import LINE_ORDER, Layout, read_headers
 from heliolog.workspace import materialize
 
 _LINE = ["file_id", "line_no"]
@@ -29,19 +31,26 @@ def header_inventory(files: DataFrame) -> DataFrame:
             header.alias("header_text"), name.alias("column_name"), (others > 0).alias("clashes")
         )
 
-    cells = []
-    for family, (members, layout) in families.items():
-        known = ["wall_time", *(name for feed in members for name in feed.table.measurements.names)]
-        cells.append(
-            read_headers(feeds.route(files, members), layout)
-            .select(
-                F.lit(family).alias("feed"),
-                F.inline(F.array_distinct(F.zip_with("headers", "names", describe))),
-            )
-            .withColumn("is_known", F.array_contains(text_array(known), F.col("column_name")))
-        )
+    def by_family(value: Callable[[list[feeds.Feed], Layout], object]) -> Column:
+        cases = (F.when(F.col("feed") == name, value(*each)) for name, each in families.items())
+        return F.coalesce(*cases)
+
+    def is_known(members: list[feeds.Feed], _: Layout) -> Column:
+        known = (name for feed in members for name in feed.table.measurements.names)
+        return F.array_contains(text_array(["wall_time", *known]), F.col("column_name"))
+
+    # One layout that follows each log's family lets a single scan serve them all.
+    own_layout = Layout(
+        header_line=by_family(lambda _, layout: layout.header_line),
+        split=lambda line: by_family(lambda _, layout: layout.split(line)),
+        name=lambda cell: by_family(lambda _, layout: layout.name(cell)),
+    )
+    logs = feeds.route(files, [feed for members, _ in families.values() for feed in members])
+    logs = logs.withColumn("feed", F.substring_index("folder", "/", 1))
     return (
-        union_all(cells)
+        read_headers(logs, own_layout, "feed")
+        .select("feed", F.inline(F.array_distinct(F.zip_with("headers", "names", describe))))
+        .withColumn("is_known", by_family(is_known))
         .groupBy("feed", "header_text", "column_name", "is_known")
         .agg(F.count("*").alias("logs"), F.count_if("clashes").alias("clashing_logs"))
     )

@@ -1,22 +1,29 @@
 """Loading saved meter replies into tables that hold each reading and its change."""
 
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.functions.times import to_wall_time
-from heliolog.operators.keyed import first_per_key, last_per_key, new_rows, union_all
+from heliolog.operators.keyed import first_per_key, join_lookup, last_per_key, new_rows, union_all
 from heliolog.operators.series import last_known, previous, with_running
 from heliolog.plant.meter import counter_changes, meter_readings
 from heliolog.plant.samples import BY_SITE, latest_samples
 from heliolog.schemas import KEY, METER, METER_HISTORY
 from heliolog.session import run_together
-from heliolog.sinks.parquet import append_rows, read_if_present
+from heliolog.sinks.parquet import SeriesTable, append_rows, read_if_present
+from heliolog.sinks.planned import PlannedWriter
 from heliolog.sources.meter_replies import first_readings
 from heliolog.sources.sites import with_site_columns
+from heliolog.storage import Journal
 from heliolog.warehouse import Warehouse
-from heliolog.workspace import materialize
+from heliolog.workspace import materialize, released_afterwards
+
+# A working meter's neighbouring readings are this close. Older history is opened only without any.
+NEARBY_DAYS = 7
 
 _REJECTS = "rejected_responses"
 _REJECTS_SCHEMA = "response_id long, site_id long, ts timestamp, reason string"
@@ -28,12 +35,23 @@ def load_responses(warehouse: Warehouse, responses: DataFrame, sites: DataFrame)
 
     Each new reading gets its change since the one before, starting from the site's latest stored
     row. Readings older than that row get no change; `merge_responses` can place those too.
+
+    A half-written load would shift that row, so its plan is kept and the next load finishes it.
     """
     table = warehouse.table(METER)
+    writer = PlannedWriter(warehouse.spark, f"{table.path}/_unwritten")
+    writer.resume(table.append_new)
     judged = materialize(_judge(responses, sites), "responses")
     usable = judged.where(F.isnull("reason"))
-    unseen = new_rows(_one_per_time(usable), table.read_near(usable), KEY)
-    anchors = latest_samples(table.read(), "power_produced").withColumn("anchor", F.lit(True))
+    days = [day for (day,) in usable.select(F.col("wall_time").cast("date")).distinct().collect()]
+    unseen = new_rows(_one_per_time(usable), table.read_days(days), KEY)
+    recent = _shifted(max(days, default=date.max), -NEARBY_DAYS)
+    anchors = _first_found(
+        table,
+        usable.select("site_id").distinct(),
+        [(recent, date.max), (date.min, recent)],
+        lambda rows: latest_samples(rows, "power_produced"),
+    ).withColumn("anchor", F.lit(True))
 
     placed = with_running(
         union_all([unseen, anchors]),
@@ -51,7 +69,7 @@ def load_responses(warehouse: Warehouse, responses: DataFrame, sites: DataFrame)
 
     def append() -> DataFrame:
         appended = materialize(rows, "new-readings")
-        table.append(appended)
+        writer.carry_out(appended, table.append)
         return appended
 
     appended, _ = run_together(warehouse.spark, append, partial(_record_rejects, warehouse, judged))
@@ -82,23 +100,87 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame, sites: DataFrame
     """Insert new and late readings into the history and correct the changes that follow them.
 
     An update is a new version of its row under the next `revision`, so a merge writes only what
-    it changed, and rerunning one that stopped half way finishes it. Returns the merged history
-    with this merge's `merge_action` on each row.
+    it changed, and rerunning one that stopped half way finishes it. Of each site, only the rows
+    between its first and last incoming reading, and one on either side, are computed again.
+    Returns the merged history with this merge's `merge_action` on each row.
     """
     table = warehouse.table(METER_HISTORY)
-    revision = (table.read().agg(F.max("revision")).first()[0] or 0) + 1
+    revision = _next_revision(table)
+    with released_afterwards(warehouse.spark):
+        usable = _judge(responses, sites).where(F.isnull("reason"))
+        incoming = materialize(usable.select(*KEY, "response_id", "reading"), "incoming")
+        table.append(_new_versions(union_all([_stored_around(table, incoming), incoming]), revision))
+    action = F.when(F.col("revision") == revision, F.col("merge_action")).otherwise("unchanged")
+    return read_history(warehouse).withColumn("merge_action", action).drop("revision")
+
+
+def _next_revision(history: SeriesTable) -> int:
+    """Only a table's first merge has to look for the highest revision among its rows."""
+    journal = Journal(history.spark, f"{history.path}/_revisions")
+    last = journal.last().get("revision") or history.read().agg(F.max("revision")).first()[0] or 0
+    journal.add({"revision": last + 1})
+    return last + 1
+
+
+def _stored_around(history: SeriesTable, incoming: DataFrame) -> DataFrame:
+    """Each site's versions within the span of its incoming rows, and the nearest on either side.
+
+    The one before is marked `is_seed`: it only supplies a value, and its own change stays.
+    """
+    time = F.col("wall_time")
+    spans = incoming.groupBy("site_id").agg(F.min(time).alias("start"), F.max(time).alias("end"))
+    spans = materialize(spans, "spans")
+    first, last = spans.agg(F.min("start").cast("date"), F.max("end").cast("date")).first()
+    near = _shifted(first or date.max, -NEARBY_DAYS), _shifted(last or date.max, NEARBY_DAYS)
+
+    def before(rows: DataFrame) -> DataFrame:
+        earlier = rows.where(time < F.col("start")).withColumn("is_seed", F.lit(True))
+        return last_per_key(earlier, ["site_id"], ["wall_time", "revision"])
+
+    def after(rows: DataFrame) -> DataFrame:
+        later = rows.where(time > F.col("end"))
+        return first_per_key(later, ["site_id"], ["wall_time", -F.col("revision")])
+
+    within = join_lookup(history.read(*near), spans, "site_id", "inner")
+    neighbours = run_together(
+        history.spark,
+        partial(_first_found, history, spans, [near, (date.min, near[0])], before),
+        partial(_first_found, history, spans, [near, (near[1], date.max)], after),
+    )
+    return union_all([within.where(time.between(F.col("start"), F.col("end"))), *neighbours])
+
+
+def _first_found(
+    table: SeriesTable,
+    sites: DataFrame,
+    date_spans: Sequence[tuple[date, date]],
+    pick: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The row that `pick` chooses per site in the first of two spans, or else in the second."""
+    likely, fallback = date_spans
+    found = materialize(pick(join_lookup(table.read(*likely), sites, "site_id", "inner")), "found")
+    missing = sites.join(found, "site_id", "left_anti")
+    if missing.isEmpty():
+        return found
+    return found.unionByName(pick(join_lookup(table.read(*fallback), missing, "site_id", "inner")))
+
 
-    incoming = _judge(responses, sites).where(F.isnull("reason"))
-    versions = union_all([table.read(), incoming.select(*KEY, "response_id", "reading")])
+def _shifted(day: date, days: int) -> date:
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
+
+
+def _new_versions(versions: DataFrame, revision: int) -> DataFrame:
     merged = versions.groupBy(*KEY).agg(
         F.coalesce(
             F.max_by("power_produced", "revision"), F.min_by("reading", "response_id")
         ).alias("power_produced"),
         F.max_by(_CHANGE, "revision").alias("old_change"),
         F.isnull(F.max("revision")).alias("is_new"),
+        F.max("is_seed").alias("is_seed"),
     )
-    table.append(
+    return (
         counter_changes(merged)
+        .where(F.isnull("is_seed"))
         .where(F.col("is_new") | ~F.col("change_wh").eqNullSafe(F.col("old_change")))
         .select(
             *KEY,
@@ -108,8 +190,6 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame, sites: DataFrame
             F.when(F.col("is_new"), "inserted").otherwise("updated").alias("merge_action"),
         )
     )
-    action = F.when(F.col("revision") == revision, F.col("merge_action")).otherwise("unchanged")
-    return read_history(warehouse).withColumn("merge_action", action).drop("revision")
 
 
 def _judge(responses: DataFrame, sites: DataFrame) -> DataFrame:

@@ -3,8 +3,6 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from heliolog.plant.samples import first_samples
 from heliolog.schemas import METER, TableSpec
 from heliolog.sinks.database import Connection, DatabaseTable
@@ -22,11 +20,12 @@ def publish_tables(
 ) -> None:
     """Insert the rows that the database lacks, one table at a time to bound its connections.
 
-    With `since`, earlier dates are read on neither side.
+    With `since`, earlier dates are read on neither side. Sensors that were added to a table are
+    published only if `tables` has them too, since no database table is ever altered.
     """
     for spec in tables:
-        rows = warehouse.table(spec).read()
-        if since:
-            rows = rows.where(F.col("wall_time") >= F.lit(since).cast("timestamp_ntz"))
+        table = warehouse.table(spec)
+        rows = table.read(first=since or date.min)
         unique = first_samples(rows) if "row_id" in rows.columns else rows
-        DatabaseTable(warehouse.spark, connection, spec).append_new(unique)
+        added_sensors = set(table.schema.names) - {f.name for f in spec.fields + spec.load_fields}
+        DatabaseTable(warehouse.spark, connection, spec).append_new(unique.drop(*added_sensors))

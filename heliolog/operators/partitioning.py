@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+DELIVERIES = 3
+
 _CUT_CANDIDATES = 1_000
 
 
@@ -33,3 +35,9 @@ def split_in_order(df: DataFrame, order: Sequence[str], parts: int) -> list[Colu
     cuts = [F.lit(list(known[rank])).cast("array<long>") for rank in ranks]
     part = sum(((place >= cut).cast("int") for cut in cuts), F.lit(0))
     return [part == number for number in range(len(cuts) + 1)]
+
+
+def deliveries(df: DataFrame, order: Sequence[str], parts: int = DELIVERIES) -> list[DataFrame]:
+    """`df` as exactly `parts` consecutive deliveries, of which the last ones may be empty."""
+    conditions = split_in_order(df, order, parts) + [F.lit(False)] * parts
+    return [df.where(condition) for condition in conditions[:parts]]

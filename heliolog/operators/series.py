@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from heliolog.functions.times import HOUR_S, floor_to, wall_seconds
-from heliolog.operators.keyed import last_per_key
+from heliolog.operators.keyed import last_per_key, union_all
 from heliolog.workspace import materialize
 
 SLICE = "_slice"
@@ -37,12 +37,13 @@ class Series:
     order: tuple[str, ...]
     slice_width: int | None = HOUR_S
 
-    def fitted_to(self, table: DataFrame) -> "Series":
-        """This series, sliced by row count if `table` crowds too many rows into a slice.
+    def fitted_to(self, *tables: DataFrame) -> "Series":
+        """This series, sliced by row count if `tables` crowd too many rows into a slice.
 
         That takes a stuck clock or a flood of rows. Finding out reads just the keys and times,
-        whereas slicing by count costs a further shuffle.
+        whereas slicing by count costs a further shuffle. Pass every table whose rows are sliced.
         """
+        table = union_all(tables)
         sizes = table.groupBy(*self.keys, self.slice_of(self.position(table))).count()
         is_even = sizes.where(F.col("count") > MAX_SLICE_ROWS).isEmpty()
         return self if is_even else replace(self, slice_width=None)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolog.functions.times import utc_date
+from heliolog.plant.samples import with_row_ids
 from heliolog.schemas import DISH, IRRADIANCE, SITES, TRACKER_COMMANDS, WEATHER
 from heliolog.tracker import pointing, sun
 from heliolog.tracker.thinning import thin_positions
@@ -12,7 +13,7 @@ from heliolog.warehouse import Warehouse
 
 def pointing_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dish sample's error against its target, and the drive direction that it calls for."""
-    return pointing.errors_and_directions(Warehouse(spark, data_dir).read(DISH))
+    return pointing.errors_and_directions(with_row_ids(Warehouse(spark, data_dir).read(DISH)))
 
 
 def slew_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def thin_dish_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def sun_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sun's elevation and azimuth at every irradiance reading."""
     data = Warehouse(spark, data_dir)
-    placed = sun.sun_at_readings(data.read(IRRADIANCE), data.read(SITES))
+    placed = sun.sun_at_readings(with_row_ids(data.read(IRRADIANCE)), data.read(SITES))
     return placed.drop("wall_time", "irradiance")
 
 

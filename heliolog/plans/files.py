@@ -7,7 +7,7 @@ from heliolog import schemas
 from heliolog.loads import audits
 from heliolog.operators.keyed import first_per_key
 from heliolog.operators.partitioning import spread
-from heliolog.plant.thermocouples import by_channel, spread_per_minute
+from heliolog.plant.thermocouples import own_channels, spread_per_minute
 from heliolog.sources import feeds, file_choice
 from heliolog.sources.drop_folders import read_drop_folders, restore_files
 from heliolog.sources.feeds import FilePattern
@@ -41,7 +41,7 @@ def route_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dish and session files as numbered lines, whatever their line ends and stray bytes."""
-    files = _restored(spark, data_dir, FilePattern("dish|session", name=""))
+    files = _restored(spark, data_dir, FilePattern(("dish", "session")))
     return read_lines(files).select("file_id", "line_no", "site_id", "log_line")
 
 
@@ -73,8 +73,7 @@ def read_dish_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_thermocouple_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the three loggers' files by channel, with its defect if it has one."""
-    lines = {n: _parsed(spark, data_dir, feed) for n, feed in feeds.THERMOCOUPLES.items()}
-    return by_channel(lines, "file_id", "line_no", "defect")
+    return own_channels(_logger_lines(spark, data_dir), "file_id", "line_no", "defect")
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +96,9 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thermocouple_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's hottest channel and temperature spread over a site's three loggers."""
-    samples = {
-        logger: first_per_key(
-            _parsed(spark, data_dir, feed).where(F.isnull("defect")), schemas.KEY, LINE_ORDER
-        )
-        for logger, feed in feeds.THERMOCOUPLES.items()
-    }
-    return spread_per_minute(by_channel(samples))
+    valid = _logger_lines(spark, data_dir).where(F.isnull("defect")).drop("defect", "bad_line")
+    samples = first_per_key(valid, [*schemas.KEY, "logger"], LINE_ORDER)
+    return spread_per_minute(own_channels(samples))
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +113,12 @@ def _parsed(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     return feed.parse(_matching(spark, data_dir, feed.logs))
 
 
+def _logger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    batches = _matching(spark, data_dir, FilePattern((feeds.BATCH_FOLDER,)))
+    return feeds.parse_all_thermocouple_logs(batches)
+
+
 def _restored(spark: SparkSession, data_dir: str, pattern: FilePattern) -> DataFrame:
     root = new_folder(spark, "drop-folders")
     restore_files(_matching(spark, data_dir, pattern), root)
-    return read_drop_folders(spark, root)
+    return read_drop_folders(spark, root, pattern.top_folders)

@@ -1,37 +1,29 @@
 """Jobs that summarise the stored feeds of the fleet."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolog.plant import coverage, engine, overview, weather
+from heliolog.plant.reports import DASHBOARD, FEEDS
 from heliolog.plant.samples import IRRADIANCE_STEP_S, WEATHER_STEP_S
-from heliolog.schemas import DISH, ENGINE, IRRADIANCE, METER, WEATHER
-from heliolog.session import run_together
+from heliolog.schemas import ENGINE, WEATHER
+from heliolog.sinks.reports import read_report
 from heliolog.warehouse import Warehouse
-
-_FEEDS = {
-    "engine": ENGINE,
-    "weather": WEATHER,
-    "irradiance": IRRADIANCE,
-    "dish": DISH,
-    "meter": METER,
-}
+from heliolog.workspace import folder_for
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status board: each site's latest row from every stored table, side by side."""
-    return overview.status_board(_read_feeds(spark, data_dir, *_FEEDS))
+    return overview.status_board(_read_feeds(spark, data_dir, *FEEDS))
 
 
 def feed_date_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last date of each site's feeds, and how far each lags behind the freshest."""
-    return coverage.date_spans(_read_feeds(spark, data_dir, *_FEEDS))
+    return coverage.date_spans(_read_feeds(spark, data_dir, *FEEDS))
 
 
 def approx_fleet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the sites and site-minutes that each feed covers per month."""
-    return coverage.monthly_coverage(_read_feeds(spark, data_dir, *_FEEDS))
+    return coverage.monthly_coverage(_read_feeds(spark, data_dir, *FEEDS))
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,21 +47,10 @@ def hourly_site_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a new set of dashboard extracts, and return the daily measures among them."""
-    feeds = _read_feeds(spark, data_dir, *_FEEDS)
-    output = Warehouse(spark, output_dir) if output_dir else Warehouse.new(spark)
-    extracts = {
-        "site_days": overview.daily_measures,
-        "site_hours": overview.hourly_summary,
-        "site_status": overview.status_board,
-        "feed_freshness": coverage.date_spans,
-    }
-
-    def refresh(name: str) -> DataFrame:
-        return output.create(name, extracts[name](feeds))
-
-    site_days, *_ = run_together(spark, *(partial(refresh, name) for name in extracts))
-    return site_days
+    """Bring the hourly and daily dashboard extracts up to date, and return the daily measures."""
+    root = output_dir or folder_for(spark, "dashboard", data_dir)
+    DASHBOARD.refresh(Warehouse(spark, data_dir), root)
+    return read_report(spark, root, "site_days").drop(*(f"{feed}_last_time" for feed in FEEDS))
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +70,4 @@ def engine_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_feeds(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     data = Warehouse(spark, data_dir)
-    return {name: data.read(_FEEDS[name]) for name in names}
+    return {name: data.read(FEEDS[name]) for name in names}

@@ -6,23 +6,36 @@ stored tables. Lines that are not loaded go to the warehouse's `rejected_lines`.
 the same warehouse.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliolog import schemas
 from heliolog.loads import meter
-from heliolog.loads.files import Load, account_for_lines, load_current_logs, load_drop_folders
-from heliolog.operators.partitioning import spread
+from heliolog.loads.files import (
+    Load,
+    account_for_lines,
+    load_current_logs,
+    load_drop_folders,
+    recover_refused_logs,
+)
+from heliolog.loads.plant_run import run_plant
+from heliolog.operators.keyed import union_all
+from heliolog.operators.partitioning import deliveries, spread
 from heliolog.plant.thermocouples import by_channel
 from heliolog.session import run_together
+from heliolog.sinks.parquet import next_load_no
+from heliolog.sinks.reports import read_report
 from heliolog.sources import feeds
 from heliolog.sources.drop_folders import restore_files
 from heliolog.sources.sessions import DISH_FROM_SESSIONS
 from heliolog.warehouse import Warehouse
 from heliolog.workspace import new_folder
 
+NEW_SENSORS = {"engine": "oil_pressure_bar", "weather": "soil_moisture_ch1"}
+
 
 def load_engine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the engine logs, setting aside lines that break the table's constraints."""
@@ -83,13 +96,56 @@ def merge_late_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return meter.merge_responses(warehouse, responses, sites)
 
 
+def load_and_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Load logs and meter replies in three plant runs, each of which updates the daily report."""
+    data, warehouse = Warehouse(spark, data_dir), Warehouse.new(spark)
+    root, report_dir = new_folder(spark, "drop-folders"), report_dir or new_folder(spark, "report")
+    stored = (schemas.ENGINE, schemas.WEATHER, schemas.IRRADIANCE, schemas.DISH, schemas.METER)
+    files, responses, *_ = run_together(
+        spark,
+        partial(deliveries, data.read(schemas.DROP_FILES), ["modified_at", "file_id"]),
+        partial(deliveries, data.read(schemas.METER_RESPONSES), ["response_id"]),
+        *(partial(warehouse.import_table, data, table) for table in stored),
+    )
+    for new_files, new_responses in zip(files, responses, strict=True):
+        restore_files(spread(new_files, "file_id"), root)
+        run_plant(warehouse, root, new_responses, data.read(schemas.SITES), report_dir)
+    return read_report(spark, report_dir, "site_days")
+
+
+def adopt_new_sensors(
+    spark: SparkSession, data_dir: str, sensors: Mapping[str, str] = NEW_SENSORS
+) -> DataFrame:
+    """Widen the engine and weather tables by a sensor each, and recover the logs that name them."""
+    readings = {"engine": "power_w", "weather": "outdoor_temperature"}
+    widening = [feeds.ENGINE, feeds.WEATHER]
+    warehouse, root = _restore(spark, data_dir, widening)
+    load_drop_folders(warehouse, root, widening)
+    for feed in widening:
+        warehouse.add_sensors(feed.table, sensors[feed.name])
+    widened_at = next_load_no()
+    recover_refused_logs(warehouse, root, widening)
+    return union_all(
+        warehouse.table(feed.table)
+        .read()
+        .select(
+            F.lit(feed.name).alias("target_table"),
+            *schemas.KEY,
+            F.col(readings[feed.name]).alias("reading"),
+            F.col(sensors[feed.name]).alias("new_value"),
+            (F.zeroifnull(schemas.LOAD_NO) >= widened_at).alias("recovered"),
+        )
+        for feed in widening
+    )
+
+
 def _restore(
     spark: SparkSession, data_dir: str, wanted: Sequence[feeds.Feed]
 ) -> tuple[Warehouse, str]:
     """A warehouse with copies of the feeds' stored tables, and drop folders with their files."""
     data, warehouse = Warehouse(spark, data_dir), Warehouse.new(spark)
     root = new_folder(spark, "drop-folders")
-    folders = feeds.FilePattern("|".join(feed.logs.folder for feed in wanted), name="")
+    folders = feeds.folders_of(wanted)
     archive = spread(data.read(schemas.DROP_FILES).where(folders.matches()), "file_id")
     stored = [feed.table for feed in wanted if feed not in feeds.THERMOCOUPLES.values()]
     run_together(

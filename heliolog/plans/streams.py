@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from heliolog import schemas
 from heliolog.operators.partitioning import spread
-from heliolog.schemas import DISH_ANGLES, KEY
+from heliolog.plant.samples import with_row_ids
+from heliolog.schemas import DISH_ANGLES, KEY, LOAD_NO
 from heliolog.sinks.parquet import read_if_present
 from heliolog.sources import feeds
 from heliolog.streaming import trackers, windows
 from heliolog.streaming.counters import COUNTER_CHANGES
 from heliolog.streaming.ingest import ingest_files, ingest_polls
+from heliolog.streaming.positions import LIVE_POSITION, as_moves
 from heliolog.streaming.replay import (
     Recording,
     closing_clock,
@@ -39,7 +41,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each site and time once from a stream of overlapping weather exports."""
-    weather = _ingest_archive(Warehouse(spark, data_dir), feeds.WEATHER, Warehouse.new(spark))
+    data = Warehouse(spark, data_dir)
+    weather = _ingest_archive(data, feeds.LENIENT_WEATHER, Warehouse.new(spark))
     return weather.select(
         *KEY, "file_id", "line_no", "outdoor_temperature", "wind_speed", "light_intensity"
     )
@@ -52,7 +55,8 @@ def stream_polls_to_dish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = table_recording(data.read(schemas.TRACKER_POLLS))
     writer = ingest_polls(polls.stream, data.read(schemas.SITES), warehouse, _checkpoint(spark))
     replay(writer, [polls], ["poll_id"])
-    return warehouse.read(schemas.DISH).where(F.isnull("row_id")).drop("row_id")
+    added = warehouse.table(schemas.DISH).read().where(F.isnotnull(LOAD_NO))
+    return added.select(*KEY, *DISH_ANGLES)
 
 
 def stream_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +65,13 @@ def stream_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_into_table(positions(polls.stream), polls, "poll_id")
 
 
+def stream_unique_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass each poll on once, however often it is delivered within an hour."""
+    polls = table_recording(Warehouse(spark, data_dir).read(schemas.TRACKER_POLLS))
+    unique = windows.drop_redeliveries(polls.stream, ["poll_id"], "1 hour")
+    return _replay_into_table(unique, polls, "ts")
+
+
 def stream_heartbeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert whenever a host falls silent for longer than its timeout."""
     data = Warehouse(spark, data_dir)
@@ -81,12 +92,21 @@ def stream_position_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute meter changes as readings arrive, flagging those that come too late."""
-    readings = table_recording(Warehouse(spark, data_dir).read(schemas.METER))
+    stored = Warehouse(spark, data_dir).read_loaded(schemas.METER)
+    readings = table_recording(with_row_ids(stored).fillna(0, LOAD_NO))
     path = new_folder(spark, "counter-changes")
-    replay(COUNTER_CHANGES.writer(readings.stream, path), [readings], ["row_id"])
+    replay(COUNTER_CHANGES.writer(readings.stream, path), [readings], [LOAD_NO, "row_id"])
     return COUNTER_CHANGES.read_output(spark, path).drop("batch")
 
 
+def stream_live_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every tick its axis's live angle as it arrives, and flag the late and superseded ones."""
+    ticks = table_recording(Warehouse(spark, data_dir).read(schemas.PULSE_TICKS))
+    path = new_folder(spark, "live-position")
+    replay(LIVE_POSITION.writer(as_moves(ticks.stream), path), [ticks], ["tick_id"])
+    return LIVE_POSITION.read_output(spark, path).drop("set_angle", "pulses", "batch")
+
+
 def stream_tracker_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each tracker's angles, target and mode, and return where they ended."""
     data, path = Warehouse(spark, data_dir), new_folder(spark, "tracker-state")

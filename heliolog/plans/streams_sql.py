@@ -75,3 +75,5 @@ SELECT site_id, coalesce(azimuth, 0) AS azimuth, coalesce(elevation, 0) AS eleva
 FROM seen LEFT JOIN poses USING (site_id) LEFT JOIN aims USING (site_id)
     LEFT JOIN modes USING (site_id)
 """
+
+UNIQUE_POLLS = "SELECT DISTINCT * FROM tracker_polls"

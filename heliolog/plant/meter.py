@@ -90,7 +90,7 @@ def energy_yield(stored_meter: DataFrame, stored_irradiance: DataFrame) -> DataF
     """
     change = F.col("change_wh")
     energy = (
-        _with_change_within_day(meter_readings(stored_meter))
+        with_change_within_day(meter_readings(stored_meter))
         .groupBy(*_DAY)
         .agg(
             F.try_sum(F.greatest(change, F.lit(0))).alias("energy_wh"),
@@ -117,7 +117,7 @@ def reconcile_with_engine(stored_meter: DataFrame, engine: DataFrame) -> DataFra
 
     meter_wh, engine_wh = rise("power_produced"), rise("engine.energy_generated_kwh") * 1000
     return (
-        _with_change_within_day(pairs.where(F.isnotnull("engine")))
+        with_change_within_day(pairs.where(F.isnotnull("engine")))
         .groupBy(*_DAY)
         .agg(
             F.min("wall_time").alias("from_time"),
@@ -131,7 +131,9 @@ def reconcile_with_engine(stored_meter: DataFrame, engine: DataFrame) -> DataFra
     )
 
 
-def _with_change_within_day(readings: DataFrame) -> DataFrame:
-    before = F.lag("power_produced").over(Window.partitionBy(*_DAY).orderBy("wall_time"))
+def with_change_within_day(readings: DataFrame) -> DataFrame:
+    """Add `wall_date`, and `change_wh` since the site's reading before on that date."""
+    day = Window.partitionBy(*_DAY).orderBy("wall_time")
+    before = F.last("power_produced", True).over(day.rowsBetween(Window.unboundedPreceding, -1))
     dated = readings.select("*", wall_date())
     return dated.withColumn("change_wh", F.try_subtract("power_produced", before))

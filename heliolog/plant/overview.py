@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliolog.functions.times import HOUR_S, floor_wall_time, wall_date
+from heliolog.functions.times import HOUR_S, floor_wall_time
 from heliolog.operators.asof import Lookup, as_of_join
 from heliolog.operators.keyed import side_by_side
-from heliolog.plant.meter import energy_yield
 from heliolog.plant.samples import (
     BY_SITE,
     IRRADIANCE_STEP_S,
@@ -16,9 +15,7 @@ from heliolog.plant.samples import (
     first_samples,
     latest_samples,
 )
-from heliolog.plant.weather import summarize_days
 from heliolog.schemas import KEY
-from heliolog.tracker.pointing import accuracy_per_day
 
 MAX_POSITION_AGE_S = 60
 
@@ -95,24 +92,3 @@ def hourly_summary(feeds: Mapping[str, DataFrame]) -> DataFrame:
     hours = side_by_side(parts, keys)
     counts = [name for name in hours.columns if name.endswith("_rows")]
     return hours.select(*keys, *counts, *hours.drop(*keys, *counts).columns).fillna(0, counts)
-
-
-def daily_measures(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per site and day: production, engine availability, weather and tracking."""
-    day = ["site_id", "wall_date"]
-    engine = (
-        feeds["engine"]
-        .groupBy("site_id", wall_date())
-        .agg(
-            F.avg("power_w").alias("mean_power_w"),
-            F.max("power_w").alias("peak_power_w"),
-            F.avg((F.col("engine_running") == 1).cast("int")).alias("running_share"),
-            F.avg((F.col("active_error_code") != 0).cast("int")).alias("fault_share"),
-        )
-    )
-    weather = summarize_days(feeds["weather"]).select(
-        *day, "min_temperature", "max_temperature", "max_gust", "rainfall"
-    )
-    tracking = accuracy_per_day(feeds["dish"]).select(*day, "on_target_share")
-    production = energy_yield(feeds["meter"], feeds["irradiance"])
-    return side_by_side([production, engine, weather, tracking], day)

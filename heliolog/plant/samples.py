@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliolog.functions.times import DAY_S
+from heliolog.functions.times import DAY_S, wall_seconds
 from heliolog.operators.keyed import first_per_key, join_lookup, last_per_key
 from heliolog.operators.series import Series
 from heliolog.schemas import KEY
@@ -19,6 +19,7 @@ IRRADIANCE_STEP_S = 120
 WEATHER_STEP_S = 300
 
 _AFTER_ALL_ROWS = 2**63 - 1
+_SITE_BITS, _SECOND_BITS = 23, 39
 
 
 def first_samples(stored: DataFrame) -> DataFrame:
@@ -31,6 +32,23 @@ def first_values(stored: DataFrame, value: str) -> DataFrame:
     return first_samples(stored.where(F.isnotnull(value))).select(*KEY, value)
 
 
+def first_inserted(value: Column, skip_nulls: bool) -> Column:
+    """An aggregate: `value` in the row inserted first, or in the first where it is not null."""
+    counts = value.isNotNull() if skip_nulls else F.lit(True)
+    return F.min_by(value, F.when(counts, _insertion_order()))
+
+
+def with_row_ids(stored: DataFrame) -> DataFrame:
+    """Give the rows that loads appended a stable `row_id`, above those of the rows from elsewhere.
+
+    Loads never repeat a site and time, so the id is made of the two and rises with a site's time.
+    It is unique as long as site ids differ in their low 23 bits.
+    """
+    site = F.shiftleft(F.pmod("site_id", 1 << _SITE_BITS), _SECOND_BITS)
+    second = wall_seconds(F.col("wall_time")) + (1 << _SECOND_BITS - 1)
+    return stored.withColumn("row_id", F.coalesce("row_id", site + second + (1 << 62)))
+
+
 def latest_samples(stored: DataFrame, *values: str) -> DataFrame:
     """`values` of each site's latest row; of rows with the same time, the one inserted last."""
     ties = ["row_id"] if "row_id" in stored.columns else []

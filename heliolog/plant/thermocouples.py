@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.functions.times import MINUTE_S, floor_wall_time
@@ -21,6 +21,18 @@ def by_channel(loggers: Mapping[int, DataFrame], *keep: str) -> DataFrame:
     )
 
 
+def own_channels(samples: DataFrame, *keep: str) -> DataFrame:
+    """Like `by_channel`, for one table with a `logger` column and the channels of all loggers."""
+
+    def readings(logger: int) -> Column:
+        names = THERMOCOUPLES[logger].measurements.names
+        pairs = (F.struct(F.lit(n).alias("channel"), F.col(n).alias("celsius")) for n in names)
+        return F.when(F.col("logger") == logger, F.array(*pairs))
+
+    own = F.inline(F.coalesce(*map(readings, THERMOCOUPLES)))
+    return samples.select("site_id", "logger", "wall_time", *keep, own)
+
+
 def spread_per_minute(readings: DataFrame) -> DataFrame:
     """Per site and minute, the range of all channels' temperatures and the hottest channel."""
     minute = floor_wall_time(F.col("wall_time"), MINUTE_S).alias("minute_start")

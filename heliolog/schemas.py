@@ -4,7 +4,7 @@
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -22,6 +22,9 @@ from pyspark.sql.types import (
 
 KEY = ("site_id", "wall_time")
 
+# Rises from one append to the next, and so orders the loaded rows, which have no `row_id`.
+LOAD_NO = "load_no"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -45,6 +48,11 @@ class TableSpec:
         """The columns that instruments supply: all but the key and the row id."""
         return StructType([f for f in self.fields if f.name not in ("row_id", *KEY)])
 
+    def widened(self, *sensors: str) -> "TableSpec":
+        """This table with an optional double column for each of `sensors` that it lacks."""
+        new = [name for name in dict.fromkeys(sensors) if name not in self.schema.names]
+        return replace(self, fields=self.fields + _optional(DoubleType(), *new))
+
 
 def _required(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type, nullable=False) for name in names]
@@ -56,7 +64,8 @@ def _optional(data_type: DataType, *names: str) -> list[StructField]:
 
 _KEYED = _required(LongType(), "site_id") + _required(TimestampNTZType(), "wall_time")
 _NUMBERED = _optional(LongType(), "row_id") + _KEYED
-_SOURCE_LINE = _optional(LongType(), "file_id") + _optional(IntegerType(), "line_no")
+_LOAD = _optional(LongType(), LOAD_NO)
+_SOURCE_LINE = _optional(LongType(), "file_id") + _optional(IntegerType(), "line_no") + _LOAD
 
 
 def _recorded(id_column: str) -> list[StructField]:
@@ -196,7 +205,7 @@ DISH = TableSpec("stored_dish", _NUMBERED + _optional(DoubleType(), *DISH_ANGLES
 METER = TableSpec(
     "stored_meter",
     _NUMBERED + _optional(LongType(), "power_produced", "battery_level"),
-    _optional(LongType(), "power_produced_latest"),
+    _optional(LongType(), "power_produced_latest") + _LOAD,
 )
 THERMOCOUPLES = {
     logger: TableSpec(
@@ -212,6 +221,7 @@ METER_HISTORY = TableSpec(
     + _optional(LongType(), "power_produced", "power_produced_latest", "revision")
     + _optional(StringType(), "merge_action"),
 )
+LOGGED_POLLS = TableSpec("logged_polls", _KEYED + _required(LongType(), "poll_id"))
 
 _COORDINATES = _optional(DoubleType(), "latitude", "longitude")
 _CORRECTION = StructType(_optional(TimestampType(), "entered_at") + _COORDINATES)

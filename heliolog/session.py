@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import RLock
 from typing import Any
 
@@ -63,11 +64,12 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 16) -> list[Any]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others.
 
     Every action runs to its end even if another fails; the first failure is then raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [future.result() for future in futures]

@@ -4,8 +4,8 @@ import uuid
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
-from datetime import datetime
-from itertools import pairwise
+from datetime import date
+from math import ceil
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from heliolog.operators.columns import conform_to_schema
 from heliolog.operators.keyed import new_rows
-from heliolog.schemas import KEY, TableSpec
+from heliolog.schemas import KEY, LOAD_NO, TableSpec
 from heliolog.session import runs_on_one_machine
 from heliolog.sinks.parquet import empty_table
 from heliolog.workspace import materialize
@@ -23,7 +23,7 @@ from heliolog.workspace import materialize
 JDBC_URL = "spark.heliolog.jdbc.url"
 WRITE_ATTEMPTS = 3
 
-_BOOKKEEPING = ("row_id", "file_id", "line_no")
+_BOOKKEEPING = ("row_id", "file_id", "line_no", LOAD_NO)
 
 # Standard SQL types for Spark's. JDBC passes timestamps through the JVM's zone, which moves wall
 # times that fall into a skipped hour, so they are kept as ISO text, which sorts in time order.
@@ -38,12 +38,58 @@ STANDARD_TYPES = {
 
 @dataclass(frozen=True)
 class Connection:
-    """How to reach a database: its URL, properties such as the login, and its column types."""
+    """How to reach a database: its URL, properties such as the login, and its dialect.
+
+    The dialect is its column types, how it makes a timestamp without zone from ISO text, and how it
+    takes one apart, from the year down to the second.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
     column_types: Mapping[str, str] = field(default_factory=lambda: STANDARD_TYPES)
+    time_from_text: str = "CAST({} AS TIMESTAMP)"
+    time_fields: tuple[str, ...] = tuple(
+        f"{part}({{}})" for part in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
+    )
+
+    def read(self, spark: SparkSession, source: str, parts: list[str] | None = None) -> DataFrame:
+        """A table or subquery, read by one task for each condition in `parts`."""
+        return spark.read.jdbc(self.url, source, predicates=parts, properties=dict(self.properties))
+
+    def open(self, spark: SparkSession) -> closing:
+        """A JDBC connection of the driver's own, for what Spark cannot say."""
+        properties = getattr(spark._jvm, "java.util.Properties")()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        manager = getattr(spark._jvm, "java.sql.DriverManager")
+        return closing(manager.getConnection(self.url, properties))
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        with self.open(spark) as link:
+            link.createStatement().executeUpdate(statement)
+
+    def query(self, spark: SparkSession, statement: str) -> list[list[str]]:
+        """The few rows of a summary, as text."""
+        with self.open(spark) as link:
+            result = link.createStatement().executeQuery(statement)
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            return [[result.getString(n) for n in columns] for _ in iter(result.next, False)]
+
+
+def sql_name(column: str) -> str:
+    return column if column[0].isalpha() else f'"{column}"'
+
+
+def day_ranges(rows_per_day: Mapping[date, int], rows_per_range: int) -> list[tuple[date, date]]:
+    """First and last dates of runs of days. A run ends once it has `rows_per_range` rows."""
+    ranges, rows = [], rows_per_range
+    for day, count in sorted(rows_per_day.items()):
+        if rows >= rows_per_range:
+            ranges.append((day, day))
+            rows = 0
+        ranges[-1], rows = (ranges[-1][0], day), rows + count
+    return ranges
 
 
 def configured_database(spark: SparkSession) -> Connection:
@@ -75,8 +121,7 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """All rows, fetched over several connections."""
-        query = f"(SELECT MIN(wall_time) AS lo, MAX(wall_time) AS hi FROM {self.spec.name}) span"
-        return self._read_between(*self._jdbc(query).first())
+        return self._read_between(date.min, date.max)
 
     def append_new(self, rows: DataFrame) -> None:
         """Insert those of `rows`, one per key, that the database lacks, creating the table first.
@@ -84,10 +129,10 @@ class DatabaseTable:
         A task that is lost after its commit breaks the primary key when Spark runs it again. The
         comparison is then repeated, which leaves out whatever did arrive.
         """
-        self._create_if_missing()
+        self.create_if_missing()
         batch = materialize(conform_to_schema(rows.drop(*_BOOKKEEPING), self.schema), "delivery")
         as_text = F.col("wall_time").cast("string")
-        span = batch.agg(F.min(as_text), F.max(as_text)).first()
+        span = batch.selectExpr("date(min(wall_time))", "date(max(wall_time))").first()
         for attempts_left in reversed(range(WRITE_ATTEMPTS)):
             # Written out, so that no task reads the table while another inserts into it.
             unseen = materialize(new_rows(batch, self._read_between(*span), KEY), "unseen")
@@ -106,32 +151,27 @@ class DatabaseTable:
             self.connection.url, self.spec.name, "append", dict(self.connection.properties)
         )
 
-    def _read_between(self, first: str | None, last: str | None) -> DataFrame:
-        """Rows in a span of time, split by time because a split by site would be uneven."""
-        if first is None:
+    def _read_between(self, first: date | None, last: date | None) -> DataFrame:
+        """The rows of a span of dates, split by the days' row counts so that the reads are even."""
+        within = "wall_time BETWEEN '{} 00:00:00' AND '{} 23:59:59'".format
+        days = f"SELECT CAST(wall_time AS CHAR(10)) AS wall_date FROM {self.spec.name}"
+        counting = (
+            f"SELECT wall_date, COUNT(*) FROM ({days} WHERE {within(first, last)}) dated "
+            "GROUP BY wall_date"
+        )
+        counts = self.connection.query(self.spark, counting) if first else []
+        if not counts:
             return empty_table(self.spark, self.schema)
-        start, end = datetime.fromisoformat(first), datetime.fromisoformat(last)
-        parts = self.connection.max_connections
-        cuts = [(start + (end - start) * n / parts).isoformat(" ", "seconds") for n in range(parts)]
-        predicates = [f"wall_time >= '{a}' AND wall_time < '{b}'" for a, b in pairwise(cuts)]
-        predicates.append(f"wall_time >= '{cuts[-1]}' AND wall_time <= '{last}'")
-        rows = self._jdbc(self.spec.name, predicates)
+        rows_per_day = {date.fromisoformat(day): int(count) for day, count in counts}
+        share = ceil(sum(rows_per_day.values()) / self.connection.max_connections)
+        parts = [within(*days) for days in day_ranges(rows_per_day, share)]
+        rows = self.connection.read(self.spark, self.spec.name, parts)
         return conform_to_schema(rows.toDF(*map(str.lower, rows.columns)), self.schema)
 
-    def _jdbc(self, source: str, predicates: list[str] | None = None) -> DataFrame:
-        properties = dict(self.connection.properties)
-        return self.spark.read.jdbc(
-            self.connection.url, source, predicates=predicates, properties=properties
-        )
-
-    def _create_if_missing(self) -> None:
-        """Spark cannot declare a primary key, so this one statement goes through JDBC itself."""
-        columns = ", ".join(map(self._column_definition, self.schema))
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for key, value in self.connection.properties.items():
-            properties.setProperty(key, value)
-        with closing(java.sql.DriverManager.getConnection(self.connection.url, properties)) as link:
+    def create_if_missing(self) -> None:
+        """Spark cannot declare a primary key, so this statement goes through JDBC itself."""
+        columns = ", ".join(map(self.column_definition, self.schema))
+        with self.connection.open(self.spark) as link:
             catalog = link.getMetaData()
             name = self.spec.name
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
@@ -140,7 +180,9 @@ class DatabaseTable:
                     f"CREATE TABLE {name} ({columns}, PRIMARY KEY (wall_time, site_id))"
                 )
 
-    def _column_definition(self, column: StructField) -> str:
-        name = column.name if column.name[0].isalpha() else f'"{column.name}"'
+    def column_definition(self, column: StructField) -> str:
+        name = sql_name(column.name)
         data_type = self.connection.column_types[column.dataType.simpleString()]
+        if column.name in self.spec.max_lengths:
+            data_type = f"VARCHAR({self.spec.max_lengths[column.name]})"
         return f"{name} {data_type}" if column.nullable else f"{name} {data_type} NOT NULL"

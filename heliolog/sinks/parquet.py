@@ -1,20 +1,26 @@
 """Parquet tables. They only ever grow: nothing here overwrites or deletes a file."""
 
 import secrets
+import time
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from heliolog.operators.columns import conform_to_schema
 from heliolog.operators.keyed import new_rows
-from heliolog.schemas import KEY, TableSpec
+from heliolog.schemas import KEY, LOAD_NO, TableSpec
+from heliolog.storage import Journal, exists, names_in
 from heliolog.workspace import materialize
 
 MONTH = "month"
+DAY = "day"
+COMPACTED = "_compacted"
 
-_MAX_PUSHED_SPANS = 60
+_OWN_DAY = "unix_date(CAST(wall_time AS DATE))"
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -24,8 +30,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at `path` as it is now, empty if there is none. Later appends do not show in it."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+    if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return empty_table(spark, schema)
 
@@ -49,12 +54,23 @@ def append_rows(df: DataFrame, path: str, *partition: str) -> None:
     df.write.mode("append").options(**attempt).partitionBy(*partition).parquet(path)
 
 
+def next_load_no() -> int:
+    """The number for an append that starts now: the time in microseconds."""
+    return time.time_ns() // 1_000
+
+
+def month_folder(month: date) -> str:
+    return f"{MONTH}={month}"
+
+
 @dataclass(frozen=True)
 class SeriesTable:
     """A table keyed by site and wall time, in one folder per month.
 
-    Rows are clustered by date, so a reader of a few days skips the rest of a month by
-    the files' statistics. A table takes one writer at a time.
+    Rows are clustered by a stored `day` number, since Parquet readers cannot skip by wall times, and
+    misplace some ancient dates. A reader of some days opens only their months, and skips the other
+    days by the files' statistics.
+    A table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -65,34 +81,40 @@ class SeriesTable:
     def schema(self) -> StructType:
         return StructType(self.spec.fields + self.spec.load_fields)
 
-    def read(self) -> DataFrame:
-        """All rows written so far; none if the table does not exist yet."""
-        return self._read_with_month().drop(MONTH)
+    def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The rows written so far for a span of dates; none if the table does not exist yet."""
+        if (first, last) == (date.min, date.max):
+            months = self.months()
+            whole = [self.path] if months and not self.is_compacted() else self.live_paths(months)
+            return self.scan(whole).drop(DAY)
+        months = (month for month in self.months() if first.replace(day=1) <= month <= last)
+        return self._read_months(months, f"BETWEEN {_day_number(first)} AND {_day_number(last)}")
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of the given dates."""
+        months = {day.replace(day=1) for day in days}.intersection(self.months())
+        listed = ", ".join(str(_day_number(day)) for day in days)
+        return self._read_months(months, f"IN ({listed or 'NULL'})")
 
     def read_near(self, batch: DataFrame) -> DataFrame:
-        """The part of the table that can share a key with `batch`.
-
-        In each month only the days that the batch spans are read, so one very late row does not
-        make a load read all the history in between.
-        """
-        days = F.min(_date()).alias("first"), F.max(_date()).alias("last")
-        spans = batch.groupBy(_month().alias(MONTH)).agg(*days).collect()
-        months = [span[MONTH].isoformat() for span in spans]
-        near = self._read_with_month().where(F.col(MONTH).cast("string").isin(months))
-        if 0 < len(spans) <= _MAX_PUSHED_SPANS:
-            between = "wall_time BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{} 23:59:59'"
-            near = near.where(" OR ".join(between.format(span.first, span.last) for span in spans))
-        return near.drop(MONTH)
+        """The part of the table that can share a key with `batch`: the dates that it touches."""
+        days = batch.select(F.col("wall_time").cast("date")).distinct().collect()
+        return self.read_days([day for (day,) in days])
 
     def append(self, rows: DataFrame) -> None:
-        """Append by column name, absent columns null, creating the table if it is missing."""
+        """Append by column name, absent columns null, creating the table if it is missing.
+
+        Rows that do not bring a load number get the next one.
+        """
+        if LOAD_NO in self.schema.names and LOAD_NO not in rows.columns:
+            rows = rows.withColumn(LOAD_NO, F.lit(next_load_no()))
+        month = F.trunc(F.col("wall_time").cast("date"), "month")
         laid_out = (
             conform_to_schema(rows, self.schema)
-            .withColumns({MONTH: _month(), "_date": _date()})
+            .withColumns({MONTH: month, DAY: F.expr(_OWN_DAY)})
             # Spark splits a heavy date over several tasks and gathers light ones into one.
-            .hint("rebalance", "_date")
-            .sortWithinPartitions(MONTH, "_date", *KEY)
-            .drop("_date")
+            .hint("rebalance", DAY)
+            .sortWithinPartitions(MONTH, DAY, *KEY)
         )
         append_rows(laid_out, self.path, MONTH)
 
@@ -106,20 +128,54 @@ class SeriesTable:
         self.append(unseen)
         return unseen
 
-    def _read_with_month(self) -> DataFrame:
-        schema = StructType([StructField(MONTH, DateType()), *self.schema])
-        stored = read_if_present(self.spark, self.path, schema)
-        # Spark moves a column to the end when it finds folders named after it.
-        if stored.columns[-1] != MONTH and not stored.isEmpty():
+    def is_by_month(self) -> bool:
+        """Whether the path is free or has this layout, rather than holding some other table."""
+        return all(name.startswith(f"{MONTH}=") for name in names_in(self.spark, self.path))
+
+    def is_compacted(self) -> bool:
+        return exists(self.spark, f"{self.path}/{COMPACTED}")
+
+    def months(self) -> list[date]:
+        """The first day of each month that has rows."""
+        names = names_in(self.spark, self.path)
+        if not all(name.startswith(f"{MONTH}=") for name in names):
             raise ValueError(
                 f"{self.path} is not laid out by month. Import it into a warehouse of its own."
             )
-        return stored
-
-
-def _date() -> Column:
-    return F.col("wall_time").cast("date")
-
-
-def _month() -> Column:
-    return F.trunc(_date(), "month")
+        return [date.fromisoformat(name.removeprefix(f"{MONTH}=")) for name in names]
+
+    def compactions(self, month: date) -> Journal:
+        """Names the `folders` of a month's merged files, and the files that those `replaced`."""
+        return Journal(self.spark, f"{self.path}/{COMPACTED}/journal-{month}")
+
+    def live_paths(self, months: Iterable[date]) -> list[str]:
+        """The folders and files that hold the rows of `months`, each row once."""
+        names, is_compacted = [], self.is_compacted()
+        for month in months:
+            if is_compacted and (record := self.compactions(month).last()):
+                for folder in (month_folder(month), *record["folders"]):
+                    files = {f"{folder}/{n}" for n in names_in(self.spark, f"{self.path}/{folder}")}
+                    names += sorted(files.difference(record["replaced"]))
+            else:
+                names.append(month_folder(month))
+        return [f"{self.path}/{name}" for name in names]
+
+    def scan(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders or files, with their `day`."""
+        schema = StructType([*self.schema, StructField(DAY, IntegerType())])
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def write_files(self, scanned: DataFrame, folder: str, rows_per_file: int) -> None:
+        """Write rows of `scan` to a new folder of the table, which no reader sees yet."""
+        scanned.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.path}/{folder}")
+
+    def _read_months(self, months: Iterable[date], condition: str) -> DataFrame:
+        # Files from before the `day` column existed cannot be skipped, but must still be found.
+        wanted = f"({DAY} {condition} OR {DAY} IS NULL) AND {_OWN_DAY} {condition}"
+        return self.scan(self.live_paths(sorted(months))).where(wanted).drop(DAY)
+
+
+def _day_number(day: date) -> int:
+    return (day - date(1970, 1, 1)).days

@@ -1,49 +1,108 @@
-"""The dated dish logs that a tracker host keeps, written from recorded polls."""
+"""The dated dish logs that a tracker host keeps, written from recorded polls.
 
-from pyspark.sql import DataFrame, SparkSession
+Logs lie in the sites' `dish` drop folders, where the dish load finds them. A log is a series of
+files in the order of their modification times: every run adds new ones and changes none.
+"""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliolog.functions.text import split_lines
 from heliolog.functions.time_text import format_stamp
 from heliolog.functions.times import to_wall_time
+from heliolog.operators.keyed import new_rows
+from heliolog.schemas import LOGGED_POLLS
+from heliolog.sinks.parquet import SeriesTable
+from heliolog.sinks.planned import PlannedWriter
+from heliolog.sources.drop_folders import read_drop_folders, restore_files
 from heliolog.sources.sites import with_site_columns
 from heliolog.tracker.replies import frame_texts
+from heliolog.workspace import materialize, released_afterwards
+
+BY_TIME = ("ts", "poll_id", "frame_no")
+BY_ARRIVAL = ("poll_id", "frame_no")
+LINES_PER_FILE = 200_000
 
 _LOG = ("site_id", "log_date")
+_FOLDER = "dish"
+_NAME_END = "_dish_log.txt"
 
 
-def write_status_logs(polls: DataFrame, sites: DataFrame, path: str) -> None:
-    """Write one text log per site and local date, with a `stamp : frame` line for every frame.
+def write_status_logs(
+    polls: DataFrame, sites: DataFrame, root: str, order: Sequence[str] = BY_ARRIVAL
+) -> None:
+    """Add a `stamp : frame` line for every frame of the polls that `root` has not logged yet.
 
-    Sites without a zone are left out. A log is the unit of work, so a busy site is spread over as
-    many tasks as it has days.
+    Lines go to the end of the log for their site and local date. Sites without a zone are left out.
+    A run that stops half way is finished by the next.
     """
-    frames = frame_texts(polls).select("site_id", "ts", "poll_id", "frame_no", "frame").distinct()
-    wall_time = to_wall_time(F.col("ts"), F.col("time_zone"))
-    line = F.concat(format_stamp(wall_time), F.lit(" : "), "frame")
-    (
-        with_site_columns(frames, sites, "time_zone")
-        .where(F.isnotnull("time_zone"))
-        .withColumn("log_date", wall_time.cast("date"))
-        .repartition(*_LOG)
-        .sortWithinPartitions(*_LOG, "ts", "poll_id", "frame_no")
-        .select(*_LOG, line.alias("value"))
-        .write.partitionBy(*_LOG)
-        .options(maxRecordsPerFile=0, compression="none")
-        .text(path)
+    spark = polls.sparkSession
+    logged = SeriesTable(spark, f"{root}/_{LOGGED_POLLS.name}", LOGGED_POLLS)
+    writer = PlannedWriter(spark, f"{root}/_unwritten_logs")
+    write = partial(_write_files, root=root, logged=logged)
+    writer.resume(write)
+    with released_afterwards(spark):
+        frames = materialize(_stamped_frames(polls, sites), "frames")
+        unlogged = new_rows(frames, logged.read_near(frames), ["poll_id"])
+        writer.carry_out(_as_files(unlogged, order), write)
+
+
+def read_status_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of written logs, numbered from 1 within each, with `file_id` and `file_line_no`."""
+    files = read_drop_folders(spark, root, [_FOLDER]).where(F.col("file_name").endswith(_NAME_END))
+    log_date = F.substring_index("file_name", "_", 1).try_cast("date")
+    earlier = Window.partitionBy(*_LOG).orderBy("modified_at", "file_id")
+    return (
+        files.withColumns({"log_date": log_date, "lines": split_lines(F.col("file_bytes"))})
+        .withColumn("lines_before", F.sum(F.size("lines")).over(earlier) - F.size("lines"))
+        .select(*_LOG, "file_id", "lines_before", F.posexplode("lines").alias("index", "log_line"))
+        .selectExpr(
+            *_LOG,
+            "lines_before + index + 1 AS line_no",
+            "log_line",
+            "file_id",
+            "index + 1 AS file_line_no",
+        )
     )
 
 
-def read_status_logs(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of written logs, numbered from 1 within each."""
-    folders = r"site_id=([^/]+)/log_date=([^/]+)/[^/]+\z"
+def _stamped_frames(polls: DataFrame, sites: DataFrame) -> DataFrame:
+    frames = frame_texts(polls).select("site_id", *BY_TIME, "frame").distinct()
+    zoned = with_site_columns(frames, sites, "time_zone").where(F.isnotnull("time_zone"))
+    wall_time = to_wall_time(F.col("ts"), F.col("time_zone")).alias("wall_time")
+    return zoned.select(*frames.columns, wall_time)
+
+
+def _as_files(frames: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One row per new file, in the form of an archive, with the `polls` that it logs."""
+    line = F.concat(format_stamp(F.col("wall_time")), F.lit(" : "), "frame", F.lit("\n"))
+    place = F.row_number().over(Window.partitionBy(*_LOG).orderBy(*order)) - 1
+    micros = F.unix_micros(F.lit(datetime.now(UTC))) + F.col("part")
     return (
-        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        frames.withColumn("log_date", F.col("wall_time").cast("date"))
+        .withColumns({"place": place, "line": line})
+        .groupBy(*_LOG, F.floor(F.col("place") / LINES_PER_FILE).alias("part"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "line"))).alias("lines"),
+            F.collect_set(F.struct("wall_time", "poll_id")).alias("polls"),
+        )
         .select(
-            F.regexp_extract("_metadata.file_path", folders, 1).cast("long").alias("site_id"),
-            F.regexp_extract("_metadata.file_path", folders, 2).cast("date").alias("log_date"),
-            "value",
+            F.xxhash64(*_LOG, micros).alias("file_id"),
+            "site_id",
+            F.lit(_FOLDER).alias("folder"),
+            F.concat(F.col("log_date").cast("string"), F.lit(_NAME_END)).alias("file_name"),
+            F.timestamp_micros(micros).alias("modified_at"),
+            F.array_join("lines.line", "").cast("binary").alias("file_bytes"),
+            "polls",
         )
-        .select(*_LOG, F.posexplode(split_lines(F.col("value"))).alias("line_no", "log_line"))
-        .withColumn("line_no", F.col("line_no").cast("long") + 1)
     )
+
+
+def _write_files(files: DataFrame, root: str, logged: SeriesTable) -> None:
+    """Doing this twice is harmless: it gives the same files, and lists their polls again."""
+    restore_files(files, root)
+    logged.append(files.select("site_id", F.inline("polls")))

@@ -3,7 +3,8 @@
 Files lie at `<root>/site_id=<n>/<folder>/<name>`. Copying a file to shared storage loses its
 modification time, so a collector may put a receipt before the name:
 `<file id>@<modification time in microseconds>@<percent-encoded name>`. A file without a receipt
-has the time that the file system reports and an id derived from its path.
+has the time that the file system reports and an id derived from its path. An encoded name that is
+too long for a file system is broken over nested folders by inserting `@/@`.
 
 All readers describe a file by `file_id`, `site_id`, `folder`, `file_name`, `modified_at` and
 `size_bytes`. Nothing here moves or deletes a file.
@@ -11,26 +12,32 @@ All readers describe a file by `file_id`, `site_id`, `folder`, `file_name`, `mod
 
 import posixpath
 import uuid
-from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+
+from heliolog.session import fixed_partitions
+from heliolog.storage import to_uri
 
 FILE_COLUMNS = ("file_id", "site_id", "folder", "file_name", "modified_at", "size_bytes")
 
 _PATH = r"(?s)\A(?:.*/)?site_id=(-?\d{1,19})/(.+)/([^/]+)\z"
 _RECEIPT = r"(?s)\A(-?\d{1,19})@(-?\d{1,18})@(.*)\z"
+_NAME_BREAK = "@/@"
+_NAME_PART_BYTES = 200
 _LISTING = "path string, modificationTime timestamp, length long"
+_ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
 
 
-def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root` that is not empty, with its `file_bytes`."""
-    return _scan(spark.read, root)
+def read_drop_folders(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> DataFrame:
+    """The files that `list_drop_folders` finds, with their `file_bytes`."""
+    return fetch_files(list_drop_folders(spark, root, folders), root)
 
 
 def watch_drop_folders(
@@ -38,45 +45,38 @@ def watch_drop_folders(
 ) -> DataFrame:
     """`read_drop_folders` as a stream of the files that land, whatever their age.
 
-    `root` may be a pattern such as `drops/*/dish`, so that other feeds' files are not read.
+    `root` may be a pattern such as `drops/*/dish`, so that other feeds' files are not read. Spark
+    remembers every file of such a stream on the driver; for large folders use `ingest_drop_folders`.
     """
     reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _scan(reader, root)
+    reader = reader.format("binaryFile").schema(f"{_LISTING}, content binary")
+    files = reader.load(root, recursiveFileLookup=True).withColumnRenamed("content", "file_bytes")
+    return _identify(files, "file_bytes")
 
 
-def list_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root` with its `path`, without opening any.
+def list_drop_folders(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Every file in the sites' `folders`, or in all of them, with its `path`. None is opened.
 
     Unlike Spark's file index this sees empty files, and the listing stays on the executors, so
-    files can be chosen with ordinary joins before `fetch_files` reads them.
+    files can be chosen with ordinary joins before `fetch_files` reads them. Each level is dealt
+    out anew, so a site with many files or batches occupies many tasks.
     """
-    filesystem, base = _open(root)
-    children = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
-    site_folders = [info.path for info in children if info.type == fs.FileType.Directory]
-
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in batch["id"].to_pylist():
-                selector = fs.FileSelector(site_folders[index], recursive=True)
-                files = [info for info in filesystem.get_file_info(selector) if info.is_file]
-                # Whole milliseconds, as Spark's own readers report them.
-                micros = [info.mtime_ns // 1_000_000 * 1_000 for info in files]
-                yield pa.record_batch(
-                    {
-                        "path": pa.array([info.path for info in files], pa.string()),
-                        "modificationTime": pa.array(micros, pa.timestamp("us", "UTC")),
-                        "length": pa.array([info.size for info in files], pa.int64()),
-                    }
-                )
-
-    return _identify(spark.range(len(site_folders)).mapInArrow(list_files, _LISTING), "path")
+    filesystem, base = _open(spark, root)
+    tasks = fixed_partitions(spark)
+    top = spark.range(1, numPartitions=1).select(F.lit(base).alias("path"))
+    sites = _expand(top, filesystem, recursive=False).where(F.isnull("length"))
+    sites = sites.where(F.col("path").rlike(r"(?s)/[^_./][^/]*\z"))
+    inside = F.explode(F.lit([f"/{folder}" for folder in sorted(set(folders))] or [""]))
+    wanted = sites.select("path", inside).select(F.concat("path", "col").alias("path"))
+    entries = _expand(wanted.repartition(tasks, "path"), filesystem, recursive=False)
+    return _identify(_expand(entries.repartition(tasks, "path"), filesystem, recursive=True), "path")
 
 
 def fetch_files(listing: DataFrame, root: str) -> DataFrame:
     """Read listed files of `root` into `file_bytes`, one task per partition of the listing."""
-    filesystem, _ = _open(root)
+    filesystem, _ = _open(listing.sparkSession, root)
 
     def read(path: str) -> bytes:
         with filesystem.open_input_stream(path, compression=None) as source:
@@ -99,7 +99,7 @@ def restore_files(archive: DataFrame, root: str) -> None:
     A file gets its name only once it is whole, so a watcher never sees part of one and a retried
     task does no harm.
     """
-    filesystem, base = _open(root)
+    filesystem, base = _open(archive.sparkSession, root)
     filesystem.create_dir(base)
 
     def encode(name: str) -> str:
@@ -107,17 +107,21 @@ def restore_files(archive: DataFrame, root: str) -> None:
         escaped = quote(name, safe=" #()")
         return f"%{ord(name[0]):02X}{escaped[1:]}" if name.startswith((".", "_")) else escaped
 
+    def broken(name: str) -> str:
+        return _NAME_BREAK.join(map("".join, batched(name, _NAME_PART_BYTES)))
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                parts = map(encode, row["folder"].split("/"))
-                folder = posixpath.join(base, f"site_id={row['site_id']}", *parts)
                 name = f"{row['file_id']}@{row['micros']}@{encode(row['file_name'])}"
+                parts = map(broken, [*map(encode, row["folder"].split("/")), name])
+                path = posixpath.join(base, f"site_id={row['site_id']}", *parts)
+                folder = posixpath.dirname(path)
                 unfinished = f"{folder}/.{uuid.uuid4().hex}"
                 filesystem.create_dir(folder)
                 with filesystem.open_output_stream(unfinished, compression=None) as out:
                     out.write(row["file_bytes"])
-                filesystem.move(unfinished, f"{folder}/{name}")
+                filesystem.move(unfinished, path)
             yield batch.select(["file_id"])
 
     micros = F.unix_micros("modified_at").alias("micros")
@@ -125,28 +129,42 @@ def restore_files(archive: DataFrame, root: str) -> None:
     rows.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system behind a Hadoop URI, and the path within it."""
-    scheme = urlsplit(root).scheme
-    if scheme in ("", "file"):
-        path = root.removeprefix("file://").removeprefix("file:")
-        return fs.LocalFileSystem(), posixpath.abspath(path)
-    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+def _open(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system on which Spark would look for `root`, and the path within it."""
+    return fs.FileSystem.from_uri(to_uri(spark, root))
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    files = (
-        reader.format("binaryFile")
-        .schema(f"{_LISTING}, content binary")
-        .option("recursiveFileLookup", True)
-        .load(root)
+def _expand(entries: DataFrame, filesystem: fs.FileSystem, recursive: bool) -> DataFrame:
+    """Replace each folder, which is an entry without a `length`, by what it holds."""
+    schema = pa.schema(
+        {"path": pa.string(), "modificationTime": pa.timestamp("us", "UTC"), "length": pa.int64()}
     )
-    return _identify(files.withColumnRenamed("content", "file_bytes"), "file_bytes")
+
+    def contents(entry: dict) -> Iterator[dict]:
+        if entry.get("length") is not None:
+            yield entry
+            return
+        selector = fs.FileSelector(entry["path"], allow_not_found=True, recursive=recursive)
+        for info in filesystem.get_file_info(selector):
+            if info.is_file:
+                # Whole milliseconds, as Spark's own readers report them.
+                micros = info.mtime_ns // 1_000_000 * 1_000
+                yield {"path": info.path, "modificationTime": micros, "length": info.size}
+            elif not recursive:
+                yield {"path": info.path}
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (inner for batch in batches for row in batch.to_pylist() for inner in contents(row))
+        for some in batched(found, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    return entries.mapInArrow(list_folders, _LISTING)
 
 
 def _identify(found: DataFrame, *keep: str) -> DataFrame:
     """Work out the file columns from `path`. Files outside the sites' folders are ignored."""
-    site, folder, name = (F.regexp_extract("path", _PATH, group) for group in (1, 2, 3))
+    path = F.replace("path", F.lit(_NAME_BREAK))
+    site, folder, name = (F.regexp_extract(path, _PATH, group) for group in (1, 2, 3))
     file_id, micros, encoded_name = (F.regexp_extract(name, _RECEIPT, group) for group in (1, 2, 3))
     has_receipt = name.rlike(_RECEIPT)
     by_receipt_or_path = {

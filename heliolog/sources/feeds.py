@@ -7,8 +7,9 @@ Every parser takes files and returns one row per data line, with the table's col
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,40 +49,58 @@ _IRRADIANCE_CELLS = (
 
 @dataclass(frozen=True)
 class FilePattern:
-    """Regular expressions for the whole folder, and for part of the name, of a kind of file."""
+    """The folders of a kind of file, and a regular expression for part of its name.
 
-    folder: str
-    name: str
+    A folder that ends in a slash stands for all folders below it.
+    """
+
+    folders: tuple[str, ...]
+    name: str = ""
+
+    @property
+    def top_folders(self) -> list[str]:
+        return [folder.rstrip("/") for folder in self.folders]
 
     def matches(self) -> Column:
-        in_folder = F.col("folder").rlike(rf"(?s)\A(?:{self.folder})\z")
+        """The test on the folder is one that Parquet readers can skip by."""
+        folder = F.col("folder")
+        tests = (folder.startswith(f) if f.endswith("/") else folder == f for f in self.folders)
+        in_folder = reduce(or_, tests)
         return in_folder & F.col("file_name").rlike(self.name)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One target table and the logs that fill it."""
+    """One target table and the logs that fill it. If it `can_widen`, `parse` takes a `table`."""
 
     name: str
     table: TableSpec
     logs: FilePattern
-    parse: Callable[[DataFrame], DataFrame]
+    parse: Callable[..., DataFrame]
+    can_widen: bool = False
+
+    def filling(self, table: TableSpec) -> "Feed":
+        """This feed, reading also the columns of sensors that were added to its table."""
+        if table == self.table or not self.can_widen:
+            return self
+        return replace(self, table=table, parse=partial(self.parse, table=table))
 
 
 def _holds_all(names: Column, wanted: Sequence[str]) -> Column:
     return F.size(F.array_except(text_array(wanted), names)) == 0
 
 
-def _all_known_and_distinct(names: Column) -> Column:
-    known_once = F.array_intersect(names, text_array(schemas.ENGINE.schema.names))
-    return F.size(known_once) == F.size(names)
+def _only_columns_of(table: TableSpec, layout: Layout) -> Layout:
+    """`layout`, refusing a log that names a column twice or one that `table` lacks."""
+
+    def all_known_and_distinct(names: Column) -> Column:
+        return F.size(F.array_intersect(names, text_array(table.schema.names))) == F.size(names)
+
+    return replace(layout, accepts=all_known_and_distinct)
 
 
 ENGINE_LAYOUT = Layout(
-    header_line=9,
-    split=lambda line: F.split(line, "\t"),
-    name=LOGGER_NAMING.of_column,
-    accepts=_all_known_and_distinct,
+    header_line=9, split=lambda line: F.split(line, "\t"), name=LOGGER_NAMING.of_column
 )
 WEATHER_LAYOUT = Layout(header_line=1, split=split_quoted, name=WEATHER_NAMING.of_column)
 IRRADIANCE_LAYOUT = Layout(
@@ -102,10 +121,10 @@ def thermocouple_layout(channels: Sequence[str] = ()) -> Layout:
     )
 
 
-def parse_engine_logs(logs: DataFrame) -> DataFrame:
+def parse_engine_logs(logs: DataFrame, table: TableSpec = schemas.ENGINE) -> DataFrame:
     """Tab-separated engine logs with day-first dates. Every column but `comments` is required."""
-    table = schemas.ENGINE
-    lines = _timed_cells(logs, ENGINE_LAYOUT, table, partial(parse_date_time, day_first=True))
+    layout = _only_columns_of(table, ENGINE_LAYOUT)
+    lines = _timed_cells(logs, layout, table, partial(parse_date_time, day_first=True))
     defect = (
         _header_or_time_defect()
         .when(missing_values(table) != "", "not_null")
@@ -114,12 +133,17 @@ def parse_engine_logs(logs: DataFrame) -> DataFrame:
     return _judged(lines, table, defect)
 
 
-def parse_weather_logs(logs: DataFrame) -> DataFrame:
-    """Weather exports. The line of units and unknown columns are skipped, and `---` is null."""
-    table = schemas.WEATHER
+def parse_weather_logs(
+    logs: DataFrame, table: TableSpec = schemas.WEATHER, skip_unknown: bool = False
+) -> DataFrame:
+    """Weather exports. The line of units is skipped, and `---` is null.
+
+    A log with an unknown or repeated column is refused, so that it can be loaded in full once the
+    table has the column. With `skip_unknown`, such columns are ignored instead.
+    """
     lines = _timed_cells(
         logs,
-        WEATHER_LAYOUT,
+        WEATHER_LAYOUT if skip_unknown else _only_columns_of(table, WEATHER_LAYOUT),
         table,
         lambda text: F.coalesce(parse_long_date(text), parse_date_time(text)),
     )
@@ -143,6 +167,23 @@ def parse_thermocouple_logs(logs: DataFrame, logger: int) -> DataFrame:
     return _judged(lines, table, _header_or_time_defect())
 
 
+def parse_all_thermocouple_logs(files: DataFrame) -> DataFrame:
+    """The exports of all loggers in one pass, with their `logger` and a column for every channel."""
+
+    def per_logger(value: Callable[[int], Column]) -> Column:
+        return F.coalesce(*(F.when(f.logs.matches(), value(n)) for n, f in THERMOCOUPLES.items()))
+
+    def accepts(names: Column) -> Column:
+        return per_logger(lambda n: thermocouple_layout(channels[n]).accepts(names))
+
+    channels = {n: table.measurements.names for n, table in schemas.THERMOCOUPLES.items()}
+    table = TableSpec("thermocouples", []).widened(*(c for own in channels.values() for c in own))
+    logs = files.withColumn("logger", per_logger(F.lit)).where(F.isnotnull("logger"))
+    layout = replace(thermocouple_layout(), accepts=accepts)
+    lines = _timed_cells(logs, layout, table, parse_date_time, "logger")
+    return _judged(lines, table, _header_or_time_defect(), "logger")
+
+
 def parse_dish_logs(logs: DataFrame) -> DataFrame:
     """Headerless dish logs: a stamp and five numbers, parted by commas, semicolons or colons."""
     lines = read_lines(logs).where(has_content(F.col("log_line")))
@@ -160,10 +201,14 @@ def parse_dish_logs(logs: DataFrame) -> DataFrame:
 
 
 def _timed_cells(
-    logs: DataFrame, layout: Layout, table: TableSpec, parse_time: Callable[[Column], Column]
+    logs: DataFrame,
+    layout: Layout,
+    table: TableSpec,
+    parse_time: Callable[[Column], Column],
+    *keep: str,
 ) -> DataFrame:
     schema = StructType([StructField("wall_time", StringType()), *table.measurements])
-    cells = read_cells(logs, layout, schema).withColumnRenamed("wall_time", "time_text")
+    cells = read_cells(logs, layout, schema, *keep).withColumnRenamed("wall_time", "time_text")
     return evaluate_once(cells, wall_time=parse_time(F.col("time_text")))
 
 
@@ -171,38 +216,60 @@ def _header_or_time_defect() -> Column:
     return F.when(~F.col("header_ok"), "bad_header").when(F.isnull("wall_time"), "bad_time")
 
 
-def _judged(lines: DataFrame, table: TableSpec, defect: Column) -> DataFrame:
+def _judged(lines: DataFrame, table: TableSpec, defect: Column, *keep: str) -> DataFrame:
     return lines.withColumn("defect", defect).selectExpr(
         *KEY,
         *table.measurements.names,
         *LINE_ORDER,
+        *keep,
         "defect",
         "if(defect IS NULL, NULL, log_line) AS bad_line",
     )
 
 
-ENGINE = Feed("engine", schemas.ENGINE, FilePattern("engine", r"(?i)\.tsv"), parse_engine_logs)
+ENGINE = Feed(
+    "engine",
+    schemas.ENGINE,
+    FilePattern(("engine",), r"(?i)\.tsv"),
+    parse_engine_logs,
+    can_widen=True,
+)
 WEATHER = Feed(
-    "weather", schemas.WEATHER, FilePattern("weather", r"(?is)\A(?=.*_).*\.csv"), parse_weather_logs
+    "weather",
+    schemas.WEATHER,
+    FilePattern(("weather",), r"(?is)\A(?=.*_).*\.csv"),
+    parse_weather_logs,
+    can_widen=True,
 )
+# For live views, which need the known columns at once more than they need the unknown ones.
+LENIENT_WEATHER = replace(WEATHER, parse=partial(parse_weather_logs, skip_unknown=True))
 IRRADIANCE = Feed(
-    "irradiance", schemas.IRRADIANCE, FilePattern("irradiance", r"(?i)\.txt"), parse_irradiance_logs
+    "irradiance",
+    schemas.IRRADIANCE,
+    FilePattern(("irradiance",), r"(?i)\.txt"),
+    parse_irradiance_logs,
 )
 THERMOCOUPLES = {
     logger: Feed(
         f"thermocouples_{logger}",
         schemas.THERMOCOUPLES[logger],
-        FilePattern(f"{BATCH_FOLDER}.*", rf"\A{prefix}"),
+        FilePattern((BATCH_FOLDER,), rf"\A{prefix}"),
         partial(parse_thermocouple_logs, logger=logger),
     )
     for logger, prefix in LOGGER_PREFIXES.items()
 }
-DISH = Feed("dish_status", schemas.DISH, FilePattern("dish", r"(?i)\.txt"), parse_dish_logs)
+DISH = Feed("dish_status", schemas.DISH, FilePattern(("dish",), r"(?i)\.txt"), parse_dish_logs)
 
 ALL_FEEDS = (ENGINE, WEATHER, IRRADIANCE, *THERMOCOUPLES.values(), DISH)
 
 
+def folders_of(feeds: Sequence[Feed]) -> FilePattern:
+    """Every file, log or stray, in the folders of `feeds`."""
+    return FilePattern(tuple(dict.fromkeys(f for feed in feeds for f in feed.logs.folders)))
+
+
 def route(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """The logs among `files`, each with the name of its feed as `target_table`."""
     target = F.coalesce(*(F.when(feed.logs.matches(), feed.name) for feed in feeds))
-    return files.withColumn("target_table", target).where(F.isnotnull("target_table"))
+    routed = files.where(folders_of(feeds).matches()).withColumn("target_table", target)
+    return routed.where(F.isnotnull("target_table"))

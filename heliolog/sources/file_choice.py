@@ -19,7 +19,7 @@ def last_logs_by_name(files: DataFrame) -> DataFrame:
 
 def newest_weather_files(files: DataFrame) -> DataFrame:
     """Each site's latest weather download, which is any file with an underscore in its name."""
-    downloads = files.where(feeds.FilePattern("weather", "_").matches())
+    downloads = files.where(feeds.FilePattern(("weather",), "_").matches())
     newest = _greatest(downloads, "modified_at", "file_name")
     return newest.withColumn("is_log", feeds.WEATHER.logs.matches())
 

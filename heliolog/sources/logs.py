@@ -33,7 +33,7 @@ class Layout:
     judges the array of a log's column names; a log that fails is refused whole.
     """
 
-    header_line: int
+    header_line: int | Column
     split: Callable[[Column], Column]
     name: Callable[[Column], Column]
     accepts: Callable[[Column], Column] = lambda names: F.lit(True)
@@ -47,16 +47,17 @@ def read_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_headers(files: DataFrame, layout: Layout) -> DataFrame:
+def read_headers(files: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     """One row per log whose header is not blank: its cells as `headers`, and their `names`."""
     header = F.get(split_lines(F.col("file_bytes")), layout.header_line - 1)
     headed = evaluate_once(files, header=header).where(has_content(F.col("header")))
     headers = layout.split(F.col("header"))
     names = F.transform(headers, lambda cell: layout.name(cell))
-    return evaluate_once(headed, headers=headers, names=names).select(*_FILE, "headers", "names")
+    named = evaluate_once(headed, headers=headers, names=names)
+    return named.select(*_FILE, *keep, "headers", "names")
 
 
-def read_cells(files: DataFrame, layout: Layout, schema: StructType) -> DataFrame:
+def read_cells(files: DataFrame, layout: Layout, schema: StructType, *keep: str) -> DataFrame:
     """One row per non-blank line below the header, with the columns of `schema`.
 
     Columns are found by name in each log's own header. Absent, empty and mistyped cells are null,
@@ -90,6 +91,7 @@ def read_cells(files: DataFrame, layout: Layout, schema: StructType) -> DataFram
     }
     return values.selectExpr(
         *_FILE,
+        *keep,
         f"index + {layout.header_line + 1} AS line_no",
         "log_line",
         "header_ok",

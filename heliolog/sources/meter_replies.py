@@ -4,6 +4,8 @@ A body looks like `{"meter_readings": [{"value": 120500, "read_at": 1717434300}]
 usable if the status is 200, the body is well-formed JSON and both fields are JSON integers.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from heliolog.operators.columns import evaluate_once
 
 HTTP_OK = 200
 
-_BODY = "struct<meter_readings: array<string>>"
+_BODY = "struct<meter_readings: array<string>, end_mark: string>"
 _ENTRY = "struct<value: bigint, read_at: bigint>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\["\\]|\\u0022'
 _START_OF_2100 = 4_102_444_800
 
 
@@ -39,16 +42,20 @@ def first_readings(responses: DataFrame) -> DataFrame:
 
 def _with_entries(responses: DataFrame) -> DataFrame:
     """Add `entries`, each still as JSON text so that a malformed one cannot spoil the others."""
-    # Spark ignores text after a complete value. Inside an array, such text is an error.
     answered = F.when(F.col("http_status") == HTTP_OK, F.col("response_body"))
-    enclosed = F.concat(F.lit("["), answered, F.lit(",null]"))
+    # An entry that is a JSON string must not read as an object later, so strings lose their quotes.
+    defused = F.regexp_replace(answered, _ESCAPED_QUOTE_OR_BACKSLASH, "?")
+    # Spark ignores text after a complete value. Inside an array, such text is an error, or else
+    # keeps the parser from reaching a last element that no body can know.
+    mark = uuid.uuid4().hex
+    enclosed = F.concat(F.lit("["), defused, F.lit(f',{{"end_mark":"{mark}"}}]'))
     parsed = evaluate_once(responses, bodies=F.from_json(enclosed, f"array<{_BODY}>", _STRICT_JSON))
-    is_whole = (F.size("bodies") == 2) & F.isnull(F.get("bodies", 1))
+    is_whole = (F.size("bodies") == 2) & (F.get("bodies", 1)["end_mark"] == mark)
     return parsed.withColumn("entries", F.when(is_whole, F.get("bodies", 0)["meter_readings"]))
 
 
 def _with_reading(df: DataFrame, entry: Column) -> DataFrame:
-    parsed = evaluate_once(df, fields=F.from_json(entry, _ENTRY))
+    parsed = evaluate_once(df, fields=F.from_json(entry, _ENTRY, _STRICT_JSON))
     value, read_at = F.col("fields.value"), F.col("fields.read_at")
     usable = value.isNotNull() & (read_at >= 0) & (read_at < _START_OF_2100)
     return parsed.withColumns(

@@ -10,7 +10,7 @@ from heliolog.sources.feeds import Feed, FilePattern
 from heliolog.sources.logs import LINE_ORDER, read_lines
 from heliolog.tracker.replies import FRAME_MARKER, as_dish_angles, first_sound_frame
 
-SESSION_LOGS = FilePattern("session", r"(?i)\.txt")
+SESSION_LOGS = FilePattern(("session",), r"(?i)\.txt")
 
 
 def read_session_messages(logs: DataFrame) -> DataFrame:

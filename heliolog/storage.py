@@ -1,20 +1,80 @@
-"""Paths as Spark sees them, on whatever file system the session is set up for."""
+"""Paths and small records, on whatever file system the session is set up for."""
+
+import json
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """Hadoop's file system for `path`, and the path in Hadoop's form."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def to_uri(spark: SparkSession, path: str) -> str:
-    """The full URI of `path`. One without a scheme lies on the default file system."""
+    """The full URI of `path`, as Arrow takes it. Without a scheme, the default file system's."""
     system, located = hadoop_path(spark, path)
-    return system.makeQualified(located).toUri().toASCIIString()
+    return system.makeQualified(located).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = hadoop_path(spark, path)
     return system.exists(located)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders directly in `folder` that Spark does not treat as hidden."""
+    system, located = hadoop_path(spark, folder)
+    if not system.exists(located):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(located))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Numbered records, of which the last counts. Adding one commits whatever it refers to."""
+
+    spark: SparkSession
+    folder: str
+
+    def last(self) -> dict:
+        """The newest record; empty if there is none."""
+        if not (count := self._count()):
+            return {}
+        system, record = hadoop_path(self.spark, self._record(count))
+        stream = system.open(record)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def add(self, record: dict) -> None:
+        """A record gets its number only once it is whole."""
+        system, draft = hadoop_path(self.spark, f"{self.folder}/.{uuid.uuid4().hex}")
+        stream = system.create(draft)
+        try:
+            stream.write(json.dumps(record).encode())
+        finally:
+            stream.close()
+        _, numbered = hadoop_path(self.spark, self._record(self._count() + 1))
+        if not system.rename(draft, numbered):
+            raise OSError(f"Another writer is adding to {self.folder}.")
+
+    def _record(self, number: int) -> str:
+        return f"{self.folder}/{number}.json"
+
+    def _count(self) -> int:
+        """Found by bisection, since listing a long journal is slow."""
+        present, absent = 0, 1
+        while exists(self.spark, self._record(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            if exists(self.spark, self._record(middle)):
+                present = middle
+            else:
+                absent = middle
+        return present

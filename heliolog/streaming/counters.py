@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from heliolog.operators.keyed import last_per_key, union_all
 from heliolog.operators.series import Series, running_max, with_running
-from heliolog.schemas import KEY
+from heliolog.schemas import KEY, LOAD_NO
 from heliolog.streaming.site_state import SiteStateJob
 
 _READING = (*KEY, "power_produced")
-_BY_ARRIVAL = Series(("site_id",), ("row_id",), slice_width=10_000)
+_BY_ARRIVAL = Series(("site_id",), (LOAD_NO, "row_id"), slice_width=1)
 
 
 def judge_readings(readings: DataFrame, held: DataFrame) -> DataFrame:
@@ -17,22 +17,24 @@ def judge_readings(readings: DataFrame, held: DataFrame) -> DataFrame:
 
     A reading is late unless its wall time is after that of the one its site holds, which is the
     first to arrive with the greatest wall time so far. `held` has that reading for earlier rows.
+    Rows from elsewhere arrive before those of any load; see `with_row_ids` for the latter's ids.
     """
-    arrived = readings.where(F.isnotnull("power_produced")).select("row_id", *_READING)
-    rank = F.struct("wall_time", F.col("is_held"), F.bitwise_not("row_id"), "power_produced")
+    seeds = held.withColumns({"is_held": F.lit(True), LOAD_NO: F.lit(None).cast("long")})
+    rows = union_all([readings.where(F.isnotnull("power_produced")), seeds])
+    rows = rows.select(LOAD_NO, "row_id", *_READING, "is_held")
+    arrival = F.struct(-F.zeroifnull(LOAD_NO), F.bitwise_not("row_id"))
+    rank = F.struct("wall_time", F.col("is_held"), arrival, "power_produced")
     compared = with_running(
-        union_all([arrived, held.withColumn("is_held", F.lit(True))]),
-        _BY_ARRIVAL,
-        holding=running_max(rank).before_row(),
+        rows, _BY_ARRIVAL.fitted_to(rows), holding=running_max(rank).before_row()
     )
     is_late = F.coalesce(F.col("wall_time") <= F.col("holding.wall_time"), F.lit(False))
     change = F.when(~is_late, F.try_subtract("power_produced", "holding.power_produced"))
     return compared.where(F.isnull("is_held")).select(
-        *arrived.columns, change.alias("change_wh"), is_late.alias("is_late")
+        "row_id", *_READING, change.alias("change_wh"), is_late.alias("is_late")
     )
 
 
-def _last_accepted(judged: DataFrame) -> DataFrame:
+def _last_accepted(judged: DataFrame, _: DataFrame) -> DataFrame:
     accepted = judged.where(~F.col("is_late")).select(*_READING)
     return last_per_key(accepted, ["site_id"], ["wall_time"])
 
@@ -40,7 +42,7 @@ def _last_accepted(judged: DataFrame) -> DataFrame:
 _STATE = "site_id long, wall_time timestamp_ntz, power_produced long"
 
 COUNTER_CHANGES = SiteStateJob(
-    step=judge_readings,
+    step=lambda batch: judge_readings(batch.rows, batch.held),
     remember=_last_accepted,
     output_schema=f"row_id long, {_STATE}, change_wh long, is_late boolean",
     output_key="row_id",

@@ -5,26 +5,40 @@ state, so rows of any age load, nothing piles up in a state store, and a micro-b
 again after a failure adds nothing twice. The caller chooses a trigger and starts the writer.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from heliolog.functions.times import to_wall_time
-from heliolog.loads.files import load_files
+from heliolog.loads.files import load_drop_folders, load_files
 from heliolog.operators.keyed import first_per_key
 from heliolog.schemas import DISH, KEY
 from heliolog.sources.feeds import Feed
 from heliolog.sources.sites import with_site_columns
 from heliolog.tracker.replies import as_dish_angles, sound_frames
 from heliolog.warehouse import Warehouse
+from heliolog.workspace import released_afterwards
 
 
 def ingest_files(
     files: DataFrame, feed: Feed, warehouse: Warehouse, checkpoint: str
 ) -> DataStreamWriter:
     """Load a feed's logs from a stream of files, recording rejected lines and consumed files."""
-    writer = files.writeStream.foreachBatch(lambda batch, _: load_files(warehouse, feed, batch))
-    return writer.option("checkpointLocation", checkpoint)
+    return _for_each_batch(files, lambda batch: load_files(warehouse, feed, batch), checkpoint)
+
+
+def ingest_drop_folders(
+    warehouse: Warehouse, root: str, feeds: Sequence[Feed], checkpoint: str
+) -> DataStreamWriter:
+    """At every trigger, load the logs under `root` that the warehouse has not read.
+
+    The files are listed and remembered by executors and tables, so the driver holds none of them,
+    and a log that has grown is read again.
+    """
+    beat = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    return _for_each_batch(beat, lambda _: load_drop_folders(warehouse, root, feeds), checkpoint)
 
 
 def ingest_polls(
@@ -42,7 +56,18 @@ def ingest_polls(
         .select("site_id", wall_time, *as_dish_angles(), *order)
     )
 
-    def append(batch: DataFrame, _: int) -> None:
+    def append(batch: DataFrame) -> None:
         warehouse.table(DISH).append_new(first_per_key(batch, KEY, order).drop(*order))
 
-    return candidates.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return _for_each_batch(candidates, append, checkpoint)
+
+
+def _for_each_batch(
+    stream: DataFrame, load: Callable[[DataFrame], object], checkpoint: str
+) -> DataStreamWriter:
+    def load_and_release(batch: DataFrame, _: int) -> None:
+        with released_afterwards(batch.sparkSession):
+            load(batch)
+
+    writer = stream.writeStream.foreachBatch(load_and_release)
+    return writer.option("checkpointLocation", checkpoint)

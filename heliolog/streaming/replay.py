@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from heliolog.functions.times import DAY_S, seconds
 from heliolog.operators.keyed import union_all
-from heliolog.operators.partitioning import split_in_order
+from heliolog.operators.partitioning import DELIVERIES, split_in_order
 from heliolog.session import (
     MERGE_SESSIONS_EARLY,
     SHUFFLE_PARTITIONS,
@@ -25,8 +25,6 @@ from heliolog.session import (
 from heliolog.sources.drop_folders import restore_files, watch_drop_folders
 from heliolog.workspace import new_folder
 
-DELIVERIES = 3
-
 
 @dataclass(frozen=True)
 class Recording:

@@ -1,4 +1,4 @@
-"""Streams that carry one row of state per site from batch to batch.
+"""Streams that carry one row of state per site, or per axis, from batch to batch.
 
 `applyInPandasWithState` would hand all of a busy site's rows to a single task. These jobs run the
 batch operators on each micro-batch instead, seeded with the state, which is a small table.
@@ -12,54 +12,77 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from heliolog.operators.keyed import new_rows
 from heliolog.sinks.parquet import append_rows, empty_table, read_if_present
+from heliolog.storage import exists, hadoop_path
+from heliolog.workspace import released_afterwards
+
+# The state folders that this process made. It removes no others.
+_OWN_STATES: set[str] = set()
+
+
+@dataclass(frozen=True)
+class MicroBatch:
+    """The `rows` of batch `number` of the job under `path`, and the state `held` before it."""
+
+    rows: DataFrame
+    held: DataFrame
+    number: int
+    path: str
 
 
 @dataclass(frozen=True)
 class SiteStateJob:
-    """A streaming job with state per site.
+    """A streaming job with one row of state per `state_key`.
 
-    `step` turns a micro-batch and the state before it into output rows, unique by `output_key`.
-    `remember` turns those into the new state of the sites that changed.
+    `step` turns a micro-batch into output rows, unique by `output_key`. `remember` turns those, and
+    the state held before, into the new state of the keys that changed.
     """
 
-    step: Callable[[DataFrame, DataFrame], DataFrame]
-    remember: Callable[[DataFrame], DataFrame]
+    step: Callable[[MicroBatch], DataFrame]
+    remember: Callable[[DataFrame, DataFrame], DataFrame]
     output_schema: str
     output_key: str
     state_schema: str
+    state_key: tuple[str, ...] = ("site_id",)
 
     def writer(self, stream: DataFrame, path: str) -> DataStreamWriter:
-        """A writer that keeps its output, its state and its checkpoint together under `path`.
+        """A writer that keeps its output, its state and its checkpoint together under `path`."""
+        writer = stream.writeStream.foreachBatch(lambda rows, n: self.process(rows, n, path))
+        return writer.option("checkpointLocation", f"{path}/checkpoint")
+
+    def process(self, rows: DataFrame, number: int, path: str) -> DataFrame:
+        """Write one batch's output, and write and return the state after it.
 
         Every batch has folders of its own. A batch that is run again after a failure starts from
-        the same state and adds only the rows that are still missing. Only the last two
-        batches' state is ever read again.
+        the same state and adds only the rows that are still missing. So only the last two batches'
+        state is needed, and a running stream keeps no more.
         """
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
-            if batch_id == 0:
-                held = empty_table(spark, self.state_schema)
-            else:
-                before = f"{path}/state/batch={batch_id - 1}"
-                held = spark.read.schema(self.state_schema).parquet(before)
-            output = _complete(
-                self.step(batch, held), f"{path}/output/batch={batch_id}", self.output_key
-            )
-            changed = self.remember(output)
-            state = changed.unionByName(held.join(changed, "site_id", "left_anti"))
-            _complete(state, f"{path}/state/batch={batch_id}", "site_id")
-
-        writer = stream.writeStream.foreachBatch(process)
-        return writer.option("checkpointLocation", f"{path}/checkpoint")
+        spark = rows.sparkSession
+        outdated, before, after = (f"{path}/state/batch={number - age}" for age in (2, 1, 0))
+        if number == 0:
+            held = empty_table(spark, self.state_schema)
+        else:
+            held = spark.read.schema(self.state_schema).parquet(before)
+        with released_afterwards(spark):
+            output = self.step(MicroBatch(rows, held, number, path))
+            output = _complete(output, f"{path}/output/batch={number}", [self.output_key])
+        changed = self.remember(output, held)
+        unchanged = held.join(changed, list(self.state_key), "left_anti")
+        if not exists(spark, after):
+            _OWN_STATES.add(after)
+        state = _complete(changed.unionByName(unchanged), after, list(self.state_key))
+        if outdated in _OWN_STATES:
+            system, folder = hadoop_path(spark, outdated)
+            system.delete(folder, True)
+            _OWN_STATES.remove(outdated)
+        return state
 
     def read_output(self, spark: SparkSession, path: str) -> DataFrame:
         """All output so far, with the number of the `batch` that gave each row."""
         return read_if_present(spark, f"{path}/output", f"{self.output_schema}, batch long")
 
 
-def _complete(rows: DataFrame, folder: str, key: str) -> DataFrame:
+def _complete(rows: DataFrame, folder: str, key: list[str]) -> DataFrame:
     """Add those of `rows` that `folder` lacks, and return all that it then holds."""
     spark = rows.sparkSession
-    append_rows(new_rows(rows, read_if_present(spark, folder, rows.schema), [key]), folder)
+    append_rows(new_rows(rows, read_if_present(spark, folder, rows.schema), key), folder)
     return read_if_present(spark, folder, rows.schema)

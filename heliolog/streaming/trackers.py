@@ -1,22 +1,21 @@
 """Each tracker's current angles, target and mode, kept up to date from its ticks and commands.
 
-Commands may arrive in any order. A tick counts only if it is later than the last one counted on
-its axis, so copies are harmless, and a tick that arrives too late needs the batch job instead.
+Rows may arrive in any order, and copies are harmless. The ticks go through `LIVE_POSITION`, which
+counts late ones too and flags them in `judged_ticks`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolog.operators.keyed import last_per_key, side_by_side, union_all
-from heliolog.operators.series import Series, final_rows, sum_since
-from heliolog.streaming.site_state import SiteStateJob
+from heliolog.streaming.positions import LIVE_POSITION, as_moves
+from heliolog.streaming.site_state import MicroBatch, SiteStateJob
 from heliolog.tracker.commands import decode, reachable_elevation, selected_mode, sets_target
 from heliolog.tracker.device import AXES
-from heliolog.tracker.encoder import TICK, pulses_to_angle, signed_pulses
+from heliolog.tracker.encoder import pulses_to_angle
 
-_AXIS_STATE = "struct<ts: timestamp, tick_id: long, set_angle: double, pulses: long>"
 _STATE = (
-    f"site_id long, azimuth {_AXIS_STATE}, elevation {_AXIS_STATE}, updated_at timestamp, "
+    "site_id long, azimuth double, elevation double, updated_at timestamp, "
     "target struct<ts: timestamp, command_id: long, elevation: double, azimuth: double>, "
     "mode struct<ts: timestamp, command_id: long, tracker_mode: string>"
 )
@@ -32,17 +31,14 @@ def merge_inputs(ticks: DataFrame, commands: DataFrame) -> DataFrame:
         F.when(sets_target(), target).alias("target"),
         F.when(selected_mode().isNotNull(), mode).alias("mode"),
     )
-    return union_all([ticks.select(*TICK, "set_angle", signed_pulses().alias("pulses")), orders])
+    return union_all([as_moves(ticks), orders])
 
 
 def current_states(output: DataFrame) -> DataFrame:
     """From the output of `TRACKER_STATE`, each site's latest state in readable form."""
     return last_per_key(output, ["site_id"], ["batch"]).select(
         "site_id",
-        *(
-            pulses_to_angle(F.col(f"{axis}.set_angle"), F.zeroifnull(f"{axis}.pulses")).alias(axis)
-            for axis in AXES
-        ),
+        *(F.coalesce(axis, F.lit(0.0)).alias(axis) for axis in AXES),
         F.col("target.elevation").alias("target_elevation"),
         F.col("target.azimuth").alias("target_azimuth"),
         F.coalesce("mode.tracker_mode", F.lit("idle")).alias("tracker_mode"),
@@ -50,42 +46,29 @@ def current_states(output: DataFrame) -> DataFrame:
     )
 
 
-def _advance(batch: DataFrame, held: DataFrame) -> DataFrame:
-    """The new state of the sites that have rows in `batch`.
+def judged_ticks(spark: SparkSession, path: str) -> DataFrame:
+    """Every tick that `TRACKER_STATE` under `path` has seen, with how late its `arrival` was."""
+    return LIVE_POSITION.read_output(spark, f"{path}/ticks")
 
-    Every part of the state starts with its time, so the greatest value of each is the latest.
-    """
-    news = batch.selectExpr("site_id", "ts AS updated_at", "target", "mode", "true AS seen")
-    axes = _axis_states(batch.where(F.isnotnull("tick_id")), held)
-    return side_by_side([held, news, axes], ["site_id"]).where("seen").drop("seen")
 
+def _advance(batch: MicroBatch) -> DataFrame:
+    """The new state of the sites that have rows in `batch`.
 
-def _axis_states(ticks: DataFrame, held: DataFrame) -> DataFrame:
-    """Each axis's last tick, with the calibration and net pulses that hold after it."""
-    fresh = ticks.select(*TICK, "set_angle", "pulses").distinct()
-    # The held count acts as a calibration just after its last tick, which it thereby replaces
-    # together with everything before.
-    seeds = (
-        held.unpivot("site_id", list(AXES), "axis", "state")
-        .where(F.isnotnull("state"))
-        .select("site_id", "axis", "state.*", F.lit(True).alias("is_seed"))
-    )
-    series = Series(("site_id", "axis"), ("ts", "tick_id", "is_seed"))
-    count = sum_since(F.col("pulses"), F.col("set_angle"))
-    state = F.struct(
-        "ts",
-        "tick_id",
-        F.coalesce("count.mark", F.lit(0.0)).alias("set_angle"),
-        F.col("count.total").alias("pulses"),
-    )
-    return final_rows(union_all([fresh, seeds]), series, "count", count).select(
-        "site_id", *(F.when(F.col("axis") == axis, state).alias(axis) for axis in AXES)
+    Targets and modes start with their time, so the greatest value of each is the latest.
+    """
+    ticks = batch.rows.where(F.isnotnull("tick_id")).drop("target", "mode")
+    angle = pulses_to_angle(F.col("set_angle"), F.col("pulses"))
+    angles = LIVE_POSITION.process(ticks, batch.number, f"{batch.path}/ticks").select(
+        "site_id", *(F.when(F.col("axis") == axis, angle).alias(axis) for axis in AXES)
     )
+    news = batch.rows.selectExpr("site_id", "ts AS updated_at", "target", "mode", "true AS seen")
+    sites = side_by_side([batch.held.drop(*AXES), news, angles], ["site_id"])
+    return sites.where("seen").drop("seen")
 
 
 TRACKER_STATE = SiteStateJob(
     step=_advance,
-    remember=lambda changed: changed,
+    remember=lambda changed, _: changed,
     output_schema=_STATE,
     output_key="site_id",
     state_schema=_STATE,

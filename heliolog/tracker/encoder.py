@@ -81,7 +81,7 @@ def held_targets(ticks: DataFrame, commands: DataFrame) -> DataFrame:
     """Every tick with the target that its tracker held, null before the site's first."""
     return as_of_join(
         ticks.select(*TICK).distinct(),
-        Series(("site_id",), ("ts",)).fitted_to(ticks),
+        Series(("site_id",), ("ts",)).fitted_to(ticks, commands),
         target=Lookup(targets(decode(commands)), ties=("command_id",)),
     ).select(
         "tick_id",
@@ -103,7 +103,7 @@ def compare_with_reports(ticks: DataFrame, polls: DataFrame) -> DataFrame:
     # Ticks have no reported angle, so they sort before the reports of the same instant.
     counted = with_running(
         union_all([ticks.distinct(), reported]),
-        replace(_BY_AXIS, order=("ts", "reported", "tick_id")).fitted_to(ticks),
+        replace(_BY_AXIS, order=("ts", "reported", "tick_id")).fitted_to(ticks, polls),
         count=pulse_count(),
         has_ticks=running_max(F.isnotnull("tick_id")),
     )

@@ -35,11 +35,12 @@ def jog_runs(commands: DataFrame, ticks: DataFrame) -> DataFrame:
     )
     orders = mode_commands(decode(commands)).drop("tracker_mode").distinct()
     orders = orders.withColumn("drive", drive).select("command_id", "site_id", "drive.*", "ts")
+    series = _TIMELINE.fitted_to(ticks, commands)
     runs = with_running(
-        orders, Series(("site_id",), ("ts", "command_id")), ended_at=following(F.col("ts"))
+        orders, replace(series, order=("ts", "command_id")), ended_at=following(F.col("ts"))
     ).where(F.isnotnull("axis"))
     driven = (
-        _commanded_ticks(ticks, orders.drop("direction"), _TIMELINE.fitted_to(ticks))
+        _commanded_ticks(ticks, orders.drop("direction"), series)
         .where(F.col("axis") == F.col("command.axis"))
         .groupBy(F.col("command.command_id").alias("command_id"))
         .agg(
@@ -58,7 +59,7 @@ def maneuver_progress(commands: DataFrame, ticks: DataFrame) -> DataFrame:
     The second goal only counts from the tick at which the first was met.
     """
     orders = mode_commands(decode(commands)).drop("letter").distinct()
-    series = _TIMELINE.fitted_to(ticks)
+    series = _TIMELINE.fitted_to(ticks, commands)
     maneuvering = (
         _commanded_ticks(ticks, orders, series)
         .select(

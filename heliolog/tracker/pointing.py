@@ -72,7 +72,7 @@ def off_target_episodes(
 
 def accuracy_per_day(dish: DataFrame, deadband: float = DEADBAND) -> DataFrame:
     """Per site and day, the share of fully known samples that were on target, and their errors."""
-    miss = _miss()
+    miss = worse_error()
     judged = miss.isNotNull()
     on_target = F.count_if(miss <= deadband)
     return (
@@ -96,7 +96,7 @@ def accuracy_per_gust_band(
     dish: DataFrame, weather: DataFrame, deadband: float = DEADBAND
 ) -> DataFrame:
     """Per site and strength of the last gust, how many samples there were and how far off."""
-    misses = first_samples(dish).select(*KEY, _miss().alias("miss")).where(F.isnotnull("miss"))
+    misses = first_samples(dish).select(*KEY, worse_error().alias("miss")).where(F.isnotnull("miss"))
     gusts = weather.select(*KEY, "wind_gust").where(F.isnotnull("wind_gust"))
     band = F.floor(F.col("wind.wind_gust") / GUST_BAND_MPH) * GUST_BAND_MPH
     return (
@@ -132,7 +132,7 @@ def _error_per_axis(dish: DataFrame) -> DataFrame:
     return errors.unpivot(list(KEY), list(AXES), "axis", "error")
 
 
-def _miss() -> Column:
+def worse_error() -> Column:
     """The greater of the two absolute errors, null unless both are known."""
     azimuth, elevation = (F.abs(axis_error(axis)) for axis in AXES)
     return F.when(azimuth.isNotNull() & elevation.isNotNull(), F.greatest(azimuth, elevation))

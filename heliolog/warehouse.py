@@ -1,11 +1,16 @@
 """A folder of tables, each at `<root>/<name>.parquet`."""
 
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heliolog.schemas import TableSpec
-from heliolog.sinks.parquet import SeriesTable, write_table
+from heliolog.schemas import LOAD_NO, TableSpec
+from heliolog.sinks.parquet import DAY, MONTH, SeriesTable, write_table
+from heliolog.storage import Journal
 from heliolog.workspace import new_folder
 
 
@@ -26,17 +31,44 @@ class Warehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The declared columns of a table that must exist."""
-        stored = self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
+        stored = self.read_loaded(spec)
         return stored.drop(*(name for name in stored.columns if name not in spec.schema.names))
 
+    def read_loaded(self, spec: TableSpec, days: Collection[date] | None = None) -> DataFrame:
+        """Like `read`, with the columns that loads fill in. `days` needs a table of theirs."""
+        table = SeriesTable(self.spark, self.path(spec.name), spec)
+        if days is not None:
+            return table.read_days(days)
+        if table.is_compacted():
+            return table.read()
+        stored = self.spark.read.schema(table.schema).parquet(table.path)
+        return stored.drop(*(name for name in stored.columns if name not in table.schema.names))
+
     def table(self, spec: TableSpec) -> SeriesTable:
-        """A table to load into. It is created by its first append."""
-        return SeriesTable(self.spark, self.path(spec.name), spec)
+        """A table to load into, with any sensors added to it. Its first append creates it."""
+        sensors = self._sensors(spec).last().get("added", [])
+        return SeriesTable(self.spark, self.path(spec.name), spec.widened(*sensors))
+
+    def add_sensors(self, spec: TableSpec, *sensors: str) -> None:
+        """Widen a table by optional double columns. No file is rewritten; old rows read null."""
+        reserved = {DAY, MONTH, *(field.name for field in spec.load_fields)}
+        if bad := [s for s in sensors if s in reserved or not re.fullmatch("[a-z_][a-z0-9_]*", s)]:
+            raise ValueError(f"A sensor's column cannot be named {', '.join(bad)}.")
+        journal = self._sensors(spec)
+        added = journal.last().get("added", [])
+        if new := [name for name in sensors if name not in added]:
+            journal.add({"added": added + new})
 
     def import_table(self, source: "Warehouse", spec: TableSpec) -> None:
-        """Start a table as a copy of the one in `source`, repeated keys included."""
-        self.table(spec).append(source.read(spec))
+        """Start a table as a copy of the one in `source`, repeated keys included.
+
+        The rows count as stored before any load here, so they get no load number.
+        """
+        self.table(spec).append(source.read(spec).withColumn(LOAD_NO, F.lit(None)))
 
     def create(self, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Write `rows` as a table that must not exist yet, and return it as read back."""
         return write_table(rows, self.path(name), partition)
+
+    def _sensors(self, spec: TableSpec) -> Journal:
+        return Journal(self.spark, f"{self.path(spec.name)}/_sensors")

@@ -4,6 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from heliolog.storage import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RELEASING: ContextVar["Scratch | None"] = ContextVar("releasing", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, as a full URI.
@@ -40,15 +45,34 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def folder_for(spark: SparkSession, label: str, subject: str) -> str:
+    """A path in the shared folder that is the same whenever `label` and `subject` are."""
+    root = spark.conf.get(CHECKPOINT_DIR, None) or shared_root(spark)
+    return f"{root}/{label}-{uuid.uuid5(uuid.NAMESPACE_URL, subject).hex}"
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write `df` as a table in the shared folder and return that table.
 
     This cuts the lineage: later steps neither repeat the work nor depend on any one executor,
     and each reads only the columns it needs.
     """
+    if scratch := _RELEASING.get():
+        return scratch.table(df, label)
     return _write_and_reopen(df, new_folder(df.sparkSession, label))
 
 
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` writes within the block when the block ends."""
+    with Scratch(spark, "working-tables") as scratch:
+        token = _RELEASING.set(scratch)
+        try:
+            yield
+        finally:
+            _RELEASING.reset(token)
+
+
 class Scratch:
     """A folder for working tables that are needed only until a `with` block ends."""
 

@@ -49,10 +49,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def recorded(request, spark):
+def recorded_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def recorded(request, spark, recorded_dir):
     """The recorded tables of a small fleet."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
-    return Dataset(spark, folder, _selected_jobs(request, "recorded"))
+    return Dataset(spark, recorded_dir, _selected_jobs(request, "recorded"))
 
 
 @pytest.fixture(scope="session")

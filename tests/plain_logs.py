@@ -181,11 +181,12 @@ def _table_line(table: str, names: list[str], text: str) -> tuple:
 
     values = {f.name: _typed(f.dataType.simpleString(), cell(f.name)) for f in fields}
     wall_time, complete = date_time(cell("wall_time"), day_first=table == "engine"), True
+    refused = len(set(names)) < len(names) or not set(names) <= {"wall_time", *fields.names}
     if table == "engine":
-        refused = len(set(names)) < len(names) or not set(names) <= {"wall_time", *fields.names}
-        complete = None not in list(values.values())[:-1] and not overlong(values)
+        required = (values[f.name] for f in fields if not f.nullable)
+        complete = None not in required and not overlong(values)
     elif table == "weather":
-        refused, without_zone = False, cell("wall_time").rpartition(" ")[0]
+        without_zone = cell("wall_time").rpartition(" ")[0]
         wall_time = wall_time or _first_format(without_zone, "%A, %B %d, %Y %I:%M %p")
     elif table == "irradiance":
         refused, values = not {"Date", "Time", "Data"} <= set(names), {table: number(cell("Data"))}

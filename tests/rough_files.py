@@ -146,6 +146,10 @@ def _weather(rng: random.Random, clock: Clock) -> list[str]:
 
     rows = [",".join((time(), *(_number(rng) for _ in headers))) for _ in range(20)]
     units = rng.choice(([], [",°F,mph"], [",°F,mph", ",again"]))
+    # Only the logs that name a column twice keep their odd headers. The others name known columns,
+    # or a sensor that the table does not have yet.
+    if "WIND-SPEED" not in headers:
+        headers = [{"": "Wind gust", '"Soil, wet"': "Soil moisture CH1"}.get(h, h) for h in headers]
     return [",".join(("Time", *headers)), *units, *_mangled(rng, rows)]
 
 

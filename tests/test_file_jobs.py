@@ -1,6 +1,7 @@
 """The jobs that read files agree with the same rules applied line by line in plain Python."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from statistics import fmean
 
 import pytest
@@ -144,6 +145,7 @@ def test_streamed_dish_logs_equal_one_batch_load(dataset, job):
 @checks(streams.stream_dedup_weather)
 def test_streamed_weather_keeps_each_time_once(dataset, job):
     lines = [line for log in logs(dataset, "weather") for line in plain.data_lines(log)]
+    lines = [replace(line, valid=line.wall_time is not None) for line in lines]
     shown = ("outdoor_temperature", "wind_speed", "light_intensity")
     expected = (
         (*line.key, *line.place, *map(line.values.get, shown))

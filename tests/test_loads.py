@@ -5,6 +5,7 @@ import os
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from heliolog import schemas
 from heliolog.loads import files, meter
@@ -12,6 +13,7 @@ from heliolog.loads.adopt import adopt_site_table
 from heliolog.sinks.parquet import SeriesTable
 from heliolog.sources import feeds
 from heliolog.sources.drop_folders import list_drop_folders, read_drop_folders, restore_files
+from heliolog.sources.meter_replies import all_readings
 from tests.compare import assert_same_rows, rows_of
 
 IRRADIANCE = [feeds.IRRADIANCE]
@@ -114,6 +116,7 @@ def test_feeds_of_one_table_cannot_load_at_once(warehouse, root):
 def test_restored_files_keep_their_identity_and_stay_inside_the_root(spark, root, tmp_path):
     modified = datetime(2024, 6, 3, 1, 2, 3, 456_789, tzinfo=UTC)
     places = [("dish", "../../../out"), ("../..", "x"), ("dish", "_a:b*[c]+é%20"), ("dish", "x")]
+    places += [("dish", "観測" * 40 + ".txt"), (f"thermocouple/{'試験' * 40}", "_@/@_")]
     rows = [(n, -1, *place, modified, b"text") for n, place in enumerate(places * 2)]
     restore_files(spark.createDataFrame(rows, schemas.DROP_FILES.schema), str(root))
 
@@ -195,3 +198,24 @@ def test_a_second_merge_changes_nothing(warehouse, stored_meter, responses, site
     versions = warehouse.read(schemas.METER_HISTORY).count()
     assert_same_rows(merge(), ((*row[:2], "unchanged") for row in first))
     assert warehouse.read(schemas.METER_HISTORY).count() == versions
+
+
+def test_bodies_that_only_imitate_a_reading_give_none(spark):
+    entry = {"value": 5, "read_at": 1_717_434_300, "note": 'a "quoted" word\\'}
+    sound = json.dumps({"meter_readings": [entry]})
+    as_text = json.dumps({"meter_readings": [json.dumps(entry), "{'value': 5, 'read_at': 1}"]})
+    bodies = [sound, as_text, as_text.replace('\\"', "\\u0022")]
+    bodies += [f"{sound},null] junk", f"{sound},{{}}]"]
+    rows = [(n, 7, MIDNIGHT, 200, body) for n, body in enumerate(bodies)]
+    readings = all_readings(spark.createDataFrame(rows, schemas.METER_RESPONSES.schema))
+    assert rows_of(readings, "response_id", "reading") == [(0, 5)]
+
+
+def test_a_site_with_many_files_is_listed_by_many_tasks(spark, root):
+    for n in range(200):
+        drop(root, f"{n}.txt")
+    (root / "site_id=7" / "engine").mkdir()
+    (root / "site_id=7" / "engine" / "unwanted.tsv").touch()
+    listing = list_drop_folders(spark, str(root), ["irradiance"])
+    sizes = [n for _, n in listing.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200 and max(sizes) < 100

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from heliolog.operators.series import SLICE, Series, previous, running_count, with_running
 from heliolog.plans import dishes, encoders, files, fleet, meters, traffic
-from heliolog.schemas import SITES
+from heliolog.schemas import PULSE_TICKS, SITES
 from heliolog.session import setting
+from heliolog.tracker.encoder import compare_with_reports
 from heliolog.tracker.sun import minute_targets
 
 
@@ -83,3 +84,22 @@ def test_ordered_jobs_scan_each_table_once(spark, rough, final_plan, plan):
 def test_choosing_files_does_not_read_them(spark, rough, final_plan, plan):
     executed = final_plan(plan(spark, str(rough.folder)))
     assert "file_name" in executed and "file_bytes" not in executed
+
+
+@pytest.mark.parametrize(
+    "plan", [files.read_thermocouple_log, files.thermocouple_spread, files.normalize_headers]
+)
+def test_the_archive_is_scanned_once_and_by_folder(spark, rough, final_plan, plan):
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        executed = final_plan(plan(spark, str(rough.folder))).partition("== Initial Plan ==")[0]
+    (pushed,) = re.findall(r"PushedFilters: (.*)", executed)
+    assert "StringStartsWith(folder,thermocouple/)" in pushed
+
+
+def test_a_stuck_poll_clock_is_noticed_beside_even_ticks(spark, final_plan, monkeypatch):
+    monkeypatch.setattr("heliolog.operators.series.MAX_SLICE_ROWS", 50)
+    stuck = spark.range(100).selectExpr("1L AS site_id", "timestamp_seconds(0) AS ts", "id")
+    polls = stuck.selectExpr("id AS poll_id", "site_id", "ts", "'gyro: 1,2,3,4,5' AS reply")
+    ticks = spark.createDataFrame([], PULSE_TICKS.schema)
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        assert "/slices-" in final_plan(compare_with_reports(ticks, polls))

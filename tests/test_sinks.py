@@ -4,16 +4,20 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heliolog import schemas
+from heliolog.loads.files import load_drop_folders
 from heliolog.loads.publish import publish_tables
+from heliolog.plans import exports
 from heliolog.plans.shared_sql import first_rows
+from heliolog.sinks import status_log
 from heliolog.sinks.database import DatabaseTable, configured_database
+from heliolog.sinks.parquet import SeriesTable
+from heliolog.sinks.site_tables import SiteDatabase, SiteLayout
 from heliolog.sinks.staging import read_staged, write_staged
-from heliolog.sinks.status_log import write_status_logs
-from heliolog.sources.drop_folders import read_drop_folders
-from heliolog.sources.feeds import parse_dish_logs
+from heliolog.sources import feeds
 from heliolog.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
 
@@ -73,15 +77,71 @@ def test_staged_values_survive_exactly(spark, tmp_path):
     assert written.startswith(b"wall_time,value,comments\n2024-03-10T02:30:00,")
 
 
-def test_the_dish_load_reads_what_the_status_log_wrote(spark, tmp_path):
-    ts = datetime(2024, 3, 10, 2, 30, 0, 900_000, tzinfo=UTC)
-    poll = (1, 7, ts, "mm\rgyro: 1,2,3,4,5\r")
-    polls = spark.createDataFrame([poll], schemas.TRACKER_POLLS.schema)
+def test_the_dish_load_reads_what_each_run_adds_to_the_status_logs(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def log(*days):
+        times = ((day, datetime(2024, 3, day, 2, 30, 0, 900_000, tzinfo=UTC)) for day in days)
+        rows = [(day, 7, ts, f"mm\rgyro: {day},2,3,4,5\r") for day, ts in times]
+        polls = spark.createDataFrame(rows, schemas.TRACKER_POLLS.schema)
+        status_log.write_status_logs(polls, sites, root)
+
+    def fail(*_):
+        raise OSError("lost the cluster")
+
+    root = str(tmp_path / "logs")
     sites = spark.createDataFrame([(7, "UTC", "wifi", None, None, None)], schemas.SITES.schema)
-    write_status_logs(polls, sites, str(tmp_path / "logs"))
-    lines = parse_dish_logs(read_drop_folders(spark, str(tmp_path / "logs")))
-    positions = lines.select(*schemas.KEY, *schemas.DISH_ANGLES)
-    assert_same_rows(positions, [(7, SKIPPED, 1.0, 2.0, 4.0, 5.0)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(SeriesTable, "append", fail)
+        log(10)
+    log(10, 11)
+    log(10, 11)
+    load_drop_folders(warehouse, root, [feeds.DISH])
+
+    assert status_log.read_status_logs(spark, root).count() == 2
+    expected = [(7, SKIPPED.replace(day=day), float(day), 2.0, 4.0, 5.0) for day in (10, 11)]
+    assert_same_rows(warehouse.read(schemas.DISH).drop("row_id"), expected)
+
+
+def test_what_the_rewrites_set_aside_or_keep_is_written(spark, rough, tmp_path):
+    kept = exports.dedup_keep_first(spark, str(rough.folder), str(tmp_path))
+    ids = {row_id for (row_id,) in rows_of(kept, "row_id")}
+    others = [row for row in rows_of(rough.sql("SELECT * FROM stored_dish")) if row[0] not in ids]
+    assert others
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected_dish_rows.parquet"), others)
+
+    exports.drop_incomplete_columns(spark, str(rough.folder), str(tmp_path))
+    weather = rough.sql("SELECT * FROM stored_weather")
+    complete = [name for name in weather.column_names if not weather[name].null_count]
+    written = spark.read.parquet(f"{tmp_path}/complete_weather.parquet")
+    assert written.columns == complete
+    assert_same_rows(written, rows_of(weather, *complete))
+
+
+def test_a_sites_own_keyless_table_gets_each_time_once(spark, tmp_path):
+    connection = configured_database(spark)
+    connection.execute(spark, 'CREATE TABLE "Sun light" ("Time" TIMESTAMP, "Data" DOUBLE)')
+    connection.execute(spark, """INSERT INTO "Sun light" VALUES ('2024-03-10 02:30:00.5', 1)""")
+    layout = SiteLayout({7: '"Sun light"'}, {"wall_time": '"Time"', "irradiance": '"Data"'})
+    log = tmp_path / "drops" / "site_id=7" / "irradiance" / "today.txt"
+    log.parent.mkdir(parents=True)
+    log.write_text("Date,Time,Data\n3/10/2024,2:30,9\n3/10/2024,2:32,")
+
+    # Each run has a list of read files of its own, so only the database can tell what is new.
+    for run in ("first", "second"):
+        sites = SiteDatabase(spark, str(tmp_path / run), connection, {"stored_irradiance": layout})
+        load_drop_folders(sites, str(tmp_path / "drops"), [feeds.IRRADIANCE])
+    expected = [(7, SKIPPED, 1.0), (7, SKIPPED.replace(minute=32), None)]
+    assert_same_rows(sites.table(schemas.IRRADIANCE).read(), expected)
+
+
+def test_one_ancient_row_does_not_unbalance_database_reads(spark):
+    times = [datetime(2024, 6, 1 + n % 28, n % 23, n % 59) for n in range(400)]
+    table = DatabaseTable(spark, configured_database(spark), schemas.IRRADIANCE)
+    rows = [(1, time, 1.0) for time in (datetime(1970, 1, 1), *times)]
+    table.append_new(spark.createDataFrame(rows, READINGS))
+    sizes = [n for _, n in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 401 and max(sizes) < 130
 
 
 def test_the_database_keeps_its_rows_and_outlasts_a_lost_task(spark, monkeypatch):

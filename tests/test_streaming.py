@@ -1,5 +1,6 @@
 """What the streams do between deliveries: waiting, late rows, copies and repeated batches."""
 
+import random
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
@@ -12,6 +13,7 @@ from heliolog.streaming import trackers, windows
 from heliolog.streaming.counters import COUNTER_CHANGES
 from heliolog.streaming.replay import run_available, table_recording
 from tests.compare import assert_same_rows
+from tests.test_recurring_jobs import live_positions
 
 
 def at(second):
@@ -66,7 +68,7 @@ def test_a_batch_that_fails_after_its_output_is_not_doubled(spark, tmp_path):
     def reading(row_id, second, value):
         return row_id, 7, at(second).replace(tzinfo=None), value, None
 
-    def fail(_):
+    def fail(*_):
         raise OSError("lost the cluster")
 
     inbox, path = Inbox(spark, schemas.METER.schema), str(tmp_path)
@@ -103,3 +105,29 @@ def test_copies_and_old_commands_in_a_later_batch_change_nothing(spark, tmp_path
         trackers.current_states(output),
         [(7, 90.0, 0.0, 86.5, 133.0, "track", at(2)), (8, 0.0, 260.0, None, None, "idle", at(2))],
     )
+
+
+def test_late_ticks_and_calibrations_count_once_and_are_flagged(spark, tmp_path):
+    ticks = Inbox(spark, schemas.PULSE_TICKS.schema)
+    commands = Inbox(spark, schemas.TRACKER_COMMANDS.schema)
+    events = trackers.merge_inputs(ticks.stream, commands.stream)
+    writer, rng = trackers.TRACKER_STATE.writer(events, str(tmp_path)), random.Random(5)
+
+    def tick(n):
+        axis, calibration = rng.choice(("azimuth", "elevation")), rng.choice((None,) * 5 + (1.5,))
+        return n, n % 3, at(n // 4 + rng.randint(-15, 15)), axis, rng.randint(1, 999), 1, calibration
+
+    shuffled = [tick(n) for n in range(300)]
+    newer, older = ((n, 9, at(-n), "azimuth", 79_222, 1, None) for n in (998, 999))
+    deliveries = [*shuffled[:100], newer], shuffled[80:200], [*shuffled[150:], older, newer]
+    for delivery in deliveries:
+        ticks.send(*delivery)
+        run_available(spark, writer)
+
+    expected = list(live_positions(row for delivery in deliveries for row in delivery))
+    judged = trackers.judged_ticks(spark, str(tmp_path)).drop("set_angle", "pulses", "batch")
+    assert_same_rows(judged, expected)
+    assert {row[4] for row in expected} == {"on_time", "late", "superseded"}
+    states = trackers.current_states(trackers.TRACKER_STATE.read_output(spark, str(tmp_path)))
+    assert_same_rows(states.where("site_id = 9").select("azimuth"), [(200.0,)])
+    assert sorted(folder.name for folder in (tmp_path / "state").iterdir()) == ["batch=1", "batch=2"]
