@@ -1,14 +1,11 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
 
 @pytest.fixture(scope="session")
-def corpus_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def corpus_dir(recorded_dir):
+    return str(recorded_dir)
 
 
 @pytest.fixture(scope="session")
