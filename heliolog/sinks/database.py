@@ -48,11 +48,18 @@ class Connection:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
     column_types: Mapping[str, str] = field(default_factory=lambda: STANDARD_TYPES)
-    time_from_text: str = "CAST({} AS TIMESTAMP)"
+    time_from_text: str | None = None
     time_fields: tuple[str, ...] = tuple(
         f"{part}({{}})" for part in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
     )
 
+    def timestamp(self, text: str) -> str:
+        """SQL for the timestamp that the SQL expression `text` spells."""
+        # Derby's cast, and its function on a constant, pass through the JVM's zone.
+        is_derby = self.url.startswith("jdbc:derby:")
+        usual = "TIMESTAMP(TRIM({}))" if is_derby else "CAST({} AS TIMESTAMP)"
+        return (self.time_from_text or usual).format(text)
+
     def read(self, spark: SparkSession, source: str, parts: list[str] | None = None) -> DataFrame:
         """A table or subquery, read by one task for each condition in `parts`."""
         return spark.read.jdbc(self.url, source, predicates=parts, properties=dict(self.properties))
