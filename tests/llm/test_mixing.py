@@ -42,11 +42,11 @@ def test_posteriors_name_the_domain_of_new_texts(model):
 
 
 def test_expected_tokens_meet_domain_and_source_targets(members, model):
-    targets = Targets({"a": 2, "b": 2, "c": 1, "absent": 9}, {"hot": 3, "cool": 1}, budget=0.8)
+    targets = Targets({"a": 3, "b": 4, "c": 3, "absent": 9}, {"hot": 3, "cool": 1}, budget=0.8)
     rated = mixing.with_rates(members, mixing.fit_rates(members, model, targets)).toPandas()
     assert rated.rate.min() == 0 and rated.rate.max() <= targets.max_rate
-    assert list(domain_shares(rated, "rate")) == pytest.approx([0.32, 0.32, 0.16], abs=1e-3)
-    assert list(domain_shares(rated, "n_copies")) == pytest.approx([0.32, 0.32, 0.16], abs=0.02)
+    assert list(domain_shares(rated, "rate")) == pytest.approx([0.24, 0.32, 0.24], abs=1e-3)
+    assert list(domain_shares(rated, "n_copies")) == pytest.approx([0.24, 0.32, 0.24], abs=0.02)
     assert ((rated.n_copies - rated.rate).abs() < 1).all()
     tokens = rated.rate * rated.n_tokens
     by_source = tokens.groupby(rated.source).sum()
