@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliolog.llm.batches import Memo, apply_in_slices, bytes_of, offsets_of
+from heliolog.llm.batches import Memo, apply_in_slices, bytes_of
 from heliolog.llm.columns import unused_name, whole_text
 from heliolog.llm.words import Words
 
@@ -144,7 +144,7 @@ class Codec:
     """One task's in-process DuckDB with the vocabulary loaded."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._db = duckdb.connect(config={"threads": 1})
+        self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         for name, table in (("vocabulary", vocabulary.tokens), ("merges", vocabulary.merges)):
             self._db.register("loaded", table)
             self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM loaded")

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
-from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +43,9 @@ class Similarity:
     def banding(self) -> tuple[int, int]:
         """The number and width of the widest bands that miss seldom enough."""
         for width in range(self.n_hashes, 0, -1):
-            n_bands = ceil(log(self.miss_probability / 2) / _log_of_one_minus(self.threshold, width))
-            if n_bands * width <= self.n_hashes:
-                return n_bands, width
+            for n_bands in range(1, self.n_hashes // width + 1):
+                if (1 - self.threshold**width) ** n_bands <= self.miss_probability / 2:
+                    return n_bands, width
         raise ValueError("This threshold and miss probability need more hashes.")
 
     def least_matches(self) -> list[int]:
@@ -68,10 +67,6 @@ class Similarity:
         return needed
 
 
-def _log_of_one_minus(threshold: float, width: int) -> float:
-    return min(np.log1p(-(threshold**width)), -1e-12)
-
-
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct runs of `width` words, as sorted 64-bit hashes. A to Z are lower-cased.
 

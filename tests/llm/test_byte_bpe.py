@@ -59,7 +59,8 @@ def test_ties_and_ranks_in_any_order(pieces, words):
 
 def test_odd_rows_round_trip(odd_docs, no_docs, vocabulary, library):
     coded = byte_bpe.round_trip(odd_docs, vocabulary).toArrow().to_pylist()
-    assert Counter((row["doc_id"], row["text"]) for row in coded) == Counter(r[:2] for r in ODD_ROWS)
+    unchanged = Counter(row[:2] for row in ODD_ROWS)
+    assert Counter((row["doc_id"], row["text"]) for row in coded) == unchanged
     for row in coded:
         assert row["token_ids"] == library.encode_ordinary(row["text"] or "")
         assert row["decoded"] == (row["text"] or "").encode()

@@ -35,9 +35,9 @@ def test_colliding_keys_are_told_apart_by_their_bytes(spark, tmp_path, key_bits)
     rows = [(n, prose(12, n % 70).replace(" ", [" ", "\t\n", "\x0b"][n % 3])) for n in range(200)]
     rows += [(1_000 - n, "flood") for n in range(300)]
     rows += enumerate(["a b", " a b", "a b ", "A b", "a b", "a \r\n b"], start=2_000)
-    path = str(tmp_path / "index")
+    docs, path = documents(spark, rows), str(tmp_path / "index")
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        found = exact_duplicates(documents(spark, rows), path, bucket_bytes=1_500, key_bits=key_bits)
+        found = exact_duplicates(docs, path, bucket_bytes=1_500, key_bits=key_bits)
     assert bag(found) == by_dictionary(rows)
     index = HashIndex.open(spark, path)
     buckets, shift = index.directory.buckets, key_bits - index.directory.depth

@@ -49,8 +49,8 @@ def edited(text, n_edits, chance):
 
 
 def test_borderline_floods_and_chains_match_brute_force(spark):
-    chance = random.Random(1)
-    texts = [edited(prose(200, "flood"), chance.choice([1, 1, 2, 2, 4]), chance) for _ in range(150)]
+    chance, original = random.Random(1), prose(200, "flood")
+    texts = [edited(original, chance.choice([1, 1, 2, 2, 4]), chance) for _ in range(150)]
     story = prose(400, "chain").split()
     texts += [" ".join(story[start : start + 100]) for start in range(0, 200, 6)]
     counted = [f"w{n}" for n in range(24)]

@@ -14,7 +14,9 @@ def test_shards_own_equal_parts_and_few_slots_move():
     assert sum(old not in (7, new) for old, new in zip(before, after)) < 0.01 * len(before)
 
 
-@pytest.mark.parametrize("shards, n_slots", [(range(3), 100), ([], 7), (range(9), 7), ([1], 10**9 + 7)])
+@pytest.mark.parametrize(
+    "shards, n_slots", [(range(3), 100), ([], 7), (range(9), 7), ([1], 10**9 + 7)]
+)
 def test_unusable_tables_are_refused(shards, n_slots):
     with pytest.raises(ValueError):
         fill_lookup_table(shards, n_slots)
@@ -36,5 +38,6 @@ def test_odd_rows_follow_the_table_without_a_shuffle(odd_docs, no_docs, tmp_path
 def test_the_corpus_is_spread_over_all_shards(spark, corpus_dir):
     placed = bag(queries.sharded_documents(spark, corpus_dir), "doc_id", "shard")
     sizes = Counter(shard for _, shard in placed)
-    assert len(placed) == placed.total() == queries.read_table(spark, corpus_dir, "documents").count()
+    docs = queries.read_table(spark, corpus_dir, "documents")
+    assert len(placed) == placed.total() == docs.count()
     assert len(sizes) == queries.N_SHARDS and max(sizes.values()) < 2.5 * len(placed) / len(sizes)

@@ -56,7 +56,9 @@ def pieces():
 
 @settings(max_examples=100, deadline=None, database=None, derandomize=True)
 @given(
-    scores=st.dictionaries(st.text("▁abé", min_size=1, max_size=4), st.integers(-4, -1), min_size=1),
+    scores=st.dictionaries(
+        st.text("▁abé", min_size=1, max_size=4), st.integers(-4, -1), min_size=1
+    ),
     words=st.lists(st.text("abé中😀", min_size=1, max_size=12), min_size=1, unique=True),
 )
 def test_ties_and_unknown_letters_match_plain_viterbi(scores, words):
