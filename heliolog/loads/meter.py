@@ -109,7 +109,8 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame, sites: DataFrame
     with released_afterwards(warehouse.spark):
         usable = _judge(responses, sites).where(F.isnull("reason"))
         incoming = materialize(usable.select(*KEY, "response_id", "reading"), "incoming")
-        table.append(_new_versions(union_all([_stored_around(table, incoming), incoming]), revision))
+        versions = union_all([_stored_around(table, incoming), incoming])
+        table.append(_new_versions(versions, revision))
     action = F.when(F.col("revision") == revision, F.col("merge_action")).otherwise("unchanged")
     return read_history(warehouse).withColumn("merge_action", action).drop("revision")
 

@@ -31,11 +31,16 @@ class Series:
     a whole number, and may leave ties only among rows whose order does not matter. `slice_width`
     is in seconds or in units of that number, or None for slices of like row count. It sets how
     much one task sorts and never changes a result.
+
+    `drop_repeats` removes repeated rows; it is also given the further keys to group by. Repeats
+    share a slice, so this needs no shuffle of its own. Use it with `fitted_to`: where repeats flood
+    a slice, they are then removed first.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     slice_width: int | None = HOUR_S
+    drop_repeats: Callable[..., DataFrame] = lambda rows, *keys: rows
 
     def fitted_to(self, *tables: DataFrame) -> "Series":
         """This series, sliced by row count if `tables` crowd too many rows into a slice.
@@ -64,13 +69,16 @@ class Series:
 
     def in_slices(self, df: DataFrame) -> DataFrame:
         """`df` with its slice column, and each slice's rows in one partition."""
+        if SLICE in df.columns:
+            return df
         if self.slice_width is None:
+            ranged = self.drop_repeats(df)
+            ranged = ranged.repartitionByRange(*self.keys, *self.order, F.hash(*df.columns))
             # Range bounds differ from run to run, so the slices are fixed by writing them out.
-            ranged = df.repartitionByRange(*self.keys, *self.order, F.hash(*df.columns))
             sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
-        else:
-            sliced = df.withColumn(SLICE, self.slice_of(self.position(df)))
-        return sliced.repartition(SLICE, *self.keys)
+            return sliced.repartition(SLICE, *self.keys)
+        sliced = df.withColumn(SLICE, self.slice_of(self.position(df)))
+        return self.drop_repeats(sliced.repartition(SLICE, *self.keys), SLICE)
 
     def within_slice(self, backward: bool = False) -> WindowSpec:
         """The rows of one slice, in order."""
@@ -81,6 +89,11 @@ class Series:
         return _ordered(self.keys, [SLICE], backward)
 
 
+def drop_copies(rows: DataFrame, *_: str) -> DataFrame:
+    """A `drop_repeats` for recordings, whose repeats are equal in every column."""
+    return rows.distinct()
+
+
 @dataclass(frozen=True)
 class Running:
     """A value that builds up along a series.

@@ -28,7 +28,7 @@ def delta_vs_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change between consecutive meter readings, over the whole history."""
-    return meter.counter_changes(meter.meter_readings(Warehouse(spark, data_dir).read(METER)))
+    return meter.stored_changes(Warehouse(spark, data_dir).read(METER))
 
 
 def reading_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

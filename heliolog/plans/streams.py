@@ -100,7 +100,7 @@ def stream_counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every tick its axis's live angle as it arrives, and flag the late and superseded ones."""
+    """Give every tick its axis's live angle as it arrives, and flag late and superseded ones."""
     ticks = table_recording(Warehouse(spark, data_dir).read(schemas.PULSE_TICKS))
     path = new_folder(spark, "live-position")
     replay(LIVE_POSITION.writer(as_moves(ticks.stream), path), [ticks], ["tick_id"])

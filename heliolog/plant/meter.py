@@ -14,7 +14,13 @@ from heliolog.functions.times import (
 from heliolog.operators.asof import Lookup, as_of_join
 from heliolog.operators.keyed import first_per_key, join_lookup
 from heliolog.operators.series import Series, previous, with_running
-from heliolog.plant.samples import BY_SITE, IRRADIANCE_STEP_S, first_values, latest_samples
+from heliolog.plant.samples import (
+    BY_SITE,
+    IRRADIANCE_STEP_S,
+    first_samples_in_order,
+    first_values,
+    latest_samples,
+)
 from heliolog.schemas import KEY
 from heliolog.sources.meter_replies import all_readings, first_readings
 from heliolog.workspace import materialize
@@ -29,10 +35,16 @@ def meter_readings(stored_meter: DataFrame) -> DataFrame:
     return first_values(stored_meter, "power_produced")
 
 
-def counter_changes(readings: DataFrame) -> DataFrame:
+def stored_changes(stored_meter: DataFrame) -> DataFrame:
+    """The `counter_changes` of the `meter_readings`, in one shuffle."""
+    rows = stored_meter.select("row_id", *KEY, "power_produced").dropna(subset="power_produced")
+    return counter_changes(rows, first_samples_in_order(stored_meter)).drop("row_id")
+
+
+def counter_changes(readings: DataFrame, series: Series = BY_SITE) -> DataFrame:
     """Add `change_wh` and `elapsed_s` since the site's reading before. Negative changes stay."""
     paired = with_running(
-        readings, BY_SITE, before=previous(F.struct("wall_time", "power_produced"))
+        readings, series, before=previous(F.struct("wall_time", "power_produced"))
     )
     return paired.select(
         *readings.columns,

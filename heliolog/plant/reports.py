@@ -131,10 +131,10 @@ def _build_daily_report(tables: Mapping[str, DataFrame], publish: Publish) -> No
     publish("site_days", shown)
 
 
-def _one_per_time(stored: DataFrame, name: str, value: Column, skip_nulls: bool = True) -> DataFrame:
+def _one_per_time(rows: DataFrame, name: str, value: Column, skip_nulls: bool = True) -> DataFrame:
     """Loads never repeat a time, so a time's load number is that of its only row, or null."""
     first = first_inserted(value, skip_nulls).alias(name)
-    return stored.groupBy(*KEY).agg(first, F.max(LOAD_NO).alias(LOAD_NO))
+    return rows.groupBy(*KEY).agg(first, F.max(LOAD_NO).alias(LOAD_NO))
 
 
 def _per_hour(feed: str, samples: DataFrame, **figures: Column) -> DataFrame:

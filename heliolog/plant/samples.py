@@ -1,6 +1,7 @@
 """The stored tables as series of one sample per site and wall time."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,14 @@ _AFTER_ALL_ROWS = 2**63 - 1
 _SITE_BITS, _SECOND_BITS = 23, 39
 
 
-def first_samples(stored: DataFrame) -> DataFrame:
+def first_samples(stored: DataFrame, *keys: str) -> DataFrame:
     """The row inserted first for each site and wall time, in a table that allows repeats."""
-    return first_per_key(stored, KEY, [_insertion_order()])
+    return first_per_key(stored, [*KEY, *keys], [_insertion_order()])
+
+
+def first_samples_in_order(stored: DataFrame) -> Series:
+    """BY_SITE, which also takes the `first_samples` of `stored` in the same shuffle."""
+    return replace(BY_SITE, drop_repeats=first_samples).fitted_to(stored)
 
 
 def first_values(stored: DataFrame, value: str) -> DataFrame:

@@ -26,8 +26,8 @@ _MONTHS_AT_ONCE = 8
 def compact(table: SeriesTable, rows_per_file: int = ROWS_PER_FILE, since: date = date.min) -> int:
     """Compact the months from `since` on, and return how many files were replaced.
 
-    Afterwards no file exceeds `rows_per_file`, and no date lies in more than twice the files that it
-    needs. Dates for which that holds already are left alone, so a second call rewrites nothing.
+    Afterwards no file exceeds `rows_per_file`, and no date lies in more than twice the files
+    it needs. Dates for which that holds already are left alone, so a second call rewrites nothing.
     """
     months = [month for month in table.months() if month >= since.replace(day=1)]
     actions = (partial(_compact_month, table, month, rows_per_file) for month in months)
@@ -66,7 +66,7 @@ def _compact_month(table: SeriesTable, month: date, rows_per_file: int) -> int:
 def _files_to_rewrite(pieces: list[Row], rows_per_file: int) -> set[str]:
     """Oversized files and those of scattered dates, with every other file of the dates in them."""
     day_rows, day_files = _totals(pieces, DAY), Counter(piece[DAY] for piece in pieces)
-    days = {day for day, rows in day_rows.items() if day_files[day] > 2 * ceil(rows / rows_per_file)}
+    days = {day for day, n in day_rows.items() if day_files[day] > 2 * ceil(n / rows_per_file)}
     files = {file for file, rows in _totals(pieces, "file").items() if rows > rows_per_file}
     while reached := [p for p in pieces if (p.file in files) != (p[DAY] in days)]:
         files.update(piece.file for piece in reached)

@@ -67,10 +67,9 @@ def month_folder(month: date) -> str:
 class SeriesTable:
     """A table keyed by site and wall time, in one folder per month.
 
-    Rows are clustered by a stored `day` number, since Parquet readers cannot skip by wall times, and
-    misplace some ancient dates. A reader of some days opens only their months, and skips the other
-    days by the files' statistics.
-    A table takes one writer at a time.
+    Rows are clustered by a stored `day` number, since Parquet readers cannot skip by wall times
+    and misplace some ancient dates. A reader of some days opens only their months, and skips the
+    other days by the files' statistics. A table takes one writer at a time.
     """
 
     spark: SparkSession

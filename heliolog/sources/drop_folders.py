@@ -46,7 +46,7 @@ def watch_drop_folders(
     """`read_drop_folders` as a stream of the files that land, whatever their age.
 
     `root` may be a pattern such as `drops/*/dish`, so that other feeds' files are not read. Spark
-    remembers every file of such a stream on the driver; for large folders use `ingest_drop_folders`.
+    remembers every file of such a stream on the driver; for many files use `ingest_drop_folders`.
     """
     reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
@@ -71,7 +71,8 @@ def list_drop_folders(spark: SparkSession, root: str, folders: Sequence[str] = (
     inside = F.explode(F.lit([f"/{folder}" for folder in sorted(set(folders))] or [""]))
     wanted = sites.select("path", inside).select(F.concat("path", "col").alias("path"))
     entries = _expand(wanted.repartition(tasks, "path"), filesystem, recursive=False)
-    return _identify(_expand(entries.repartition(tasks, "path"), filesystem, recursive=True), "path")
+    files = _expand(entries.repartition(tasks, "path"), filesystem, recursive=True)
+    return _identify(files, "path")
 
 
 def fetch_files(listing: DataFrame, root: str) -> DataFrame:

@@ -168,7 +168,7 @@ def parse_thermocouple_logs(logs: DataFrame, logger: int) -> DataFrame:
 
 
 def parse_all_thermocouple_logs(files: DataFrame) -> DataFrame:
-    """The exports of all loggers in one pass, with their `logger` and a column for every channel."""
+    """The exports of all loggers in one pass, with their `logger` and a column per channel."""
 
     def per_logger(value: Callable[[int], Column]) -> Column:
         return F.coalesce(*(F.when(f.logs.matches(), value(n)) for n, f in THERMOCOUPLES.items()))

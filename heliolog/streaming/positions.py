@@ -1,8 +1,8 @@
 """Each axis's live angle, kept right while its ticks arrive out of time order.
 
 A tick's `arrival` is `superseded` if a calibration that follows it in time came first, so that it
-moves nothing; else `late` if any such tick came first; else `on_time`. After every tick, the position
-is what the batch rule gives for the ticks so far. Copies count once, and no tick is too old.
+moves nothing; else `late` if any such tick came first; else `on_time`. After every tick, the
+position is what the batch rule gives for the ticks so far. Copies count once; no tick is too old.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -13,7 +13,14 @@ from heliolog.functions.angles import arc_between, shortest_arc, wrap
 from heliolog.functions.times import utc_date
 from heliolog.operators.asof import Lookup, as_of_join
 from heliolog.operators.keyed import union_all
-from heliolog.operators.series import Running, Series, running_max, sum_since, with_running
+from heliolog.operators.series import (
+    Running,
+    Series,
+    drop_copies,
+    running_max,
+    sum_since,
+    with_running,
+)
 from heliolog.tracker.commands import decode, targets
 from heliolog.tracker.device import AXES, DEADBAND, PULSES_PER_DEGREE
 from heliolog.tracker.replies import sound_frames
@@ -21,6 +28,7 @@ from heliolog.tracker.replies import sound_frames
 TICK = ("tick_id", "site_id", "axis", "ts")
 
 _BY_AXIS = Series(("site_id", "axis"), ("ts", "tick_id"))
+_TICKS_ONCE = replace(_BY_AXIS, drop_repeats=drop_copies)
 
 
 def signed_pulses() -> Column:
@@ -50,7 +58,7 @@ def angle_of(count: str) -> Column:
 
 def axis_angles(ticks: DataFrame) -> DataFrame:
     """Every tick with the `net_pulses` since calibration and the `angle` that it left."""
-    return with_running(ticks.distinct(), _BY_AXIS.fitted_to(ticks), count=pulse_count()).select(
+    return with_running(ticks, _TICKS_ONCE.fitted_to(ticks), count=pulse_count()).select(
         *TICK, F.col("count.total").alias("net_pulses"), angle_of("count").alias("angle")
     )
 
@@ -59,8 +67,8 @@ def drift_at_calibrations(ticks: DataFrame) -> DataFrame:
     """Every calibration with the `correction` it made and the pulses travelled since the last."""
     calibration = F.when(F.isnotnull("set_angle"), F.struct("set_angle", "ts"))
     counted = with_running(
-        ticks.distinct(),
-        _BY_AXIS.fitted_to(ticks),
+        ticks,
+        _TICKS_ONCE.fitted_to(ticks),
         net=sum_since(signed_pulses(), calibration).before_row(),
         travelled=sum_since(F.col("pulses"), F.col("set_angle")).before_row(),
     )

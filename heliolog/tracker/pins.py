@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.functions.times import MINUTE_S, floor_instant
-from heliolog.operators.series import Running, Series, previous, recent, with_running
+from heliolog.operators.series import Running, Series, drop_copies, previous, recent, with_running
 from heliolog.tracker.device import CONTROL_TICK_MS, STABLE_PIN_SAMPLES
 
 # Sensors are sampled 200 times a second, so their slices are short.
-_BY_SENSOR = Series(("site_id", "axis", "sensor"), ("ts", "sample_id"), 5 * MINUTE_S)
+_BY_SENSOR = Series(("site_id", "axis", "sensor"), ("ts", "sample_id"), 5 * MINUTE_S, drop_copies)
 
 
 def stable_edges(samples: DataFrame, stable: int = STABLE_PIN_SAMPLES) -> DataFrame:
@@ -37,5 +37,5 @@ def pulses_per_tick(samples: DataFrame, tick_ms: int = CONTROL_TICK_MS) -> DataF
 def _along_sensors(samples: DataFrame, **columns: Running) -> DataFrame:
     """The samples that have a level, once each, with running values along their sensor."""
     readable = samples.where(F.isnotnull("pin_level"))
-    once = readable.select("sample_id", "site_id", "axis", "sensor", "ts", "pin_level").distinct()
-    return with_running(once, _BY_SENSOR.fitted_to(samples), **columns)
+    levels = readable.select("sample_id", "site_id", "axis", "sensor", "ts", "pin_level")
+    return with_running(levels, _BY_SENSOR.fitted_to(samples), **columns)

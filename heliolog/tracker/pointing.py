@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from heliolog.functions.times import wall_date, wall_seconds_between
 from heliolog.operators.asof import Lookup, as_of_join
 from heliolog.operators.runs import changes, find_runs, greatest
-from heliolog.plant.samples import BY_SITE, WEATHER_STEP_S, first_samples
+from heliolog.plant.samples import BY_SITE, WEATHER_STEP_S, first_samples, first_samples_in_order
 from heliolog.schemas import KEY
 from heliolog.tracker.device import AXES, DEADBAND, MAX_ELEVATION, MOTOR_TIMEOUT_S, target_or_null
 
@@ -48,9 +48,10 @@ def off_target_episodes(
     def elapsed(start: Column, end: Column) -> Column:
         return wall_seconds_between(start["wall_time"], end["wall_time"])
 
+    series = first_samples_in_order(dish)
     episodes = find_runs(
-        _error_per_axis(first_samples(dish)),
-        replace(BY_SITE, keys=("site_id", "axis")),
+        _per_axis(series.in_slices(_errors(dish)).drop("row_id")),
+        replace(series, keys=("site_id", "axis")),
         continues=lambda before, sample: elapsed(before, sample) <= timeout_s,
         belongs=lambda sample: F.abs(sample["error"]) > deadband,
         max_error=greatest(F.abs("error")),
@@ -96,7 +97,7 @@ def accuracy_per_gust_band(
     dish: DataFrame, weather: DataFrame, deadband: float = DEADBAND
 ) -> DataFrame:
     """Per site and strength of the last gust, how many samples there were and how far off."""
-    misses = first_samples(dish).select(*KEY, worse_error().alias("miss")).where(F.isnotnull("miss"))
+    misses = first_samples(dish).select(*KEY, worse_error().alias("miss")).dropna(subset="miss")
     gusts = weather.select(*KEY, "wind_gust").where(F.isnotnull("wind_gust"))
     band = F.floor(F.col("wind.wind_gust") / GUST_BAND_MPH) * GUST_BAND_MPH
     return (
@@ -116,7 +117,7 @@ def error_quantiles(dish: DataFrame) -> DataFrame:
     size = F.abs("error")
     estimates = F.percentile_approx(size, list(QUANTILES.values()), int(1 / QUANTILE_RANK_ERROR))
     return (
-        _error_per_axis(dish)
+        _per_axis(_errors(dish))
         .where(size.isNotNull())
         .groupBy("site_id", "axis")
         .agg(
@@ -127,9 +128,14 @@ def error_quantiles(dish: DataFrame) -> DataFrame:
     )
 
 
-def _error_per_axis(dish: DataFrame) -> DataFrame:
-    errors = dish.select(*KEY, *(axis_error(axis).alias(axis) for axis in AXES))
-    return errors.unpivot(list(KEY), list(AXES), "axis", "error")
+def _errors(dish: DataFrame) -> DataFrame:
+    return dish.select("row_id", *KEY, *(axis_error(axis).alias(axis) for axis in AXES))
+
+
+def _per_axis(errors: DataFrame) -> DataFrame:
+    """Unlike `unpivot`, a generator keeps the rows' partitioning."""
+    axes = (F.struct(F.lit(axis).alias("axis"), F.col(axis).alias("error")) for axis in AXES)
+    return errors.select("*", F.inline(F.array(*axes))).drop(*AXES)
 
 
 def worse_error() -> Column:

@@ -201,7 +201,11 @@ def test_a_recovery_reads_refused_logs_once_and_replaces_their_rejects(warehouse
     assert_same_rows(rows, [(1.0, None), (None, 3.0)])
     assert_same_rows(
         files.rejected_lines(warehouse).select("file_name", "line_no", "reason"),
-        [("b_1.csv", 2, "already_stored"), ("b_1.csv", 4, "bad_time"), ("c_1.csv", 2, "bad_header")],
+        [
+            ("b_1.csv", 2, "already_stored"),
+            ("b_1.csv", 4, "bad_time"),
+            ("c_1.csv", 2, "bad_header"),
+        ],
     )
 
 

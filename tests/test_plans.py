@@ -103,3 +103,12 @@ def test_a_stuck_poll_clock_is_noticed_beside_even_ticks(spark, final_plan, monk
     ticks = spark.createDataFrame([], PULSE_TICKS.schema)
     with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
         assert "/slices-" in final_plan(compare_with_reports(ticks, polls))
+
+
+@pytest.mark.parametrize(
+    "plan", [dishes.slew_episodes, meters.counter_deltas, encoders.integrate_position]
+)
+def test_repeats_are_dropped_in_the_shuffle_that_orders_the_rows(spark, rough, final_plan, plan):
+    executed = final_plan(plan(spark, str(rough.folder))).partition("== Initial Plan ==")[0]
+    # The other shuffle carries a row or so per slice.
+    assert len(re.findall("- Exchange hashpartitioning", executed)) == 2

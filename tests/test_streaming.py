@@ -115,7 +115,8 @@ def test_late_ticks_and_calibrations_count_once_and_are_flagged(spark, tmp_path)
 
     def tick(n):
         axis, calibration = rng.choice(("azimuth", "elevation")), rng.choice((None,) * 5 + (1.5,))
-        return n, n % 3, at(n // 4 + rng.randint(-15, 15)), axis, rng.randint(1, 999), 1, calibration
+        ts = at(n // 4 + rng.randint(-15, 15))
+        return n, n % 3, ts, axis, rng.randint(1, 999), 1, calibration
 
     shuffled = [tick(n) for n in range(300)]
     newer, older = ((n, 9, at(-n), "azimuth", 79_222, 1, None) for n in (998, 999))
@@ -130,4 +131,4 @@ def test_late_ticks_and_calibrations_count_once_and_are_flagged(spark, tmp_path)
     assert {row[4] for row in expected} == {"on_time", "late", "superseded"}
     states = trackers.current_states(trackers.TRACKER_STATE.read_output(spark, str(tmp_path)))
     assert_same_rows(states.where("site_id = 9").select("azimuth"), [(200.0,)])
-    assert sorted(folder.name for folder in (tmp_path / "state").iterdir()) == ["batch=1", "batch=2"]
+    assert {folder.name for folder in (tmp_path / "state").iterdir()} == {"batch=1", "batch=2"}
