@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.llm.batches import Block, map_blocks
+from heliolog.operators.keyed import union_all
 from heliolog.workspace import Scratch
 
 # Given a row of a block and some other rows, returns those that pass with it.
@@ -53,11 +54,15 @@ def connect_within_groups(
         return map_blocks(loaded.join(payloads, "node"), ["group", "block"], find, _FAMILIES)
 
     found = scratch.table(families(_in_blocks(members, limits, scratch)), "families")
-    split = found.where("is_split")
-    divided = scratch.table(_divided_groups(split), "divided")
-    if not divided.isEmpty():
-        found = found.union(families(_in_tiles(split.join(divided, "group"), limits)))
-    regrouped = found.where(~F.col("alone")).select(F.col("family").alias("group"), "node", "weight")
+    connected = [found.where(~F.col("alone"))]
+    if not found.where("is_split").isEmpty():
+        merged = _merged_across_blocks(found.where("is_split"), scratch)
+        connected.append(merged.where(F.col("family") != F.col("founder")))
+        divided = scratch.table(_divided_groups(merged), "divided")
+        if not divided.isEmpty():
+            tiled = families(_in_tiles(merged.join(divided, "group"), limits))
+            connected.append(tiled.where(~F.col("alone")))
+    regrouped = union_all(connected).select(F.col("family").alias("group"), "node", "weight")
     return scratch.table(regrouped.distinct(), "members")
 
 
@@ -75,6 +80,14 @@ def _in_blocks(members: DataFrame, limits: BlockLimits, scratch: Scratch) -> Dat
     ).withColumn("block", F.explode(blocks))
 
 
+def _merged_across_blocks(split: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each member once. A family joins that of a smaller landmark if the two met in any block."""
+    once = split.groupBy("group", "node", "weight").agg(F.min("family").alias("founder"))
+    once = scratch.table(once, "split")
+    founders = once.selectExpr("group", "node AS founder", "founder AS family")
+    return once.join(founders, ["group", "founder"])
+
+
 def _divided_groups(split: DataFrame) -> DataFrame:
     """The groups with several families: the largest one, and the rows in and outside it."""
     sizes = split.groupBy("group", "family").agg(
@@ -103,6 +116,7 @@ def _in_tiles(rows: DataFrame, limits: BlockLimits) -> DataFrame:
             "block": F.shiftleft(F.least(own, partner), 32) + F.greatest(own, partner),
             "kin": F.when(own == partner, F.col("family")).otherwise(own),
             "landmark": F.lit(False),
+            "is_split": F.lit(True),
         }
     )
 

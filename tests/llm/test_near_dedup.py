@@ -72,20 +72,28 @@ def test_odd_rows(odd_docs, no_docs):
     assert near_duplicates(no_docs).isEmpty()
 
 
-def test_a_flood_takes_linear_work_in_bounded_blocks(spark):
-    tested, limits = spark.sparkContext.accumulator(0), BlockLimits()
+def test_a_flood_with_a_stranger_and_a_loose_member_takes_linear_work_in_bounded_blocks(spark):
+    tested, limits = spark.sparkContext.accumulator(0), BlockLimits(block_rows=50, tile_rows=50)
 
-    def all_pass(block):
-        if len(block["node"]) > 2 * limits.block_rows:
+    def flood(block):
+        """Node 1 passes with nobody, node 0 with every hundredth, and the rest with each other."""
+        nodes = block["node"]
+        if len(nodes) > 2 * limits.block_rows:
             raise MemoryError
-        return lambda row, others: tested.add(len(others)) or others
+
+        def test(row, others):
+            tested.add(len(others))
+            low, high = np.minimum(nodes[row], nodes[others]), np.maximum(nodes[row], nodes[others])
+            return others[(low > 1) | ((low == 0) & (high % 100 == 0))]
+
+        return test
 
     nodes = spark.range(20_000).toDF("node")
     members = nodes.withColumns({"group": F.lit(0).cast("long"), "weight": F.lit(1).cast("long")})
     with Scratch(spark, "test") as scratch:
-        families = connect_within_groups(members, nodes, all_pass, limits, scratch)
-        assert bag(families.groupBy("group").count()) == {(0, 20_000): 1}
-    assert tested.value < 25_000
+        families = connect_within_groups(members, nodes, flood, limits, scratch)
+        assert bag(nodes, "node") - bag(families.where("group = 0"), "node") == {(1,): 1}
+    assert tested.value < 6 * 20_000
 
 
 def test_components_of_long_paths_and_stars(spark):
