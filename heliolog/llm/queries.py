@@ -138,7 +138,8 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's domain posterior, and the rate and copies that give TRAINING_MIX."""
     docs = read_table(spark, folder, "documents")
     labelled = labelled_domains(docs, read_table(spark, folder, "labels"))
-    return mixing.mixing_rates(docs, labelled, TRAINING_MIX)
+    rates = mixing.mixing_rates(docs, labelled, TRAINING_MIX)
+    return rates.withColumn("posterior", F.map_entries("posterior"))
 
 
 def embedding_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from heliolog.llm.batches import Memo, apply_in_slices
+from heliolog.llm.batches import Memo, apply_in_slices, offsets_of
 from heliolog.llm.columns import unused_name, whole_text
 from heliolog.llm.words import LETTER_BITS, code_points, split_words
 
 WORD_START = "▁"
 
+# A longer word is counted as several pre-tokens in a row, which bounds the depth of the trie.
+PRE_TOKEN_LETTERS = 1_000
+
 # Scores are rounded to this step, so that their sums are exact and ties are real.
 SCORE_STEP = 2.0**-16
 
@@ -83,9 +86,10 @@ def read_piece_scores(model_file: str) -> dict[str, float]:
 def with_token_counts(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add `n_words` and `n_tokens`, the length of the likeliest segmentation of the whole `text`.
 
-    Pre-tokens are the words between ASCII white space, each led by WORD_START. Of equally likely
-    segmentations the shortest counts. Null, empty and blank texts have no words or tokens. Every
-    row is counted by itself, so ids may be null or repeated, and nothing is shuffled.
+    Pre-tokens are the words between ASCII white space, each led by WORD_START and divided after
+    every PRE_TOKEN_LETTERS letters. Of equally likely segmentations the shortest counts. Null,
+    empty and blank texts have no words or tokens. Every row is counted by itself, so ids may be
+    null or repeated, and nothing is shuffled.
     """
     names = ["n_words", "n_tokens"]
 
@@ -106,21 +110,24 @@ def with_token_counts(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
 
 def count_in_trie(words: pa.Array, model: UnigramModel) -> pa.Array:
-    """The token count of each word, read off the trie node at which it ends.
+    """The token count of each word, read off the trie nodes at which its pre-tokens end.
 
     The trie grows one level at a time, and only the newest level is kept.
     """
     letters, offsets = code_points(pc.binary_join_element_wise(WORD_START, words, ""))
-    counts = np.zeros(len(words), np.int64)
-    descending, places = np.arange(len(words)), offsets[:-1]
-    nodes = np.zeros(len(words), np.int64)
+    n_parts = -(-np.diff(offsets) // PRE_TOKEN_LETTERS)
+    owners = np.repeat(np.arange(len(words)), n_parts)
+    parts_before = np.arange(len(owners)) - offsets_of(n_parts)[owners]
+    places = offsets[owners] + PRE_TOKEN_LETTERS * parts_before
+    stops = np.append(places[1:], len(letters))
+    counts, nodes = np.zeros(len(words), np.int64), np.zeros(len(owners), np.int64)
     level = _Level(np.full((1, 1), _ROOT), np.zeros((1, 1)), np.zeros((1, 1), np.int64))
-    while len(descending):
+    while len(owners):
         children, nodes = np.unique(nodes << LETTER_BITS | letters[places], return_inverse=True)
         level = level.below(*np.divmod(children, 1 << LETTER_BITS), model)
-        ended = places + 1 == offsets[descending + 1]
-        counts[descending[ended]] = level.counts[0, nodes[ended]]
-        descending, places, nodes = descending[~ended], places[~ended] + 1, nodes[~ended]
+        ended = places + 1 == stops
+        np.add.at(counts, owners[ended], level.counts[0, nodes[ended]])
+        owners, places, stops, nodes = (each[~ended] for each in (owners, places + 1, stops, nodes))
     return pa.array(counts)
 
 

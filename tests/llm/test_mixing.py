@@ -72,5 +72,6 @@ def test_odd_rows_and_no_labels(spark, odd_docs, no_docs):
 
 
 def test_the_corpus_reaches_the_training_mix(spark, corpus_dir):
-    shares = domain_shares(queries.mixture_rates(spark, corpus_dir).toPandas(), "rate")
+    rated = queries.mixture_rates(spark, corpus_dir).toPandas()
+    shares = domain_shares(rated.assign(posterior=rated.posterior.map(dict)), "rate")
     assert shares.to_dict() == pytest.approx(queries.TRAINING_MIX.domain_weights, abs=0.002)

@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 from functools import cache
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from heliolog.llm import queries
 from heliolog.llm.token_counts import (
+    PRE_TOKEN_LETTERS,
     SCORE_STEP,
     WORD_START,
     UnigramModel,
@@ -22,13 +24,13 @@ from tests.llm.corpus import ODD_ROWS, bag
 
 
 def plain_counter(pieces):
-    """Viterbi on one word at a time."""
+    """Viterbi on one pre-token at a time."""
     costs = {piece: -round(score / SCORE_STEP) * SCORE_STEP for piece, score in pieces.items()}
     longest, unknown = max(map(len, costs)), max(costs.values()) + 10
 
     @cache
     def count(word):
-        word, best = WORD_START + word, [(0, 0)]
+        best = [(0, 0)]
         for stop, letter in enumerate(word, start=1):
             options = [
                 (best[start][0] + costs[word[start:stop]], best[start][1] + 1)
@@ -40,7 +42,10 @@ def plain_counter(pieces):
             best.append(min(options))
         return best[-1][1]
 
-    return count
+    def count_word(word):
+        return sum(count("".join(part)) for part in batched(WORD_START + word, PRE_TOKEN_LETTERS))
+
+    return count_word
 
 
 def plain_counts(rows, pieces):
