@@ -41,3 +41,19 @@ def test_session_logs_and_meter_replies_load_into_the_same_warehouse(spark, tmp_
     warehouse = Warehouse(spark, str(tmp_path))
     assert rows_of(warehouse.read(DISH), *DISH_ANGLES) == [(40, 133, 41, 134)]
     assert rows_of(warehouse.read(METER), "power_produced") == [(120_500,)]
+
+
+def test_a_plant_run_can_be_repeated_and_compacted(spark, tmp_path, capsys):
+    log = tmp_path / "drops" / "site_id=7" / "irradiance" / "today.txt"
+    log.parent.mkdir(parents=True)
+    log.write_text("Date,Time,Data\n6/3/2024,12:00,900")
+    for spec in (METER_RESPONSES, SITES):
+        write_rows(tmp_path, spec, [])
+
+    report = tmp_path / "report"
+    for _ in range(2):
+        main(["plant-run", str(tmp_path / "drops"), str(tmp_path), "--report", str(report)])
+    (revision,) = (report / "site_days").iterdir()
+    assert rows_of(spark.read.parquet(str(revision)), "appended", "insolation_wh_m2") == [(1, 30)]
+    main(["compact", str(tmp_path)])
+    assert "stored_irradiance: 0 files replaced" in capsys.readouterr().out

@@ -121,7 +121,8 @@ def test_what_the_rewrites_set_aside_or_keep_is_written(spark, rough, tmp_path):
 def test_a_sites_own_keyless_table_gets_each_time_once(spark, tmp_path):
     connection = configured_database(spark)
     connection.execute(spark, 'CREATE TABLE "Sun light" ("Time" TIMESTAMP, "Data" DOUBLE)')
-    connection.execute(spark, """INSERT INTO "Sun light" VALUES ('2024-03-10 02:30:00.5', 1)""")
+    stored = connection.timestamp("'2024-03-10 02:30:00.5'")
+    connection.execute(spark, f'INSERT INTO "Sun light" VALUES ({stored}, 1)')
     layout = SiteLayout({7: '"Sun light"'}, {"wall_time": '"Time"', "irradiance": '"Data"'})
     log = tmp_path / "drops" / "site_id=7" / "irradiance" / "today.txt"
     log.parent.mkdir(parents=True)
