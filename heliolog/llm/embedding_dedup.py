@@ -4,6 +4,9 @@ Equal vectors become one node. Every node's code goes into several hash tables,
 of it. Buckets are compared by Hamming distance on the codes alone; only nodes with a candidate have
 their vectors fetched, to be reranked by exact cosine. A large bucket is cut into tiles, each pair
 belongs to exactly one tile, and tiles return counts and spanning links instead of pairs.
+
+A flood of nearly equal vectors would need very many tiles. So the sample is searched for hubs: any
+two vectors within half the threshold's angle of one hub must link, and need only be counted.
 """
 
 from functools import partial
@@ -22,6 +25,7 @@ from heliolog.workspace import Scratch, materialize
 
 _BUCKET = ["table", "length", "key"]
 _TILE = [*_BUCKET, "low", "high"]
+_HUB_PROBES, _LEAST_SAMPLED_PER_HUB, _NO_HUB = 1_000, 5, -1
 
 
 def embedding_duplicates(
@@ -49,14 +53,17 @@ def embedding_duplicates(
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
             "nodes",
         )
-        book = _fit(nodes, threshold, recall, sample_rows)
-        tiles = _in_tiles(nodes, book, tile_rows, scratch)
+        book, hubs = _fit(nodes, threshold, recall, sample_rows, tile_rows)
+        encode = partial(_encode, book=book, hubs=hubs, threshold=threshold)
+        place = apply_in_slices(nodes.embedding, lambda: encode, "code array<long>, hub long")
+        coded = nodes.withColumns({"length": F.size("embedding"), "place": place})
+        coded = scratch.table(coded.select("node", "copies", "length", "place.*"), "codes")
+        tiles = _in_tiles(coded, book, tile_rows, scratch)
         close = map_blocks(tiles, _TILE, partial(_with_candidates, book=book), tiles.schema.toDDL())
         loaded = close.join(nodes.drop("fingerprint"), "node")
         rerank = partial(_rerank, book=book, threshold=threshold)
-        links = scratch.table(
-            map_blocks(loaded, _TILE, rerank, "node long, other long, n_links long"), "links"
-        )
+        links = map_blocks(loaded, _TILE, rerank, "node long, other long, n_links long")
+        links = scratch.table(links.union(_links_within_hubs(coded)), "links")
         verdicts = scratch.table(
             nodes.drop("embedding")
             .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -79,34 +86,61 @@ def _fingerprinted(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _fit(nodes: DataFrame, threshold: float, recall: float, sample_rows: int) -> CodeBook:
-    n_nodes = nodes.count()
-    if not n_nodes:
-        return fit_code_book(np.eye(2), 1, threshold, recall)
-    sample = bounded_sample(nodes, "node", sample_rows, n_nodes).toArrow()["embedding"]
-    usual_length = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()
-    units = _folded_units(sample.combine_chunks(), usual_length)
-    return fit_code_book(units, n_nodes, threshold, recall)
-
-
-def _in_tiles(nodes: DataFrame, book: CodeBook, tile_rows: int, scratch: Scratch) -> DataFrame:
-    """Each code once per table, and in a large bucket once per block that it must meet."""
-    code = apply_in_slices(nodes.embedding, lambda: partial(_encode, book=book), "array<long>")
-    coded = nodes.select("node", F.size("embedding").alias("length"), code.alias("code"))
-    coded = scratch.table(coded, "codes")
+def _fit(
+    nodes: DataFrame, threshold: float, recall: float, sample_rows: int, tile_rows: int
+) -> tuple[CodeBook, np.ndarray]:
+    """The code book, and the centres of the crowds that would not fit into one tile."""
+    n_nodes, units = nodes.count(), np.eye(2)
+    if n_nodes:
+        sample = bounded_sample(nodes, "node", sample_rows, n_nodes).toArrow()["embedding"]
+        usual_length = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()
+        units = _folded_units(sample.combine_chunks(), usual_length)
+    crowd = max(_LEAST_SAMPLED_PER_HUB, tile_rows * len(units) / max(n_nodes, 1))
+    hubs, unclaimed = [], units
+    for probe in units[:_HUB_PROBES]:
+        near = unclaimed @ probe >= threshold
+        if near.sum() >= crowd:
+            hubs.append(unclaimed[near].mean(axis=0))
+            unclaimed = unclaimed[~near]
+    hubs = _units(np.reshape(hubs, (-1, units.shape[1])))
+    # A crowd counts as one vector, so that it does not pull the codes' centre onto itself.
+    return fit_code_book(np.vstack([unclaimed, hubs]), max(n_nodes, 1), threshold, recall), hubs
+
+
+def _links_within_hubs(coded: DataFrame) -> DataFrame:
+    members = coded.where(F.col("hub") != _NO_HUB)
+    hubs = members.groupBy("hub").agg(F.min("node").alias("other"), F.sum("copies").alias("size"))
+    # There are at most _HUB_PROBES hubs.
+    return members.join(F.broadcast(hubs), "hub").selectExpr("node", "other", "size - copies")
+
+
+def _in_tiles(coded: DataFrame, book: CodeBook, tile_rows: int, scratch: Scratch) -> DataFrame:
+    """Each code once per table, and in a large bucket once per block that it must meet.
+
+    The members of a bucket's only hub get blocks of their own, which need not meet each other.
+    """
     keys = (
         F.xxhash64(*(coded.code[n].bitwiseAND(word) for n, word in enumerate(mask)))
         for mask in book.masks.tolist()
     )
     entries = coded.select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
-    sizes = entries.groupBy(*_BUCKET).count().where(F.col("count") > 1)
-    n_blocks = F.ceil(F.col("count") / tile_rows)
+    hub = F.nullif("hub", F.lit(_NO_HUB))
+    inside = F.when(F.min(hub) == F.max(hub), F.count(hub)).otherwise(0)
+    sizes = (
+        entries.groupBy(*_BUCKET)
+        .agg(inside.alias("inside"), (F.count("*") - inside).alias("outside"))
+        .where("outside > 0 AND inside + outside > 1")
+    )
+    n_inner, n_outer = (F.ceil(F.col(rows) / tile_rows) for rows in ("inside", "outside"))
+    is_inside, spread = hub.isNotNull() & (n_inner > 0), F.xxhash64("node")
+    own = F.when(is_inside, n_outer + F.pmod(spread, n_inner)).otherwise(F.pmod(spread, n_outer))
+    n_partners = F.when(is_inside, n_outer).otherwise(n_outer + n_inner)
     return (
         entries.join(scratch.table(sizes, "buckets"), _BUCKET)
-        .withColumn("own", F.pmod(F.xxhash64("node"), n_blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumn("own", own)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
-        .select(*_TILE, "own", "node", "code")
+        .select(*_TILE, "own", "node", "code", "hub")
     )
 
 
@@ -137,14 +171,21 @@ def _folded_units(vectors: pa.Array, length: int) -> np.ndarray:
     return _units(folded.reshape(-1, length))
 
 
-def _encode(vectors: pa.Array, book: CodeBook) -> pa.Array:
-    return pa.array(list(book.encode(_folded_units(vectors, len(book.centre)))))
+def _encode(vectors: pa.Array, book: CodeBook, hubs: np.ndarray, threshold: float) -> pa.Array:
+    units = _folded_units(vectors, len(book.centre))
+    is_unfolded = pc.list_value_length(vectors).to_numpy() == len(book.centre)
+    # The cosine of half the angle, with a margin for rounding.
+    within = (units @ hubs.T >= np.sqrt((1 + threshold) / 2) + 1e-9) & is_unfolded[:, None]
+    hub = np.where(within, np.arange(len(hubs)), _NO_HUB).max(axis=1, initial=_NO_HUB)
+    return pa.record_batch({"code": list(book.encode(units)), "hub": hub}).to_struct_array()
 
 
 def _candidates(tile: Block, book: CodeBook) -> np.ndarray:
     """A tile of two blocks has the pairs across them; a tile of one has the pairs within it."""
     sides = tile["node"] if tile["low"][0] == tile["high"][0] else tile["own"]
-    return book.candidates(np.stack(tile["code"]), sides[:, None] != sides, tile["table"][0])
+    hubs = tile["hub"]
+    wanted = (sides[:, None] != sides) & ((hubs[:, None] != hubs) | (hubs == _NO_HUB))
+    return book.candidates(np.stack(tile["code"]), wanted, tile["table"][0])
 
 
 def _with_candidates(tile: Block, book: CodeBook) -> Block:

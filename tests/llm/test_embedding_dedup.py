@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from heliolog.llm import queries
+from heliolog.llm import embedding_dedup, queries
 from heliolog.llm.binary_codes import fit_code_book, learn_rotation
 from heliolog.llm.embedding_dedup import embedding_duplicates
 from tests.llm.corpus import bag, with_clashing_columns
@@ -59,6 +59,8 @@ def test_clusters_copies_and_chains_match_brute_force(spark):
     parts = [
         lone,
         turned(np.tile(lone[0], (120, 1)), 0.975, random),
+        turned(np.tile(lone[2], (150, 1)), random.uniform(0.98, 1, (150, 1)), random),
+        turned(np.tile(lone[2], (20, 1)), 0.96, random),
         chain,
         turned(lone[10:50], 0.951, random) * 7,
         turned(lone[50:90], 0.949, random),
@@ -71,6 +73,24 @@ def test_clusters_copies_and_chains_match_brute_force(spark):
     assert bag(found) == by_brute_force(ids, vectors)
 
 
+def test_a_tight_flood_needs_no_more_tile_rows_than_it_has_entries(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    lone = unit(random.standard_normal((200, 32)))
+    vectors = np.vstack([turned(np.tile(lone[0], (3_000, 1)), 0.995, random), lone[1:]])
+    in_tiles, rows_per_table = embedding_dedup._in_tiles, []
+
+    def counted(coded, book, *rest):
+        tiles = in_tiles(coded, book, *rest)
+        rows_per_table.append(tiles.count() / len(book.masks))
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_in_tiles", counted)
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    found = embedding_duplicates(spark.createDataFrame(table), tile_rows=200)
+    assert bag(found.where("n_links > 0"), "n_links", "component_id") == {(2_999, 0): 3_000}
+    assert rows_per_table[0] <= len(vectors)
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
