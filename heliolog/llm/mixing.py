@@ -5,7 +5,7 @@ tokens to domain `d`, and all of `r * t` to its source. The rates are the least-
 totals to their targets, found by projected gradient descent from equal rates.
 
 A document's gradient is its memberships times one short vector that all documents share. So a step
-is one aggregation over a narrow table, and a rate is replayed from the steps instead of stored.
+is one aggregation over a narrow table, and rates are replayed from the steps.
 """
 
 from collections.abc import Mapping
@@ -19,9 +19,10 @@ from heliolog.llm.batches import apply_in_slices
 from heliolog.llm.columns import array_literal, unused_name, whole_text
 from heliolog.llm.domains import MEMBERSHIP, DomainModel, train_domains
 from heliolog.llm.samples import labelled_sample
-from heliolog.workspace import materialize
+from heliolog.workspace import Scratch, materialize
 
 _RIDGE = 1e-3
+_STEPS_BETWEEN_SAVES = 8
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,8 @@ class RatePlan:
     wanted: np.ndarray
     fitted: np.ndarray
 
-    def rate(self) -> Column:
-        """The rate of a row with a `posterior` and a `source`."""
+    def rate(self, steps_done: int = 0) -> Column:
+        """The rate of a row, from `posterior`, `source` and its `rate` after `steps_done`."""
         n_domains = len(self.model.domains)
         source = n_domains + _source_number(self.sources)
 
@@ -71,8 +72,9 @@ class RatePlan:
             moved = F.aggregate(parts, rate - F.get(step, source), lambda rest, part: rest - part)
             return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(self.targets.max_rate)))
 
-        steps = array_literal(self.steps, "array<array<double>>")
-        return F.aggregate(steps, F.lit(float(self.targets.budget)), descend)
+        steps = array_literal(self.steps[steps_done:], "array<array<double>>")
+        start = F.col("rate") if steps_done else F.lit(float(self.targets.budget))
+        return F.aggregate(steps, start, descend)
 
 
 def fit_domain_model(
@@ -123,14 +125,19 @@ def fit_rates(
     weighting = scale * np.linalg.inv(scale * gram / n_tokens + _RIDGE * np.eye(len(present)))
 
     plan = RatePlan(model, sources, targets, [], wanted, targets.budget * present)
-    for _ in range(max_steps):
-        before = plan.fitted
-        plan = replace(plan, steps=[*plan.steps, (weighting @ (before - wanted)).tolist()])
-        expected = F.array(F.col("n_tokens") * plan.rate())
-        totals = _totals(members, sources, n_domains, expected, 1)[..., 0] / n_tokens
-        plan = replace(plan, fitted=np.concatenate([totals.sum(axis=0), totals.sum(axis=1)]))
-        if min(np.abs(plan.fitted - shares).max() for shares in (before, wanted)) < tolerance:
-            break
+    with Scratch(members.sparkSession, "descent") as scratch:
+        saved = 0
+        for step in range(max_steps):
+            if step - saved == _STEPS_BETWEEN_SAVES:
+                members = scratch.table(members.withColumn("rate", plan.rate(saved)), "rates")
+                saved = step
+            before = plan.fitted
+            plan = replace(plan, steps=[*plan.steps, (weighting @ (before - wanted)).tolist()])
+            expected = F.array(F.col("n_tokens") * plan.rate(saved))
+            totals = _totals(members, sources, n_domains, expected, 1)[..., 0] / n_tokens
+            plan = replace(plan, fitted=np.concatenate([totals.sum(axis=0), totals.sum(axis=1)]))
+            if min(np.abs(plan.fitted - shares).max() for shares in (before, wanted)) < tolerance:
+                break
     return plan
 
 

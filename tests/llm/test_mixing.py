@@ -57,7 +57,7 @@ def test_expected_tokens_meet_domain_and_source_targets(members, model):
 
 def test_an_unreachable_target_is_approached_within_the_bounds(members, model):
     targets = Targets({"a": 0, "b": 0, "c": 1}, max_rate=2)
-    plan = mixing.fit_rates(members, model, targets, max_steps=5)
+    plan = mixing.fit_rates(members, model, targets, max_steps=10)
     rated = mixing.with_rates(members, plan).toPandas()
     assert (rated.rate.min(), rated.rate.max()) == (0, 2)
     assert list(domain_shares(rated, "rate")) == pytest.approx(plan.fitted[:3])
