@@ -65,7 +65,7 @@ class Connection:
         return spark.read.jdbc(self.url, source, predicates=parts, properties=dict(self.properties))
 
     def open(self, spark: SparkSession) -> closing:
-        """A JDBC connection of the driver's own, for what Spark cannot say."""
+        """A direct JDBC connection, for what Spark cannot say."""
         properties = getattr(spark._jvm, "java.util.Properties")()
         for key, value in self.properties.items():
             properties.setProperty(key, value)

@@ -46,7 +46,7 @@ def watch_drop_folders(
     """`read_drop_folders` as a stream of the files that land, whatever their age.
 
     `root` may be a pattern such as `drops/*/dish`, so that other feeds' files are not read. Spark
-    remembers every file of such a stream on the driver; for many files use `ingest_drop_folders`.
+    remembers every file of such a stream in memory; for many files use `ingest_drop_folders`.
     """
     reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:

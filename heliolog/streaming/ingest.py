@@ -34,8 +34,8 @@ def ingest_drop_folders(
 ) -> DataStreamWriter:
     """At every trigger, load the logs under `root` that the warehouse has not read.
 
-    The files are listed and remembered by executors and tables, so the driver holds none of them,
-    and a log that has grown is read again.
+    Executors list the files and a table remembers them, so no one process holds them all, and a
+    log that has grown is read again.
     """
     beat = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
     return _for_each_batch(beat, lambda _: load_drop_folders(warehouse, root, feeds), checkpoint)

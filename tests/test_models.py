@@ -234,7 +234,8 @@ def test_a_very_weak_sensor_is_fitted_like_any_other(spark):
 
 
 def test_a_glitch_neither_swells_the_grid_nor_unsettles_reruns(spark, monkeypatch):
-    points = pd.DataFrame(np.random.default_rng(0).normal(size=(5_000, 4)), columns=list(FEATURES))
+    levels = 10 * (np.arange(5_000) % 3)[:, None]
+    points = pd.DataFrame(np.random.default_rng(0).normal(levels, 1, (5_000, 4)), columns=FEATURES)
     points.iloc[0] = 1e9
     engine = spark.createDataFrame(points.assign(site_id=1, wall_time=points.index))
     sizes, summarise = [], regime_model._weighted_cells
