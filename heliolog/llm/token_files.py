@@ -29,7 +29,7 @@ from heliolog.llm.words import split_words
 from heliolog.storage import to_uri
 
 _ID_LISTS = pa.list_(pa.int32())
-_STRINGS_PER_CALL = 512
+_WORDS_PER_CALL = 256
 _ROW_BYTES = 64
 _MANIFEST = "part long, file string, first_id long, last_id long, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, packed_ids binary"
@@ -106,15 +106,22 @@ def text_encoder(tokenizer: Tokenizer, word_by_word: bool) -> ArrayFunction:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(strings: pa.Array) -> pa.Array:
-        values = strings.to_numpy(zero_copy_only=False).tolist()
-        calls = (
-            tokenizer.encode_batch_fast(values[n : n + _STRINGS_PER_CALL], add_special_tokens=False)
-            for n in range(0, len(values), _STRINGS_PER_CALL)
-        )
-        return pa.concat_arrays([pa.array([e.ids for e in call], _ID_LISTS) for call in calls])
-
-    encode_words = Memo(encode, _ID_LISTS)
+    def encode(texts: pa.Array) -> pa.Array:
+        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def encode_unseen(words: pa.Array) -> pa.Array:
+        """Many words go into one call, whose fixed cost is twice that of a word."""
+        values, ids, owners = words.to_numpy(zero_copy_only=False).tolist(), [], []
+        for first in range(0, len(values), _WORDS_PER_CALL):
+            some = values[first : first + _WORDS_PER_CALL]
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.int32))
+            owners.append(first + np.array(encoding.word_ids, np.int64))
+        offsets = np.searchsorted(np.concatenate(owners), np.arange(len(values) + 1))
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+
+    encode_words = Memo(encode_unseen, _ID_LISTS)
 
     def encode_by_word(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
