@@ -45,13 +45,10 @@ def load_responses(warehouse: Warehouse, responses: DataFrame, sites: DataFrame)
     usable = judged.where(F.isnull("reason"))
     days = [day for (day,) in usable.select(F.col("wall_time").cast("date")).distinct().collect()]
     unseen = new_rows(_one_per_time(usable), table.read_days(days), KEY)
-    recent = _shifted(max(days, default=date.max), -NEARBY_DAYS)
-    anchors = _first_found(
-        table,
-        usable.select("site_id").distinct(),
-        [(recent, date.max), (date.min, recent)],
-        lambda rows: latest_samples(rows, "power_produced"),
-    ).withColumn("anchor", F.lit(True))
+    known = table.read(first=_shifted(max(days, default=date.max), -NEARBY_DAYS))
+    if not new_rows(usable.select("site_id").distinct(), known, ["site_id"]).isEmpty():
+        known = table.read()
+    anchors = latest_samples(known, "power_produced").withColumn("anchor", F.lit(True))
 
     placed = with_running(
         union_all([unseen, anchors]),

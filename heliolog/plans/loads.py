@@ -6,7 +6,7 @@ stored tables. Lines that are not loaded go to the warehouse's `rejected_lines`.
 the same warehouse.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,9 @@ from heliolog.loads.files import (
     Load,
     account_for_lines,
     load_current_logs,
-    load_drop_folders,
+    load_logs,
     recover_refused_logs,
+    unread_logs,
 )
 from heliolog.loads.plant_run import run_plant
 from heliolog.operators.keyed import union_all
@@ -60,8 +61,7 @@ def load_dish_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_thermocouples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each thermocouple logger's files into its own table, and return all three by channel."""
     loggers = list(feeds.THERMOCOUPLES.values())
-    warehouse, root = _restore(spark, data_dir, loggers)
-    load_drop_folders(warehouse, root, loggers)
+    warehouse, _, _ = _restore_and_load(spark, data_dir, loggers)
     return by_channel({n: warehouse.read(table) for n, table in schemas.THERMOCOUPLES.items()})
 
 
@@ -72,12 +72,14 @@ def recover_dish_from_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all seven file-fed tables at once, and account for every data line."""
-    return account_for_lines(load_drop_folders(*_restore(spark, data_dir, feeds.ALL_FEEDS)))
+    _, _, loads = _restore_and_load(spark, data_dir, feeds.ALL_FEEDS)
+    return account_for_lines(loads)
 
 
 def load_latest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load just the current log of each site and table, and report how many stay unread."""
-    return load_current_logs(*_restore(spark, data_dir, feeds.ALL_FEEDS))
+    warehouse, root, _ = _restore(spark, data_dir, feeds.ALL_FEEDS)
+    return load_current_logs(warehouse, root)
 
 
 def load_meter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +121,7 @@ def adopt_new_sensors(
     """Widen the engine and weather tables by a sensor each, and recover the logs that name them."""
     readings = {"engine": "power_w", "weather": "outdoor_temperature"}
     widening = [feeds.ENGINE, feeds.WEATHER]
-    warehouse, root = _restore(spark, data_dir, widening)
-    load_drop_folders(warehouse, root, widening)
+    warehouse, root, _ = _restore_and_load(spark, data_dir, widening)
     for feed in widening:
         warehouse.add_sensors(feed.table, sensors[feed.name])
     widened_at = next_load_no()
@@ -140,24 +141,39 @@ def adopt_new_sensors(
 
 
 def _restore(
-    spark: SparkSession, data_dir: str, wanted: Sequence[feeds.Feed]
-) -> tuple[Warehouse, str]:
-    """A warehouse with copies of the feeds' stored tables, and drop folders with their files."""
+    spark: SparkSession,
+    data_dir: str,
+    wanted: Sequence[feeds.Feed],
+    look: Callable[..., DataFrame | None] = lambda *_: None,
+) -> tuple[Warehouse, str, DataFrame | None]:
+    """A warehouse with copies of the feeds' stored tables, and drop folders with their files.
+
+    Also returns what `look` finds in the folders, which it does while the tables are copied.
+    """
     data, warehouse = Warehouse(spark, data_dir), Warehouse.new(spark)
     root = new_folder(spark, "drop-folders")
     folders = feeds.folders_of(wanted)
     archive = spread(data.read(schemas.DROP_FILES).where(folders.matches()), "file_id")
     stored = [feed.table for feed in wanted if feed not in feeds.THERMOCOUPLES.values()]
-    run_together(
-        spark,
-        partial(restore_files, archive, root),
-        *(partial(warehouse.import_table, data, table) for table in stored),
-    )
-    return warehouse, root
+
+    def restore_and_look() -> DataFrame | None:
+        restore_files(archive, root)
+        return look(warehouse, root, wanted)
+
+    copies = (partial(warehouse.import_table, data, table) for table in stored)
+    found, *_ = run_together(spark, restore_and_look, *copies)
+    return warehouse, root, found
+
+
+def _restore_and_load(
+    spark: SparkSession, data_dir: str, wanted: Sequence[feeds.Feed]
+) -> tuple[Warehouse, str, list[Load]]:
+    warehouse, root, unread = _restore(spark, data_dir, wanted, unread_logs)
+    return warehouse, root, load_logs(warehouse, root, unread, wanted)
 
 
 def _load(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> Load:
-    (load,) = load_drop_folders(*_restore(spark, data_dir, [feed]), [feed])
+    _, _, (load,) = _restore_and_load(spark, data_dir, [feed])
     return load
 
 
