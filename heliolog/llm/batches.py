@@ -32,7 +32,7 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
+def slices(values: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
     """Cut texts or lists of ids into runs of about SLICE_BYTES. A longer value stands alone."""
     if pa.types.is_list(values.type):
         offsets = 4 * offsets_of(pc.list_value_length(values).fill_null(0).to_numpy())
@@ -43,7 +43,8 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     while start < len(values):
         fitting = np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right") - 1
         stop = int(np.clip(fitting, start + 1, start + SLICE_ROWS))
-        yield values[start:stop]
+        part = values[start:stop]
+        yield part.combine_chunks() if isinstance(part, pa.ChunkedArray) else part
         start = stop
 
 

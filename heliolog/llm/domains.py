@@ -33,7 +33,7 @@ class DomainModel:
         return pa.record_batch(columns).to_struct_array()
 
 
-def train_domains(texts: pa.Array, labels: list[str]) -> DomainModel:
+def train_domains(texts: pa.Array | pa.ChunkedArray, labels: list[str]) -> DomainModel:
     """Fit by accelerated gradient descent. Without examples there is one domain, `unknown`."""
     if not labels:
         return train_domains(pa.array([""]), ["unknown"])

@@ -83,7 +83,7 @@ def fit_domain_model(
     """Learn from `doc_id` and `domain`, on at most `max_rows` texts of at most `max_bytes`."""
     labels = labelled.select("doc_id", F.col("domain").cast("string").alias("label"))
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
-    return train_domains(sample["text"].combine_chunks(), sample["label"].to_pylist())
+    return train_domains(sample["text"], sample["label"].to_pylist())
 
 
 def with_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:

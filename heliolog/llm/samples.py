@@ -20,10 +20,10 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int, n_rows: int) -> Dat
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Whole texts with their `doc_id` and `label`: at most `max_rows`, of at most `max_bytes`.
+    """Distinct texts with their `doc_id` and `label`: at most `max_rows`, of at most `max_bytes`.
 
-    `labels` has `doc_id` and `label`. Nulls in either give no example, and of several labels or
-    texts for one id the greatest counts.
+    `labels` has `doc_id` and `label`. Nulls in either give no example. Of several labels for one id
+    or text, and of several texts for one id, the greatest counts. No text is cut short.
     """
     with Scratch(docs.sparkSession, "sample") as scratch:
         known = labels.dropna(subset=["doc_id", "label"])
@@ -34,6 +34,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
             .join(F.broadcast(chosen), "doc_id")
             .groupBy("doc_id", "label")
             .agg(F.max(whole_text()).alias("text"))
+            .groupBy("text")
+            .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
             .withColumns({"n_bytes": F.octet_length("text"), "turn": F.xxhash64("doc_id")})
             .where(F.col("n_bytes") <= max_bytes),
             "examples",
@@ -42,4 +44,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         too_many = sizes["turn"].to_numpy()[np.cumsum(sizes["n_bytes"].to_numpy()) > max_bytes]
         if len(too_many):
             examples = examples.where(F.col("turn") < int(too_many[0]))
-        return examples.toArrow().sort_by("turn").select(["doc_id", "label", "text"])
+        return examples.orderBy("turn").select("doc_id", "label", "text").toArrow()

@@ -1,8 +1,8 @@
 """A convolutional text classifier in numpy (Kim 2014), on hashed word embeddings.
 
 A word's embedding is the sum of rows hashed from the word and from its first letters, so inflected
-forms share what was learned. Filters of several widths slide over the whole text and are max-pooled,
-so a short passage counts however long the text around it is.
+forms share what was learned. Filters of several widths slide over the whole text and are
+max-pooled, so a short passage counts however long the text around it is.
 """
 
 from dataclasses import dataclass
@@ -55,17 +55,16 @@ class TextCnn:
         return pa.array(_sigmoid(pooled.astype(np.float64) @ self.output + self.bias))
 
 
-def train(texts: pa.Array, labels: np.ndarray) -> TextCnn:
+def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> TextCnn:
     """Fit to labels of 0 and 1 by minibatch gradient descent; equal input gives an equal model.
 
     Without examples of both classes there is nothing to tell apart, and every text gets the
     smoothed share of positive examples.
     """
     random = np.random.default_rng(0)
-    parts = [_hashed_words(part) for part in slices(texts)]
     examples = [
         (buckets, index)
-        for words, buckets in parts
+        for words, buckets in map(_hashed_words, slices(texts))
         for index in np.split(words.index, words.offsets[1:-1])
     ]
     buckets, counts = _bucket_counts(examples, labels)

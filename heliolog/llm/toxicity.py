@@ -47,9 +47,9 @@ def fit_classifier(
     """
     spared = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), _CALIBRATION_FOLDS) == 0
     sample = labelled_sample(docs, _valid(labels).where(~spared), max_rows, max_bytes)
-    examples = sample.group_by("text", use_threads=False).aggregate([("label", "max")])
-    network = train(examples["text"].combine_chunks(), examples["label_max"].to_numpy())
-    return Classifier(network, sample.select(["doc_id"]))
+    network = train(sample["text"], sample["label"].to_numpy())
+    # The ids are copied, because the sample's columns share their memory with its texts.
+    return Classifier(network, pa.table({"doc_id": sample["doc_id"].to_numpy().copy()}))
 
 
 def with_scores(docs: DataFrame, classifier: Classifier) -> DataFrame:

@@ -84,7 +84,7 @@ def test_each_language_gets_the_threshold_that_suits_it(spark, network):
 
 
 def test_the_sample_is_bounded_and_ignores_the_layout(spark):
-    docs = documents(spark, [(n, "x" * 100) for n in range(1_000)])
+    docs = documents(spark, [(n, f"{n:0100}") for n in range(1_000)])
     labels = docs.selectExpr("doc_id", "1 AS label")
     by_rows = labelled_sample(docs, labels, 50, 10**6)
     assert len(by_rows) == 50
