@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from heliolog.llm.columns import whole_text
 from heliolog.workspace import Scratch
 
+LONGEST_EXAMPLE_BYTES = 1 << 20
+
 _SEED = 20_240_611
 
 
@@ -23,7 +25,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     """Distinct texts with their `doc_id` and `label`: at most `max_rows`, of at most `max_bytes`.
 
     `labels` has `doc_id` and `label`. Nulls in either give no example. Of several labels for one id
-    or text, and of several texts for one id, the greatest counts. No text is cut short.
+    or text, and of several texts for one id, the greatest counts. No text is cut short; one
+    beyond LONGEST_EXAMPLE_BYTES is no example.
     """
     with Scratch(docs.sparkSession, "sample") as scratch:
         known = labels.dropna(subset=["doc_id", "label"])
@@ -37,7 +40,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
             .groupBy("text")
             .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
             .withColumns({"n_bytes": F.octet_length("text"), "turn": F.xxhash64("doc_id")})
-            .where(F.col("n_bytes") <= max_bytes),
+            .where(F.col("n_bytes") <= min(max_bytes, LONGEST_EXAMPLE_BYTES)),
             "examples",
         )
         sizes = examples.select("turn", "n_bytes").toArrow().sort_by("turn")

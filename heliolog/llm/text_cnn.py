@@ -28,6 +28,8 @@ _BATCH_TEXTS = 32
 _EPOCHS, _MAX_STEPS = 20, 300
 _STANDARD_ERRORS = 2
 _STEP_SIZE, _EMBEDDING_STEP_SIZE = 0.03, 0.01
+# With weights on this grid all sums are exact, so no score depends on how texts are batched.
+_WEIGHT_STEP = 2.0**-7
 
 _SPACED = np.array([n if n > 127 or chr(n).isalnum() else 32 for n in range(256)], np.uint8)
 _WIDE_PUNCTUATION = "¡¿«»‹›‘’‚“”„…–—、。，！？"
@@ -96,6 +98,8 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> TextCnn:
         for touched in np.concatenate(rows)[places].T:
             np.subtract.at(model.embeddings, touched, _EMBEDDING_STEP_SIZE * remaining * slopes)
         model.embeddings[0] = 0
+    for weights in (model.embeddings, *model.filters, model.output):
+        weights[:] = np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP
     return model
 
 

@@ -41,8 +41,9 @@ def test_new_texts_are_judged_by_their_words_wherever_they_stand(network):
 
 def test_a_score_does_not_depend_on_neighbouring_texts(network):
     texts = ["an", "", "grobnak", "be ci", "zwelt do zwelt", ""]
+    texts += [text for text, _ in examples(200, "neighbours")]
     alone = [network.score(pa.array([text]))[0].as_py() for text in texts]
-    assert network.score(pa.array(texts)).to_pylist() == pytest.approx(alone, rel=1e-4)
+    assert network.score(pa.array(texts)).to_pylist() == alone
 
 
 def test_gradients_match_finite_differences(network):
