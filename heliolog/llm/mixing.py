@@ -12,13 +12,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.llm.batches import apply_in_slices
 from heliolog.llm.columns import array_literal, unused_name, whole_text
 from heliolog.llm.domains import MEMBERSHIP, DomainModel, train_domains
-from heliolog.llm.samples import labelled_sample
+from heliolog.llm.samples import fit_on_sample
 from heliolog.workspace import Scratch, materialize
 
 _RIDGE = 1e-3
@@ -82,8 +83,11 @@ def fit_domain_model(
 ) -> DomainModel:
     """Learn from `doc_id` and `domain`, on at most `max_rows` texts of at most `max_bytes`."""
     labels = labelled.select("doc_id", F.col("domain").cast("string").alias("label"))
-    sample = labelled_sample(docs, labels, max_rows, max_bytes)
-    return train_domains(sample["text"], sample["label"].to_pylist())
+
+    def fit(sample: pa.Table) -> dict:
+        return vars(train_domains(sample["text"], sample["label"].to_pylist()))
+
+    return DomainModel(**fit_on_sample(docs, labels, max_rows, max_bytes, fit))
 
 
 def with_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:

@@ -1,9 +1,14 @@
 """Bounded, repeatable samples on which models are fitted. Nothing else in this package samples."""
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from heliolog.llm.columns import whole_text
 from heliolog.workspace import Scratch
@@ -21,9 +26,16 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int, n_rows: int) -> Dat
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_rows)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Distinct texts with their `doc_id` and `label`: at most `max_rows`, of at most `max_bytes`.
+def fit_on_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int,
+    max_bytes: int,
+    fit: Callable[[pa.Table], Any],
+) -> Any:
+    """Run `fit` in a task on at most `max_rows` distinct texts of at most `max_bytes` in all.
 
+    It gets a table of `doc_id`, `label` and `text`, and returns plain data such as arrays.
     `labels` has `doc_id` and `label`. Nulls in either give no example. Of several labels for one id
     or text, and of several texts for one id, the greatest counts. No text is cut short; one
     beyond LONGEST_EXAMPLE_BYTES is no example.
@@ -47,4 +59,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         too_many = sizes["turn"].to_numpy()[np.cumsum(sizes["n_bytes"].to_numpy()) > max_bytes]
         if len(too_many):
             examples = examples.where(F.col("turn") < int(too_many[0]))
-        return examples.orderBy("turn").select("doc_id", "label", "text").toArrow()
+        ordered = examples.repartition(1).sortWithinPartitions("turn")
+        return _in_one_task(ordered.select("doc_id", "label", "text"), fit)
+
+
+def _in_one_task(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield pa.record_batch({"fitted": [pickle.dumps(fit(pa.Table.from_batches(received)))]})
+
+    results = sample.mapInArrow(run, "fitted binary").toArrow()["fitted"]
+    if not len(results):
+        return fit(to_arrow_schema(sample.schema).empty_table())
+    return pickle.loads(results[0].as_buffer())

@@ -5,13 +5,14 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliolog.llm.batches import apply_in_slices
 from heliolog.llm.columns import unused_name, whole_text
-from heliolog.llm.samples import labelled_sample
+from heliolog.llm.samples import fit_on_sample
 from heliolog.llm.text_cnn import TextCnn, train
 from heliolog.operators.keyed import broadcast_if_small
 from heliolog.workspace import materialize
@@ -46,10 +47,8 @@ def fit_classifier(
     A fifth of the labels is always left for calibration. Equal texts are one example.
     """
     spared = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), _CALIBRATION_FOLDS) == 0
-    sample = labelled_sample(docs, _valid(labels).where(~spared), max_rows, max_bytes)
-    network = train(sample["text"], sample["label"].to_numpy())
-    # The ids are copied, because the sample's columns share their memory with its texts.
-    return Classifier(network, pa.table({"doc_id": sample["doc_id"].to_numpy().copy()}))
+    weights, seen = fit_on_sample(docs, _valid(labels).where(~spared), max_rows, max_bytes, _fit)
+    return Classifier(TextCnn(**weights), pa.table({"doc_id": seen}))
 
 
 def with_scores(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -122,6 +121,10 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(materialize(rejected.distinct(), "toxic"), row_key == F.col(key), "left_anti")
 
 
+def _fit(sample: pa.Table) -> tuple[dict, np.ndarray]:
+    return vars(train(sample["text"], sample["label"].to_numpy())), sample["doc_id"].to_numpy()
+
+
 def _valid(labels: DataFrame) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label"))
     return known.where(F.col("label").isin(0, 1))

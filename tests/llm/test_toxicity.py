@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from heliolog.llm import queries, toxicity
-from heliolog.llm.samples import labelled_sample
+from heliolog.llm.samples import fit_on_sample
 from heliolog.llm.text_cnn import DIMENSIONS, WIDTHS, gradients, train
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
@@ -87,9 +87,9 @@ def test_each_language_gets_the_threshold_that_suits_it(spark, network):
 def test_the_sample_is_bounded_and_ignores_the_layout(spark):
     docs = documents(spark, [(n, f"{n:0100}") for n in range(1_000)])
     labels = docs.selectExpr("doc_id", "1 AS label")
-    by_rows = labelled_sample(docs, labels, 50, 10**6)
+    by_rows = fit_on_sample(docs, labels, 50, 10**6, lambda sample: sample)
     assert len(by_rows) == 50
-    assert labelled_sample(docs.repartition(3), labels, 50, 2_050) == by_rows[:20]
+    assert fit_on_sample(docs.repartition(3), labels, 50, 2_050, lambda rows: rows) == by_rows[:20]
 
 
 def test_odd_rows_and_labels_without_a_toxic_one(spark, odd_docs, no_docs):
