@@ -67,15 +67,17 @@ def join_lookup(
     key: str,
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left or inner join of a large table or stream to a table of narrow rows.
 
     The lookup is counted first, so it should be a written table. A small one is broadcast. A large
-    one is joined with a salt, which spreads a hot key of `facts` over many tasks.
+    one is joined with a salt, which spreads a hot key of `facts` over many tasks. The salt is a
+    hash of the columns `salt_by`, or else of all.
     """
     if lookup.count() <= max_broadcast_rows:
         return facts.join(F.broadcast(lookup), key, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), SALTS))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*(salt_by or facts.columns)), SALTS))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
