@@ -4,8 +4,9 @@ A document with `t` tokens, posterior `p` and sampling rate `r` is expected to g
 tokens to domain `d`, and all of `r * t` to its source. The rates are the least-squares fit of those
 totals to their targets, found by projected gradient descent from equal rates.
 
-A document's gradient is its memberships times one short vector that all documents share. So a step
-is one aggregation over a narrow table, and rates are replayed from the steps.
+A document's gradient is its posterior times one short vector that all documents share, plus one
+number for its source. So a step is one aggregation over a narrow table, and rates are replayed from
+the steps. What belongs to the sources stays in a table, so there can be any number of them.
 """
 
 from collections.abc import Mapping
@@ -20,8 +21,12 @@ from heliolog.llm.batches import apply_in_slices
 from heliolog.llm.columns import array_literal, unused_name, whole_text
 from heliolog.llm.domains import MEMBERSHIP, DomainModel, train_domains
 from heliolog.llm.samples import fit_on_sample
+from heliolog.operators.keyed import join_lookup
 from heliolog.workspace import Scratch, materialize
 
+MAX_BROADCAST_BYTES = 32 << 20
+
+_SOURCE_ROW_BYTES = 80
 _RIDGE = 1e-3
 _STEPS_BETWEEN_SAVES = 8
 
@@ -32,14 +37,13 @@ class Targets:
 
     Domains and sources without a weight keep their present share of the tokens, and those with one
     divide the rest. Weights for names that have no tokens are ignored. Without `source_weights`,
-    the `max_sources` largest sources are weighted by their tokens to the power `source_exponent`.
+    every source is weighted by its tokens to the power `source_exponent`.
     `budget` is the size of the mix as a multiple of the corpus. No rate exceeds `max_rate`.
     """
 
     domain_weights: Mapping[str, float]
     source_weights: Mapping[str, float] | None = None
     source_exponent: float = 1.0
-    max_sources: int = 200
     budget: float = 1.0
     max_rate: float = 4.0
 
@@ -51,31 +55,46 @@ class Targets:
 
 @dataclass(frozen=True)
 class RatePlan:
-    """The gradient steps, and the target and fitted shares of the corpus's tokens.
+    """The gradient steps, and the domains' target and fitted shares of the corpus's tokens.
 
-    Each vector has an entry per domain, then per named source, then one for all other sources.
+    A step has a number per domain in `steps`, and a number per source in the `shifts` of the table
+    `sources`. That table also gives the `wanted` and `fitted` tokens of each `source`.
     """
 
     model: DomainModel
-    sources: list[str]
+    sources: DataFrame
     targets: Targets
     steps: list[list[float]]
     wanted: np.ndarray
     fitted: np.ndarray
 
-    def rate(self, steps_done: int = 0) -> Column:
-        """The rate of a row, from `posterior`, `source` and its `rate` after `steps_done`."""
-        n_domains = len(self.model.domains)
-        source = n_domains + _source_number(self.sources)
+    def rated(self, members: DataFrame, steps_done: int = 0) -> DataFrame:
+        """Set each row's `rate`, from `posterior`, `source` and its `rate` after `steps_done`."""
+        key, shifts = unused_name(members, "key"), unused_name(members, "shifts")
+        joined = join_lookup(
+            members.withColumn(key, _source_key()),
+            self.sources.select("key", "shifts").toDF(key, shifts),
+            key,
+            max_broadcast_rows=MAX_BROADCAST_BYTES // (_SOURCE_ROW_BYTES + 8 * len(self.steps)),
+            salt_by=("doc_id", "n_tokens"),
+        )
+
+        def slope(step: Column, number: Column) -> Column:
+            return _times_posterior(step) + F.zeroifnull(F.get(shifts, steps_done + number))
 
-        def descend(rate: Column, step: Column) -> Column:
-            parts = F.zip_with("posterior", F.slice(step, 1, n_domains), lambda p, s: p * s)
-            moved = F.aggregate(parts, rate - F.get(step, source), lambda rest, part: rest - part)
-            return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(self.targets.max_rate)))
+        def descend(rate: Column, by: Column) -> Column:
+            return F.least(F.greatest(rate - by, F.lit(0.0)), F.lit(float(self.targets.max_rate)))
 
-        steps = array_literal(self.steps[steps_done:], "array<array<double>>")
+        slopes = F.transform(array_literal(self.steps[steps_done:], "array<array<double>>"), slope)
         start = F.col("rate") if steps_done else F.lit(float(self.targets.budget))
-        return F.aggregate(steps, start, descend)
+        return joined.withColumn("rate", F.aggregate(slopes, start, descend)).drop(key, shifts)
+
+    def after(self, step: list[float]) -> "RatePlan":
+        """One step further. A source's shift removes the excess that the domains' `step` leaves."""
+        excess_rate = (F.col("fitted") - F.col("wanted")) / F.col("n_tokens")
+        shift = excess_rate - _times_posterior(array_literal(step, "array<double>"))
+        sources = self.sources.withColumn("shifts", F.array_append("shifts", shift / (1 + _RIDGE)))
+        return replace(self, sources=sources, steps=[*self.steps, step])
 
 
 def fit_domain_model(
@@ -105,59 +124,55 @@ def fit_rates(
     tolerance: float = 1e-4,
     max_steps: int = 50,
 ) -> RatePlan:
-    """Fit rates for a written table of `source`, `n_tokens` and `posterior`, using every row.
+    """Fit rates for every row of a written table of `doc_id`, `source`, `n_tokens`, `posterior`.
 
     Residuals are weighted by the inverse of the memberships' Gram matrix, which makes 1 a safe step
-    size. The descent ends when no share moves by `tolerance`. Targets that cannot all be met are
-    met as nearly as the rates allow; compare the plan's `fitted` with its `wanted`.
+    size. Its block for the sources is diagonal, so only a matrix over the domains, the Schur
+    complement, is ever inverted. The descent ends when no share moves by `tolerance`. Targets that
+    cannot all be met are met as nearly as the rates allow; compare `fitted` with `wanted`.
     """
-    source_weights = _source_weights(members, targets)
-    sources, n_domains = list(source_weights), len(model.domains)
-    gram = _gram_matrix(members, sources, n_domains)
-    present = gram[:, :n_domains].sum(axis=1)
-    n_tokens = present[:n_domains].sum()
-    if not n_tokens:
-        return RatePlan(model, sources, targets, [], present, present)
-    present /= n_tokens
-    wanted = targets.budget * np.concatenate(
-        [
-            _shares(model.domains, present[:n_domains], targets.domain_weights),
-            _shares([*sources, None], present[n_domains:], source_weights),
-        ]
-    )
-    scale = np.outer(*2 * [1 / np.sqrt(np.where(present > 0, present, 1))])
-    weighting = scale * np.linalg.inv(scale * gram / n_tokens + _RIDGE * np.eye(len(present)))
+    n_domains = len(model.domains)
+    gram = _gram_matrix(members, n_domains)
+    present = gram.sum(axis=1)
+    n_tokens = present.sum() or 1
+    wanted = targets.budget * _shares(model.domains, present / n_tokens, targets.domain_weights)
 
-    plan = RatePlan(model, sources, targets, [], wanted, targets.budget * present)
     with Scratch(members.sparkSession, "descent") as scratch:
-        saved = 0
-        for step in range(max_steps):
-            if step - saved == _STEPS_BETWEEN_SAVES:
-                members = scratch.table(members.withColumn("rate", plan.rate(saved)), "rates")
-                saved = step
-            before = plan.fitted
-            plan = replace(plan, steps=[*plan.steps, (weighting @ (before - wanted)).tolist()])
-            expected = F.array(F.col("n_tokens") * plan.rate(saved))
-            totals = _totals(members, sources, n_domains, expected, 1)[..., 0] / n_tokens
-            plan = replace(plan, fitted=np.concatenate([totals.sum(axis=0), totals.sum(axis=1)]))
-            if min(np.abs(plan.fitted - shares).max() for shares in (before, wanted)) < tolerance:
-                break
-    return plan
+        sizes = scratch.table(_supply(members.withColumn("rate", F.lit(1.0)), n_domains), "sizes")
+        sources = _at_equal_rates(sizes, targets)
+        complement = gram - _gram_matrix(sources, n_domains) / (1 + _RIDGE)
+        weighting = np.linalg.inv(complement + _RIDGE * np.diag(np.where(present > 0, present, 1)))
+
+        plan = RatePlan(model, sources, targets, [], wanted, targets.budget * present / n_tokens)
+        saved, before = 0, np.inf
+        while True:
+            fitted, due_to_sources, misplaced = _totals(plan.sources, n_domains)
+            misfit = np.append(fitted / n_tokens - wanted, misplaced / n_tokens)
+            is_settled = min(np.abs(misfit).max(), np.abs(misfit - before).max()) < tolerance
+            if is_settled or len(plan.steps) == max_steps:
+                sources = materialize(plan.sources, "source-targets")
+                return replace(plan, sources=sources, fitted=fitted / n_tokens)
+            if len(plan.steps) - saved == _STEPS_BETWEEN_SAVES:
+                members, saved = scratch.table(plan.rated(members, saved), "rates"), len(plan.steps)
+            step = weighting @ (fitted - wanted * n_tokens - due_to_sources / (1 + _RIDGE))
+            plan, before = plan.after(step.tolist()), misfit
+            supply = _supply(plan.rated(members, saved), n_domains)
+            sources = plan.sources.drop("source", "fitted", "by_domain").hint("merge")
+            plan = replace(plan, sources=scratch.table(sources.join(supply, "key"), "sources"))
 
 
 def with_rates(members: DataFrame, plan: RatePlan, seed: int = 0) -> DataFrame:
     """Add `rate` and `n_copies`: the rate rounded up or down by a hash of `doc_id`, unbiased."""
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "n_tokens", F.lit(seed)), 11) / 2.0**53
-    rated = members.withColumn("rate", plan.rate())
-    return rated.withColumn("n_copies", F.floor(F.col("rate") + draw).cast("int"))
+    return plan.rated(members).withColumn("n_copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Targets) -> DataFrame:
     """Per row: `doc_id`, `source`, `n_tokens`, `posterior` by domain, `rate` and `n_copies`.
 
-    A null or empty text has no tokens: it gets a rate, but weighs nothing in the fit. A null source
-    counts among the sources without a weight. Repeated rows each count, and get equal copies; ids
-    may be null. Without labelled rows only the sources are mixed. No rows give no rows.
+    A null or empty text has no tokens: it gets a rate, but weighs nothing in the fit. Null is a
+    source without a weight. Repeated rows each count, and get equal copies; ids may be null.
+    Without labelled rows only the sources are mixed. No rows give no rows.
     """
     members, plan = _fit(docs, labelled, targets)
     named = F.map_from_arrays(F.lit(plan.model.domains), "posterior")
@@ -165,7 +180,10 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Targets) -> Data
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: Targets) -> DataFrame:
-    """Each row, unchanged, as many times as `mixing_rates` says. No text is shuffled."""
+    """Each row, unchanged, as many times as `mixing_rates` says.
+
+    No text is shuffled, unless the sources are too many to broadcast.
+    """
     _, plan = _fit(docs, labelled, targets)
     rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
     rated = with_rates(with_memberships(rows, plan.model), plan)
@@ -179,19 +197,63 @@ def _fit(docs: DataFrame, labelled: DataFrame, targets: Targets) -> tuple[DataFr
     return members, fit_rates(members, model, targets)
 
 
-def _source_weights(members: DataFrame, targets: Targets) -> Mapping[str, float]:
-    if targets.source_weights is not None:
-        return targets.source_weights
-    named = members.where(F.col("source").isNotNull() & (F.col("n_tokens") > 0))
-    sizes = named.groupBy(F.col("source").cast("string").alias("name")).sum("n_tokens")
-    largest = sizes.orderBy(F.desc("sum(n_tokens)"), "name").take(targets.max_sources)
-    return {name: n_tokens**targets.source_exponent for name, n_tokens in largest}
+def _source_key() -> Column:
+    """A key of fixed width, under which null is a source like any other."""
+    return F.md5(F.concat_ws("/", F.lit("source"), F.col("source").cast("string")))
+
 
+def _times_posterior(vector: Column) -> Column:
+    parts = F.zip_with("posterior", vector, lambda p, x: p * x)
+    return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
 
-def _source_number(sources: list[str]) -> Column:
-    names = array_literal(sources, "array<string>")
-    place = F.array_position(names, F.col("source").cast("string"))
-    return F.when(place > 0, place - 1).otherwise(len(sources)).cast("int")
+
+def _vector_sum(vector: str, factor: Column | int, length: int) -> Column:
+    return F.array(*(F.zeroifnull(F.sum(F.col(vector)[n] * factor)) for n in range(length)))
+
+
+def _supply(rated: DataFrame, n_domains: int) -> DataFrame:
+    """Each source's expected tokens: `fitted` in all, and `by_domain`."""
+    tokens = F.col("n_tokens") * F.col("rate")
+    by_domain = _vector_sum("posterior", tokens, n_domains)
+    return (
+        rated.where(F.col("n_tokens") > 0)
+        .groupBy(F.col("source").cast("string").alias("source"))
+        .agg(F.sum(tokens).alias("fitted"), by_domain.alias("by_domain"))
+        .withColumn("key", _source_key())
+    )
+
+
+def _at_equal_rates(sizes: DataFrame, targets: Targets) -> DataFrame:
+    """From the `_supply` of the unmixed corpus, each source's target and mean `posterior`."""
+    size = F.col("fitted")
+    return sizes.select(
+        "key",
+        "source",
+        size.alias("n_tokens"),
+        F.transform("by_domain", lambda tokens: tokens / size).alias("posterior"),
+        (targets.budget * _source_targets(sizes, targets)).alias("wanted"),
+        (targets.budget * size).alias("fitted"),
+        F.transform("by_domain", lambda tokens: targets.budget * tokens).alias("by_domain"),
+        F.array().cast("array<double>").alias("shifts"),
+    )
+
+
+def _source_targets(sizes: DataFrame, targets: Targets) -> Column:
+    """The rule of `_shares` for a table of sources, in tokens."""
+    source, size, given = F.col("source"), F.col("fitted"), targets.source_weights
+    if given is None:
+        weight = F.when(source.isNotNull(), size**targets.source_exponent)
+    else:
+        names = array_literal(list(given), "array<string>")
+        weights = array_literal(list(map(float, given.values())), "array<double>")
+        weight = F.try_element_at(F.map_from_arrays(names, weights), source)
+    amounts = weight, F.when(weight.isNotNull(), size), F.when(weight.isNull(), size)
+    total_weight, weighted, others = sizes.agg(*(F.zeroifnull(F.sum(x)) for x in amounts)).first()
+    if total_weight:
+        return F.coalesce(weight / total_weight * weighted, size)
+    if others:
+        return F.when(weight.isNull(), size * (1 + weighted / others)).otherwise(0.0)
+    return size
 
 
 def _shares(names: list, present: np.ndarray, weights: Mapping[str, float]) -> np.ndarray:
@@ -205,25 +267,23 @@ def _shares(names: list, present: np.ndarray, weights: Mapping[str, float]) -> n
     return shares
 
 
-def _totals(
-    members: DataFrame, sources: list[str], n_domains: int, amounts: Column, n_amounts: int
-) -> np.ndarray:
-    """Sums of each of a row's `amounts` times its posterior, by source, domain and amount."""
-    cells = (
-        members.select(_source_number(sources).alias("origin"), "posterior", amounts.alias("xs"))
-        .select("origin", "posterior", F.posexplode("xs").alias("n", "x"))
-        .select("origin", "n", "x", F.posexplode("posterior").alias("domain", "p"))
-    )
-    totals = np.zeros((len(sources) + 1, n_domains, n_amounts))
-    sums = cells.groupBy("origin", "domain", "n").agg(F.sum(cells.x * cells.p)).toArrow()
-    *place, values = (column.to_numpy() for column in sums.columns)
-    totals[tuple(place)] = values
-    return totals
-
-
-def _gram_matrix(members: DataFrame, sources: list[str], n_domains: int) -> np.ndarray:
-    """The token-weighted products of all memberships; a document is wholly in its source."""
-    tokens = F.transform("posterior", lambda p: p * F.col("n_tokens"))
-    totals = _totals(members, sources, n_domains, tokens, n_domains)
-    crossed = totals.sum(axis=2)
-    return np.block([[totals.sum(axis=0), crossed.T], [crossed, np.diag(crossed.sum(axis=1))]])
+def _totals(sources: DataFrame, n_domains: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """The domains' tokens, their parts of the sources' excess, and the tokens in wrong sources."""
+    excess = F.col("fitted") - F.col("wanted")
+    fitted, due_to_sources, off_target = sources.agg(
+        _vector_sum("by_domain", 1, n_domains),
+        _vector_sum("posterior", excess, n_domains),
+        F.zeroifnull(F.sum(F.abs(excess))),
+    ).first()
+    return np.array(fitted), np.array(due_to_sources), off_target / 2
+
+
+def _gram_matrix(rows: DataFrame, n_domains: int) -> np.ndarray:
+    """The products of every two domains' `posterior`, summed with the weight `n_tokens`."""
+    cells = rows.select("n_tokens", "posterior", F.posexplode("posterior").alias("row", "p"))
+    cells = cells.select("n_tokens", "row", "p", F.posexplode("posterior").alias("column", "q"))
+    sums = cells.groupBy("row", "column").agg(F.sum(cells.n_tokens * cells.p * cells.q)).toArrow()
+    row, column, values = (each.to_numpy() for each in sums.columns)
+    gram = np.zeros((n_domains, n_domains))
+    gram[row, column] = values
+    return gram

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from heliolog.llm import mixing, queries
 from heliolog.llm.domains import train_domains
@@ -64,6 +65,46 @@ def test_an_unreachable_target_is_approached_within_the_bounds(members, model):
     assert 1.7 * domain_shares(rated.assign(once=1), "once")[2] < plan.fitted[2] < plan.wanted[2]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [mixing.MAX_BROADCAST_BYTES, 0])
+def test_each_of_many_sources_meets_its_own_target(members, model, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    source = F.expr("if(doc_id < 1000, 'hot', concat('site', doc_id % 400))")
+    extra = F.create_map(F.lit("a"), F.lit(1))
+    scattered = members.withColumns({"source": source, "key": extra, "shifts": F.lit("mine")})
+    plan = mixing.fit_rates(scattered, model, Targets({}, source_exponent=0.5))
+    rated = mixing.with_rates(scattered, plan).toPandas()
+    assert list(rated.columns) == [*scattered.columns, "rate", "n_copies"] and len(rated) == 3_000
+
+    roots = rated.n_tokens.groupby(rated.source).sum() ** 0.5
+    wanted = roots / roots.sum() * rated.n_tokens.sum()
+    fitted = (rated.rate * rated.n_tokens).groupby(rated.source).sum().to_dict()
+    assert fitted == pytest.approx(wanted.to_dict(), rel=0.01)
+    assert dict(plan.sources.select("source", "fitted").collect()) == pytest.approx(fitted)
+
+
+def test_rates_that_touch_no_bound_are_the_least_squares_solution(members, model):
+    targets = Targets({"a": 60, "b": 25, "c": 15}, {"hot": 5, "cool": 1})
+    plan = mixing.fit_rates(members, model, targets, tolerance=1e-6)
+    rated = mixing.with_rates(members, plan).toPandas()
+    sources = pd.get_dummies(rated.source.fillna("none"))[["hot", "cool", "unnamed", "none"]]
+    memberships = np.hstack([list(rated.posterior), sources.to_numpy(float)])
+    weighted = memberships.T * (rated.n_tokens / rated.n_tokens.sum()).to_numpy()
+    present = weighted.sum(axis=1)
+    named = present[3:5].sum()
+    wanted = np.array([0.6, 0.25, 0.15, named * 5 / 6, named / 6, *present[5:]])
+    multipliers = np.linalg.lstsq(weighted @ memberships, wanted - present, rcond=1e-10)[0]
+    assert rated.rate.to_numpy() == pytest.approx(1 + memberships @ multipliers, abs=1e-4)
+
+
+def test_a_source_of_weight_zero_leaves_its_share_to_the_others(members, model):
+    plan = mixing.fit_rates(members, model, Targets({}, {"cool": 0}), max_steps=0)
+    sources = plan.sources.toPandas()
+    others = sources[sources.source != "cool"]
+    growth = sources.n_tokens.sum() / others.n_tokens.sum()
+    assert list(others.wanted) == pytest.approx(list(growth * others.n_tokens))
+    assert list(sources.wanted[sources.source == "cool"]) == [0]
+
+
 def test_odd_rows_and_no_labels(spark, odd_docs, no_docs):
     labelled = spark.sql("VALUES (14, NULL), (NULL, 'a')").toDF("doc_id", "domain")
     rated = mixing.mixing_rates(odd_docs, labelled, Targets({"a": 1}))
