@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from heliolog.functions.times import seconds_between, wall_seconds_between
-from heliolog.operators.keyed import first_per_key, join_lookup, last_per_key, union_all
+from heliolog.operators.keyed import join_lookup, last_per_key, union_all
 from heliolog.operators.series import SLICE, Series, last_known, with_running
 from heliolog.workspace import materialize
 
@@ -41,13 +41,15 @@ def as_of_join(
 
     `series` names the keys and the time column, which all inputs share. Each lookup adds a struct
     column holding the matched row, null without a match. However many lookups there are, the rows
-    are interleaved and shuffled once.
+    are interleaved and shuffled once. That sort also settles their ties, so where a time can repeat
+    without bound, `series` should be `fitted_to` the rows.
     """
     time = series.order[0]
-    left_side = -1 if forward else 1
-    interleaved = replace(series, order=(time, "_side"))
+    left_side = -1 if forward else len(lookups)
+    ties = (f"_offer_{name}.{tie}" for name, lookup in lookups.items() for tie in lookup.ties)
+    interleaved = replace(series, order=(time, "_side", *ties))
     own_rows = left.withColumn("_side", F.lit(left_side))
-    offers = {name: _offers(name, lookup, series, forward) for name, lookup in lookups.items()}
+    offers = {name: _offers(name, side, lookups[name], series) for side, name in enumerate(lookups)}
     nearest = {
         name: replace(last_known(F.col(f"_offer_{name}")), backward=forward) for name in lookups
     }
@@ -129,14 +131,11 @@ def with_sliding_sums(df: DataFrame, series: Series, **sums: SlidingSum) -> Data
     )
 
 
-def _offers(name: str, lookup: Lookup, series: Series, forward: bool) -> DataFrame:
-    """The lookup's one candidate per key and time, packed into a struct."""
-    moment = [*series.keys, series.order[0]]
-    rows = lookup.rows
-    if lookup.ties:
-        rows = (first_per_key if forward else last_per_key)(rows, moment, lookup.ties)
+def _offers(name: str, side: int, lookup: Lookup, series: Series) -> DataFrame:
+    """The lookup's rows by key and time, each packed into a struct."""
+    moment, rows = [*series.keys, series.order[0]], lookup.rows
     packed = F.struct(*(column for column in rows.columns if column not in series.keys))
-    return rows.select(*moment, F.lit(0).alias("_side"), packed.alias(f"_offer_{name}"))
+    return rows.select(*moment, F.lit(side).alias("_side"), packed.alias(f"_offer_{name}"))
 
 
 def _copy_into_slices(df: DataFrame, series: Series, earlier_s: int, later_s: int) -> DataFrame:

@@ -12,6 +12,7 @@ from heliolog.plant.samples import (
     BY_SITE,
     IRRADIANCE_STEP_S,
     WEATHER_STEP_S,
+    first_sample_lookup,
     first_samples,
     latest_samples,
 )
@@ -41,13 +42,12 @@ def status_board(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def align_to_engine(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Every engine sample with the irradiance, weather and dish position that were then current."""
     weather = feeds["weather"].select(*KEY, "outdoor_temperature", "wind_speed")
-    irradiance = first_samples(feeds["irradiance"]).select(*KEY, "irradiance")
     return as_of_join(
         feeds["engine"].select(*KEY, "power_w"),
-        BY_SITE,
-        sunlight=Lookup(irradiance, IRRADIANCE_STEP_S),
+        BY_SITE.fitted_to(feeds["irradiance"], feeds["dish"]),
+        sunlight=first_sample_lookup(feeds["irradiance"], ["irradiance"], IRRADIANCE_STEP_S),
         weather=Lookup(weather, WEATHER_STEP_S),
-        dish=Lookup(first_samples(feeds["dish"]).select(*KEY, *_POSITION), MAX_POSITION_AGE_S),
+        dish=first_sample_lookup(feeds["dish"], _POSITION, MAX_POSITION_AGE_S),
     ).select(
         *KEY,
         "power_w",

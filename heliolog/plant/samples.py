@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliolog.functions.times import DAY_S, wall_seconds
+from heliolog.operators.asof import Lookup
 from heliolog.operators.keyed import first_per_key, join_lookup, last_per_key
 from heliolog.operators.series import Series
 from heliolog.schemas import KEY
@@ -33,6 +34,12 @@ def first_samples_in_order(stored: DataFrame) -> Series:
     return replace(BY_SITE, drop_repeats=first_samples).fitted_to(stored)
 
 
+def first_sample_lookup(stored: DataFrame, values: Sequence[str], tolerance_s: int) -> Lookup:
+    """`values` of the `first_samples` for an as-of join, which finds them in its own shuffle."""
+    precedence = F.bitwise_not(_insertion_order()).alias("precedence")
+    return Lookup(stored.select(*KEY, *values, precedence), tolerance_s, ties=("precedence",))
+
+
 def first_values(stored: DataFrame, value: str) -> DataFrame:
     """For each site and wall time, the first `value` inserted that is not null."""
     return first_samples(stored.where(F.isnotnull(value))).select(*KEY, value)

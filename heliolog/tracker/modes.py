@@ -1,5 +1,7 @@
 """Which mode each tracker was in, and whether it confirmed the modes it was given."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +71,10 @@ def acknowledgements(
     asked = mode_commands(decode(commands)).drop("letter").distinct()
     mode = translate(F.col("message"), MODE_OF_ANNOUNCEMENT).alias("tracker_mode")
     announced = messages_among(polls, *MODE_OF_ANNOUNCEMENT)
+    by_site = Series(("site_id",), ("ts",)).fitted_to(commands, polls)
     return as_of_join(
         asked,
-        Series(("site_id", "tracker_mode"), ("ts",)),
+        replace(by_site, keys=("site_id", "tracker_mode")),
         forward=True,
         answer=Lookup(announced.select("site_id", mode, "ts", "poll_id"), wait_s, ("poll_id",)),
     ).select(

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from heliolog.operators.series import SLICE, Series, previous, running_count, with_running
 from heliolog.plans import dishes, encoders, files, fleet, meters, traffic
+from heliolog.plant.overview import align_to_engine
+from heliolog.plant.reports import FEEDS
 from heliolog.schemas import PULSE_TICKS, SITES
 from heliolog.session import setting
 from heliolog.tracker.encoder import compare_with_reports
 from heliolog.tracker.sun import minute_targets
+from heliolog.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -112,3 +115,15 @@ def test_repeats_are_dropped_in_the_shuffle_that_orders_the_rows(spark, rough, f
     executed = final_plan(plan(spark, str(rough.folder))).partition("== Initial Plan ==")[0]
     # The other shuffle carries a row or so per slice.
     assert len(re.findall("- Exchange hashpartitioning", executed)) == 2
+
+
+def test_feeds_are_aligned_in_one_shuffle_and_alike_when_crowded(
+    spark, rough, final_plan, monkeypatch
+):
+    feeds = {name: Warehouse(spark, str(rough.folder)).read(spec) for name, spec in FEEDS.items()}
+    aligned = align_to_engine(feeds)
+    executed = final_plan(aligned).partition("== Initial Plan ==")[0]
+    assert len(re.findall("- Exchange ", executed)) == 1
+
+    monkeypatch.setattr("heliolog.operators.series.MAX_SLICE_ROWS", 1)
+    assert set(align_to_engine(feeds).collect()) == set(aligned.collect())

@@ -135,6 +135,24 @@ def test_as_of_join(spark, join, forward, left_rows, tolerance_s, slice_width):
     )
 
 
+@pytest.mark.parametrize("forward", [False, True])
+def test_a_flood_of_ties_is_settled_across_slices(spark, forward):
+    flood = spark.range(5_000).selectExpr("1 AS key", "timestamp_seconds(10) AS time", "id")
+    left = spark.range(9, 12).selectExpr("1 AS key", "timestamp_seconds(id) AS time", "id")
+    result = as_of_join(
+        left,
+        Series(("key",), ("time",), slice_width=None),
+        forward=forward,
+        odd=Lookup(flood.where("id % 2 = 1"), 1, ties=("id",)),
+        even=Lookup(flood.where("id % 2 = 0"), 1, ties=("id",)),
+    )
+    matches = result.selectExpr("id", "odd.id AS odd_id", "even.id AS even_id")
+    if forward:
+        assert_same_rows(matches, [(9, 1, 0), (10, 1, 0), (11, None, None)])
+    else:
+        assert_same_rows(matches, [(9, None, None), (10, 4_999, 4_998), (11, 4_999, 4_998)])
+
+
 @pytest.mark.parametrize("slice_width", [3, 60])
 def test_sliding_sums_reach_across_slices(spark, slice_width):
     rows = random_rows(4)
