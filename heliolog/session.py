@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 # Session windows are merged before the shuffle, so a busy site's rows do not all reach one task.
 MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TUNING = {
     "spark.ui.enabled": "false",
@@ -64,6 +65,21 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+@contextmanager
+def task_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting that tasks read a value in just the jobs that a `with` block submits.
+
+    Jobs of other threads neither see it nor wait for it. A value set on the session wins.
+    """
+    context = spark.sparkContext
+    before = context.getLocalProperty(key)
+    context.setLocalProperty(key, value)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(key, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 16) -> list[Any]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others.
 

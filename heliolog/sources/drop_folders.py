@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliolog.session import fixed_partitions
+from heliolog.session import ARROW_BATCH_BYTES, fixed_partitions, task_setting
 from heliolog.storage import to_uri
 
 FILE_COLUMNS = ("file_id", "site_id", "folder", "file_name", "modified_at", "size_bytes")
@@ -33,6 +33,7 @@ _NAME_PART_BYTES = 200
 _LISTING = "path string, modificationTime timestamp, length long"
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
+_RESTORED_BYTES_PER_BATCH = 2 * 1024 * 1024
 
 
 def read_drop_folders(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -98,7 +99,7 @@ def restore_files(archive: DataFrame, root: str) -> None:
     """Write archived files, one per row, into the drop folders under `root` with their receipts.
 
     A file gets its name only once it is whole, so a watcher never sees part of one and a retried
-    task does no harm.
+    task does no harm. A task holds only a few megabytes of files at a time, or one larger file.
     """
     filesystem, base = _open(archive.sparkSession, root)
     filesystem.create_dir(base)
@@ -127,7 +128,8 @@ def restore_files(archive: DataFrame, root: str) -> None:
 
     micros = F.unix_micros("modified_at").alias("micros")
     rows = archive.select("file_id", "site_id", "folder", "file_name", micros, "file_bytes")
-    rows.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
+    with task_setting(archive.sparkSession, ARROW_BATCH_BYTES, str(_RESTORED_BYTES_PER_BATCH)):
+        rows.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
 
 
 def _open(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:

@@ -126,6 +126,34 @@ def test_restored_files_keep_their_identity_and_stay_inside_the_root(spark, root
     assert_same_rows(listed, ((*row[:-1], 4) for row in rows))
 
 
+def test_an_archive_is_restored_a_few_megabytes_at_a_time(spark, root, monkeypatch):
+    archive = spark.range(120, numPartitions=1).selectExpr(
+        "id AS file_id",
+        "7L AS site_id",
+        "'dish' AS folder",
+        "'log.txt' AS file_name",
+        "timestamp_seconds(0) AS modified_at",
+        "binary(repeat('x', 100000)) AS file_bytes",
+    )
+    map_in_arrow, oversized = type(archive).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def weighed(batch):
+        oversized.add(int(batch.nbytes > 4_000_000))
+        return batch
+
+    def weighing_map(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(type(archive), "mapInArrow", weighing_map)
+    restore_files(archive, str(root))
+    assert oversized.value == 0
+    assert [path.stat().st_size for path in root.rglob("*.txt")] == [100_000] * 120
+
+    # Later jobs get Spark's usual batches again.
+    archive.mapInArrow(iter, archive.schema).count()
+    assert oversized.value == 1
+
+
 def test_a_sites_own_table_is_adopted_once_per_second(spark, warehouse):
     def adopt(*rows):
         own = spark.createDataFrame(list(rows), ["Time", "Data"])
