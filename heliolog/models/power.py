@@ -47,8 +47,9 @@ def _examples(engine: DataFrame, stored_irradiance: DataFrame) -> DataFrame:
         .select(*healthy.columns, "sunlight.irradiance")
         .where(F.isnotnull("irradiance"))
     )
+    series = BY_SITE.sized_for(engine)
     counted = with_running(
-        lit, BY_SITE, from_start=running_count(), from_end=running_count().from_the_end()
+        lit, series, from_start=running_count(), from_end=running_count().from_the_end()
     )
     total = F.col("from_start") + F.col("from_end") - 1
     held_out = F.col("from_end") <= total * HELD_OUT_SHARE

@@ -7,7 +7,8 @@ those of the single window.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from heliolog.functions.times import HOUR_S, floor_to, wall_seconds
 from heliolog.operators.keyed import last_per_key, union_all
+from heliolog.session import SHUFFLE_PARTITIONS
 from heliolog.workspace import materialize
 
 SLICE = "_slice"
 MAX_SLICE_ROWS = 500_000
+ROWS_PER_TASK = 200_000
 
 _BEFORE_ALL_SLICES = -(2**63)
 
@@ -35,23 +38,33 @@ class Series:
     `drop_repeats` removes repeated rows; it is also given the further keys to group by. Repeats
     share a slice, so this needs no shuffle of its own. Use it with `fitted_to`: where repeats flood
     a slice, they are then removed first.
+
+    `row_count` is about how many rows there are, which sets how many tasks share the slices and
+    never changes a result. Without it, the rows are counted before they are sliced. Where they are
+    costly to compute, take it from their source with `sized_for` or `fitted_to`.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     slice_width: int | None = HOUR_S
     drop_repeats: Callable[..., DataFrame] = lambda rows, *keys: rows
+    row_count: int | None = field(default=None, compare=False)
+
+    def sized_for(self, *tables: DataFrame) -> "Series":
+        """This series, for as many rows as `tables` have."""
+        return replace(self, row_count=union_all(table.select() for table in tables).count())
 
     def fitted_to(self, *tables: DataFrame) -> "Series":
-        """This series, sliced by row count if `tables` crowd too many rows into a slice.
+        """This series, sized for `tables`, and sliced by row count if they crowd a slice.
 
         That takes a stuck clock or a flood of rows. Finding out reads just the keys and times,
         whereas slicing by count costs a further shuffle. Pass every table whose rows are sliced.
         """
         table = union_all(tables)
         sizes = table.groupBy(*self.keys, self.slice_of(self.position(table))).count()
-        is_even = sizes.where(F.col("count") > MAX_SLICE_ROWS).isEmpty()
-        return self if is_even else replace(self, slice_width=None)
+        total, most = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+        width = self.slice_width if most <= MAX_SLICE_ROWS else None
+        return replace(self, slice_width=width, row_count=total)
 
     def position(self, df: DataFrame) -> Column:
         """The leading order column as a whole number."""
@@ -71,14 +84,17 @@ class Series:
         """`df` with its slice column, and each slice's rows in one partition."""
         if SLICE in df.columns:
             return df
+        if self.row_count is None:
+            return self.sized_for(df).in_slices(df)
+        tasks = self._tasks(df)
         if self.slice_width is None:
             ranged = self.drop_repeats(df)
-            ranged = ranged.repartitionByRange(*self.keys, *self.order, F.hash(*df.columns))
+            ranged = ranged.repartitionByRange(*tasks, *self.keys, *self.order, F.hash(*df.columns))
             # Range bounds differ from run to run, so the slices are fixed by writing them out.
             sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
-            return sliced.repartition(SLICE, *self.keys)
+            return sliced.repartition(*tasks, SLICE, *self.keys)
         sliced = df.withColumn(SLICE, self.slice_of(self.position(df)))
-        return self.drop_repeats(sliced.repartition(SLICE, *self.keys), SLICE)
+        return self.drop_repeats(sliced.repartition(*tasks, SLICE, *self.keys), SLICE)
 
     def within_slice(self, backward: bool = False) -> WindowSpec:
         """The rows of one slice, in order."""
@@ -88,6 +104,15 @@ class Series:
         """The slices of one series, in order."""
         return _ordered(self.keys, [SLICE], backward)
 
+    def _tasks(self, df: DataFrame) -> list[int]:
+        """The partition count for a shuffle of the rows, or nothing if Spark's own is enough.
+
+        Spark goes by compressed bytes, which for samples are a small part of what their sorts hold.
+        """
+        spark, needed = df.sparkSession, ceil(self.row_count / ROWS_PER_TASK)
+        usual = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        return [needed] if needed > usual else []
+
 
 def drop_copies(rows: DataFrame, *_: str) -> DataFrame:
     """A `drop_repeats` for recordings, whose repeats are equal in every column."""

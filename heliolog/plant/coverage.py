@@ -44,7 +44,7 @@ def sampling_gaps(feeds: Mapping[str, DataFrame], steps_s: Mapping[str, int]) ->
     """Neighbouring samples that lie more than one and a half of their feed's steps apart."""
     step = F.coalesce(*(F.when(F.col("feed") == name, steps_s[name]) for name in feeds))
     gap = wall_seconds_between(F.col("last_seen"), F.col("wall_time"))
-    series = replace(BY_SITE, keys=("site_id", "feed"))
+    series = replace(BY_SITE, keys=("site_id", "feed")).sized_for(*feeds.values())
     return (
         with_running(_stacked(feeds).distinct(), series, last_seen=previous(F.col("wall_time")))
         .where(gap > 1.5 * step)

@@ -52,10 +52,11 @@ def fault_episodes(engine: DataFrame) -> DataFrame:
     """One row per unbroken stretch of one error code, with what came before and after it."""
     flags = {kind: f"{kind}_reset_flag" for kind in _RESETS}
     code, healthy = F.col("active_error_code").alias("code"), runs_healthily().alias("healthy")
+    series = BY_SITE.sized_for(engine)
     # Healthy stretches are found too, since the next one says when the engine ran again.
     stretches = find_runs(
         engine.select(*KEY, code, healthy, "power_w", *flags.values()),
-        BY_SITE,
+        series,
         continues=lambda before, row: (before["code"] == row["code"]) & _follows_soon(before, row),
         belongs=lambda row: row["healthy"] | (row["code"] != 0),
         **{kind: greatest(F.col(flag) == 1) for kind, flag in flags.items()},
@@ -73,7 +74,7 @@ def fault_episodes(engine: DataFrame) -> DataFrame:
     )
     is_fault = F.col("error_code") != 0
     recovery = last_known(F.when(~is_fault, F.col("wall_time"))).from_the_end()
-    episodes = with_running(described, BY_SITE, running_again_at=recovery).where(is_fault)
+    episodes = with_running(described, series, running_again_at=recovery).where(is_fault)
     return episodes.withColumnRenamed("wall_time", "started_at")
 
 

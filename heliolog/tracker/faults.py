@@ -20,7 +20,7 @@ def silences(commands: DataFrame, sites: DataFrame) -> DataFrame:
     A site's last heartbeat is followed by silence until the recording ends.
     """
     beats = heartbeats(decode(commands)).distinct()
-    paired = with_running(beats, _BY_SITE, resumed_at=following(F.col("ts")))
+    paired = with_running(beats, _BY_SITE.sized_for(commands), resumed_at=following(F.col("ts")))
     end_of_recording = commands.agg(F.max("ts")).scalar()
     return (
         with_site_columns(paired, sites, "link_type")

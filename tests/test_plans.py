@@ -1,6 +1,7 @@
 """Properties of the executed plans that decide whether the jobs hold up on a large fleet."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from heliolog.operators.series import SLICE, Series, previous, running_count, wi
 from heliolog.plans import dishes, encoders, files, fleet, meters, traffic
 from heliolog.plant.overview import align_to_engine
 from heliolog.plant.reports import FEEDS
+from heliolog.plant.samples import BY_SITE, first_samples_in_order
 from heliolog.schemas import PULSE_TICKS, SITES
 from heliolog.session import setting
 from heliolog.tracker.encoder import compare_with_reports
@@ -49,6 +51,19 @@ def test_rows_of_a_stuck_clock_are_sliced_by_count(spark, monkeypatch):
     assert numbered.where("n = id + 1").count() == 20_000
 
 
+@pytest.mark.parametrize("n_rows", [12_000, 36_000])
+@pytest.mark.parametrize("kind", ["plain", "fitted", "crowded"])
+def test_more_samples_make_more_tasks_not_larger_ones(spark, monkeypatch, kind, n_rows):
+    monkeypatch.setattr("heliolog.operators.series.ROWS_PER_TASK", 1_000, raising=False)
+    if kind == "crowded":
+        monkeypatch.setattr("heliolog.operators.series.MAX_SLICE_ROWS", 1)
+    time = "make_timestamp_ntz(2024, 6, 3, 0, 0, id % 20) AS wall_time"
+    rows = spark.range(n_rows).selectExpr("id AS row_id", "id DIV 20 AS site_id", time)
+    series = BY_SITE if kind == "plain" else first_samples_in_order(rows)
+    sizes = Counter(series.in_slices(rows).select(F.spark_partition_id()).collect())
+    assert sizes.total() == n_rows and max(sizes.values()) < 2_000
+
+
 def test_a_few_site_days_grow_into_minutes_in_many_tasks(spark):
     sites = spark.createDataFrame([(1, "UTC", "wifi", 25.0, 80.0, None)], SITES.schema)
     dates = spark.range(8).select(
