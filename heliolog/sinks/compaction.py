@@ -42,9 +42,10 @@ def replaced_files(table: SeriesTable) -> list[str]:
 
 def _compact_month(table: SeriesTable, month: date, rows_per_file: int) -> int:
     name = rf"({COMPACTED}/[^/]+|{month_folder(month)})/[^/]+\z"
-    file = F.regexp_extract("_metadata.file_path", name, 0).alias("file")
-    stored = table.scan(table.live_paths([month]))
-    pieces = stored.groupBy(file, DAY).agg(F.count("*").alias("rows")).collect()
+    file = F.regexp_extract("file_path", name, 0).alias("file")
+    # Counted by whole path first, since matching a row's path costs more than rewriting the row.
+    counts = table.scan(table.live_paths([month])).groupBy("_metadata.file_path", DAY).count()
+    pieces = counts.groupBy(file, DAY).agg(F.sum("count").alias("rows")).collect()
     files = _files_to_rewrite(pieces, rows_per_file)
     if not files:
         return 0

@@ -185,6 +185,26 @@ def test_compaction_merges_scattered_dates_and_survives_a_crash(spark, warehouse
     assert warehouse.read(schemas.IRRADIANCE).count() == len(before) + 7
 
 
+def test_compaction_matches_paths_per_file_not_per_row(spark, warehouse, monkeypatch):
+    table, rows = warehouse.table(schemas.IRRADIANCE), samples(spark, "2024-06-01", 10)
+    collect, steps = type(rows).collect, []
+
+    def record_and_collect(df):
+        with setting(spark, "spark.sql.maxPlanStringLength", "10m"):
+            steps.extend(df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+        return collect(df)
+
+    for _ in range(3):
+        table.append(rows)
+    monkeypatch.setattr(type(rows), "collect", record_and_collect)
+    assert compact(table) == 3
+    counting, matching = (
+        max(depth for depth, step in enumerate(steps) if word in step)
+        for word in ("Aggregate", "regexp_extract")
+    )
+    assert matching <= counting and "regexp_extract" not in steps[counting].partition("]")[0]
+
+
 def test_a_recovery_reads_refused_logs_once_and_replaces_their_rejects(warehouse, tmp_path):
     folder, weather = tmp_path / "drops" / "site_id=7" / "weather", [feeds.WEATHER]
     folder.mkdir(parents=True)
