@@ -13,7 +13,7 @@ from heliolog.loads.publish import publish_tables
 from heliolog.plans import exports
 from heliolog.plans.shared_sql import first_rows
 from heliolog.sinks import status_log
-from heliolog.sinks.database import DatabaseTable, configured_database
+from heliolog.sinks.database import Connection, DatabaseTable, configured_database
 from heliolog.sinks.parquet import SeriesTable
 from heliolog.sinks.site_tables import SiteDatabase, SiteLayout
 from heliolog.sinks.staging import read_staged, write_staged
@@ -145,6 +145,26 @@ def test_one_ancient_row_does_not_unbalance_database_reads(spark):
     assert sum(sizes) == 401 and max(sizes) < 130
 
 
+def test_reading_a_database_table_piles_up_no_warnings(spark, monkeypatch):
+    """Derby's time grows with the square of the number of warnings that a statement raises."""
+    table = DatabaseTable(spark, configured_database(spark), schemas.IRRADIANCE)
+    rows = [(1, datetime(2024, 6, 1 + n % 3, n), 1.0) for n in range(12)]
+    table.append_new(spark.createDataFrame(rows, READINGS))
+    query, warnings = Connection.query, []
+
+    def watched_query(connection, session, statement):
+        with connection.open(session) as link:
+            result = link.createStatement().executeQuery(statement)
+            while result.next():
+                warning = result.getWarnings()
+                warnings.append(warning and warning.getMessage())
+        return query(connection, session, statement)
+
+    monkeypatch.setattr(Connection, "query", watched_query)
+    assert_same_rows(table.read(), rows)
+    assert warnings == [None] * 3
+
+
 def test_the_database_keeps_its_rows_and_outlasts_a_lost_task(spark, monkeypatch):
     table = DatabaseTable(spark, configured_database(spark), schemas.IRRADIANCE)
     table.append_new(spark.createDataFrame([(1, SKIPPED, None)], READINGS))
