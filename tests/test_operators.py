@@ -57,3 +57,19 @@ def test_one_null_is_enough_to_drop_a_column(spark):
     kept = columns.keep_complete_columns(df, columns.profile_nulls(df))
     assert kept.columns == ["site_id", "b"]
     assert_same_rows(kept, [(1, 0), (2, 32)])
+
+
+def test_many_frames_are_united_without_planning_all_again_for_each(spark, monkeypatch):
+    frames = [spark.sql(f"SELECT {n} AS id, true AS in_{n // 6}") for n in range(16)]
+    union, planned = type(frames[0]).unionByName, []
+
+    def watched_union(*sides, **options):
+        planned.append(union(*sides, **options))
+        return planned[-1]
+
+    monkeypatch.setattr(type(frames[0]), "unionByName", watched_union)
+    united = keyed.union_all(iter(frames))
+    assert united.columns == ["id", "in_0", "in_1", "in_2"]
+    assert_same_rows(united, [(n, *(n // 6 == k or None for k in range(3))) for n in range(16)])
+    # Each frame has one row, so this counts the branches that Spark had to analyse.
+    assert sum(frame.count() for frame in planned) <= 16 * 4
